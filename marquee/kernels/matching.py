@@ -1,0 +1,113 @@
+"""Scores one tile, a block of askers against a block of movies, and keeps only the best matches.
+
+Every kernel yields batches of `LISTS_SCHEMA`: per asker that has any, the number of scores above
+`floor` and the best `depth` of them, by score and then movie id.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from marquee.functions.numbers import DECIMALS
+from marquee.kernels.arrays import as_matrix
+
+LISTS_SCHEMA = "id bigint, depth int, n_matches bigint, recs array<struct<rid:bigint,r:double>>"
+# How many scores are held at a time.
+CHUNK_SCORES = 4_000_000
+
+
+def dense_tile(
+    askers: pa.Table, movies: pa.Table, excluded: pa.Table | None = None, *, floor: float, depth: int
+) -> Iterator[pa.RecordBatch]:
+    """Match vectors by dot product, leaving out the `(id, rid)` pairs in `excluded`."""
+    ids, rids = askers["id"].to_numpy(), movies["id"].to_numpy()
+    barred = _barred_cells(askers["id"], movies["id"], excluded)
+    for start, scores in _score_chunks(as_matrix(askers["features"]), as_matrix(movies["features"])):
+        offset = start * len(rids)
+        low, high = np.searchsorted(barred, [offset, offset + scores.size])
+        scores.put(barred[low:high] - offset, -np.inf)
+        rows, columns, counts = _contenders(scores, floor, depth)
+        yield _lists(ids[start : start + len(scores)], counts, depth, rows, rids[columns], scores[rows, columns])
+
+
+def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int) -> Iterator[pa.RecordBatch]:
+    """Match vectors by dot product, but only where the movie's `cell` is among the asker's `cells`."""
+    left, right = as_matrix(askers["features"]), as_matrix(movies["features"])
+    probes, cells, rids = as_matrix(askers["cells"]), movies["cell"].to_numpy(), movies["id"].to_numpy()
+    counts, found = np.zeros(len(left), np.int64), []
+    for cell in np.intersect1d(cells, probes):
+        visitors, members = np.flatnonzero((probes == cell).any(axis=1)), np.flatnonzero(cells == cell)
+        for start, scores in _score_chunks(left[visitors], right[members]):
+            rows, columns, n_matches = _contenders(scores, floor, depth)
+            counts[visitors[start : start + len(scores)]] += n_matches
+            found.append((visitors[start + rows], rids[members[columns]], scores[rows, columns]))
+    if found:
+        yield _lists(askers["id"].to_numpy(), counts, depth, *map(np.concatenate, zip(*found)))
+
+
+def sparse_tile(queries: pa.Table, postings: pa.Table, *, floor: float) -> Iterator[pa.RecordBatch]:
+    """Match rows of `(id, term, weight)` by their sum of weight products. Each query has its own `depth`."""
+    terms = postings["term"].combine_chunks().dictionary_encode()
+    by_term = np.argsort(terms.indices.to_numpy())
+    bounds = np.append(0, np.cumsum(np.bincount(terms.indices.to_numpy()))).tolist()
+    rids, holders = np.unique(postings["id"].to_numpy()[by_term], return_inverse=True)
+    impacts = postings["weight"].to_numpy()[by_term]
+
+    queries = queries.append_column("code", pc.index_in(queries["term"], terms.dictionary))
+    queries = queries.filter(queries["code"].is_valid()).sort_by([("id", "ascending"), ("term", "ascending")])
+    ids, starts, n_terms = np.unique(queries["id"].to_numpy(), return_index=True, return_counts=True)
+    codes, weights = queries["code"].to_numpy(), queries["weight"].to_numpy()
+    lengths, depths = np.diff(bounds)[codes], queries["depth"].to_numpy()[starts]
+
+    step = max(1, CHUNK_SCORES // len(rids))
+    for first in range(0, len(ids), step):
+        chunk, counts, found = slice(first, first + step), [], []
+        for row, (start, stop, depth) in enumerate(zip(starts[chunk], starts[chunk] + n_terms[chunk], depths[chunk])):
+            spans = [slice(bounds[code], bounds[code + 1]) for code in codes[start:stop]]
+            gains = np.concatenate([impacts[span] for span in spans]) * weights[start:stop].repeat(lengths[start:stop])
+            totals = np.bincount(np.concatenate([holders[span] for span in spans]), gains)
+            hits = np.flatnonzero(totals > 0)
+            scores = totals[hits].round(DECIMALS)
+            _, columns, n_matches = _contenders(scores[None], floor, depth)
+            counts.append(n_matches)
+            found.append((np.full(len(columns), row), rids[hits[columns]], scores[columns]))
+        yield _lists(ids[chunk], np.concatenate(counts), depths[chunk], *map(np.concatenate, zip(*found)))
+
+
+def _score_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    step = max(1, CHUNK_SCORES // len(right))
+    for start in range(0, len(left), step):
+        scores = left[start : start + step] @ right.T
+        yield start, scores.round(DECIMALS, out=scores)
+
+
+def _barred_cells(ids: pa.ChunkedArray, rids: pa.ChunkedArray, excluded: pa.Table | None) -> np.ndarray:
+    """The sorted positions of the excluded pairs in the tile's flattened score matrix."""
+    if excluded is None:
+        return np.empty(0, np.int64)
+    rows, columns = pc.index_in(excluded["id"], ids).cast("int64"), pc.index_in(excluded["rid"], rids)
+    return np.sort(pc.add(pc.multiply(rows, len(rids)), columns).drop_null().to_numpy())
+
+
+def _contenders(scores: np.ndarray, floor: float, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row and column of each row's `depth` best scores above `floor`, with ties, and its count above `floor`."""
+    kept = scores > floor
+    counts = np.count_nonzero(kept, axis=1)
+    if depth < scores.shape[1]:
+        kept &= scores >= np.partition(scores, -depth, axis=1)[:, -depth, None]
+    return *np.unravel_index(np.flatnonzero(kept), kept.shape), counts
+
+
+def _lists(
+    ids: np.ndarray, counts: np.ndarray, depth: np.ndarray | int, rows: np.ndarray, rids: np.ndarray, scores: np.ndarray
+) -> pa.RecordBatch:
+    """Nest matches, given in any order with the row of their asker, into sorted lists."""
+    depths = np.full(len(ids), depth, np.int32)
+    sizes = np.bincount(rows, minlength=len(ids))
+    places = np.arange(len(rows)) - (np.cumsum(sizes) - sizes).repeat(sizes)
+    best = np.lexsort((rids, -scores, rows))[places < depths.repeat(sizes)]
+    offsets = np.append(0, np.cumsum(np.minimum(sizes, depths))).astype(np.int32)
+    recs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([rids[best], scores[best]], ["rid", "r"]))
+    return pa.record_batch({"id": ids, "depth": depths, "n_matches": counts, "recs": recs}).filter(counts > 0)

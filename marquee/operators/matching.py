@@ -1,0 +1,169 @@
+"""Exact best matches between askers and movies, without ever emitting their pairs.
+
+Askers are hashed into the rows of a grid and movies into its columns. A task gets one tile of
+bounded size, scores it in memory and passes on only the matches that can make a list. What is
+shuffled is vectors and short lists; nothing is broadcast, and no key can overload a task.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.numbers import dot
+from marquee.kernels.matching import LISTS_SCHEMA, dense_tile, sparse_tile
+from marquee.operators.joins import skew_join, union_all
+from marquee.operators.ranking import best_first, first
+from marquee.session import run_together
+
+# Two movies are similar if their cosine is above this.
+SIMILARITY_FLOOR = 0.6
+UNLIMITED = 2**31 - 1
+# Askers and movies in a tile. At 50 factors that is 24 MB of vectors and a few seconds of work.
+TILE_SHAPE = (10_000, 50_000)
+MAX_TASKS = 100_000
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The split of all askers and all movies into tiles."""
+
+    n_rows: int
+    n_columns: int
+
+    @classmethod
+    def covering(cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int]) -> Self:
+        """The smallest grid that keeps tiles within `tile_shape` and gives every core one."""
+        spark = askers.sparkSession
+        n_askers, n_movies = run_together(spark, askers.count, movies.count)
+        n_columns = max(1, math.ceil(n_movies / tile_shape[1]))
+        cores_per_column = math.ceil(spark.sparkContext.defaultParallelism / n_columns)
+        return cls(max(cores_per_column, math.ceil(n_askers / tile_shape[0])), n_columns)
+
+    def row_of(self, key: str) -> Column:
+        """The grid row of an asker."""
+        return F.pmod(F.xxhash64(key), F.lit(self.n_rows))
+
+    def column_of(self, key: str) -> Column:
+        """The grid column of a movie."""
+        return F.pmod(F.xxhash64(key), F.lit(self.n_columns))
+
+    def each_row(self) -> Column:
+        """Repeats a record for every grid row."""
+        return F.explode(F.sequence(F.lit(0), F.lit(self.n_rows - 1)))
+
+    def each_column(self) -> Column:
+        """Repeats a record for every grid column."""
+        return F.explode(F.sequence(F.lit(0), F.lit(self.n_columns - 1)))
+
+    def match(self, kernel: Callable[..., Iterator[pa.RecordBatch]], *inputs: DataFrame) -> DataFrame:
+        """Run `kernel` on every tile and merge its lists into one `(id, n_matches, recs)` per asker.
+
+        Each input has a `row` and a `column`, and becomes one argument of the kernel: first the
+        askers, then the movies.
+        """
+        n_inputs, n_tasks = len(inputs), min(self.n_rows * self.n_columns, MAX_TASKS)
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            parts = [tile.filter(pc.equal(tile["input"], number)) for number in range(n_inputs)]
+            if parts[0].num_rows and parts[1].num_rows:
+                yield from kernel(*parts)
+
+        records = union_all(*(rows.withColumn("input", F.lit(i)) for i, rows in enumerate(inputs)), fill_missing=True)
+        task = (F.col("row") * self.n_columns + F.col("column")) % n_tasks
+        lists = (
+            records.withColumn("task", task.cast("int"))
+            .repartitionById(n_tasks, "task")
+            .groupBy("task", "row", "column")
+            .applyInArrow(score, LISTS_SCHEMA)
+        )
+        if self.n_columns == 1:
+            return lists.drop("depth")
+        merged = lists.groupBy("id").agg(
+            F.max("depth").alias("depth"),
+            F.sum("n_matches").alias("n_matches"),
+            best_first(F.flatten(F.collect_list("recs"))).alias("recs"),
+        )
+        return merged.withColumn("recs", first("recs", F.col("depth"))).drop("depth")
+
+
+def best_products(
+    askers: DataFrame,
+    key: str,
+    movies: DataFrame,
+    floor: float,
+    depth: int,
+    excluded: DataFrame | None = None,
+    tile_shape: tuple[int, int] = TILE_SHAPE,
+) -> DataFrame:
+    """For each asker, the `depth` movies with the highest dot product above `floor`.
+
+    Args:
+        askers: Rows of `(key, features)`.
+        movies: Rows of `(mid, features)`.
+        excluded: Pairs of `(key, rid)` to leave out before the cut, with any number of repeats.
+
+    Returns:
+        Rows of `(key, n_matches, recs)`, where `n_matches` counts all products above `floor`.
+    """
+    grid = Grid.covering(askers, movies, tile_shape)
+    inputs = [
+        askers.select(F.col(key).alias("id"), "features", grid.row_of(key).alias("row"), grid.each_column().alias("column")),
+        movies.select(F.col("mid").alias("id"), "features", grid.each_row().alias("row"), grid.column_of("mid").alias("column")),
+    ]
+    if excluded is not None:
+        pairs = excluded.select(F.col(key).alias("id"), "rid").distinct()
+        inputs.append(pairs.withColumns({"row": grid.row_of("id"), "column": grid.column_of("rid")}))
+    return grid.match(partial(dense_tile, floor=floor, depth=depth), *inputs).withColumnRenamed("id", key)
+
+
+def unit_vectors(movies: DataFrame) -> DataFrame:
+    """The vectors scaled to length one, without those that are all zero."""
+    # Dividing by the largest element first keeps the squares of very large or small numbers in range.
+    peak = F.greatest(F.array_max("features"), -F.array_min("features"))
+    scaled = movies.withColumn("divisor", peak).where("divisor > 0")
+    divided = F.transform("features", lambda value: value / F.col("divisor"))
+    scaled = scaled.withColumn("features", divided).withColumn("divisor", F.sqrt(dot("features", "features")))
+    return scaled.select("mid", divided.alias("features"))
+
+
+def cosine_lists(
+    movies: DataFrame, depth: int = UNLIMITED, floor: float = SIMILARITY_FLOOR, tile_shape: tuple[int, int] = TILE_SHAPE
+) -> DataFrame:
+    """For each movie, the others whose vectors have a cosine above `floor`, as `(mid, n_matches, recs)`."""
+    units = unit_vectors(movies)
+    itself = movies.select("mid", F.col("mid").alias("rid"))
+    return best_products(units, "mid", units, floor, depth, itself, tile_shape)
+
+
+def best_overlaps(
+    queries: DataFrame, postings: DataFrame, floor: float = -math.inf, tile_shape: tuple[int, int] = TILE_SHAPE
+) -> DataFrame:
+    """For each query, the documents with the highest sum of weight products over their shared terms.
+
+    A row travels only to tiles in which the other side has its term. So a rare term costs what it
+    would in a join, while a term that most documents hold is spread over all tiles.
+
+    Args:
+        queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
+        postings: Rows of `(id, term, weight)`. All weights are positive.
+
+    Returns:
+        Rows of `(id, n_matches, recs)`.
+    """
+    grid = Grid.covering(queries.select("id").distinct(), postings.select("id").distinct(), tile_shape)
+    queries = queries.select("id", "term", "weight", "depth", grid.row_of("id").alias("row"))
+    postings = postings.select("id", "term", "weight", grid.column_of("id").alias("column"))
+    routed_postings = skew_join(postings, queries.select("term", "row").distinct(), "term")
+    if grid.n_columns == 1:
+        routed_queries = queries.withColumn("column", F.lit(0))
+    else:
+        routed_queries = skew_join(queries, postings.select("term", "column").distinct(), "term")
+    return grid.match(partial(sparse_tile, floor=floor), routed_queries, routed_postings)

@@ -1,0 +1,14 @@
+"""Inputs that a folder can hold in more than one form."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.sources import tables
+from marquee.sources.store import Store
+
+
+def read_neighbours(site: Store) -> DataFrame:
+    """The similarities `(mid, rid, r)`: the lists that training published here, else the flat table."""
+    if site.has(tables.NEIGHBOUR_LISTS):
+        return site.read(tables.NEIGHBOUR_LISTS).select("mid", F.inline("recs"))
+    return site.read(tables.NEIGHBOURS)
