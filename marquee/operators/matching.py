@@ -20,7 +20,6 @@ from marquee.functions.numbers import dot
 from marquee.kernels.matching import LISTS_SCHEMA, dense_tile, sparse_tile
 from marquee.operators.joins import skew_join, union_all
 from marquee.operators.ranking import best_first, first
-from marquee.session import run_together
 
 # Two movies are similar if their cosine is above this.
 SIMILARITY_FLOOR = 0.6
@@ -41,7 +40,7 @@ class Grid:
     def covering(cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int]) -> Self:
         """The smallest grid that keeps tiles within `tile_shape` and gives every core one."""
         spark = askers.sparkSession
-        n_askers, n_movies = run_together(spark, askers.count, movies.count)
+        (n_askers,), (n_movies,) = askers.groupBy().count().union(movies.groupBy().count()).collect()
         n_columns = max(1, math.ceil(n_movies / tile_shape[1]))
         cores_per_column = math.ceil(spark.sparkContext.defaultParallelism / n_columns)
         return cls(max(cores_per_column, math.ceil(n_askers / tile_shape[0])), n_columns)

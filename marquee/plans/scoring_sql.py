@@ -1,8 +1,10 @@
 """The results of the scoring jobs in DuckDB SQL, by brute force."""
 
 USABLE = "len(features) = 50 AND len(list_filter(features, lambda x: isfinite(x))) = 50"
-USER_VECTORS = f"SELECT uid, CASE WHEN {USABLE} THEN features END AS taste FROM user_factors WHERE {USABLE}"
-MOVIE_VECTORS = f"SELECT mid, CASE WHEN {USABLE} THEN features END AS traits FROM movie_factors WHERE {USABLE}"
+# DuckDB's dot product objects to a null even in a row that a filter has dropped.
+NUMBERS = "list_filter(features, lambda x: x IS NOT NULL)"
+USER_VECTORS = f"SELECT uid, {NUMBERS} AS taste FROM user_factors WHERE {USABLE}"
+MOVIE_VECTORS = f"SELECT mid, {NUMBERS} AS traits FROM movie_factors WHERE {USABLE}"
 
 PREDICTED_RATINGS = f"""
 SELECT DISTINCT uid, mid, round(list_dot_product(taste, traits), 9) AS prediction

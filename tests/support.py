@@ -1,6 +1,8 @@
 """Helpers for building test tables and comparing results."""
 
-from collections.abc import Iterable
+import contextlib
+import io
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -44,6 +46,26 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.orderBy(*result.columns).collect()]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan of a result, as adapted at run time if it has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a `with` block."""
+    before = {key: spark.conf.get(key) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every plain table in the folder."""
     connection = duckdb.connect()

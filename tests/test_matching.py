@@ -1,0 +1,155 @@
+"""Tiled and approximate matching against brute force, on grids of many rows and columns."""
+
+import math
+import random
+
+import numpy as np
+import pytest
+
+from marquee.operators import approximate, content, matching
+from marquee.operators.ranking import unpack
+from marquee.operators.search import close_terms
+from marquee.plans import content_sql, scoring, scoring_sql
+from marquee.plans.content import content_similarity
+from marquee.sources import tables
+from marquee.sources.store import Store
+from tests import brute_force
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, connect, frame, rows_of
+
+SMALL_TILES = (7, 11)
+ENTRIES = "{} bigint, rank int, rid bigint, r double"
+
+
+def vector_frame(spark, key, vectors):
+    return frame(spark, f"{key} bigint, features array<double>", ((id_, list(v)) for id_, v in vectors.items()))
+
+
+def tied_vectors(seed, n):
+    """Small whole numbers, so that ties abound; a third of the vectors are copies of one."""
+    matrix = np.random.default_rng(seed).integers(-2, 3, (n, 3)).astype(float)
+    matrix[::3], matrix[1] = (1, 2, 0), 0
+    return {(id_ - 5) * 2**40: vector for id_, vector in enumerate(matrix)}
+
+
+def clustered_vectors(seed, n):
+    centres, chance = np.random.default_rng(0).normal(size=(12, 16)), np.random.default_rng(seed)
+    return dict(enumerate(centres[chance.integers(0, 12, n)] + chance.normal(scale=0.5, size=(n, 16))))
+
+
+@pytest.mark.parametrize("tile_shape", [SMALL_TILES, matching.TILE_SHAPE])
+def test_best_products_skip_excluded_pairs_before_the_cut(spark, tile_shape):
+    users, movies = tied_vectors(1, 70), tied_vectors(2, 40)
+    seen = [(uid, mid) for uid in list(users)[:9] for mid in list(movies)[:37]] * 2 + [(0, 12345), (12345, 0)]
+    excluded = frame(spark, "uid bigint, rid bigint", seen)
+    inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
+    lists = matching.best_products(*inputs, 0.0, 5, excluded, tile_shape)
+    expected = brute_force.best_products(users, movies, 0.0, 5, set(seen))
+    assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("uid"), expected))
+
+
+@pytest.mark.parametrize("depth", [3, matching.UNLIMITED])
+def test_cosine_lists_count_all_matches_whatever_their_depth(spark, depth):
+    movies = tied_vectors(3, 45)
+    units = brute_force.units(movies)
+    everything = brute_force.best_products(units, units, 0.6, len(movies), {(mid, mid) for mid in movies})
+    lists = matching.cosine_lists(vector_frame(spark, "mid", movies), depth, tile_shape=SMALL_TILES)
+    expected = [entry for entry in everything if entry[1] <= depth]
+    assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("mid"), expected))
+    assert dict(lists.select("mid", "n_matches").collect()) == {mid: rank for mid, rank, *_ in everything}
+
+
+def test_cosine_ignores_scale_and_must_exceed_the_floor(spark):
+    movies = {1: [1e-200, 0.0], 2: [1e200, 1e200], 3: [0.0, 0.0], 4: [3.0, -4.0]}
+    lists = matching.cosine_lists(vector_frame(spark, "mid", movies))
+    assert rows_of(unpack(lists).select("mid", "rid", "r")) == [(1, 2, 0.707106781), (2, 1, 0.707106781)]
+
+
+def test_best_overlaps_with_a_term_that_every_document_holds(spark):
+    chance = random.Random(4)
+
+    def bag():
+        return {"common": 1.0} | {f"t{chance.randrange(30)}": float(chance.randint(1, 3)) for _ in range(3)}
+
+    queries, documents = {id_: bag() for id_ in range(1, 30)} | {30: {"unknown": 1.0}}, {id_: bag() for id_ in range(50)}
+    schema = "id bigint, term string, weight double"
+    lists = matching.best_overlaps(
+        frame(spark, f"{schema}, depth int", [(id_, *item, id_) for id_, bag in queries.items() for item in bag.items()]),
+        frame(spark, schema, [(id_, *item) for id_, bag in documents.items() for item in bag.items()]),
+        tile_shape=SMALL_TILES,
+    )
+    expected = []
+    for id_, query in queries.items():
+        costs = sorted((-sum(w * bag.get(term, 0) for term, w in query.items()), rid) for rid, bag in documents.items())
+        expected += [(id_, rank, rid, -cost) for rank, (cost, rid) in enumerate(costs[:id_], 1) if cost]
+    assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("id"), expected))
+
+
+def test_joining_on_thirds_finds_every_close_term(spark, duck):
+    chance = random.Random(5)
+    words = sorted({"".join(chance.choices("ab", k=chance.randint(1, 10))) for _ in range(300)})
+    found = close_terms(*(frame(spark, f"{name} string", zip(words)) for name in ("query", "term")))
+    every_pair = f"""
+        SELECT query, term, 1 - levenshtein(query, term) / greatest(length(query), length(term)) AS r
+        FROM unnest({words}) a(query), unnest({words}) b(term)
+        WHERE levenshtein(query, term) <= CASE WHEN length(query) <= 2 THEN 0 WHEN length(query) <= 5 THEN 1 ELSE 2 END
+    """
+    assert_matches_sql(found, duck, every_pair)
+
+
+def test_complete_content_lists_can_be_read_from_the_stored_profiles(spark, site, duck, tmp_path):
+    content_similarity(spark, site, str(tmp_path))
+    store = Store(spark, str(tmp_path))
+    members = store.read(tables.MOVIE_PROFILES)
+    entries = content.complete_entries(members.select("mid"), members, store.read(tables.PROFILE_LISTS))
+    assert_matches_sql(entries, duck, content_sql.similar_pairs(content_sql.BUCKET_WEIGHTS))
+
+
+def assert_mostly_found(found, expected):
+    """Entries are `(id, rid, r)`. None is wrong or repeated, and at least nine in ten are there."""
+    truth = {(id_, rid): r for id_, rid, r in expected}
+    assert len({entry[:2] for entry in found}) == len(found) >= 0.9 * len(truth) > 0
+    assert all(math.isclose(r, truth[id_, rid], abs_tol=2e-9) for id_, rid, r in found)
+
+
+def test_approximate_lists_across_columns_reach_every_user(spark):
+    users, movies = clustered_vectors(1, 150), clustered_vectors(2, 400)
+    movies |= {mid: movies[0] for mid in range(400, 600)}
+    inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
+    entries = unpack(approximate.nearly_best_products(*inputs, 12.0, 10, tile_shape=(50, 130))).collect()
+    expected = brute_force.best_products(users, movies, 12.0, 10)
+    assert all(math.isclose(row.r, users[row.uid] @ movies[row.rid], abs_tol=1e-9) for row in entries)
+    assert len({(row.uid, row.rid) for row in entries} & {(uid, rid) for uid, _, rid, _ in expected}) >= 0.9 * len(expected)
+    assert {row.uid for row in entries} == {uid for uid, *_ in expected}
+
+
+def test_approximate_pairs_hold_up_without_any_clusters(spark):
+    movies = dict(enumerate(np.random.default_rng(6).normal(size=(400, 16))))
+    units = brute_force.units(movies)
+    expected = brute_force.best_products(units, units, 0.6, len(units), {(mid, mid) for mid in units})
+    found = rows_of(approximate.nearly_all_cosine_pairs(vector_frame(spark, "mid", movies), tile_shape=(100, 150)))
+    assert_mostly_found(found, [(mid, rid, r) for mid, _, rid, r in expected])
+
+
+def test_approximate_pairs_of_the_sample_site_are_true_and_symmetric(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    found = rows_of(scoring.movie_similarity_approx(spark, str(folder)))
+    assert_mostly_found(found, connect(folder).sql(scoring_sql.SIMILAR_MOVIE_PAIRS).fetchall())
+    assert set(found) == {(rid, mid, r) for mid, rid, r in found}
+
+
+def test_approximate_lists_of_the_sample_site_are_true_and_ranked(spark, sample_data):
+    folder = sample_data / "sf0.01"
+    duck = connect(folder)
+    found = scoring.user_top_movies_approx(spark, str(folder)).toArrow()
+    duck.register("found", found)
+    reranked = f"""
+        SELECT uid, rid, r, CAST(row_number() OVER (PARTITION BY uid ORDER BY r DESC, rid) AS INTEGER) AS rank
+        FROM ({scoring_sql.POSITIVE_PREDICTIONS}) SEMI JOIN found USING (uid, rid) QUALIFY rank <= 20
+    """
+    assert_matches_sql(found, duck, reranked)
+    ((recall, n_users),) = duck.sql(f"""
+        SELECT count(found.r) / count(*), count(DISTINCT uid)
+        FROM ({scoring_sql.USER_TOP_MOVIES}) LEFT JOIN found USING (uid, rid)
+    """).fetchall()
+    assert recall >= 0.9
+    assert len(found["uid"].unique()) == n_users
