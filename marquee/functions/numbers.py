@@ -19,9 +19,13 @@ def finite_score() -> Column:
     return F.when(is_finite("score"), F.col("score"))
 
 
-def rounded(value: Column | str) -> Column:
-    """A score at the precision that lists are ranked by."""
-    return F.round(value, DECIMALS)
+def rounded(value: Column) -> Column:
+    """A score at the precision that lists are ranked by, halves away from zero.
+
+    Spark's `round` takes every double through its decimal text, which costs more than most scores do.
+    """
+    scaled = F.abs(value) * 10.0**DECIMALS
+    return F.when(scaled < 2.0**52, F.floor(scaled + 0.5) * F.signum(value).cast("int") / 10.0**DECIMALS).otherwise(value)
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # The space and the control characters below it, which count as padding around a field.
 PADDING = "".join(map(chr, range(0x21)))
-INTEGER = r"^[\x00-\x20]*+([+-]?[0-9]++)[\x00-\x20]*+\z"
-DECIMAL = r"^[\x00-\x20]*+([+-]?[0-9]++(?:\.[0-9]++)?)[\x00-\x20]*+\z"
+INTEGER = r"^[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
+DECIMAL = r"^[\x00-\x20]*+[+-]?[0-9]++(\.[0-9]++)?[\x00-\x20]*+\z"
 SEARCH_TERM = r"[\p{L}\p{N}]+"
 GENRE_WORD = r"[^|\s]+"
 
@@ -16,14 +16,14 @@ def unpadded(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(text: Column) -> Column:
     """A possibly padded and signed run of digits as a 64-bit integer; null for anything else."""
-    return F.regexp_extract(text, INTEGER, 1).try_cast("bigint")
+    return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column | str) -> Column:
+def parse_decimal(text: Column) -> Column:
     """A possibly padded and signed number like `4` or `4.5` as a double; null for anything else."""
-    return F.regexp_extract(text, DECIMAL, 1).try_cast("double")
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def unquoted(text: Column) -> Column:

@@ -1,8 +1,9 @@
-"""Conversions between Arrow columns of vectors and NumPy matrices."""
+"""Conversions between Arrow columns of lists and NumPy arrays."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -10,6 +11,19 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
+def as_lists(values: np.ndarray | pa.Array, lengths: ArrayLike) -> pa.ListArray:
+    """Values cut into consecutive lists of the given lengths."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
 def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of vectors."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+    return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def normalised(vectors: pa.Array) -> pa.Array:
+    """Vectors that aren't all zero, scaled to length one."""
+    matrix = as_matrix(vectors)
+    # Dividing by the largest element first keeps the squares of very large or small numbers in range.
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return as_vectors(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))

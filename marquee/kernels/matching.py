@@ -1,113 +1,164 @@
 """Scores one tile, a block of askers against a block of movies, and keeps only the best matches.
 
-Every kernel yields batches of `LISTS_SCHEMA`: per asker that has any, the number of scores above
-`floor` and the best `depth` of them, by score and then movie id.
+Every kernel yields batches of `LISTS_SCHEMA`: for each asker with a score above `floor`, which
+can't be negative, its best `depth` movies by score and then id.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from marquee.functions.numbers import DECIMALS
-from marquee.kernels.arrays import as_matrix
+from marquee.kernels.arrays import as_lists, as_matrix
 
 LISTS_SCHEMA = "id bigint, depth int, n_matches bigint, recs array<struct<rid:bigint,r:double>>"
-# How many scores are held at a time.
-CHUNK_SCORES = 4_000_000
+# Askers and movies that are multiplied at a time, so that the scores stay in the processor's cache.
+CHUNK_ASKERS = 256
+CHUNK_MOVIES = 4_096
+# Askers that probe at a time. Only a share of them visits any one cell.
+CHUNK_PROBERS = 2_048
+# Scores are screened in groups of up to this many, by the highest of each.
+GROUP_SIZE = 16
+LAST_DECIMAL = 10.0**-DECIMALS
+
+
+class _Leaders:
+    """The matches of some askers so far. Each asker's bar rises as its list fills, so few scores are kept."""
+
+    def __init__(self, ids: np.ndarray, rids: np.ndarray, floor: float, depth: int):
+        self.ids, self.rids, self.depth = ids, rids, depth
+        self.bars = np.full(len(ids), floor + LAST_DECIMAL / 2)
+        self.best = np.zeros((len(ids), depth)) if depth < len(rids) else None
+        self.found = []
+
+    def add(self, askers: np.ndarray, movies: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a matrix of scores with a line per movie, given the positions of its askers and movies."""
+        size = max(1, min(GROUP_SIZE, len(movies) // (2 * self.depth)))
+        grouped = len(movies) // size * size
+        if grouped < len(movies):
+            self.add(askers, movies[grouped:], scores[grouped:])
+        groups = scores[:grouped].reshape(size, -1, len(askers))
+        peaks = groups.max(axis=0) if size > 1 else scores
+        if self.best is not None:
+            self._raise_bars(askers, peaks)
+        group, asker = np.divmod(np.flatnonzero(peaks > self.bars[askers]), len(askers))
+        members = groups[:, group, asker]
+        member, hit = np.divmod(np.flatnonzero(members > self.bars[askers[asker]]), max(1, len(asker)))
+        self.found.append((askers[asker[hit]], movies[member * len(peaks) + group[hit]], members[member, hit]))
+
+    def lists(self, counts: np.ndarray | None = None) -> pa.RecordBatch:
+        """The finished lists."""
+        askers, movies, scores = map(np.concatenate, zip(*self.found))
+        kept = scores > self.bars[askers]
+        return _lists(self.ids, self.rids, self.depth, (askers[kept], movies[kept], scores[kept].round(DECIMALS)), counts)
+
+    def _raise_bars(self, askers: np.ndarray, peaks: np.ndarray) -> None:
+        """Put each bar just below the `depth`-th best peak, so that whatever rounds to the same still passes."""
+        is_rising = peaks.max(axis=0) > self.bars[askers]
+        rising = askers[is_rising]
+        best = np.partition(np.hstack([self.best[rising], peaks.T[is_rising]]), -self.depth)[:, -self.depth :]
+        self.best[rising] = best
+        self.bars[rising] = np.maximum(self.bars[rising], best[:, 0] * (1 - LAST_DECIMAL) - 2 * LAST_DECIMAL)
 
 
 def dense_tile(
-    askers: pa.Table, movies: pa.Table, excluded: pa.Table | None = None, *, floor: float, depth: int
+    askers: pa.Table, movies: pa.Table, excluded: pa.Table | None = None, *, floor: float, depth: int, counting: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Match vectors by dot product, leaving out the `(id, rid)` pairs in `excluded`."""
-    ids, rids = askers["id"].to_numpy(), movies["id"].to_numpy()
-    barred = _barred_cells(askers["id"], movies["id"], excluded)
-    for start, scores in _score_chunks(as_matrix(askers["features"]), as_matrix(movies["features"])):
-        offset = start * len(rids)
-        low, high = np.searchsorted(barred, [offset, offset + scores.size])
-        scores.put(barred[low:high] - offset, -np.inf)
-        rows, columns, counts = _contenders(scores, floor, depth)
-        yield _lists(ids[start : start + len(scores)], counts, depth, rows, rids[columns], scores[rows, columns])
+    """Match vectors by dot product, without the `(id, rid)` pairs in `excluded`; `counting` counts all matches."""
+    movies = movies.sort_by("id")
+    ids, left = askers["id"].to_numpy(), as_matrix(askers["features"])
+    rids, right = movies["id"].to_numpy(), as_matrix(movies["features"])
+    barred, room = _barred_pairs(askers, movies, excluded), np.empty(CHUNK_MOVIES * CHUNK_ASKERS)
+    for first in range(0, len(ids), CHUNK_ASKERS):
+        chunk = left[first : first + CHUNK_ASKERS]
+        n_askers, last = len(chunk), first + len(chunk)
+        leaders, counts = _Leaders(ids[first:last], rids, floor, depth), np.zeros(n_askers, np.int64)
+        barred_askers, barred_movies = barred[:, slice(*np.searchsorted(barred[0], [first, last]))]
+        for start in range(0, len(rids), CHUNK_MOVIES):
+            stop = min(start + CHUNK_MOVIES, len(rids))
+            scores = np.matmul(right[start:stop], chunk.T, out=room[: (stop - start) * n_askers].reshape(-1, n_askers))
+            here = (barred_movies >= start) & (barred_movies < stop)
+            scores[barred_movies[here] - start, barred_askers[here] - first] = 0
+            if counting:
+                counts += (scores > floor + LAST_DECIMAL / 2).sum(axis=0, dtype=np.uint16)
+            leaders.add(np.arange(n_askers), np.arange(start, stop), scores)
+        yield leaders.lists(counts if counting else None)
 
 
 def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int) -> Iterator[pa.RecordBatch]:
     """Match vectors by dot product, but only where the movie's `cell` is among the asker's `cells`."""
-    left, right = as_matrix(askers["features"]), as_matrix(movies["features"])
-    probes, cells, rids = as_matrix(askers["cells"]), movies["cell"].to_numpy(), movies["id"].to_numpy()
-    counts, found = np.zeros(len(left), np.int64), []
-    for cell in np.intersect1d(cells, probes):
-        visitors, members = np.flatnonzero((probes == cell).any(axis=1)), np.flatnonzero(cells == cell)
-        for start, scores in _score_chunks(left[visitors], right[members]):
-            rows, columns, n_matches = _contenders(scores, floor, depth)
-            counts[visitors[start : start + len(scores)]] += n_matches
-            found.append((visitors[start + rows], rids[members[columns]], scores[rows, columns]))
-    if found:
-        yield _lists(askers["id"].to_numpy(), counts, depth, *map(np.concatenate, zip(*found)))
+    movies = movies.sort_by("id")
+    rids, right, cells = movies["id"].to_numpy(), as_matrix(movies["features"]), movies["cell"].to_numpy()
+    blocks = [(cell, part) for cell in np.unique(cells) for part in _chunks(np.flatnonzero(cells == cell), CHUNK_MOVIES)]
+    for chunk in askers.combine_chunks().to_batches(CHUNK_PROBERS):
+        left, probes = as_matrix(chunk["features"]), as_matrix(chunk["cells"])
+        visits = np.zeros((max(probes.max(), cells.max()) + 1, len(left)), bool)
+        visits[probes.T, np.arange(len(left))] = True
+        leaders = _Leaders(chunk["id"].to_numpy(), rids, floor, depth)
+        for cell, members in blocks:
+            for visitors in _chunks(np.flatnonzero(visits[cell]), CHUNK_MOVIES * CHUNK_ASKERS // len(members)):
+                leaders.add(visitors, members, right[members] @ left[visitors].T)
+        if leaders.found:
+            yield leaders.lists()
 
 
 def sparse_tile(queries: pa.Table, postings: pa.Table, *, floor: float) -> Iterator[pa.RecordBatch]:
-    """Match rows of `(id, term, weight)` by their sum of weight products. Each query has its own `depth`."""
-    terms = postings["term"].combine_chunks().dictionary_encode()
-    by_term = np.argsort(terms.indices.to_numpy())
-    bounds = np.append(0, np.cumsum(np.bincount(terms.indices.to_numpy()))).tolist()
-    rids, holders = np.unique(postings["id"].to_numpy()[by_term], return_inverse=True)
-    impacts = postings["weight"].to_numpy()[by_term]
-
-    queries = queries.append_column("code", pc.index_in(queries["term"], terms.dictionary))
+    """Match queries of `(id, term, weight, depth)` with each term's `holders` by the sum of weight products."""
+    flat, sizes = pc.list_flatten(postings["holders"]), pc.list_value_length(postings["holders"]).to_numpy()
+    rids, holders = np.unique(pc.struct_field(flat, "id").to_numpy(), return_inverse=True)
+    impacts, bounds = pc.struct_field(flat, "weight").to_numpy(), np.append(0, np.cumsum(sizes)).tolist()
+
+    queries = queries.append_column("code", pc.index_in(queries["term"], postings["term"]))
     queries = queries.filter(queries["code"].is_valid()).sort_by([("id", "ascending"), ("term", "ascending")])
     ids, starts, n_terms = np.unique(queries["id"].to_numpy(), return_index=True, return_counts=True)
-    codes, weights = queries["code"].to_numpy(), queries["weight"].to_numpy()
-    lengths, depths = np.diff(bounds)[codes], queries["depth"].to_numpy()[starts]
-
-    step = max(1, CHUNK_SCORES // len(rids))
-    for first in range(0, len(ids), step):
-        chunk, counts, found = slice(first, first + step), [], []
-        for row, (start, stop, depth) in enumerate(zip(starts[chunk], starts[chunk] + n_terms[chunk], depths[chunk])):
-            spans = [slice(bounds[code], bounds[code + 1]) for code in codes[start:stop]]
-            gains = np.concatenate([impacts[span] for span in spans]) * weights[start:stop].repeat(lengths[start:stop])
+    codes, weights, depths = queries["code"].to_numpy(), queries["weight"].to_numpy(), queries["depth"].to_numpy()[starts]
+
+    for chunk in _chunks(np.arange(len(ids)), CHUNK_ASKERS):
+        found = []
+        for row, query in enumerate(chunk):
+            terms, depth = slice(starts[query], starts[query] + n_terms[query]), depths[query]
+            spans = [slice(bounds[code], bounds[code + 1]) for code in codes[terms].tolist()]
+            gains = np.concatenate([impacts[span] for span in spans]) * weights[terms].repeat(sizes[codes[terms]])
             totals = np.bincount(np.concatenate([holders[span] for span in spans]), gains)
-            hits = np.flatnonzero(totals > 0)
+            hits = np.flatnonzero(totals > (floor and floor + LAST_DECIMAL / 2))
             scores = totals[hits].round(DECIMALS)
-            _, columns, n_matches = _contenders(scores[None], floor, depth)
-            counts.append(n_matches)
-            found.append((np.full(len(columns), row), rids[hits[columns]], scores[columns]))
-        yield _lists(ids[chunk], np.concatenate(counts), depths[chunk], *map(np.concatenate, zip(*found)))
+            if depth < len(hits):
+                kept = scores >= np.partition(scores, -depth)[-depth]
+                hits, scores = hits[kept], scores[kept]
+            best = np.argsort(-scores, kind="stable")[:depth]
+            found.append((np.full(len(best), row), hits[best], scores[best]))
+        yield _lists(ids[chunk], rids, depths[chunk], map(np.concatenate, zip(*found)))
 
 
-def _score_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    step = max(1, CHUNK_SCORES // len(right))
-    for start in range(0, len(left), step):
-        scores = left[start : start + step] @ right.T
-        yield start, scores.round(DECIMALS, out=scores)
+def _chunks(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (positions[start : start + size] for start in range(0, len(positions), size))
 
 
-def _barred_cells(ids: pa.ChunkedArray, rids: pa.ChunkedArray, excluded: pa.Table | None) -> np.ndarray:
-    """The sorted positions of the excluded pairs in the tile's flattened score matrix."""
+def _barred_pairs(askers: pa.Table, movies: pa.Table, excluded: pa.Table | None) -> np.ndarray:
+    """The excluded pairs as a line of asker positions, sorted, above a line of movie positions."""
     if excluded is None:
-        return np.empty(0, np.int64)
-    rows, columns = pc.index_in(excluded["id"], ids).cast("int64"), pc.index_in(excluded["rid"], rids)
-    return np.sort(pc.add(pc.multiply(rows, len(rids)), columns).drop_null().to_numpy())
-
-
-def _contenders(scores: np.ndarray, floor: float, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row and column of each row's `depth` best scores above `floor`, with ties, and its count above `floor`."""
-    kept = scores > floor
-    counts = np.count_nonzero(kept, axis=1)
-    if depth < scores.shape[1]:
-        kept &= scores >= np.partition(scores, -depth, axis=1)[:, -depth, None]
-    return *np.unravel_index(np.flatnonzero(kept), kept.shape), counts
+        return np.empty((2, 0), np.int32)
+    positions = {"asker": pc.index_in(excluded["id"], askers["id"]), "movie": pc.index_in(excluded["rid"], movies["id"])}
+    return np.array([column.to_numpy() for column in pa.table(positions).drop_null().sort_by("asker").columns])
 
 
 def _lists(
-    ids: np.ndarray, counts: np.ndarray, depth: np.ndarray | int, rows: np.ndarray, rids: np.ndarray, scores: np.ndarray
+    ids: np.ndarray,
+    rids: np.ndarray,
+    depth: np.ndarray | int,
+    matches: Iterable[np.ndarray],
+    counts: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """Nest matches, given in any order with the row of their asker, into sorted lists."""
-    depths = np.full(len(ids), depth, np.int32)
-    sizes = np.bincount(rows, minlength=len(ids))
-    places = np.arange(len(rows)) - (np.cumsum(sizes) - sizes).repeat(sizes)
-    best = np.lexsort((rids, -scores, rows))[places < depths.repeat(sizes)]
-    offsets = np.append(0, np.cumsum(np.minimum(sizes, depths))).astype(np.int32)
-    recs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([rids[best], scores[best]], ["rid", "r"]))
-    return pa.record_batch({"id": ids, "depth": depths, "n_matches": counts, "recs": recs}).filter(counts > 0)
+    """Nest matches into lists. They come in any order, as positions in `ids` and in the sorted `rids`, and scores."""
+    askers, movies, scores = matches
+    distinct, score_ranks = np.unique(-scores, return_inverse=True)
+    order = np.argsort((askers * len(distinct) + score_ranks) * len(rids) + movies)
+    depths, sizes = np.full(len(ids), depth, np.int32), np.bincount(askers, minlength=len(ids))
+    places = np.arange(len(order)) - (np.cumsum(sizes) - sizes).repeat(sizes)
+    best = order[places < depths.repeat(sizes)]
+    entries = pa.StructArray.from_arrays([rids[movies[best]], scores[best]], ["rid", "r"])
+    n_matches = pa.nulls(len(ids), pa.int64()) if counts is None else counts
+    columns = {"id": ids, "depth": depths, "n_matches": n_matches, "recs": as_lists(entries, np.minimum(sizes, depths))}
+    return pa.record_batch(columns).filter(sizes > 0)

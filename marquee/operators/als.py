@@ -1,31 +1,32 @@
 """Alternating least squares on explicit ratings, with the weighted penalty of Zhou et al. (2008).
 
 MLlib's ALS fits the same model, but it takes only 32-bit ids, can't start from saved vectors and
-puts all ratings of a movie in one task. Here the ratings are hashed into blocks once per side and
-cached. A half step sends each vector to the blocks that need it and solves them. The ratings of a
-hot user or movie are split over several blocks, whose normal equations are then added up.
+puts all ratings of a movie in one task. Here the ratings are hashed into blocks, once by user and
+once by movie. A half step is one shuffle: each vector goes to the blocks that need it, and these are
+solved. The ratings of a hot user or movie are split over several blocks, whose normal equations are
+then added up.
 """
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, is_usable_vector
-from marquee.kernels.least_squares import SOLVED_SCHEMA, solve_block, solve_summed
-from marquee.operators.joins import matching, skew_join, union_all
-from marquee.session import cached, checkpointed, run_together
+from marquee.kernels.least_squares import BLOCK_SCHEMA, SOLVED_SCHEMA, pack_block, solve_block, solve_summed
+from marquee.operators.joins import matching, sized, skew_join, union_all
+from marquee.session import checkpointed, run_together
 
 # Ratings in a block. At worst each brings its own vector, which makes 200 MB at 50 factors.
 BLOCK_ROWS = 500_000
 # No user or movie may fill more than this share of a block.
 MAX_BLOCK_SHARE = 0.25
+PARTNER_OF = {"uid": "mid", "mid": "uid"}
 
 
 @dataclass(frozen=True)
@@ -55,48 +56,35 @@ class Model(NamedTuple):
     progress: DataFrame
 
 
-def scored_rows(ratings: DataFrame) -> DataFrame:
-    """The ratings that a model can learn from or be tested on."""
-    return ratings.where(is_finite("score")).select("uid", "mid", "score")
-
-
-def usable(vectors: DataFrame, n_factors: int = PRODUCTION.n_factors) -> DataFrame:
-    """The saved vectors that have the model's size and only finite numbers."""
-    return vectors.where(is_usable_vector("features", n_factors))
-
-
 @dataclass(frozen=True)
 class Side:
-    """The ratings laid out for solving either the users or the movies.
-
-    Attributes:
-        blocks: Rows of `(block, id, partner, score, copies, is_split)`, one block to a partition.
-        routes: Rows of `(id, block)`: which blocks need the vector of which partner.
-    """
+    """The ratings in blocks, for solving either the users or the movies."""
 
     blocks: DataFrame
-    routes: DataFrame
     n_blocks: int
     has_split_ids: bool
 
-    def solve(self, partners: DataFrame, reg: float) -> DataFrame:
-        """The best vectors of this side, given the other side's `(id, features)`."""
-        sent = self.routes.join(partners, "id").select(F.col("block").alias("to_block"), "id", "features")
+    def needs(self) -> DataFrame:
+        """Rows of `(to_block, id)`: which block needs the vector of which partner."""
+        return self.blocks.selectExpr("block AS to_block", "explode(partners) AS id")
+
+    def solve(self, sent: DataFrame, reg: float) -> DataFrame:
+        """The best vectors of this side, given the other side's as `(to_block, id, features)`."""
+        blocks = self.blocks.repartitionById(self.n_blocks, "block").groupBy("block")
         received = sent.repartitionById(self.n_blocks, "to_block").groupBy("to_block")
-        solved = self.blocks.groupBy("block").cogroup(received).applyInArrow(
-            lambda ratings, vectors: solve_block(ratings, vectors, reg), SOLVED_SCHEMA
-        )
-        if not self.has_split_ids:
-            return solved
-        solved = checkpointed(solved)
-        equations = vector_to_array(Summarizer.sum(array_to_vector(F.col("features"))))
-        summed = solved.where("is_split").groupBy("id").agg(F.sum("n_ratings").alias("n_ratings"), equations.alias("features"))
+        solved = blocks.cogroup(received).applyInArrow(lambda block, rows: solve_block(block, rows, reg), SOLVED_SCHEMA)
+        return self._rejoin_split_ids(checkpointed(solved), reg) if self.has_split_ids else solved
+
+    def _rejoin_split_ids(self, solved: DataFrame, reg: float) -> DataFrame:
+        equations = vector_to_array(Summarizer.sum(array_to_vector(F.col("features")))).alias("features")
+        summed = solved.where("is_split").groupBy("id").agg(F.sum("n_ratings").alias("n_ratings"), equations)
         rejoined = summed.mapInArrow(lambda batches: (solve_summed(batch, reg) for batch in batches), SOLVED_SCHEMA)
-        return solved.where("NOT is_split").unionByName(rejoined)
+        # An id with that many ratings has partners in practically every block.
+        everywhere = F.sequence(F.lit(0), F.lit(self.n_blocks - 1))
+        return solved.where("NOT is_split").unionByName(rejoined.withColumn("to_blocks", everywhere))
 
 
-@dataclass(frozen=True)
-class TrainingSet:
+class TrainingSet(NamedTuple):
     """Ratings that are ready for any number of fits."""
 
     users: Side
@@ -105,15 +93,17 @@ class TrainingSet:
     def fit(self, settings: Settings = PRODUCTION, start: DataFrame | None = None) -> Model:
         """Fit the model, from random movie vectors or from the `(mid, features)` in `start`.
 
-        Every iteration ends in a checkpoint, so a lost executor costs at most one.
+        Every iteration ends in a checkpoint, so a lost executor costs at most part of one.
         """
-        movies = self._random_movies(settings) if start is None else start.withColumnRenamed("mid", "id")
+        needs = self.users.needs()
+        sent = needs.withColumn("features", _random_vector(settings)) if start is None else _supplied(needs, start)
         progress = []
         for iteration in range(1, settings.iterations + 1):
-            users = self.users.solve(movies, settings.reg)
+            users = self.users.solve(sent, settings.reg)
             if iteration == settings.iterations:
                 users = checkpointed(users)
-            movies = checkpointed(self.movies.solve(users, settings.reg))
+            movies = checkpointed(self.movies.solve(_addressed(users), settings.reg))
+            sent = _addressed(movies)
             progress.append(
                 movies.selectExpr(
                     f"{iteration} AS iteration",
@@ -123,88 +113,98 @@ class TrainingSet:
             )
         return Model(_vectors(users, "uid"), _vectors(movies, "mid"), union_all(*progress))
 
-    def _random_movies(self, settings: Settings) -> DataFrame:
-        """Vectors of about unit length, drawn by hashing so that they don't depend on partitioning.
 
-        Scores are positive, and a positive start predicts held-out ones far better after few iterations.
-        """
-        scale = math.sqrt(3 / settings.n_factors) / 2**32
-        features = F.transform(
-            F.sequence(F.lit(1), F.lit(settings.n_factors)),
-            lambda factor: F.pmod(F.xxhash64(F.lit(settings.seed), "id", factor), F.lit(2**32)) * scale,
-        )
-        return self.users.routes.select("id").distinct().withColumn("features", features)
+def scored_rows(ratings: DataFrame) -> DataFrame:
+    """The ratings that a model can learn from or be tested on."""
+    return ratings.where(is_finite("score")).select("uid", "mid", "score")
 
 
-@contextmanager
-def training_set(ratings: DataFrame, block_rows: int = BLOCK_ROWS, fits_at_once: int = 1) -> Iterator[TrainingSet]:
-    """Lay out and cache the ratings with a finite score for the length of a `with` block."""
-    rows = scored_rows(ratings)
-    user_load, movie_load = run_together(rows.sparkSession, lambda: _load(rows, "uid"), lambda: _load(rows, "mid"))
-    with (
-        _side(rows, "uid", "mid", user_load, block_rows, fits_at_once) as users,
-        _side(rows, "mid", "uid", movie_load, block_rows, fits_at_once) as movies,
-    ):
-        run_together(rows.sparkSession, users.routes.count, movies.routes.count)
-        yield TrainingSet(users, movies)
+def usable(vectors: DataFrame, n_factors: int = PRODUCTION.n_factors) -> DataFrame:
+    """The saved vectors that have the model's size and only finite numbers."""
+    return vectors.where(is_usable_vector("features", n_factors))
+
+
+def training_set(ratings: DataFrame, block_rows: int = BLOCK_ROWS, fits_at_once: int = 1) -> TrainingSet:
+    """Put the ratings with a finite score into blocks; enough of them to keep every core busy."""
+    return TrainingSet(*_sides(ratings, ["uid", "mid"], block_rows, fits_at_once))
 
 
 def train(ratings: DataFrame, settings: Settings = PRODUCTION, block_rows: int = BLOCK_ROWS) -> Model:
     """Fit the model from a random start."""
-    with training_set(ratings, block_rows) as prepared:
-        return prepared.fit(settings)
+    return training_set(ratings, block_rows).fit(settings)
 
 
-def resume_training(
-    ratings: DataFrame, movie_vectors: DataFrame, settings: Settings = PRODUCTION, block_rows: int = BLOCK_ROWS
-) -> Model:
+def resume_training(ratings: DataFrame, movie_vectors: DataFrame, settings: Settings = PRODUCTION) -> Model:
     """Fit the model from saved movie vectors, on the ratings of the movies that have one."""
-    with training_set(matching(ratings, movie_vectors, "mid"), block_rows) as prepared:
-        return prepared.fit(settings, start=movie_vectors)
+    known = checkpointed(movie_vectors.select("mid"))
+    return training_set(matching(ratings, known, "mid")).fit(settings, start=movie_vectors)
 
 
 def fold_in(ratings: DataFrame, movie_vectors: DataFrame, reg: float = PRODUCTION.reg) -> DataFrame:
     """The vectors that best explain the users' ratings while the movie vectors stay as they are."""
-    rows = matching(scored_rows(ratings), movie_vectors, "mid")
-    with cached(rows), _side(rows, "uid", "mid", _load(rows, "uid"), BLOCK_ROWS, fits_at_once=1) as users:
-        return checkpointed(_vectors(users.solve(movie_vectors.withColumnRenamed("mid", "id"), reg), "uid"))
+    (users,) = _sides(checkpointed(matching(ratings, movie_vectors, "mid")), ["uid"], BLOCK_ROWS, fits_at_once=1)
+    return checkpointed(_vectors(users.solve(_supplied(users.needs(), movie_vectors), reg), "uid"))
+
 
+def _sides(ratings: DataFrame, keys: list[str], block_rows: int, fits_at_once: int) -> list[Side]:
+    """Give every rating its user block and its movie block, and pack the blocks of the sides in `keys`."""
+    spark, rows = ratings.sparkSession, scored_rows(ratings)
+    slice_rows = math.ceil(block_rows * MAX_BLOCK_SHARE)
+    n_rows, *found = run_together(spark, rows.count, *(partial(_hot_ids, rows, key, slice_rows) for key in keys))
+    hot = {key: ids for key, ids in zip(keys, found) if ids is not None}
+    n_blocks = max(math.ceil(spark.sparkContext.defaultParallelism / fits_at_once), math.ceil(n_rows / block_rows))
+
+    for key in PARTNER_OF:
+        block, is_split = F.pmod(F.xxhash64(key), F.lit(n_blocks)), F.lit(False)
+        if key in hot:
+            rows = skew_join(rows.drop("n_slices"), sized(hot[key]), key, "left")
+            salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.coalesce("n_slices", F.lit(1)))
+            block, is_split = (block + salt) % n_blocks, F.isnotnull("n_slices")
+        rows = rows.withColumns({f"{key}_block": block.cast("int"), f"{key}_is_split": is_split})
+    if hot:
+        # The salt follows the order of the rows, and both sides and all retries must see the same.
+        rows = checkpointed(rows)
+
+    def side(key: str) -> Side:
+        partner = PARTNER_OF[key]
+        placed = rows.selectExpr(
+            f"{key}_block AS block",
+            f"{key} AS id",
+            f"{key}_is_split AS is_split",
+            f"{partner} AS partner",
+            f"{partner}_block AS partner_block",
+            "score",
+        )
+        packed = placed.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack_block, BLOCK_SCHEMA)
+        return Side(checkpointed(packed), n_blocks, key in hot)
 
-class _Load(NamedTuple):
-    n_rows: int
-    most_per_id: int
+    return run_together(spark, *(partial(side, key) for key in keys))
 
 
-def _load(rows: DataFrame, key: str) -> _Load:
-    n_rows, most = rows.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
-    return _Load(n_rows or 0, most or 0)
+def _hot_ids(rows: DataFrame, key: str, slice_rows: int) -> DataFrame | None:
+    """The ids with more than `slice_rows` ratings and the `n_slices` to cut them into, if there are any."""
+    sizes = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
+    hot = checkpointed(sizes.where("n_slices > 1"))
+    return None if hot.isEmpty() else hot
 
 
-@contextmanager
-def _side(rows: DataFrame, key: str, partner: str, load: _Load, block_rows: int, fits_at_once: int) -> Iterator[Side]:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(cores / fits_at_once), math.ceil(load.n_rows / block_rows))
-    slice_rows = math.ceil(block_rows * MAX_BLOCK_SHARE)
-    has_split_ids = load.most_per_id > slice_rows
-
-    rows = rows.select(F.col(key).alias("id"), F.col(partner).alias("partner"), "score")
-    if has_split_ids:
-        sizes = rows.groupBy("id").agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-        distinct_rows = rows.groupBy("id", "partner", "score").agg(F.count("*").alias("copies"))
-        rows = skew_join(distinct_rows, sizes.where("n_slices > 1"), "id", "left").fillna({"n_slices": 1})
-    else:
-        rows = rows.selectExpr("*", "1L AS copies", "1 AS n_slices")
-    blocks = rows.selectExpr(
-        f"int((pmod(xxhash64(id), {n_blocks}) + pmod(xxhash64(partner, score), n_slices)) % {n_blocks}) AS block",
-        "id",
-        "partner",
-        "score",
-        "copies",
-        "n_slices > 1 AS is_split",
-    ).repartitionById(n_blocks, "block")
-    with cached(blocks), cached(blocks.selectExpr("partner AS id", "block").distinct()) as routes:
-        yield Side(blocks, routes, n_blocks, has_split_ids)
+def _random_vector(settings: Settings) -> Column:
+    """A vector of about unit length for `id`, drawn by hashing so that it doesn't depend on partitioning.
+
+    Scores are positive, and a positive start predicts held-out ones far better after few iterations.
+    """
+    scale = math.sqrt(3 / settings.n_factors) / 2**32
+    draws = (f"pmod(xxhash64({settings.seed}, id, {factor}), {2**32})" for factor in range(settings.n_factors))
+    return F.expr(f"array({', '.join(f'{draw} * {scale}D' for draw in draws)})")
+
+
+def _supplied(needs: DataFrame, movie_vectors: DataFrame) -> DataFrame:
+    return skew_join(needs, movie_vectors.selectExpr("mid AS id", "features"), "id")
+
+
+def _addressed(solved: DataFrame) -> DataFrame:
+    return solved.selectExpr("explode(to_blocks) AS to_block", "id", "features")
 
 
 def _vectors(solved: DataFrame, key: str) -> DataFrame:
-    return solved.select(F.col("id").alias(key), "n_ratings", "features")
+    return solved.selectExpr(f"id AS {key}", "n_ratings", "features")

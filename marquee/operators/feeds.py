@@ -42,15 +42,20 @@ def rating_fields(fields: str) -> dict[str, Column]:
     return {name: parse(F.get(fields, position)) for position, (name, parse) in enumerate(parsers.items())}
 
 
+def with_parsed(lines: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Add the columns so that they are computed once. A filter on plain new columns would parse each line again."""
+    return lines.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+
+
 def _parse(
     lines: DataFrame, separator: str, count_fits: Column, numbers: dict[str, Column], texts: dict[str, Column]
 ) -> DataFrame:
-    reason = (
-        F.when(~count_fits, F.when(unpadded("raw_line") == "", "blank").otherwise("field_count"))
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in numbers)), "bad_number")
-    )
+    wrong_shape = F.when(unpadded("raw_line") == "", "blank").otherwise("field_count")
+    lacks_number = F.expr(" OR ".join(f"{name} IS NULL" for name in numbers))
+    reason = F.when(~F.col("count_fits"), wrong_shape).when(lacks_number, "bad_number")
     split = lines.withColumn("fields", F.split("raw_line", separator))
-    return split.withColumns(numbers | texts).withColumn("reason", reason).drop("fields")
+    parsed = with_parsed(split, numbers | {"count_fits": count_fits})
+    return parsed.withColumns(texts | {"reason": reason}).drop("fields", "count_fits")
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def leading_ids(movie_lines: DataFrame) -> DataFrame:
 def listed_ids(id_lines: DataFrame) -> DataFrame:
     """The movie ids on lines of comma-separated ids. Pieces that aren't numbers are skipped."""
     pieces = id_lines.select(F.explode(F.split("raw_line", ",")).alias("piece"))
-    return pieces.select(parse_integer("piece").alias("mid")).dropna()
+    return pieces.select(parse_integer(F.col("piece")).alias("mid")).dropna()
 
 
 def lines_of_movies(lines: DataFrame, ids: DataFrame) -> DataFrame:

@@ -5,7 +5,11 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many short rows takes about 150 MB.
+MAX_HASHED_ROWS = 2_000_000
 MAX_FILTER_KEYS = 1_000
+# Coalescing to this many partitions moves no row, but makes Spark forget what they are partitioned by.
+_ALL_PARTITIONS = 2**31 - 1
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -15,7 +19,31 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
     shuffle. A lookup that was just aggregated by the key would keep its partitioning and pin the
     hot key to one task, so that partitioning is given up first.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.join(lookup.coalesce(_ALL_PARTITIONS), on, how)
+
+
+def sized(lookup: DataFrame, max_rows: int = MAX_HASHED_ROWS) -> DataFrame:
+    """Count a checkpointed lookup of short rows and mark it for the cheapest join that it fits.
+
+    Up to `max_rows` it is broadcast. With up to that many in each shuffle partition it is hashed
+    there, which spares the other side its sort. Anything larger is left to a sort-merge join.
+    """
+    n_rows = lookup.count()
+    if n_rows <= max_rows:
+        return F.broadcast(lookup)
+    return lookup.hint("shuffle_hash") if n_rows <= max_rows * _shuffle_partitions(lookup) else lookup
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all shuffle partitions before each one grows into many.
+
+    Adaptive execution sizes partitions by the bytes that go in, and would merge these into a few.
+    """
+    return rows.repartition(_shuffle_partitions(rows), *keys)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:

@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import dot
+from marquee.kernels.arrays import normalised
 from marquee.kernels.matching import LISTS_SCHEMA, dense_tile, sparse_tile
 from marquee.operators.joins import skew_join, union_all
-from marquee.operators.ranking import best_first, first
+from marquee.operators.ranking import best_first, first, or_empty
 
 # Two movies are similar if their cosine is above this.
 SIMILARITY_FLOOR = 0.6
@@ -37,13 +37,12 @@ class Grid:
     n_columns: int
 
     @classmethod
-    def covering(cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int]) -> Self:
-        """The smallest grid that keeps tiles within `tile_shape` and gives every core one."""
-        spark = askers.sparkSession
-        (n_askers,), (n_movies,) = askers.groupBy().count().union(movies.groupBy().count()).collect()
+    def covering(cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int], size: str = "count(*)") -> Self:
+        """The smallest grid that keeps tiles within `tile_shape` and fills whole waves of cores; `size` measures a side."""
+        (n_askers,), (n_movies,) = askers.selectExpr(size).union(movies.selectExpr(size)).collect()
         n_columns = max(1, math.ceil(n_movies / tile_shape[1]))
-        cores_per_column = math.ceil(spark.sparkContext.defaultParallelism / n_columns)
-        return cls(max(cores_per_column, math.ceil(n_askers / tile_shape[0])), n_columns)
+        cores_per_column = math.ceil(askers.sparkSession.sparkContext.defaultParallelism / n_columns)
+        return cls(cores_per_column * max(1, math.ceil(n_askers / tile_shape[0] / cores_per_column)), n_columns)
 
     def row_of(self, key: str) -> Column:
         """The grid row of an asker."""
@@ -70,17 +69,20 @@ class Grid:
         n_inputs, n_tasks = len(inputs), min(self.n_rows * self.n_columns, MAX_TASKS)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(batches)
-            parts = [tile.filter(pc.equal(tile["input"], number)) for number in range(n_inputs)]
+            received = pa.Table.from_batches(batches)
+            parts = [received.filter(pc.equal(received["input"], number)) for number in range(n_inputs)]
             if parts[0].num_rows and parts[1].num_rows:
                 yield from kernel(*parts)
 
         records = union_all(*(rows.withColumn("input", F.lit(i)) for i, rows in enumerate(inputs)), fill_missing=True)
-        task = (F.col("row") * self.n_columns + F.col("column")) % n_tasks
+        # Spark converts long runs of null arrays to Arrow very slowly, and empty ones quickly.
+        padding = {name: or_empty(name) for name, kind in records.dtypes if kind.startswith("array")}
+        tile = F.col("row") * self.n_columns + F.col("column")
         lists = (
-            records.withColumn("task", task.cast("int"))
+            records.withColumns(padding | {"tile": tile, "task": (tile % n_tasks).cast("int")})
+            .drop("row", "column")
             .repartitionById(n_tasks, "task")
-            .groupBy("task", "row", "column")
+            .groupBy("task", "tile")
             .applyInArrow(score, LISTS_SCHEMA)
         )
         if self.n_columns == 1:
@@ -101,51 +103,53 @@ def best_products(
     depth: int,
     excluded: DataFrame | None = None,
     tile_shape: tuple[int, int] = TILE_SHAPE,
+    counting: bool = False,
 ) -> DataFrame:
-    """For each asker, the `depth` movies with the highest dot product above `floor`.
+    """Each asker's list `(key, recs)` of the `depth` movies with the highest dot product above `floor`.
 
     Args:
         askers: Rows of `(key, features)`.
         movies: Rows of `(mid, features)`.
+        floor: Zero or more.
         excluded: Pairs of `(key, rid)` to leave out before the cut, with any number of repeats.
-
-    Returns:
-        Rows of `(key, n_matches, recs)`, where `n_matches` counts all products above `floor`.
+        counting: Whether to add `n_matches`, the length that the list would have without a cut.
     """
     grid = Grid.covering(askers, movies, tile_shape)
+    row, column = grid.row_of("id"), grid.column_of("id")
     inputs = [
-        askers.select(F.col(key).alias("id"), "features", grid.row_of(key).alias("row"), grid.each_column().alias("column")),
-        movies.select(F.col("mid").alias("id"), "features", grid.each_row().alias("row"), grid.column_of("mid").alias("column")),
+        askers.selectExpr(f"{key} AS id", "features").withColumns({"row": row, "column": grid.each_column()}),
+        movies.selectExpr("mid AS id", "features").withColumns({"row": grid.each_row(), "column": column}),
     ]
     if excluded is not None:
-        pairs = excluded.select(F.col(key).alias("id"), "rid").distinct()
-        inputs.append(pairs.withColumns({"row": grid.row_of("id"), "column": grid.column_of("rid")}))
-    return grid.match(partial(dense_tile, floor=floor, depth=depth), *inputs).withColumnRenamed("id", key)
+        pairs = excluded.selectExpr(f"{key} AS id", "rid").distinct()
+        inputs.append(pairs.withColumns({"row": row, "column": grid.column_of("rid")}))
+    lists = grid.match(partial(dense_tile, floor=floor, depth=depth, counting=counting), *inputs)
+    return lists.selectExpr(f"id AS {key}", *(["n_matches"] if counting else []), "recs")
 
 
 def unit_vectors(movies: DataFrame) -> DataFrame:
     """The vectors scaled to length one, without those that are all zero."""
-    # Dividing by the largest element first keeps the squares of very large or small numbers in range.
-    peak = F.greatest(F.array_max("features"), -F.array_min("features"))
-    scaled = movies.withColumn("divisor", peak).where("divisor > 0")
-    divided = F.transform("features", lambda value: value / F.col("divisor"))
-    scaled = scaled.withColumn("features", divided).withColumn("divisor", F.sqrt(dot("features", "features")))
-    return scaled.select("mid", divided.alias("features"))
+    directed = movies.where("array_max(features) > 0 OR array_min(features) < 0")
+    return directed.select("mid", F.arrow_udf(normalised, "array<double>")("features").alias("features"))
 
 
 def cosine_lists(
-    movies: DataFrame, depth: int = UNLIMITED, floor: float = SIMILARITY_FLOOR, tile_shape: tuple[int, int] = TILE_SHAPE
+    movies: DataFrame,
+    depth: int = UNLIMITED,
+    floor: float = SIMILARITY_FLOOR,
+    tile_shape: tuple[int, int] = TILE_SHAPE,
+    counting: bool = False,
 ) -> DataFrame:
-    """For each movie, the others whose vectors have a cosine above `floor`, as `(mid, n_matches, recs)`."""
+    """Each movie's list `(mid, recs)` of the others whose vectors have a cosine above `floor`."""
     units = unit_vectors(movies)
-    itself = movies.select("mid", F.col("mid").alias("rid"))
-    return best_products(units, "mid", units, floor, depth, itself, tile_shape)
+    itself = movies.selectExpr("mid", "mid AS rid")
+    return best_products(units, "mid", units, floor, depth, itself, tile_shape, counting)
 
 
 def best_overlaps(
-    queries: DataFrame, postings: DataFrame, floor: float = -math.inf, tile_shape: tuple[int, int] = TILE_SHAPE
+    queries: DataFrame, postings: DataFrame, floor: float = 0.0, tile_shape: tuple[int, int] = TILE_SHAPE
 ) -> DataFrame:
-    """For each query, the documents with the highest sum of weight products over their shared terms.
+    """Each query's list `(id, recs)` of the documents with the highest sum of weight products over shared terms.
 
     A row travels only to tiles in which the other side has its term. So a rare term costs what it
     would in a join, while a term that most documents hold is spread over all tiles.
@@ -153,16 +157,14 @@ def best_overlaps(
     Args:
         queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
         postings: Rows of `(id, term, weight)`. All weights are positive.
-
-    Returns:
-        Rows of `(id, n_matches, recs)`.
     """
-    grid = Grid.covering(queries.select("id").distinct(), postings.select("id").distinct(), tile_shape)
+    grid = Grid.covering(queries, postings, tile_shape, size="approx_count_distinct(id)")
     queries = queries.select("id", "term", "weight", "depth", grid.row_of("id").alias("row"))
-    postings = postings.select("id", "term", "weight", grid.column_of("id").alias("column"))
-    routed_postings = skew_join(postings, queries.select("term", "row").distinct(), "term")
+    postings = postings.withColumn("column", grid.column_of("id"))
+    holders = postings.groupBy("term", "column").agg(F.collect_list(F.struct("id", "weight")).alias("holders"))
+    routed_holders = skew_join(holders, queries.select("term", "row").distinct(), "term")
     if grid.n_columns == 1:
         routed_queries = queries.withColumn("column", F.lit(0))
     else:
         routed_queries = skew_join(queries, postings.select("term", "column").distinct(), "term")
-    return grid.match(partial(sparse_tile, floor=floor), routed_queries, routed_postings)
+    return grid.match(partial(sparse_tile, floor=floor), routed_queries, routed_holders).drop("n_matches")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import shortest_decimal, unpadded
-from marquee.operators.feeds import rating_fields
+from marquee.operators.feeds import rating_fields, with_parsed
 
 # A rating is logged as this marker and `uid|mid|score|ts`, after the logger's own line prefix.
 MARKER = "MOVIE_RATING_PREFIX:"
@@ -39,9 +39,10 @@ def payloads(lines: DataFrame) -> DataFrame:
 def parse(payload_rows: DataFrame) -> DataFrame:
     """Add each payload's `uid`, `mid`, `score` and `ts`, and whether it `is_valid`."""
     values = rating_fields("fields")
-    is_valid = F.expr(" AND ".join([f"size(fields) = {len(values)}", *(f"{name} IS NOT NULL" for name in values)]))
+    is_valid = F.expr(" AND ".join([f"n_fields = {len(values)}", *(f"{name} IS NOT NULL" for name in values)]))
     split = payload_rows.withColumn("fields", F.split("payload", r"\|"))
-    return split.withColumns(values).withColumn("is_valid", is_valid).drop("fields")
+    parsed = with_parsed(split, values | {"n_fields": F.size("fields")})
+    return parsed.withColumn("is_valid", is_valid).drop("fields", "n_fields")
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

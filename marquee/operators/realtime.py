@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
-from marquee.operators.joins import matching, skew_join, union_all
+from marquee.operators.joins import matching, sized, skew_join, spread, union_all
 from marquee.operators.matching import SIMILARITY_FLOOR
-from marquee.operators.ranking import or_empty, pack, top_per_key
+from marquee.operators.ranking import best_lists, or_empty, pack, top_per_key
 from marquee.operators.timeline import with_latest, with_recent
-from marquee.session import checkpointed
+from marquee.session import checkpointed, run_together
 
 QUEUE_SIZE = 40
 HISTORY_SIZE = 21
@@ -68,11 +68,9 @@ def past_event_milliseconds() -> Column:
 
 def seen_movies(ratings: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
     """What the `users` have rated, as `(viewer, seen, since)`. `since` is null for a stored rating."""
-    stored = ratings.select("uid", "mid")
-    live = events.select("uid", "mid", event().alias("since"))
-    sightings = matching(union_all(stored, live, fill_missing=True), users, "uid")
-    since = F.when(F.count("since") == F.count("*"), F.min("since"))
-    return sightings.groupBy(F.col("uid").alias("viewer"), F.col("mid").alias("seen")).agg(since.alias("since"))
+    stored = matching(ratings.select("uid", "mid"), users, "uid").distinct()
+    live = matching(events, users, "uid").groupBy("uid", "mid").agg(F.min(event()).alias("since"))
+    return sized(checkpointed(union_all(stored, live, fill_missing=True).toDF("viewer", "seen", "since")))
 
 
 def unseen_neighbours(
@@ -82,7 +80,7 @@ def unseen_neighbours(
 
     A list can hold much of the catalogue, but a user rarely needs more than its head. So only the
     head is searched, and only the triggers that run out of it come back for a deeper one. Triggers
-    without any candidate drop out.
+    whose movie has no list drop out.
 
     Args:
         as_of: A column of events. If given, a movie is seen only from the user's first event on it.
@@ -90,29 +88,35 @@ def unseen_neighbours(
     is_seen = F.expr("uid = viewer AND rid = seen")
     if as_of:
         is_seen &= F.isnull("since") | (F.col("since") <= F.col(as_of))
-    pending, depth, settled = triggers, limit, []
+    keys, pending, depth, settled = triggers.columns, triggers, limit, []
     while not settled or not pending.isEmpty():
         depth *= DEEPENING
-        heads = top_per_key(matching(neighbours, pending, "mid"), ["mid"], [F.desc("r"), "rid"], depth + 1)
-        # The entry after the head, made anonymous, marks a list that goes on.
-        heads = heads.withColumn("rid", F.when(F.col("rank") <= depth, F.col("rid")))
-        unseen = skew_join(skew_join(pending, heads, "mid"), seen, is_seen, "left_anti")
-        best = F.slice(F.sort_array(F.collect_list(F.struct("rank", "rid", "r"))), 1, limit)
-        found = checkpointed(unseen.groupBy(*triggers.columns).agg(best.alias("candidates")))
-        ran_out = F.element_at("candidates", -1).rid.isNull()
-        settled.append(found.where(~ran_out))
-        pending = found.where(ran_out).drop("candidates")
+        heads = best_lists(matching(neighbours, pending, "mid"), "mid", depth)
+        offers = checkpointed(spread(skew_join(pending, heads, "mid"), *keys))
+        hits = skew_join(offers.select(*keys, F.explode("recs.rid").alias("rid")), seen, is_seen, "left_semi")
+        marked = offers.join(hits.groupBy(*keys).agg(F.collect_list("rid").alias("hidden")), keys, "left")
+        unseen = F.filter("recs", lambda entry: ~F.array_contains(or_empty("hidden"), entry.rid))
+        found = checkpointed(marked.select(*keys, F.size("recs").alias("n"), F.slice(unseen, 1, limit).alias("candidates")))
+        ran_out = (F.size("candidates") < limit) & (F.col("n") == depth)
+        settled.append(found.where(~ran_out).drop("n"))
+        pending = found.where(ran_out).select(*keys)
     return union_all(*settled)
 
 
-def scored_lists(moments: DataFrame, neighbours: DataFrame, *keys: str) -> DataFrame:
+def similar_to_rated(neighbours: DataFrame, events: DataFrame) -> DataFrame:
+    """The similarities that can score a candidate `rid`: those above the floor to the movie `mid` of an event."""
+    similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
+    return sized(checkpointed(matching(similar, events, "mid")))
+
+
+def scored_lists(moments: DataFrame, similar: DataFrame, *keys: str) -> DataFrame:
     """Score each row's `candidates` against its `history`, into one list per `keys`.
 
     A candidate with no similar movie in the history drops out, and an empty list has no row.
     """
-    candidates = moments.select(*keys, F.explode("candidates.rid").alias("rid"), "history")
-    lookups = candidates.select(*keys, "rid", F.explode("history").alias("past")).select(*keys, "rid", "past.mid", "past.score")
-    similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
+    moments = spread(moments.selectExpr(*keys, "candidates.rid AS rids", "history.mid", "history.score"), *keys)
+    candidates = moments.selectExpr(*keys, "arrays_zip(mid, score) AS history", "rids").withColumn("rid", F.explode("rids"))
+    lookups = candidates.select(*keys, "rid", F.inline("history"))
     liked = F.col("score") > LIKE_ABOVE
     boost, penalty = (F.log2(F.greatest(F.count_if(verdict), F.lit(1))) for verdict in (liked, ~liked))
     score = rounded(F.avg(F.col("r") * F.col("score")) + boost - penalty)
@@ -122,9 +126,13 @@ def scored_lists(moments: DataFrame, neighbours: DataFrame, *keys: str) -> DataF
 def current_lists(user_queues: DataFrame, ratings: DataFrame, events: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The list `(uid, recs)`, possibly empty, that follows the newest event in each queue."""
     triggers = user_queues.selectExpr("uid", "events[0].mid AS mid")
-    candidates = unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, user_queues))
+    candidates, similar = run_together(
+        triggers.sparkSession,
+        lambda: unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, user_queues)),
+        lambda: similar_to_rated(neighbours, queued_events(user_queues)),
+    )
     histories = user_queues.select("uid", F.slice("events", 1, HISTORY_SIZE).alias("history"))
-    lists = scored_lists(candidates.join(histories, "uid"), neighbours, "uid")
+    lists = scored_lists(candidates.join(histories, "uid"), similar, "uid")
     return user_queues.join(lists, "uid", "left").select("uid", or_empty("recs").alias("recs"))
 
 
@@ -137,16 +145,16 @@ def final_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame) ->
 def replayed_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The non-empty list `(seq, uid, recs)` that followed each event, or each whose `seq` is in `only`."""
     events = accepted(events)
-    triggers = events if only is None else matching(events, only, "seq")
-    candidates = unseen_neighbours(
-        triggers.select("seq", "uid", "mid", event().alias("event")),
-        neighbours,
-        seen_movies(ratings, events, triggers),
-        as_of="event",
+    timed = events.select("seq", "uid", "mid", event().alias("event"))
+    triggers = timed if only is None else matching(timed, only, "seq")
+    candidates, timelines, similar = run_together(
+        events.sparkSession,
+        lambda: unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, triggers), as_of="event"),
+        lambda: with_recent(timed.select("uid", "event"), "uid", "event", HISTORY_SIZE),
+        lambda: similar_to_rated(neighbours, events),
     )
-    timelines = with_recent(events.select("uid", event().alias("event")), "uid", "event", HISTORY_SIZE)
     histories = timelines.selectExpr("event.seq", "recent AS history")
-    return scored_lists(candidates.join(histories, "seq"), neighbours, "seq", "uid")
+    return scored_lists(candidates.join(histories, "seq"), similar, "seq", "uid")
 
 
 def with_last_event(requests: DataFrame, events: DataFrame) -> DataFrame:

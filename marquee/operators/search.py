@@ -1,14 +1,15 @@
 """Full-text search over the catalogue: an index of postings, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import rounded
 from marquee.functions.text import search_terms
 from marquee.operators.catalogue import distinct_tags
-from marquee.operators.joins import matching, skew_join
+from marquee.operators.joins import matching, skew_join, spread
 from marquee.operators.matching import UNLIMITED, best_overlaps
 from marquee.operators.ranking import PAGE_SIZE, best_lists, others, top_per_key
 from marquee.session import checkpointed
@@ -31,7 +32,8 @@ def record_postings(movies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) ->
 
     Texts are shuffled whole, which is cheaper than shuffling their terms, and counted where they land.
     """
-    texts = movies.select("mid", *fields).repartition("mid").unpivot("mid", list(fields), "field", "text")
+    named = ", ".join(f"'{field}', {field}" for field in fields)
+    texts = spread(movies.select("mid", *fields), "mid").selectExpr("mid", f"explode(map({named})) AS (field, text)")
     words = texts.withColumn("terms", search_terms("text")).selectExpr("*", "bigint(size(terms)) AS dl")
     terms = words.select("field", F.explode_outer("terms").alias("term"), "mid", "dl").where("term IS NOT NULL")
     return terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")).select("field", "term", "mid", "tf", "dl")
@@ -55,18 +57,39 @@ def catalogue_postings(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return record_postings(movies).unionByName(tag_postings(matching(distinct_tags(tags), movies, "mid")))
 
 
-def weighted_postings(postings: DataFrame) -> DataFrame:
-    """Add each posting's `idf` and its BM25 `weight`, by the statistics of its field."""
-    # The shares tf / dl add up to one for every movie, which counts movies without a distinct.
+class Index(NamedTuple):
+    """The two factors of BM25.
+
+    Attributes:
+        postings: Rows of `(field, term, mid, tf, weight)`, where the weight is the saturated count.
+        idfs: Rows of `(field, term, idf)`.
+    """
+
+    postings: DataFrame
+    idfs: DataFrame
+
+    def best_movies(self, queries: DataFrame) -> DataFrame:
+        """The list `(id, recs)` for each query, given as rows of `(id, depth, field, term, idf)`."""
+        term = "concat(field, ':', term) AS term"
+        postings = self.postings.selectExpr("mid AS id", term, "weight")
+        return best_overlaps(queries.selectExpr("id", term, "idf AS weight", "depth"), postings)
+
+
+def bm25_index(postings: DataFrame, only: DataFrame | None = None) -> Index:
+    """Weigh all postings, or those of each `term` in `only`, by the statistics of their whole field."""
+    postings = checkpointed(postings)
+    # One row per field. The shares tf / dl add up to one for every movie, which counts movies without a distinct.
     sizes = postings.groupBy("field").agg(F.expr("round(sum(tf / dl)) AS n_movies"), F.sum("tf").alias("n_words"))
+    sizes = F.broadcast(checkpointed(sizes))
+    if only is not None:
+        postings = checkpointed(matching(postings, only, "term"))
+    tf, relative_length = F.col("tf"), F.expr("dl / (n_words / n_movies)")
+    weight = tf * (K1 + 1) / (tf + K1 * (1 - B + B * relative_length))
     usage = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
-    # The sizes have one row per field.
-    statistics = usage.join(F.broadcast(sizes), "field").selectExpr(
-        "field", "term", "ln(1 + (n_movies - df + 0.5D) / (df + 0.5D)) AS idf", "n_words / n_movies AS mean_dl"
+    return Index(
+        postings.join(sizes, "field").select("field", "term", "mid", "tf", weight.alias("weight")),
+        usage.join(sizes, "field").selectExpr("field", "term", "ln(1 + (n_movies - df + 0.5D) / (df + 0.5D)) AS idf"),
     )
-    tf, relative_length = F.col("tf"), F.col("dl") / F.col("mean_dl")
-    weight = F.col("idf") * tf * (K1 + 1) / (tf + K1 * (1 - B + B * relative_length))
-    return skew_join(postings, statistics, ["field", "term"]).select("field", "term", "mid", "tf", "idf", weight.alias("weight"))
 
 
 def search(requests: DataFrame, postings: DataFrame, fields: Sequence[str] = SEARCHED_FIELDS, k: int = PAGE_SIZE) -> DataFrame:
@@ -76,13 +99,12 @@ def search(requests: DataFrame, postings: DataFrame, fields: Sequence[str] = SEA
     best of its best field, so each field is searched for `k` movies on its own.
     """
     asked = requests.select("request_id", F.sort_array(F.array_distinct(search_terms("query_text"))).alias("terms"))
-    questions = asked.groupBy("terms").agg(F.min("request_id").alias("question"))
-    searches = checkpointed(
-        questions.withColumn("field", F.explode(F.lit(list(fields)))).withColumn("id", F.monotonically_increasing_id())
-    )
+    questions = asked.select("terms").distinct().withColumn("field", F.explode(F.lit(list(fields))))
+    searches = checkpointed(questions.withColumn("id", F.monotonically_increasing_id()))
     queries = searches.select("id", "field", F.explode("terms").alias("term"), F.lit(k).alias("depth"))
-    lists = _best_documents(queries, weighted_postings(postings.where(F.col("field").isin(*fields))))
-    found = lists.join(searches, "id").select("terms", F.inline("recs")).repartition("terms")
+    index = bm25_index(postings.where(F.col("field").isin(*fields)), only=queries)
+    lists = index.best_movies(skew_join(queries, index.idfs, ["field", "term"]))
+    found = spread(lists.join(searches, "id"), "terms").select("terms", F.inline("recs"))
     answers = best_lists(found.groupBy("terms", "rid").agg(F.max("r").alias("r")), "terms", k)
     return skew_join(asked, answers, "terms").select("request_id", "recs")
 
@@ -92,25 +114,18 @@ def similar_texts(seeds: DataFrame, postings: DataFrame, n_terms: int = SEED_TER
 
     Copies of a text have the same telling terms and are searched for once.
     """
-    weighted = checkpointed(weighted_postings(postings))
-    own = skew_join(weighted, seeds, "mid").withColumn("tf_idf", rounded(F.col("tf") * F.col("idf")))
+    index = bm25_index(postings)
+    own = skew_join(skew_join(index.postings, seeds, "mid"), index.idfs, ["field", "term"])
+    own = own.withColumn("tf_idf", rounded(F.col("tf") * F.col("idf")))
     telling = top_per_key(own, ["mid"], [F.desc("tf_idf"), "field", "term"], n_terms)
-    asked = checkpointed(
-        telling.groupBy("mid", "n").agg(F.sort_array(F.collect_list(F.struct("field", "term"))).alias("terms"))
-    )
+    terms = F.sort_array(F.collect_list(F.struct("field", "term", "idf")))
+    asked = checkpointed(telling.groupBy("mid", "n").agg(terms.alias("terms")).withColumn("question", F.expr("sha2(to_json(terms), 256)")))
     # One entry more than asked for, since a movie finds itself.
     depth = F.least(F.max("n"), F.lit(UNLIMITED - 1)) + 1
-    questions = asked.groupBy("terms").agg(F.min("mid").alias("id"), depth.alias("depth"))
-    answers = _best_documents(questions.select("id", "depth", F.inline("terms")), weighted).join(questions, "id")
-    return skew_join(asked, answers, "terms").select("mid", others("recs", "mid", F.col("n")).alias("recs"))
-
-
-def _best_documents(queries: DataFrame, weighted: DataFrame) -> DataFrame:
-    term = F.concat_ws(":", "field", "term").alias("term")
-    return best_overlaps(
-        queries.select("id", term, F.lit(1.0).alias("weight"), "depth"),
-        weighted.select(F.col("mid").alias("id"), term, "weight"),
-    )
+    questions = asked.groupBy("question").agg(F.min("mid").alias("id"), depth.alias("depth"))
+    queries = asked.selectExpr("mid AS id", "terms").join(questions, "id").select("id", "depth", F.inline("terms"))
+    answers = index.best_movies(queries).join(questions, "id")
+    return skew_join(asked, answers, "question").select("mid", others("recs", "mid", F.col("n")).alias("recs"))
 
 
 def fuzzy_genre_lists(requests: DataFrame, movies: DataFrame, k: int = PAGE_SIZE) -> DataFrame:

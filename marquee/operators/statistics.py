@@ -70,7 +70,7 @@ def named_genres() -> Column:
 def genre_lists(movies: DataFrame, totals: DataFrame, genres: Column, k: int = GENRE_LIST_SIZE) -> DataFrame:
     """One list per genre of its `k` movies with the best averages; `genres` gives those of a movie."""
     scored = movies.select("mid", "genres").join(averages(totals), "mid")
-    entries = scored.select(F.col("mid").alias("rid"), rounded("avg_score").alias("r"), F.explode(genres).alias("genre"))
+    entries = scored.select(F.col("mid").alias("rid"), rounded(F.col("avg_score")).alias("r"), F.explode(genres).alias("genre"))
     return best_lists(entries.where("genre != ''"), "genre", k)
 
 

@@ -24,7 +24,7 @@ def predict_ratings(spark: SparkSession, source: str) -> DataFrame:
     site = Store(spark, source)
     pairs = site.read(tables.RATING_EVENTS).select("uid", "mid").distinct()
     predicted = evaluation.with_prediction(pairs, *saved_vectors(site), how="inner")
-    return predicted.withColumn("prediction", rounded("prediction"))
+    return predicted.withColumn("prediction", rounded(F.col("prediction")))
 
 
 def model_rmse(spark: SparkSession, source: str) -> DataFrame:
@@ -105,4 +105,4 @@ def recommend(users: DataFrame, movies: DataFrame, catalogue: DataFrame, seen: D
     """Each user's list of the catalogue movies with the highest predictions, less the `seen` pairs."""
     on_offer = movies.join(catalogue, "mid", "left_semi")
     excluded = None if seen is None else seen.selectExpr("uid", "mid AS rid")
-    return best_products(users, "uid", on_offer, PREDICTION_FLOOR, USER_LIST_SIZE, excluded).drop("n_matches")
+    return best_products(users, "uid", on_offer, PREDICTION_FLOOR, USER_LIST_SIZE, excluded)

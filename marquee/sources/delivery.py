@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import sized
 from marquee.session import checkpointed
 from marquee.sources.store import Store
 from marquee.sources.tables import IMPORT_LINES
 
-# A million file splits of 128 MB are well over 100 TB of text.
-MAX_BROADCAST_SPLITS = 1_000_000
-
 
 def read_feed(delivery: Store, feed: str) -> DataFrame:
     """The lines of one feed as `(line_id, raw_line)`, with ids that rise in file order.
@@ -38,6 +36,4 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = lines.groupBy("file", "start").agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file", "start"))
     splits = checkpointed(sizes.select("file", "start", (lines_so_far - F.col("last")).alias("shift")))
-    if splits.count() <= MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    return lines.join(splits, ["file", "start"]).selectExpr("position + shift AS line_id", "raw_line")
+    return lines.join(sized(splits), ["file", "start"]).selectExpr("position + shift AS line_id", "raw_line")

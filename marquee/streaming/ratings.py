@@ -68,7 +68,7 @@ def stream_movie_statistics(spark: SparkSession, source: str, output: str | None
     store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings))
     writer = each_batch(intake.rating_events(site), store, lambda events, step: _update_totals(events, ratings, step))
     run(store, intake, movie_statistics=writer)
-    return store.read(tables.MOVIE_TOTALS).select("mid", "n_ratings", rounded("avg_score").alias("avg_score"))
+    return store.read(tables.MOVIE_TOTALS).select("mid", "n_ratings", rounded(F.col("avg_score")).alias("avg_score"))
 
 
 def stream_monthly_counts(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:

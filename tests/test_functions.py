@@ -23,6 +23,7 @@ def evaluate(spark):
 
 CASES = [
     (numbers.is_finite, "double", {0.0: True, -1e308: True, math.nan: False, -math.inf: False, None: None}),
+    (numbers.rounded, "double", {1 / 3: 0.333333333, -1 / 1024: -0.000976563, 1e300: 1e300, None: None}),
     (times.whole_seconds, "bigint", {1999: 1, 0: 0, -1: -1, -1000: -1, -1001: -2}),
     (times.epoch_seconds, "bigint", {10**11 - 1: 10**11 - 1, 10**11 + 999: 10**8, 2**63 - 1: (2**63 - 1) // 1000}),
     (times.epoch_milliseconds, "bigint", {5: 5000, 10**11: 10**11, -(2**63): None}),

@@ -2,10 +2,16 @@
 
 import math
 import random
+from functools import partial
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from marquee.kernels import matching as kernels
 from marquee.operators import approximate, content, matching
 from marquee.operators.ranking import unpack
 from marquee.operators.search import close_terms
@@ -44,7 +50,20 @@ def test_best_products_skip_excluded_pairs_before_the_cut(spark, tile_shape):
     inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
     lists = matching.best_products(*inputs, 0.0, 5, excluded, tile_shape)
     expected = brute_force.best_products(users, movies, 0.0, 5, set(seen))
-    assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("uid"), expected))
+    assert_same_rows(unpack(lists), arrow_table(ENTRIES.format("uid"), expected))
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.integers(0, 10**6), st.integers(2, 20), st.integers(2, 150), st.integers(1, 12), st.sampled_from([0.0, 2.0]))
+def test_a_tile_gives_the_same_lists_in_chunks_of_any_size(seed, n_users, n_movies, depth, floor):
+    users, movies = tied_vectors(seed, n_users), dict(reversed(tied_vectors(seed + 1, n_movies).items()))
+    askers = pa.table({"id": list(users), "features": list(users.values()), "cells": [[2, 0, 1]] * n_users})
+    catalogue = pa.table({"id": list(movies), "features": list(movies.values()), "cell": np.arange(n_movies) % 3})
+    with mock.patch.multiple(kernels, CHUNK_ASKERS=3, CHUNK_MOVIES=37, CHUNK_PROBERS=7):
+        for kernel in (partial(kernels.dense_tile, counting=False), kernels.probed_tile):
+            lists = pa.Table.from_batches(kernel(askers, catalogue, floor=floor, depth=depth)).to_pylist()
+            entries = [(row["id"], rank, *entry.values()) for row in lists for rank, entry in enumerate(row["recs"], 1)]
+            assert entries == brute_force.best_products(users, movies, floor, depth)
 
 
 @pytest.mark.parametrize("depth", [3, matching.UNLIMITED])
@@ -52,7 +71,7 @@ def test_cosine_lists_count_all_matches_whatever_their_depth(spark, depth):
     movies = tied_vectors(3, 45)
     units = brute_force.units(movies)
     everything = brute_force.best_products(units, units, 0.6, len(movies), {(mid, mid) for mid in movies})
-    lists = matching.cosine_lists(vector_frame(spark, "mid", movies), depth, tile_shape=SMALL_TILES)
+    lists = matching.cosine_lists(vector_frame(spark, "mid", movies), depth, tile_shape=SMALL_TILES, counting=True)
     expected = [entry for entry in everything if entry[1] <= depth]
     assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("mid"), expected))
     assert dict(lists.select("mid", "n_matches").collect()) == {mid: rank for mid, rank, *_ in everything}
@@ -81,7 +100,7 @@ def test_best_overlaps_with_a_term_that_every_document_holds(spark):
     for id_, query in queries.items():
         costs = sorted((-sum(w * bag.get(term, 0) for term, w in query.items()), rid) for rid, bag in documents.items())
         expected += [(id_, rank, rid, -cost) for rank, (cost, rid) in enumerate(costs[:id_], 1) if cost]
-    assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("id"), expected))
+    assert_same_rows(unpack(lists), arrow_table(ENTRIES.format("id"), expected))
 
 
 def test_joining_on_thirds_finds_every_close_term(spark, duck):
