@@ -8,30 +8,33 @@ from pyspark.sql import functions as F
 # A hash table of this many short rows takes about 150 MB.
 MAX_HASHED_ROWS = 2_000_000
 MAX_FILTER_KEYS = 1_000
-# Coalescing to this many partitions moves no row, but makes Spark forget what they are partitioned by.
-_ALL_PARTITIONS = 2**31 - 1
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `lookup` that has few rows per key.
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
-    shuffle. A lookup that was just aggregated by the key would keep its partitioning and pin the
-    hot key to one task, so that partitioning is given up first.
+    shuffle and the next step doesn't count on the join's partitioning. A lookup that was just
+    aggregated by the key, or a following step on the same key, would pin the hot key to one task.
     """
-    return rows.join(lookup.coalesce(_ALL_PARTITIONS), on, how)
+    return _unpartitioned(rows.join(_unpartitioned(lookup), on, how))
+
+
+def _unpartitioned(rows: DataFrame) -> DataFrame:
+    """Coalescing to more partitions than there are moves no row, but Spark forgets what they are partitioned by."""
+    return rows.coalesce(2**31 - 1)
 
 
 def sized(lookup: DataFrame, max_rows: int = MAX_HASHED_ROWS) -> DataFrame:
-    """Count a checkpointed lookup of short rows and mark it for the cheapest join that it fits.
+    """Count a stored or checkpointed lookup and mark it for the cheapest join that it fits.
 
     Up to `max_rows` it is broadcast. With up to that many in each shuffle partition it is hashed
     there, which spares the other side its sort. Anything larger is left to a sort-merge join.
     """
-    n_rows = lookup.count()
+    n_rows, lookup = lookup.count(), _unpartitioned(lookup)
     if n_rows <= max_rows:
         return F.broadcast(lookup)
-    return lookup.hint("shuffle_hash") if n_rows <= max_rows * _shuffle_partitions(lookup) else lookup
+    return lookup.hint("shuffle_hash") if n_rows <= max_rows * shuffle_partitions(lookup) else lookup
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -39,10 +42,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by the bytes that go in, and would merge these into a few.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -12,7 +12,7 @@ from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
 from marquee.operators.joins import matching, sized, skew_join, spread, union_all
 from marquee.operators.matching import SIMILARITY_FLOOR
-from marquee.operators.ranking import best_lists, or_empty, pack, top_per_key
+from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key
 from marquee.operators.timeline import with_latest, with_recent
 from marquee.session import checkpointed, run_together
 
@@ -67,14 +67,18 @@ def past_event_milliseconds() -> Column:
 
 
 def seen_movies(ratings: DataFrame, events: DataFrame, users: DataFrame) -> DataFrame:
-    """What the `users` have rated, as `(viewer, seen, since)`. `since` is null for a stored rating."""
-    stored = matching(ratings.select("uid", "mid"), users, "uid").distinct()
+    """One row `(viewer, seen, since)` per movie that one of the `users` has rated.
+
+    `since` is their first event on it, or null if there is a stored rating.
+    """
+    stored = matching(ratings.select("uid", "mid"), users, "uid").distinct().withColumn("is_stored", F.lit(True))
     live = matching(events, users, "uid").groupBy("uid", "mid").agg(F.min(event()).alias("since"))
-    return sized(checkpointed(union_all(stored, live, fill_missing=True).toDF("viewer", "seen", "since")))
+    both = stored.join(live, ["uid", "mid"], "full")
+    return sized(checkpointed(both.selectExpr("uid AS viewer", "mid AS seen", "if(is_stored, NULL, since) AS since")))
 
 
 def unseen_neighbours(
-    triggers: DataFrame, neighbours: DataFrame, seen: DataFrame, as_of: str | None = None, limit: int = N_CANDIDATES
+    triggers: DataFrame, neighbours: DataFrame, seen: DataFrame, until: str | None = None, limit: int = N_CANDIDATES
 ) -> DataFrame:
     """Add `candidates` to distinct `(uid, mid, ...)` rows: the movie's best neighbours that the user hasn't seen.
 
@@ -83,20 +87,26 @@ def unseen_neighbours(
     whose movie has no list drop out.
 
     Args:
-        as_of: A column of events. If given, a movie is seen only from the user's first event on it.
+        until: A column of events. If given, later events don't count as seen, and `consumed` holds
+            the entries `(rid, r, since)` that the events up to it took out of the head.
     """
-    is_seen = F.expr("uid = viewer AND rid = seen")
-    if as_of:
-        is_seen &= F.isnull("since") | (F.col("since") <= F.col(as_of))
+    is_seen, marks, extras = F.expr("uid = viewer AND rid = seen"), [F.collect_list("rid").alias("hidden")], []
+    if until:
+        is_seen &= F.isnull("since") | (F.col("since") <= F.col(until))
+        marks.append(F.collect_list(F.when(F.isnotnull("since"), F.struct("rid", "r", "since"))).alias("consumed"))
+        extras.append(or_empty("consumed").alias("consumed"))
+    candidates = F.transform(
+        F.slice(F.array_except("rids", or_empty("hidden")), 1, limit),
+        lambda rid: F.struct(rid.alias("rid"), F.element_at("rs", F.array_position("rids", rid).cast("int")).alias("r")),
+    )
     keys, pending, depth, settled = triggers.columns, triggers, limit, []
     while not settled or not pending.isEmpty():
         depth *= DEEPENING
-        heads = best_lists(matching(neighbours, pending, "mid"), "mid", depth)
+        heads = best_lists(matching(neighbours, pending, "mid"), "mid", depth).selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
         offers = checkpointed(spread(skew_join(pending, heads, "mid"), *keys))
-        hits = skew_join(offers.select(*keys, F.explode("recs.rid").alias("rid")), seen, is_seen, "left_semi")
-        marked = offers.join(hits.groupBy(*keys).agg(F.collect_list("rid").alias("hidden")), keys, "left")
-        unseen = F.filter("recs", lambda entry: ~F.array_contains(or_empty("hidden"), entry.rid))
-        found = checkpointed(marked.select(*keys, F.size("recs").alias("n"), F.slice(unseen, 1, limit).alias("candidates")))
+        hits = offers.selectExpr(*keys, "inline(arrays_zip(rids, rs)) AS (rid, r)").join(seen, is_seen)
+        marked = offers.join(hits.groupBy(*keys).agg(*marks), keys, "left")
+        found = checkpointed(marked.select(*keys, F.size("rids").alias("n"), candidates.alias("candidates"), *extras))
         ran_out = (F.size("candidates") < limit) & (F.col("n") == depth)
         settled.append(found.where(~ran_out).drop("n"))
         pending = found.where(ran_out).select(*keys)
@@ -120,7 +130,7 @@ def scored_lists(moments: DataFrame, similar: DataFrame, *keys: str) -> DataFram
     liked = F.col("score") > LIKE_ABOVE
     boost, penalty = (F.log2(F.greatest(F.count_if(verdict), F.lit(1))) for verdict in (liked, ~liked))
     score = rounded(F.avg(F.col("r") * F.col("score")) + boost - penalty)
-    return pack(skew_join(lookups, similar, ["rid", "mid"]).groupBy(*keys, "rid").agg(score.alias("r")), *keys)
+    return pack(lookups.join(similar, ["rid", "mid"]).groupBy(*keys, "rid").agg(score.alias("r")), *keys)
 
 
 def current_lists(user_queues: DataFrame, ratings: DataFrame, events: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -143,18 +153,33 @@ def final_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame) ->
 
 
 def replayed_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The non-empty list `(seq, uid, recs)` that followed each event, or each whose `seq` is in `only`."""
-    events = accepted(events)
-    timed = events.select("seq", "uid", "mid", event().alias("event"))
-    triggers = timed if only is None else matching(timed, only, "seq")
-    candidates, timelines, similar = run_together(
-        events.sparkSession,
-        lambda: unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, triggers), as_of="event"),
-        lambda: with_recent(timed.select("uid", "event"), "uid", "event", HISTORY_SIZE),
-        lambda: similar_to_rated(neighbours, events),
+    """The non-empty list `(seq, uid, recs)` that followed each event, or each whose `seq` is in `only`.
+
+    A user's events on one movie share one search per stretch of their timeline. It finds what is
+    still unseen at the last of them; an earlier one adds back what was consumed after it.
+    """
+    spark, events = events.sparkSession, accepted(events)
+
+    def moments() -> DataFrame:
+        timelines = with_recent(events.select("uid", event().alias("event")), "uid", "event", HISTORY_SIZE)
+        every = timelines.selectExpr("event.seq", "uid", "event.mid", "stretch", "event", "recent AS history")
+        return checkpointed(every if only is None else matching(every, only, "seq"))
+
+    wanted, seen, similar = run_together(
+        spark, moments, lambda: seen_movies(ratings, events, events), lambda: similar_to_rated(neighbours, events)
+    )
+    keys = ["uid", "mid", "stretch"]
+    searches = wanted.groupBy(*keys).agg(F.min("event").alias("first"), F.max("event").alias("last"))
+    found = unseen_neighbours(searches, neighbours, seen, until="last").withColumn("consumed", _consumed_after("first"))
+    restored = F.transform(_consumed_after("event"), lambda entry: entry.dropFields("since"))
+    candidates = F.when(F.size("consumed") == 0, F.col("candidates")).otherwise(
+        F.slice(best_first(F.concat("candidates", restored)), 1, N_CANDIDATES)
     )
-    histories = timelines.selectExpr("event.seq", "recent AS history")
-    return scored_lists(candidates.join(histories, "seq"), similar, "seq", "uid")
+    return scored_lists(wanted.join(found, keys).withColumn("candidates", candidates), similar, "seq", "uid")
+
+
+def _consumed_after(moment: str) -> Column:
+    return F.filter("consumed", lambda entry: entry.since > F.col(moment))
 
 
 def with_last_event(requests: DataFrame, events: DataFrame) -> DataFrame:

@@ -2,45 +2,63 @@
 
 A window over the key would sort each timeline in a single task. Here all timelines are first cut
 into slices of equal size. Windows run inside a slice, and a small summary of the earlier slices is
-carried in. Only the first key of a slice can have earlier ones, so there is one carry per slice.
+carried in. What is broadcast has one row per slice, so the number of shuffle partitions bounds it.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ranking import first, or_empty, top_per_key
+from marquee.operators.joins import shuffle_partitions
+from marquee.operators.ranking import or_empty, top_per_key
 from marquee.session import checkpointed
 
+STRETCH_ROWS = 256
+
 
 def with_recent(rows: DataFrame, key: str, item: str, n: int) -> DataFrame:
-    """Add `recent`: the row's own `item` and the `n - 1` before it, newest first. Items sort by time."""
-    sliced = _sliced(rows, key, item)
-    tails = top_per_key(sliced, [key, "_slice"], [F.desc(item)], n).groupBy(key, "_slice").agg(F.collect_list(item).alias("tail"))
-    earlier = F.collect_list("tail").over(Window.partitionBy(key).orderBy("_slice").rowsBetween(-n, -1))
-    carries = tails.select(key, "_slice", F.sort_array(F.flatten(earlier), asc=False).alias("carry"))
-    carries = carries.where("size(carry) > 0").withColumn("carry", first("carry", n))
-    own = F.collect_list(item).over(Window.partitionBy(key, "_slice").orderBy(item).rowsBetween(1 - n, 0))
-    return (
-        sliced.withColumn("own", own)
-        .join(F.broadcast(carries), [key, "_slice"], "left")
-        .select(*rows.columns, F.slice(F.concat(F.reverse("own"), or_empty("carry")), 1, n).alias("recent"))
+    """Add `recent`: the row's own `item` and the `n - 1` before it, newest first. Items sort by time.
+
+    Also adds `stretch`, a number that at most `STRETCH_ROWS` consecutive rows of the key share.
+    """
+    sliced, keys = _sliced(rows, key, item), [key, "_slice"]
+    tails = top_per_key(_closing_rows(sliced, key), keys, [F.desc(item)], n).groupBy(*keys).agg(F.collect_list(item).alias("tail"))
+    so_far = F.collect_list("tail").over(Window.partitionBy(key).orderBy("_slice").rowsBetween(1 - n, 0))
+    carries = tails.withColumn("carry", F.slice(F.sort_array(F.flatten(so_far), asc=False), 1, n))
+    inside = Window.partitionBy(*keys).orderBy(item)
+    windowed = _one_slice_per_task(sliced).withColumns({"own": F.collect_list(item).over(inside.rowsBetween(1 - n, 0)), "place": F.row_number().over(inside)})
+    return _with_carry(windowed, carries, key).select(
+        *rows.columns,
+        F.slice(F.concat(F.reverse("own"), or_empty("carry")), 1, n).alias("recent"),
+        F.expr(f"shiftleft(bigint(_slice), 32) + place DIV {STRETCH_ROWS} AS stretch"),
     )
 
 
 def with_latest(rows: DataFrame, key: str, moment: str, item: str) -> DataFrame:
     """Add `latest`: the last `item` that isn't null, up to the row's `moment`. Items sort by time."""
-    sliced = _sliced(rows, key, moment)
-    earlier = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    tails = sliced.groupBy(key, "_slice").agg(F.max(item).alias("tail"))
-    carries = tails.select(key, "_slice", F.max("tail").over(earlier).alias("carry")).where("carry IS NOT NULL")
-    so_far = Window.partitionBy(key, "_slice").orderBy(moment).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.withColumn("own", F.max(item).over(so_far))
-        .join(F.broadcast(carries), [key, "_slice"], "left")
-        .select(*rows.columns, F.coalesce("own", "carry").alias("latest"))
-    )
+    sliced, keys = _sliced(rows, key, moment), [key, "_slice"]
+    tails = _closing_rows(sliced, key).groupBy(*keys).agg(F.max(item).alias("tail"))
+    carries = tails.withColumn("carry", F.max("tail").over(Window.partitionBy(key).orderBy("_slice")))
+    so_far = Window.partitionBy(*keys).orderBy(moment).rowsBetween(Window.unboundedPreceding, 0)
+    windowed = _one_slice_per_task(sliced).withColumn("own", F.max(item).over(so_far))
+    return _with_carry(windowed, carries, key).select(*rows.columns, F.coalesce("own", "carry").alias("latest"))
 
 
 def _sliced(rows: DataFrame, key: str, order: str) -> DataFrame:
     # Range bounds are sampled, so the slices are fixed before two branches rely on them.
-    return checkpointed(rows.repartitionByRange(key, order).withColumn("_slice", F.spark_partition_id()))
+    return checkpointed(rows.repartitionByRange(shuffle_partitions(rows), key, order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced), "_slice")
+
+
+def _closing_rows(sliced: DataFrame, key: str) -> DataFrame:
+    """The rows of each slice's last key, the only one that can go on in the next."""
+    last_keys = sliced.groupBy("_slice").agg(F.max(key).alias(key))
+    return sliced.join(F.broadcast(last_keys), [key, "_slice"], "left_semi")
+
+
+def _with_carry(sliced: DataFrame, carries: DataFrame, key: str) -> DataFrame:
+    """Hand each slice's `carry` to the next. Range bounds are values of real rows, so only the last can be empty."""
+    handed_on = carries.selectExpr(key, "_slice + 1 AS _slice", "carry")
+    return sliced.join(F.broadcast(handed_on), [key, "_slice"], "left")

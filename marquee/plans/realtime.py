@@ -49,7 +49,7 @@ def stream_lists_for_requests(spark: SparkSession, source: str) -> DataFrame:
     """Give every guess request the real-time list that its user had at that moment."""
     site = Store(spark, source)
     requests = serving.signed_in(serving.list_requests(site.read(tables.REQUESTS), "guess"), site.read(tables.USERS))
-    events = matching(site.read(tables.RATING_EVENTS), requests, "uid")
+    events = checkpointed(matching(site.read(tables.RATING_EVENTS), requests, "uid"))
     asks = checkpointed(realtime.with_last_event(requests.select("request_id", "n", "uid", "ts"), events))
     lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site), only=asks)
     entries = unpack(skew_join(asks, lists.drop("uid"), "seq"), F.col("n"))

@@ -23,8 +23,8 @@ def predict_ratings(spark: SparkSession, source: str) -> DataFrame:
     """Predict a score for each user and movie that meet in the rating events, if the model knows both."""
     site = Store(spark, source)
     pairs = site.read(tables.RATING_EVENTS).select("uid", "mid").distinct()
-    predicted = evaluation.with_prediction(pairs, *saved_vectors(site), how="inner")
-    return predicted.withColumn("prediction", rounded(F.col("prediction")))
+    predicted = evaluation.with_prediction(pairs, *saved_vectors(site))
+    return predicted.dropna().withColumn("prediction", rounded(F.col("prediction")))
 
 
 def model_rmse(spark: SparkSession, source: str) -> DataFrame:

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint inside every batch, so Spark has to drop the files that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
