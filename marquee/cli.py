@@ -38,7 +38,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder, not the screen")
+        command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result, instead of showing it")
         if "output" in parameters:
             command.add_argument("--output", required=True, help="folder of the tables that the job keeps")
         if "strict" in parameters:

@@ -25,7 +25,8 @@ def rounded(value: Column) -> Column:
     Spark's `round` takes every double through its decimal text, which costs more than most scores do.
     """
     scaled = F.abs(value) * 10.0**DECIMALS
-    return F.when(scaled < 2.0**52, F.floor(scaled + 0.5) * F.signum(value).cast("int") / 10.0**DECIMALS).otherwise(value)
+    whole = F.floor(scaled + 0.5) * F.signum(value).cast("int")
+    return F.when(scaled < 2.0**52, whole / 10.0**DECIMALS).otherwise(value)
 
 
 def dot(left: Column | str, right: Column | str) -> Column:

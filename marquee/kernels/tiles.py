@@ -52,7 +52,8 @@ class _Leaders:
         """The finished lists."""
         askers, movies, scores = map(np.concatenate, zip(*self.found))
         kept = scores > self.bars[askers]
-        return _lists(self.ids, self.rids, self.depth, (askers[kept], movies[kept], scores[kept].round(DECIMALS)), counts)
+        matches = askers[kept], movies[kept], scores[kept].round(DECIMALS)
+        return _lists(self.ids, self.rids, self.depth, matches, counts)
 
     def _raise_bars(self, askers: np.ndarray, peaks: np.ndarray) -> None:
         """Put each bar just below the `depth`-th best peak, so that whatever rounds to the same still passes."""
@@ -91,7 +92,9 @@ def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int)
     """Match vectors by dot product, but only where the movie's `cell` is among the asker's `cells`."""
     movies = movies.sort_by("id")
     rids, right, cells = movies["id"].to_numpy(), as_matrix(movies["features"]), movies["cell"].to_numpy()
-    blocks = [(cell, part) for cell in np.unique(cells) for part in _chunks(np.flatnonzero(cells == cell), CHUNK_MOVIES)]
+    blocks = [
+        (cell, members) for cell in np.unique(cells) for members in _chunks(np.flatnonzero(cells == cell), CHUNK_MOVIES)
+    ]
     for chunk in askers.combine_chunks().to_batches(CHUNK_PROBERS):
         left, probes = as_matrix(chunk["features"]), as_matrix(chunk["cells"])
         visits = np.zeros((max(probes.max(), cells.max()) + 1, len(left)), bool)
@@ -113,7 +116,8 @@ def sparse_tile(queries: pa.Table, postings: pa.Table, *, floor: float) -> Itera
     queries = queries.append_column("code", pc.index_in(queries["term"], postings["term"]))
     queries = queries.filter(queries["code"].is_valid()).sort_by([("id", "ascending"), ("term", "ascending")])
     ids, starts, n_terms = np.unique(queries["id"].to_numpy(), return_index=True, return_counts=True)
-    codes, weights, depths = queries["code"].to_numpy(), queries["weight"].to_numpy(), queries["depth"].to_numpy()[starts]
+    codes, weights = queries["code"].to_numpy(), queries["weight"].to_numpy()
+    depths, bar = queries["depth"].to_numpy()[starts], floor + LAST_DECIMAL / 2 if floor else 0
 
     for chunk in _chunks(np.arange(len(ids)), CHUNK_ASKERS):
         found = []
@@ -122,7 +126,7 @@ def sparse_tile(queries: pa.Table, postings: pa.Table, *, floor: float) -> Itera
             spans = [slice(bounds[code], bounds[code + 1]) for code in codes[terms].tolist()]
             gains = np.concatenate([impacts[span] for span in spans]) * weights[terms].repeat(sizes[codes[terms]])
             totals = np.bincount(np.concatenate([holders[span] for span in spans]), gains)
-            hits = np.flatnonzero(totals > (floor and floor + LAST_DECIMAL / 2))
+            hits = np.flatnonzero(totals > bar)
             scores = totals[hits].round(DECIMALS)
             if depth < len(hits):
                 kept = scores >= np.partition(scores, -depth)[-depth]
@@ -140,8 +144,9 @@ def _barred_pairs(askers: pa.Table, movies: pa.Table, excluded: pa.Table | None)
     """The excluded pairs as a line of asker positions, sorted, above a line of movie positions."""
     if excluded is None:
         return np.empty((2, 0), np.int32)
-    positions = {"asker": pc.index_in(excluded["id"], askers["id"]), "movie": pc.index_in(excluded["rid"], movies["id"])}
-    return np.array([column.to_numpy() for column in pa.table(positions).drop_null().sort_by("asker").columns])
+    asker, movie = pc.index_in(excluded["id"], askers["id"]), pc.index_in(excluded["rid"], movies["id"])
+    pairs = pa.table({"asker": asker, "movie": movie}).drop_null().sort_by("asker")
+    return np.array([column.to_numpy() for column in pairs.columns])
 
 
 def _lists(

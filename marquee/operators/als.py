@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, is_usable_vector
 from marquee.kernels.least_squares import BLOCK_SCHEMA, SOLVED_SCHEMA, pack_block, solve_block, solve_summed
-from marquee.operators.joins import matching, sized, skew_join, union_all
+from marquee.operators.joins import semi_join, sized, skew_join, union_all
 from marquee.session import checkpointed, run_together
 
 # Ratings in a block. At worst each brings its own vector, which makes 200 MB at 50 factors.
@@ -137,12 +137,12 @@ def train(ratings: DataFrame, settings: Settings = PRODUCTION, block_rows: int =
 def resume_training(ratings: DataFrame, movie_vectors: DataFrame, settings: Settings = PRODUCTION) -> Model:
     """Fit the model from saved movie vectors, on the ratings of the movies that have one."""
     known = checkpointed(movie_vectors.select("mid"))
-    return training_set(matching(ratings, known, "mid")).fit(settings, start=movie_vectors)
+    return training_set(semi_join(ratings, known, "mid")).fit(settings, start=movie_vectors)
 
 
 def fold_in(ratings: DataFrame, movie_vectors: DataFrame, reg: float = PRODUCTION.reg) -> DataFrame:
     """The vectors that best explain the users' ratings while the movie vectors stay as they are."""
-    (users,) = _sides(checkpointed(matching(ratings, movie_vectors, "mid")), ["uid"], BLOCK_ROWS, fits_at_once=1)
+    (users,) = _sides(checkpointed(semi_join(ratings, movie_vectors, "mid")), ["uid"], BLOCK_ROWS, fits_at_once=1)
     return checkpointed(_vectors(users.solve(_supplied(users.needs(), movie_vectors), reg), "uid"))
 
 

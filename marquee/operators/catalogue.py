@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.joins import matching, skew_join
+from marquee.operators.joins import semi_join, skew_join
 from marquee.operators.ranking import SHELF_SIZE, or_empty, pack, top_per_key
 
 TAG_SEPARATOR = "|"
@@ -32,7 +32,8 @@ def append_to_documents(documents: DataFrame, new_tags: DataFrame) -> DataFrame:
     """The documents that get new tags, with these added to their text in `seq` order, repeats and all."""
     in_order = F.sort_array(F.collect_list(F.struct("seq", "tag"))).getField("tag")
     additions = new_tags.groupBy("mid").agg(in_order.alias("added"))
-    return documents.join(additions, "mid").withColumn("tags", F.concat_ws(TAG_SEPARATOR, "tags", "added")).drop("added")
+    touched = documents.join(additions, "mid")
+    return touched.withColumn("tags", F.concat_ws(TAG_SEPARATOR, "tags", "added")).drop("added")
 
 
 def movie_records(movies: DataFrame, averages: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def detail_pages(records: DataFrame, tags: DataFrame, neighbours: DataFrame, n_s
     runs = F.transform(F.sort_array(F.collect_list(F.struct("tag", "n"))), lambda run: F.array_repeat(run.tag, run.n))
     tag_lists = tag_counts.groupBy("mid").agg(F.flatten(runs).alias("tag_list"))
     closest = top_per_key(neighbours, ["mid"], [F.desc("r"), "rid"], n_similar)
-    similar = pack(matching(closest, records.select(F.col("mid").alias("rid")), "rid"), "mid")
+    similar = pack(semi_join(closest, records.select(F.col("mid").alias("rid")), "rid"), "mid")
     return (
         records.join(tag_lists, "mid", "left")
         .join(similar, "mid", "left")

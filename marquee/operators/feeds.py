@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import parse_decimal, parse_integer, unpadded, unquoted
-from marquee.operators.joins import matching, union_all
+from marquee.operators.joins import semi_join, union_all
 from marquee.sources.tables import MOVIE_FIELDS
 
 
@@ -94,4 +94,4 @@ def listed_ids(id_lines: DataFrame) -> DataFrame:
 def lines_of_movies(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """The tag or rating lines whose second field is one of the movie ids."""
     mid = parse_integer(F.get(F.split("raw_line", ",", 3), 1))
-    return matching(lines.select("line_id", mid.alias("mid"), "raw_line"), ids, "mid")
+    return semi_join(lines.select("line_id", mid.alias("mid"), "raw_line"), ids, "mid")

@@ -50,12 +50,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def matching(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+def semi_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in `wanted`, however often they do."""
     return skew_join(rows, wanted.select(*keys).distinct(), list(keys), "left_semi").select(*rows.columns)
 
 
-def not_matching(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+def anti_join(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys don't occur in `unwanted`. A null key matches nothing."""
     return skew_join(rows, unwanted.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
 

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-RECS_TYPE = "array<struct<rid:bigint,r:double>>"
 # How many movies the site shows on a shelf and on a page of its own.
 SHELF_SIZE = 6
 PAGE_SIZE = 100

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
-from marquee.operators.joins import matching, sized, skew_join, spread, union_all
-from marquee.operators.matching import SIMILARITY_FLOOR
+from marquee.operators.joins import semi_join, sized, skew_join, spread, union_all
 from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key
+from marquee.operators.similarity import SIMILARITY_FLOOR
 from marquee.operators.timeline import with_latest, with_recent
 from marquee.session import checkpointed, run_together
 
@@ -71,8 +71,8 @@ def seen_movies(ratings: DataFrame, events: DataFrame, users: DataFrame) -> Data
 
     `since` is their first event on it, or null if there is a stored rating.
     """
-    stored = matching(ratings.select("uid", "mid"), users, "uid").distinct().withColumn("is_stored", F.lit(True))
-    live = matching(events, users, "uid").groupBy("uid", "mid").agg(F.min(event()).alias("since"))
+    stored = semi_join(ratings.select("uid", "mid"), users, "uid").distinct().withColumn("is_stored", F.lit(True))
+    live = semi_join(events, users, "uid").groupBy("uid", "mid").agg(F.min(event()).alias("since"))
     both = stored.join(live, ["uid", "mid"], "full")
     return sized(checkpointed(both.selectExpr("uid AS viewer", "mid AS seen", "if(is_stored, NULL, since) AS since")))
 
@@ -95,14 +95,12 @@ def unseen_neighbours(
         is_seen &= F.isnull("since") | (F.col("since") <= F.col(until))
         marks.append(F.collect_list(F.when(F.isnotnull("since"), F.struct("rid", "r", "since"))).alias("consumed"))
         extras.append(or_empty("consumed").alias("consumed"))
-    candidates = F.transform(
-        F.slice(F.array_except("rids", or_empty("hidden")), 1, limit),
-        lambda rid: F.struct(rid.alias("rid"), F.element_at("rs", F.array_position("rids", rid).cast("int")).alias("r")),
-    )
+    candidates = F.transform(F.slice(F.array_except("rids", or_empty("hidden")), 1, limit), _offered_entry)
     keys, pending, depth, settled = triggers.columns, triggers, limit, []
     while not settled or not pending.isEmpty():
         depth *= DEEPENING
-        heads = best_lists(matching(neighbours, pending, "mid"), "mid", depth).selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
+        heads = best_lists(semi_join(neighbours, pending, "mid"), "mid", depth)
+        heads = heads.selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
         offers = checkpointed(spread(skew_join(pending, heads, "mid"), *keys))
         hits = offers.selectExpr(*keys, "inline(arrays_zip(rids, rs)) AS (rid, r)").join(seen, is_seen)
         marked = offers.join(hits.groupBy(*keys).agg(*marks), keys, "left")
@@ -113,10 +111,14 @@ def unseen_neighbours(
     return union_all(*settled)
 
 
+def _offered_entry(rid: Column) -> Column:
+    return F.struct(rid.alias("rid"), F.element_at("rs", F.array_position("rids", rid).cast("int")).alias("r"))
+
+
 def similar_to_rated(neighbours: DataFrame, events: DataFrame) -> DataFrame:
     """The similarities that can score a candidate `rid`: those above the floor to the movie `mid` of an event."""
     similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
-    return sized(checkpointed(matching(similar, events, "mid")))
+    return sized(checkpointed(semi_join(similar, events, "mid")))
 
 
 def scored_lists(moments: DataFrame, similar: DataFrame, *keys: str) -> DataFrame:
@@ -124,8 +126,9 @@ def scored_lists(moments: DataFrame, similar: DataFrame, *keys: str) -> DataFram
 
     A candidate with no similar movie in the history drops out, and an empty list has no row.
     """
-    moments = spread(moments.selectExpr(*keys, "candidates.rid AS rids", "history.mid", "history.score"), *keys)
-    candidates = moments.selectExpr(*keys, "arrays_zip(mid, score) AS history", "rids").withColumn("rid", F.explode("rids"))
+    history = F.arrays_zip(F.col("history.mid").alias("mid"), F.col("history.score").alias("score"))
+    moments = spread(moments.select(*keys, F.col("candidates.rid").alias("rids"), history.alias("history")), *keys)
+    candidates = moments.selectExpr(*keys, "history", "explode(rids) AS rid")
     lookups = candidates.select(*keys, "rid", F.inline("history"))
     liked = F.col("score") > LIKE_ABOVE
     boost, penalty = (F.log2(F.greatest(F.count_if(verdict), F.lit(1))) for verdict in (liked, ~liked))
@@ -152,7 +155,9 @@ def final_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame) ->
     return current_lists(checkpointed(queues(events)), ratings, events, neighbours)
 
 
-def replayed_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def replayed_lists(
+    events: DataFrame, ratings: DataFrame, neighbours: DataFrame, only: DataFrame | None = None
+) -> DataFrame:
     """The non-empty list `(seq, uid, recs)` that followed each event, or each whose `seq` is in `only`.
 
     A user's events on one movie share one search per stretch of their timeline. It finds what is
@@ -163,7 +168,7 @@ def replayed_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame,
     def moments() -> DataFrame:
         timelines = with_recent(events.select("uid", event().alias("event")), "uid", "event", HISTORY_SIZE)
         every = timelines.selectExpr("event.seq", "uid", "event.mid", "stretch", "event", "recent AS history")
-        return checkpointed(every if only is None else matching(every, only, "seq"))
+        return checkpointed(every if only is None else semi_join(every, only, "seq"))
 
     wanted, seen, similar = run_together(
         spark, moments, lambda: seen_movies(ratings, events, events), lambda: similar_to_rated(neighbours, events)
@@ -182,9 +187,17 @@ def _consumed_after(moment: str) -> Column:
     return F.filter("consumed", lambda entry: entry.since > F.col(moment))
 
 
+def follow_ups(events: DataFrame) -> DataFrame:
+    """For each event but a user's last, its `seq` and the movie `mid` that they rated next."""
+    timelines = with_recent(accepted(events).select("uid", event().alias("event")), "uid", "event", 2)
+    return timelines.selectExpr("get(recent, 1).seq AS seq", "event.mid").dropna()
+
+
 def with_last_event(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each `(uid, ts)` in milliseconds the `seq` of the user's newest event by then, if any."""
-    happenings = accepted(events).selectExpr("uid", "struct(ts, false AS is_request) AS moment", "struct(ts, seq) AS event")
+    happenings = accepted(events).selectExpr(
+        "uid", "struct(ts, false AS is_request) AS moment", "struct(ts, seq) AS event"
+    )
     moment = F.struct(whole_seconds(F.col("ts")).alias("ts"), F.lit(True).alias("is_request"))
     timelines = union_all(happenings, requests.withColumn("moment", moment), fill_missing=True)
     answered = with_latest(timelines, "uid", "moment", "event").where("moment.is_request AND latest IS NOT NULL")

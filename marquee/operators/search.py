@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import rounded
 from marquee.functions.text import search_terms
 from marquee.operators.catalogue import distinct_tags
-from marquee.operators.joins import matching, skew_join, spread
-from marquee.operators.matching import UNLIMITED, best_overlaps
+from marquee.operators.joins import semi_join, skew_join, spread
 from marquee.operators.ranking import PAGE_SIZE, best_lists, others, top_per_key
+from marquee.operators.similarity import UNLIMITED, best_overlaps
 from marquee.session import checkpointed
 
 RECORD_FIELDS = ("title", "descri", "genres", "actors", "directors")
@@ -54,7 +54,7 @@ def tag_postings(tags: DataFrame, earlier: DataFrame | None = None) -> DataFrame
 
 def catalogue_postings(movies: DataFrame, tags: DataFrame) -> DataFrame:
     """The whole index: five fields of the record and each movie's different tags."""
-    return record_postings(movies).unionByName(tag_postings(matching(distinct_tags(tags), movies, "mid")))
+    return record_postings(movies).unionByName(tag_postings(semi_join(distinct_tags(tags), movies, "mid")))
 
 
 class Index(NamedTuple):
@@ -82,7 +82,7 @@ def bm25_index(postings: DataFrame, only: DataFrame | None = None) -> Index:
     sizes = postings.groupBy("field").agg(F.expr("round(sum(tf / dl)) AS n_movies"), F.sum("tf").alias("n_words"))
     sizes = F.broadcast(checkpointed(sizes))
     if only is not None:
-        postings = checkpointed(matching(postings, only, "term"))
+        postings = checkpointed(semi_join(postings, only, "term"))
     tf, relative_length = F.col("tf"), F.expr("dl / (n_words / n_movies)")
     weight = tf * (K1 + 1) / (tf + K1 * (1 - B + B * relative_length))
     usage = postings.groupBy("field", "term").agg(F.count("*").alias("df"))
@@ -92,7 +92,9 @@ def bm25_index(postings: DataFrame, only: DataFrame | None = None) -> Index:
     )
 
 
-def search(requests: DataFrame, postings: DataFrame, fields: Sequence[str] = SEARCHED_FIELDS, k: int = PAGE_SIZE) -> DataFrame:
+def search(
+    requests: DataFrame, postings: DataFrame, fields: Sequence[str] = SEARCHED_FIELDS, k: int = PAGE_SIZE
+) -> DataFrame:
     """The list `(request_id, recs)` of the `k` best movies for each `query_text`, by their best field.
 
     Requests with the same terms are answered once. A movie among the best overall is among the
@@ -119,7 +121,8 @@ def similar_texts(seeds: DataFrame, postings: DataFrame, n_terms: int = SEED_TER
     own = own.withColumn("tf_idf", rounded(F.col("tf") * F.col("idf")))
     telling = top_per_key(own, ["mid"], [F.desc("tf_idf"), "field", "term"], n_terms)
     terms = F.sort_array(F.collect_list(F.struct("field", "term", "idf")))
-    asked = checkpointed(telling.groupBy("mid", "n").agg(terms.alias("terms")).withColumn("question", F.expr("sha2(to_json(terms), 256)")))
+    asked = telling.groupBy("mid", "n").agg(terms.alias("terms"))
+    asked = checkpointed(asked.withColumn("question", F.sha2(F.to_json("terms"), 256)))
     # One entry more than asked for, since a movie finds itself.
     depth = F.least(F.max("n"), F.lit(UNLIMITED - 1)) + 1
     questions = asked.groupBy("question").agg(F.min("mid").alias("id"), depth.alias("depth"))
@@ -135,7 +138,8 @@ def fuzzy_genre_lists(requests: DataFrame, movies: DataFrame, k: int = PAGE_SIZE
     term score alike, so only its `k` lowest ids can make a list.
     """
     asked = requests.select("request_id", F.lower(F.trim("query_text")).alias("query")).where("query != ''")
-    holders = movies.select(F.col("mid").alias("rid"), F.explode(F.array_distinct(search_terms("genres"))).alias("term"))
+    terms = F.array_distinct(search_terms("genres"))
+    holders = movies.select(F.col("mid").alias("rid"), F.explode(terms).alias("term"))
     leaders = top_per_key(holders, ["term"], ["rid"], k).groupBy("term").agg(F.collect_list("rid").alias("rids"))
     close = close_terms(asked.select("query").distinct(), leaders.select("term"))
     found = skew_join(close, leaders, "term").repartition("query").select("query", F.explode("rids").alias("rid"), "r")
@@ -165,5 +169,6 @@ def close_terms(queries: DataFrame, terms: DataFrame) -> DataFrame:
         .selectExpr("query", "edits", "size", "piece", f"substr(query, at + 1, {stop} - {start}) AS text")
     )
     pairs = query_pieces.join(term_pieces, ["size", "piece", "text"])
-    measured = pairs.withColumn("distance", F.levenshtein("query", "term", MAX_EDITS)).where("distance BETWEEN 0 AND edits")
-    return measured.selectExpr("query", "term", "1 - distance / greatest(length(query), size) AS r").distinct()
+    measured = pairs.withColumn("distance", F.levenshtein("query", "term", MAX_EDITS))
+    close = measured.where("distance BETWEEN 0 AND edits")
+    return close.selectExpr("query", "term", "1 - distance / greatest(length(query), size) AS r").distinct()

@@ -50,10 +50,13 @@ def with_fallback(asks: DataFrame, lists: DataFrame, genre_lists: DataFrame) ->
     both = own.join(F.broadcast(genre_lists.withColumnRenamed("recs", "fallback")), "genre", "left")
     chosen = both.selectExpr(*asks.columns, "recs IS NULL AS is_fallback", "coalesce(recs, fallback) AS recs")
     entries = unpack(chosen.withColumn("listed", F.col("recs.rid")), F.col("n"))
-    return entries.where("array_position(listed, rid) = rank").drop("listed").withColumnsRenamed({"rid": "mid", "r": "score"})
+    best_places = entries.where("array_position(listed, rid) = rank").drop("listed")
+    return best_places.withColumnsRenamed({"rid": "mid", "r": "score"})
 
 
-def home_pages(users: DataFrame, personal: dict[str, DataFrame], shared: dict[str, DataFrame], movies: DataFrame) -> DataFrame:
+def home_pages(
+    users: DataFrame, personal: dict[str, DataFrame], shared: dict[str, DataFrame], movies: DataFrame
+) -> DataFrame:
     """One page `(username, slots)` per account, of the catalogue movies on its shelves.
 
     Args:

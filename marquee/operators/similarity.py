@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.kernels.arrays import normalised
-from marquee.kernels.matching import LISTS_SCHEMA, dense_tile, sparse_tile
+from marquee.kernels.tiles import LISTS_SCHEMA, dense_tile, sparse_tile
 from marquee.operators.joins import skew_join, union_all
 from marquee.operators.ranking import best_first, first, or_empty
 
@@ -37,8 +37,10 @@ class Grid:
     n_columns: int
 
     @classmethod
-    def covering(cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int], size: str = "count(*)") -> Self:
-        """The smallest grid that keeps tiles within `tile_shape` and fills whole waves of cores; `size` measures a side."""
+    def covering(
+        cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int], size: str = "count(*)"
+    ) -> Self:
+        """The smallest grid of tiles within `tile_shape` that fills whole waves of cores; `size` measures a side."""
         (n_askers,), (n_movies,) = askers.selectExpr(size).union(movies.selectExpr(size)).collect()
         n_columns = max(1, math.ceil(n_movies / tile_shape[1]))
         cores_per_column = math.ceil(askers.sparkSession.sparkContext.defaultParallelism / n_columns)

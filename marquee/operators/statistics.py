@@ -70,7 +70,8 @@ def named_genres() -> Column:
 def genre_lists(movies: DataFrame, totals: DataFrame, genres: Column, k: int = GENRE_LIST_SIZE) -> DataFrame:
     """One list per genre of its `k` movies with the best averages; `genres` gives those of a movie."""
     scored = movies.select("mid", "genres").join(averages(totals), "mid")
-    entries = scored.select(F.col("mid").alias("rid"), rounded(F.col("avg_score")).alias("r"), F.explode(genres).alias("genre"))
+    score = rounded(F.col("avg_score"))
+    entries = scored.select(F.col("mid").alias("rid"), score.alias("r"), F.explode(genres).alias("genre"))
     return best_lists(entries.where("genre != ''"), "genre", k)
 
 
@@ -118,6 +119,7 @@ def monthly_audience(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> Data
     )
     # A sketch that was never merged estimates from the order of its input. A merged one doesn't.
     estimates = [
-        F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(f"n_{sketch}") for sketch in ("raters", "raters_to_date")
+        F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(f"n_{sketch}")
+        for sketch in ("raters", "raters_to_date")
     ]
     return months.select("year_month", "n_ratings", *estimates)

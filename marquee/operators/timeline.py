@@ -21,11 +21,13 @@ def with_recent(rows: DataFrame, key: str, item: str, n: int) -> DataFrame:
     Also adds `stretch`, a number that at most `STRETCH_ROWS` consecutive rows of the key share.
     """
     sliced, keys = _sliced(rows, key, item), [key, "_slice"]
-    tails = top_per_key(_closing_rows(sliced, key), keys, [F.desc(item)], n).groupBy(*keys).agg(F.collect_list(item).alias("tail"))
+    newest = top_per_key(_closing_rows(sliced, key), keys, [F.desc(item)], n)
+    tails = newest.groupBy(*keys).agg(F.collect_list(item).alias("tail"))
     so_far = F.collect_list("tail").over(Window.partitionBy(key).orderBy("_slice").rowsBetween(1 - n, 0))
     carries = tails.withColumn("carry", F.slice(F.sort_array(F.flatten(so_far), asc=False), 1, n))
     inside = Window.partitionBy(*keys).orderBy(item)
-    windowed = _one_slice_per_task(sliced).withColumns({"own": F.collect_list(item).over(inside.rowsBetween(1 - n, 0)), "place": F.row_number().over(inside)})
+    own, place = F.collect_list(item).over(inside.rowsBetween(1 - n, 0)), F.row_number().over(inside)
+    windowed = _one_slice_per_task(sliced).withColumns({"own": own, "place": place})
     return _with_carry(windowed, carries, key).select(
         *rows.columns,
         F.slice(F.concat(F.reverse("own"), or_empty("carry")), 1, n).alias("recent"),
@@ -44,8 +46,9 @@ def with_latest(rows: DataFrame, key: str, moment: str, item: str) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, key: str, order: str) -> DataFrame:
+    ranged = rows.repartitionByRange(shuffle_partitions(rows), key, order)
     # Range bounds are sampled, so the slices are fixed before two branches rely on them.
-    return checkpointed(rows.repartitionByRange(shuffle_partitions(rows), key, order).withColumn("_slice", F.spark_partition_id()))
+    return checkpointed(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def _one_slice_per_task(sliced: DataFrame) -> DataFrame:

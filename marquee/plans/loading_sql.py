@@ -26,7 +26,9 @@ FROM (SELECT line_id, string_split(raw_line, '^') AS f FROM import_lines WHERE f
 WHERE len(f) = 10 AND mid IS NOT NULL
 """
 
-LOADED_MOVIES = f"SELECT * EXCLUDE (line_id) FROM ({MOVIE_LINES}) QUALIFY line_id = max(line_id) OVER (PARTITION BY mid)"
+LOADED_MOVIES = f"""
+SELECT * EXCLUDE (line_id) FROM ({MOVIE_LINES}) QUALIFY line_id = max(line_id) OVER (PARTITION BY mid)
+"""
 
 LOADED_RATINGS = f"""
 SELECT line_id, {integer("f[1]")} AS uid, {integer("f[2]")} AS mid, {decimal("f[3]")} AS score, {integer("f[4]")} AS ts
@@ -39,7 +41,8 @@ WITH parts AS (
     SELECT line_id, regexp_extract(raw_line, '(?s)^([^,]*),([^,]*),(.*),([^,]*)$', ['u', 'm', 'text', 't']) AS f
     FROM import_lines WHERE feed = 'tags'),
 typed AS (
-    SELECT line_id, {integer("f.u")} AS uid, {integer("f.m")} AS mid, {unpadded("f.text")} AS text, {integer("f.t")} AS ts
+    SELECT line_id, {integer("f.u")} AS uid, {integer("f.m")} AS mid, {unpadded("f.text")} AS text,
+           {integer("f.t")} AS ts
     FROM parts)
 SELECT line_id, uid, mid, CASE WHEN text LIKE '"%"' THEN replace(text[2:-2], '""', '"') ELSE text END AS tag, ts
 FROM typed WHERE uid IS NOT NULL AND mid IS NOT NULL AND ts IS NOT NULL
@@ -78,7 +81,9 @@ SELECT line_id, {integer("string_split(raw_line, ',')[2]")} AS mid, raw_line FRO
 WHERE feed = 'tags' AND mid IN (SELECT {integer("piece")} FROM pieces)
 """
 
-RATINGS_IN_SECONDS = "SELECT uid, mid, score, CASE WHEN ts >= 100000000000 THEN ts // 1000 ELSE ts END AS ts FROM ratings"
+RATINGS_IN_SECONDS = """
+SELECT uid, mid, score, CASE WHEN ts >= 100000000000 THEN ts // 1000 ELSE ts END AS ts FROM ratings
+"""
 
 STORE_FAULTS = """
 WITH known AS (SELECT mid FROM movies)

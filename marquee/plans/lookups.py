@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import serving
 from marquee.operators.catalogue import movie_records
-from marquee.operators.joins import matching, skew_join, union_all
+from marquee.operators.joins import semi_join, skew_join, union_all
 from marquee.operators.statistics import movie_totals
 from marquee.sources import tables
 from marquee.sources.store import Store
@@ -16,15 +16,15 @@ def movie_info(spark: SparkSession, source: str) -> DataFrame:
     site = Store(spark, source)
     requests = serving.requests_to(site.read(tables.REQUESTS), "info").select("request_id", "mid")
     records = movie_records(site.read(tables.MOVIES), movie_totals(site.read(tables.RATINGS)))
-    answers = skew_join(requests, records, "mid", "left")
-    return answers.select("request_id", "mid", F.isnotnull("avg_score").alias("found"), *tables.MOVIE_FIELDS, "avg_score")
+    answers = skew_join(requests, records, "mid", "left").withColumn("found", F.isnotnull("avg_score"))
+    return answers.select("request_id", "mid", "found", *tables.MOVIE_FIELDS, "avg_score")
 
 
 def user_rated_movies(spark: SparkSession, source: str) -> DataFrame:
     """List, for every account that asked, the catalogue movies it has rated, with its latest score."""
     site = Store(spark, source)
     askers = _askers(site, "myrate")
-    scores = serving.newest_scores(matching(site.read(tables.RATINGS), askers, "uid")).where("score IS NOT NULL")
+    scores = serving.newest_scores(semi_join(site.read(tables.RATINGS), askers, "uid")).where("score IS NOT NULL")
     titled = skew_join(scores, site.read(tables.MOVIES).select("mid", "title"), "mid")
     return skew_join(titled, askers, "uid").select("username", "mid", "title", "score")
 
@@ -33,7 +33,7 @@ def movie_tags(spark: SparkSession, source: str) -> DataFrame:
     """Fetch all tag rows of the movies whose tags were requested."""
     site = Store(spark, source)
     requests = serving.requests_to(site.read(tables.REQUESTS), "tag")
-    return matching(site.read(tables.TAGS), requests, "mid").select("mid", "uid", "tag", "ts")
+    return semi_join(site.read(tables.TAGS), requests, "mid").select("mid", "uid", "tag", "ts")
 
 
 def user_movie_tags(spark: SparkSession, source: str) -> DataFrame:
@@ -47,8 +47,8 @@ def find_ratings(spark: SparkSession, source: str) -> DataFrame:
     """Tell first ratings from re-ratings: look up the stored score, if any, for every rating event."""
     site = Store(spark, source)
     events = site.read(tables.RATING_EVENTS).select("seq", "uid", "mid")
-    stored = serving.newest_scores(matching(site.read(tables.RATINGS), events, "uid", "mid")).withColumn("known", F.lit(True))
-    answers = skew_join(events, stored, ["uid", "mid"], "left")
+    stored = serving.newest_scores(semi_join(site.read(tables.RATINGS), events, "uid", "mid"))
+    answers = skew_join(events, stored.withColumn("known", F.lit(True)), ["uid", "mid"], "left")
     return answers.selectExpr("seq", "uid", "mid", "known IS NOT NULL AS found", "score AS stored_score")
 
 

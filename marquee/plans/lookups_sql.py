@@ -18,7 +18,9 @@ SELECT username, mid, title, score FROM site_users JOIN ({NEWEST_SCORES}) USING
 WHERE score IS NOT NULL AND username IN (SELECT username FROM site_requests WHERE endpoint = 'myrate')
 """
 
-MOVIE_TAGS = "SELECT mid, uid, tag, ts FROM user_tags WHERE mid IN (SELECT mid FROM site_requests WHERE endpoint = 'tag')"
+MOVIE_TAGS = """
+SELECT mid, uid, tag, ts FROM user_tags WHERE mid IN (SELECT mid FROM site_requests WHERE endpoint = 'tag')
+"""
 
 USER_MOVIE_TAGS = """
 SELECT username, mid, tag, user_tags.ts FROM (SELECT DISTINCT username, mid FROM site_requests WHERE endpoint = 'mytag')

@@ -32,14 +32,16 @@ APPENDED_TAGS = f"SELECT uid, mid, tag, ts FROM user_tags UNION ALL SELECT uid,
 UPDATED_SEARCH_TAGS = f"""
 SELECT mid, coalesce(d.tags || '|' || added, added, d.tags) AS tags, coalesce(n, 0) AS n_added
 FROM ({SEARCH_DOCUMENTS}) d
-LEFT JOIN (SELECT mid, string_agg(tag, '|' ORDER BY seq) AS added, count(*) AS n FROM ({NEW_TAGS}) GROUP BY mid) USING (mid)
+LEFT JOIN (SELECT mid, string_agg(tag, '|' ORDER BY seq) AS added, count(*) AS n FROM ({NEW_TAGS}) GROUP BY mid)
+USING (mid)
 """
 
 REGISTRATIONS = f"""
 WITH decided AS (
     SELECT seq, username,
            CASE WHEN username IS NULL THEN 'invalid'
-                WHEN username IN (SELECT username FROM site_users) OR seq > min(seq) OVER (PARTITION BY username) THEN 'taken'
+                WHEN username IN (SELECT username FROM site_users)
+                  OR seq > min(seq) OVER (PARTITION BY username) THEN 'taken'
                 ELSE 'added' END AS status
     FROM site_changes WHERE kind = 'register'),
 hashed AS (SELECT *, CASE WHEN status = 'added' THEN {NAME_HASH} END AS uid FROM decided)

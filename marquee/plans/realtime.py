@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import rating_log, realtime, serving
-from marquee.operators.joins import matching, skew_join
-from marquee.operators.ranking import unpack
+from marquee.operators import evaluation, rating_log, realtime, serving
+from marquee.operators.joins import semi_join, skew_join
+from marquee.operators.ranking import SHELF_SIZE, unpack
 from marquee.session import checkpointed
 from marquee.sources import tables
 from marquee.sources.inputs import read_neighbours
@@ -45,11 +45,19 @@ def replay_realtime_scores(spark: SparkSession, source: str) -> DataFrame:
     return unpack(lists).selectExpr("seq", "rank", "uid", "rid", "r AS score")
 
 
+def realtime_hit_rate(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how often a user's next rating went to a movie on their real-time list, cut to a shelf and whole."""
+    site = Store(spark, source)
+    events = site.read(tables.RATING_EVENTS)
+    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site))
+    return evaluation.follow_up_rates(realtime.follow_ups(events), lists, [SHELF_SIZE, realtime.N_CANDIDATES])
+
+
 def stream_lists_for_requests(spark: SparkSession, source: str) -> DataFrame:
     """Give every guess request the real-time list that its user had at that moment."""
     site = Store(spark, source)
     requests = serving.signed_in(serving.list_requests(site.read(tables.REQUESTS), "guess"), site.read(tables.USERS))
-    events = checkpointed(matching(site.read(tables.RATING_EVENTS), requests, "uid"))
+    events = checkpointed(semi_join(site.read(tables.RATING_EVENTS), requests, "uid"))
     asks = checkpointed(realtime.with_last_event(requests.select("request_id", "n", "uid", "ts"), events))
     lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site), only=asks)
     entries = unpack(skew_join(asks, lists.drop("uid"), "seq"), F.col("n"))

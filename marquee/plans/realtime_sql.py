@@ -52,6 +52,18 @@ SELECT seq, CAST(row_number() OVER (PARTITION BY seq ORDER BY score DESC, rid) A
 FROM scores
 """
 
+FOLLOW_UP_RATES = f"""
+WITH follow_ups AS (
+    SELECT seq, lead(mid) OVER (PARTITION BY uid ORDER BY ts, seq) AS next_mid FROM ({ACCEPTED_EVENTS})
+    QUALIFY next_mid IS NOT NULL),
+places AS (
+    SELECT seq, count(rank) AS length, min(rank) FILTER (rid = next_mid) AS place
+    FROM follow_ups LEFT JOIN ({REPLAYED_LISTS}) USING (seq) GROUP BY seq)
+SELECT list_size, count(seq) AS n_events, count(*) FILTER (length > 0) AS n_with_list,
+       count(*) FILTER (place <= list_size) AS n_hits, n_hits / nullif(n_events, 0) AS hit_rate
+FROM unnest([6, 20]) sizes(list_size) LEFT JOIN places ON true GROUP BY list_size
+"""
+
 LISTS_AT_REQUEST_TIME = f"""
 WITH last_events AS (
     SELECT request_id, n, last(seq ORDER BY e.ts, seq) AS seq

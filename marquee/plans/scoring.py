@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import rounded
 from marquee.operators import als, evaluation
 from marquee.operators.approximate import nearly_all_cosine_pairs, nearly_best_products
-from marquee.operators.joins import matching, not_matching, union_all
-from marquee.operators.matching import best_products, cosine_lists
+from marquee.operators.joins import anti_join, semi_join, union_all
 from marquee.operators.ranking import SHELF_SIZE, pack, unpack
 from marquee.operators.realtime import LIKE_ABOVE
+from marquee.operators.similarity import best_products, cosine_lists
+from marquee.operators.statistics import movie_totals
 from marquee.session import checkpointed
 from marquee.sources import tables
 from marquee.sources.store import Store
@@ -56,14 +57,15 @@ def user_top_movies_approx(spark: SparkSession, source: str) -> DataFrame:
     site = Store(spark, source)
     users, movies = saved_vectors(site)
     on_offer = movies.join(site.read(tables.MOVIES), "mid", "left_semi")
-    return unpack(nearly_best_products(users, "uid", on_offer, PREDICTION_FLOOR, USER_LIST_SIZE)).select("uid", "rid", "r", "rank")
+    lists = nearly_best_products(users, "uid", on_offer, PREDICTION_FLOOR, USER_LIST_SIZE)
+    return unpack(lists).select("uid", "rid", "r", "rank")
 
 
 def fold_in_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Recommend twenty unseen movies to users that the model doesn't know, from their live ratings."""
     site = Store(spark, source)
     movies = als.usable(site.read(tables.MOVIE_FACTORS))
-    events = not_matching(site.read(tables.RATING_EVENTS), site.read(tables.USER_FACTORS), "uid")
+    events = anti_join(site.read(tables.RATING_EVENTS), site.read(tables.USER_FACTORS), "uid")
     return unpack(recommend(als.fold_in(events, movies), movies, site.read(tables.MOVIES), seen=events))
 
 
@@ -90,12 +92,28 @@ def recommendation_hit_rate(spark: SparkSession, source: str) -> DataFrame:
     site = Store(spark, source)
     ratings, (users, movies) = site.read(tables.RATINGS), saved_vectors(site)
     liked = als.scored_rows(site.read(tables.RATING_EVENTS)).where(F.col("score") > LIKE_ABOVE)
-    new_likes = not_matching(liked.select("uid", "mid").distinct(), matching(ratings, liked, "uid", "mid"), "uid", "mid")
-    likes = checkpointed(matching(new_likes, users, "uid"))
-    lists = recommend(matching(users, likes, "uid"), movies, site.read(tables.MOVIES), matching(ratings, likes, "uid"))
+    rated_before = semi_join(ratings, liked, "uid", "mid")
+    new_likes = anti_join(liked.select("uid", "mid").distinct(), rated_before, "uid", "mid")
+    likes = checkpointed(semi_join(new_likes, users, "uid"))
+    users, seen = semi_join(users, likes, "uid"), semi_join(ratings, likes, "uid")
+    lists = recommend(users, movies, site.read(tables.MOVIES), seen)
     return evaluation.hit_rates(likes, lists, [SHELF_SIZE, USER_LIST_SIZE])
 
 
+def recommendation_exposure(spark: SparkSession, source: str) -> DataFrame:
+    """Count for every catalogue movie the user lists and shelves that hold it, beside its number of ratings.
+
+    It shows which movies the model never surfaces, and which it pushes on very little evidence.
+    """
+    site = Store(spark, source)
+    movies = site.read(tables.MOVIES).select("mid")
+    exposure = unpack(recommend(*saved_vectors(site), movies)).groupBy(F.col("rid").alias("mid")).agg(
+        F.count("*").alias("n_lists"), F.count_if(F.col("rank") <= SHELF_SIZE).alias("n_shelves")
+    )
+    counts = movie_totals(site.read(tables.RATINGS)).select("mid", "n_ratings")
+    return movies.join(counts, "mid", "left").join(exposure, "mid", "left").fillna(0)
+
+
 def saved_vectors(site: Store) -> tuple[DataFrame, DataFrame]:
     """The usable user and movie vectors of the saved model."""
     return als.usable(site.read(tables.USER_FACTORS)), als.usable(site.read(tables.MOVIE_FACTORS))

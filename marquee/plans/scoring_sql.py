@@ -42,7 +42,8 @@ FROM vectors a JOIN vectors b ON a.mid <> b.mid WHERE r > 0.6
 """
 
 NEIGHBOUR_LISTS = """
-SELECT mid, count(*) AS n_recs, list({'rid': rid, 'r': r} ORDER BY r DESC, rid) AS recs FROM movie_neighbours GROUP BY mid
+SELECT mid, count(*) AS n_recs, list({'rid': rid, 'r': r} ORDER BY r DESC, rid) AS recs
+FROM movie_neighbours GROUP BY mid
 """
 
 HIT_RATES = f"""
@@ -54,3 +55,9 @@ SELECT list_size, count(DISTINCT uid) AS n_users, count(uid) AS n_likes, count(*
        count(DISTINCT uid) FILTER (rank <= list_size) AS n_hit_users, n_hit_users / nullif(n_users, 0) AS hit_rate
 FROM unnest([6, 20]) sizes(list_size) LEFT JOIN places ON true GROUP BY list_size
 """
+
+RECOMMENDATION_EXPOSURE = f"""
+SELECT mid, (SELECT count(*) FROM ratings WHERE ratings.mid = movies.mid) AS n_ratings,
+       count(rank) AS n_lists, count(*) FILTER (rank <= 6) AS n_shelves
+FROM movies LEFT JOIN ({USER_TOP_MOVIES}) ON mid = rid GROUP BY mid
+"""

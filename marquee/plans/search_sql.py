@@ -17,7 +17,8 @@ FROM terms GROUP BY field, term, mid
 
 WEIGHTED_POSTINGS = f"""
 WITH postings AS ({POSTINGS}),
-fields AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT field, mid, dl FROM postings) GROUP BY field),
+fields AS (
+    SELECT field, count(*) AS n, avg(dl) AS avgdl FROM (SELECT DISTINCT field, mid, dl FROM postings) GROUP BY field),
 usage AS (SELECT field, term, count(*) AS df FROM postings GROUP BY ALL)
 SELECT field, term, mid, tf, ln(1 + (n - df + 0.5) / (df + 0.5)) AS idf,
        idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avgdl)) AS weight
@@ -31,7 +32,8 @@ WITH asked AS (
 by_field AS (
     SELECT request_id, mid, field, sum(weight) AS total FROM asked JOIN ({WEIGHTED_POSTINGS}) USING (term)
     WHERE field IN ('title', 'descri') GROUP BY ALL)
-SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, mid) AS INTEGER) AS rank,
+       mid, score
 FROM (SELECT request_id, mid, round(max(total), 9) AS score FROM by_field GROUP BY ALL) QUALIFY rank <= 100
 """
 
@@ -43,7 +45,8 @@ telling AS (
 scores AS (
     SELECT telling.mid, weighted.mid AS rid, round(sum(weight), 9) AS score
     FROM telling JOIN weighted USING (field, term) WHERE telling.mid <> weighted.mid GROUP BY ALL)
-SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY score DESC, rid) AS INTEGER) AS rank, rid, score FROM scores
+SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY score DESC, rid) AS INTEGER) AS rank, rid, score
+FROM scores
 """
 
 MORE_LIKE_THIS = f"SELECT * FROM ({TEXT_RANKINGS}) WHERE rank <= 6"
@@ -51,7 +54,8 @@ MORE_LIKE_THIS = f"SELECT * FROM ({TEXT_RANKINGS}) WHERE rank <= 6"
 # DuckDB counts edits in bytes, so each pair's characters are first renamed to single bytes.
 FUZZY_GENRE_HITS = f"""
 WITH asked AS (
-    SELECT request_id, lower(trim(query_text, ' ')) AS query FROM site_requests WHERE endpoint = 'genres' AND query <> ''),
+    SELECT request_id, lower(trim(query_text, ' ')) AS query
+    FROM site_requests WHERE endpoint = 'genres' AND query <> ''),
 holders AS (SELECT DISTINCT mid, unnest(regexp_extract_all(lower(genres), {TERM})) AS term FROM movies),
 distances AS (
     SELECT query, term, array_to_string(list_distinct(string_split(query || term, '')), '') AS letters,
@@ -63,6 +67,7 @@ scores AS (
     SELECT request_id, mid, max(1 - d / greatest(length(query), length(term))) AS score
     FROM asked JOIN distances USING (query) JOIN holders USING (term)
     WHERE d <= CASE WHEN length(query) <= 2 THEN 0 WHEN length(query) <= 5 THEN 1 ELSE 2 END GROUP BY ALL)
-SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, mid) AS INTEGER) AS rank, mid, score
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY score DESC, mid) AS INTEGER) AS rank,
+       mid, score
 FROM scores QUALIFY rank <= 100
 """

@@ -1,6 +1,6 @@
 """The lists and pages that the site shows, in DuckDB SQL."""
 
-from marquee.plans.content_sql import CONTENT_TOP_SIMILAR
+from marquee.plans.content_sql import BUCKET_WEIGHTS, CONTENT_TOP_SIMILAR, similar_pairs
 from marquee.plans.realtime_sql import ACCEPTED_EVENTS, FINAL_LISTS, MILLISECONDS, signed_in_asks
 from marquee.plans.scoring_sql import USER_TOP_MOVIES
 from marquee.plans.search_sql import TEXT_RANKINGS
@@ -9,13 +9,15 @@ from marquee.plans.statistics_sql import GENRE_TOP_MOVIES, HOT_MOVIES, MOST_RATE
 SHELF_ASKS = "SELECT username AS request_id, username, uid, 6 AS n FROM site_users"
 
 RANKED_NEIGHBOURS = """
-SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY r DESC, rid) AS INTEGER) AS rank, rid, r FROM movie_neighbours
+SELECT mid, CAST(row_number() OVER (PARTITION BY mid ORDER BY r DESC, rid) AS INTEGER) AS rank, rid, r
+FROM movie_neighbours
 """
 
 SEED_MOVIES = f"""
 SELECT uid, coalesce(live, stored) AS mid
 FROM (SELECT uid, last(mid ORDER BY ts, seq) AS live FROM ({ACCEPTED_EVENTS}) GROUP BY uid)
-FULL JOIN (SELECT uid, last(mid ORDER BY {MILLISECONDS} NULLS FIRST, mid) AS stored FROM ratings GROUP BY uid) USING (uid)
+FULL JOIN (SELECT uid, last(mid ORDER BY {MILLISECONDS} NULLS FIRST, mid) AS stored FROM ratings GROUP BY uid)
+USING (uid)
 """
 
 COLD_START_LISTS = f"""
@@ -36,6 +38,8 @@ FROM site_requests JOIN ({RANKED_NEIGHBOURS}) USING (mid) JOIN ({MOVIE_RECORDS})
 WHERE endpoint = 'same' AND rank <= coalesce(num, 6)
 """
 
+CONTENT_SIMILAR_MOVIES = f"WITH movie_neighbours AS ({similar_pairs(BUCKET_WEIGHTS)}) SELECT * FROM ({SIMILAR_MOVIES})"
+
 
 def wishes(asks: str) -> str:
     """SQL for the wish lists of `(request_id, username, uid, n)` rows."""

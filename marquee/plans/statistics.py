@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.operators import statistics
 from marquee.operators.catalogue import movie_records
+from marquee.operators.joins import scan_filter
 from marquee.operators.ranking import unpack
-from marquee.session import run_together
+from marquee.session import checkpointed, run_together
 from marquee.sources import tables
 from marquee.sources.store import Store
 
@@ -96,5 +97,8 @@ def genre_entries(lists: DataFrame) -> DataFrame:
 
 def _page(site: Store, chart: DataFrame, *ranked_by: str) -> DataFrame:
     """A chart with titles and averages. A movie that has left the catalogue leaves a gap in the ranks."""
-    records = movie_records(site.read(tables.MOVIES), statistics.movie_totals(site.read(tables.RATINGS)))
+    chart = checkpointed(chart)
+    is_listed = scan_filter(chart, "mid")
+    movies, ratings = site.read(tables.MOVIES).where(is_listed), site.read(tables.RATINGS).where(is_listed)
+    records = movie_records(movies, statistics.movie_totals(ratings))
     return chart.join(records, "mid").select("rank", "mid", *ranked_by, "title", "avg_score")

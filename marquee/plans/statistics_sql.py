@@ -48,12 +48,15 @@ FROM bars LEFT JOIN binned ON bars.uid = binned.uid AND bars.bin = binned.bin
 
 HOT_MOVIES = f"""
 WITH latest AS (SELECT * FROM ({MONTHLY_RATING_COUNTS}) QUALIFY year_month = max(year_month) OVER (PARTITION BY mid)),
-chart AS (SELECT CAST(row_number() OVER (ORDER BY year_month DESC, n_ratings DESC, mid) AS INTEGER) AS rank, * FROM latest)
-SELECT rank, mid, year_month, n_ratings, title, avg_score FROM chart JOIN ({MOVIE_RECORDS}) USING (mid) WHERE rank <= 100
+chart AS (
+    SELECT CAST(row_number() OVER (ORDER BY year_month DESC, n_ratings DESC, mid) AS INTEGER) AS rank, * FROM latest)
+SELECT rank, mid, year_month, n_ratings, title, avg_score
+FROM chart JOIN ({MOVIE_RECORDS}) USING (mid) WHERE rank <= 100
 """
 
 MOST_RATED_MOVIES = f"""
-WITH chart AS (SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, mid) AS INTEGER) AS rank, * FROM ({RATING_COUNTS}))
+WITH chart AS (
+    SELECT CAST(row_number() OVER (ORDER BY n_ratings DESC, mid) AS INTEGER) AS rank, * FROM ({RATING_COUNTS}))
 SELECT rank, mid, n_ratings, title, avg_score FROM chart JOIN ({MOVIE_RECORDS}) USING (mid) WHERE rank <= 100
 """
 

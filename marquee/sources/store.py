@@ -124,9 +124,15 @@ class Store:
         if not self.has(table):
             self.replace(table, build())
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(table, rows.select(*table.columns), FULL, since=0)
+    def replace(self, table: Table, rows: DataFrame, mirrored: bool = False) -> DataFrame:
+        """Make `rows` the whole table, and return them as stored.
+
+        With `mirrored`, the table gets its mirror. From then on every write goes to both.
+        """
+        stored = self._write(table, rows.select(*table.columns), FULL)
+        if mirrored and not self.has(table.mirrored()):
+            self._write(table.mirrored(), stored, FULL)
+        return stored
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
@@ -155,9 +161,10 @@ class Store:
         start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(live) - 2)
         merged = live[start:]
         if len({write.kind for write in merged}) == 1:
-            self._publish(table, self._content(table, merged), merged[0].kind, merged[0].since, step="")
+            combined = self._save(table, self._content(table, merged), merged[0].kind, since=merged[0].since)
         else:
-            self._publish(table, self.read(table), FULL, since=0, step="")
+            combined = self._save(table, self.read(table), FULL)
+        self._mark_done(table, combined)
         for write in self._own_writes.intersection(writes).difference(live):
             self.files.remove(self._marker(table, write))
             self.files.remove(self._folder(table, write))
@@ -210,23 +217,29 @@ class Store:
             changes = changes.join(latest, latest.columns, "left_semi")
         return changes.select(*table.columns, "_deleted")
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, since: int | None = None) -> DataFrame:
-        write = self._written_by_step(self._writes(table))
-        if write is None:
-            if kind != FULL:
-                self.compact(table)
-            write = self._publish(table, rows, kind, since, self._step)
-        return self._content(table, [write])
-
-    def _publish(self, table: Table, rows: DataFrame, kind: str, since: int | None, step: str) -> Write:
+    def _write(self, table: Table, rows: DataFrame, kind: str) -> DataFrame:
+        if done := self._written_by_step(self._writes(table)):
+            return self._content(table, [done])
+        if kind != FULL:
+            self.compact(table)
+        write = self._save(table, rows, kind, self._step)
+        stored = self._content(table, [write])
+        if table.mirror and self.has(table.mirrored()):
+            self._write(table.mirrored(), stored, kind)
+        self._mark_done(table, write)
+        return stored
+
+    def _save(self, table: Table, rows: DataFrame, kind: str, step: str = "", since: int | None = None) -> Write:
         number = max((write.number for write in self._writes(table)), default=0) + 1
-        write = Write(number, number if since is None else since, kind, step, uuid.uuid4().hex[:12])
+        write = Write(number, 0 if kind == FULL else since or number, kind, step, uuid.uuid4().hex[:12])
         if kind == UPSERT:
             rows = rows.withColumn("_write", F.lit(number).cast("bigint"))
         _arranged(table, rows, kind).write.save(self._folder(table, write), table.format, **FILE_OPTIONS)
+        return write
+
+    def _mark_done(self, table: Table, write: Write) -> None:
         self.files.touch(self._marker(table, write))
         self._own_writes.add(write)
-        return write
 
 
 def _arranged(table: Table, rows: DataFrame, kind: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every table that the jobs read or write. Schemas are fixed here and never inferred."""
 
 from dataclasses import dataclass, replace
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -15,6 +16,7 @@ class Table:
         ranged: Whether each file covers its own range of that order, so that a lookup skips the others.
         format: `parquet`, or `text` for a table of lines.
         starts_empty: Whether it reads as empty before its first write, rather than as missing.
+        mirror: The name of an optional copy in the reverse order of the key, for lookups by its other end.
     """
 
     name: str
@@ -24,25 +26,31 @@ class Table:
     ranged: bool = False
     format: str = "parquet"
     starts_empty: bool = False
+    mirror: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
         """Column names with their types."""
         return dict(definition.split() for definition in self.schema.split(", "))
 
+    def mirrored(self) -> Self:
+        """The table's mirror as a table."""
+        return replace(self, name=self.mirror, key=self.key[::-1], mirror=None)
+
 
 MOVIE_FIELDS = ("title", "descri", "timelong", "issue", "shoot", "lang", "genres", "actors", "directors")
 
 _MOVIE = "mid bigint, " + ", ".join(f"{field} string" for field in MOVIE_FIELDS)
 _RATING = "uid bigint, mid bigint, score double, ts bigint"
+_TAG = "uid bigint, mid bigint, tag string, ts bigint"
 _RECS = "recs array<struct<rid:bigint,r:double>>"
 
-# The site's own data. Ratings and tags are kept in two orders, for lookups from either side.
+# The site's own data.
 MOVIES = Table("movies", _MOVIE, key=("mid",), ranged=True)
-RATINGS = Table("ratings", _RATING, key=("uid", "mid"), ranged=True)
-RATINGS_BY_MOVIE = replace(RATINGS, name="ratings_by_movie", key=("mid", "uid"))
-TAGS = Table("user_tags", "uid bigint, mid bigint, tag string, ts bigint", key=("mid", "uid"), ranged=True)
-TAGS_BY_USER = replace(TAGS, name="user_tags_by_user", key=("uid", "mid"))
+RATINGS = Table("ratings", _RATING, key=("uid", "mid"), ranged=True, mirror="ratings_by_movie")
+RATINGS_BY_MOVIE = RATINGS.mirrored()
+TAGS = Table("user_tags", _TAG, key=("mid", "uid"), ranged=True, mirror="user_tags_by_user")
+TAGS_BY_USER = TAGS.mirrored()
 USERS = Table(
     "site_users",
     "username string, uid bigint, is_first boolean, ts bigint, pref_genres array<string>",

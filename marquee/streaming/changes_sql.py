@@ -6,8 +6,10 @@ from marquee.plans.search_sql import TERM
 LIVE_TAG_POSTINGS = f"""
 WITH terms AS (
     SELECT unnest(regexp_extract_all(lower(tag), {TERM})) AS term, mid
-    FROM (SELECT DISTINCT mid, tag FROM user_tags UNION ALL SELECT mid, tag FROM ({NEW_TAGS})) SEMI JOIN movies USING (mid))
-SELECT term, mid, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY mid) AS BIGINT) AS dl FROM terms GROUP BY term, mid
+    FROM (SELECT DISTINCT mid, tag FROM user_tags UNION ALL SELECT mid, tag FROM ({NEW_TAGS}))
+    SEMI JOIN movies USING (mid))
+SELECT term, mid, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY mid) AS BIGINT) AS dl
+FROM terms GROUP BY term, mid
 """
 
 # Walks through each name's changes one by one. A null uid stands for no account.

@@ -10,7 +10,9 @@ from marquee.sources.store import Store
 from marquee.streaming.runner import CATCH_UP, Intake, run
 
 
-def relay_rating_log(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def relay_rating_log(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Forward the payload of every rating line in the log to a table that other streams can follow."""
     store = Store(spark, output)
     payloads = rating_log.payloads(intake.log_lines(Store(spark, source)))
@@ -18,7 +20,9 @@ def relay_rating_log(spark: SparkSession, source: str, output: str | None = None
     return store.read(tables.RATING_PAYLOADS)
 
 
-def parse_rating_log(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def parse_rating_log(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Append the log's ratings to the event table and its malformed payloads to a quarantine.
 
     Returns one row per rating line; those in quarantine have no values.

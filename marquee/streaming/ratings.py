@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.numbers import is_finite, rounded
 from marquee.operators import rating_log, realtime, statistics
-from marquee.operators.joins import matching, not_matching, scan_filter
+from marquee.operators.joins import anti_join, scan_filter, semi_join
 from marquee.operators.rating_updates import PAIR, merge, pair_updates
-from marquee.functions.numbers import is_finite, rounded
 from marquee.plans.statistics import genre_entries
 from marquee.session import checkpointed, run_together
 from marquee.sources import tables
@@ -36,7 +36,9 @@ class RowChange(NamedTuple):
         return self.before.withColumn("sign", F.lit(-1)).unionByName(self.after.withColumn("sign", F.lit(1)))
 
 
-def ingest_rating_stream(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def ingest_rating_stream(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Take in live ratings: merge them into a copy of the rating table, queue them and log them.
 
     Events without a finite score go to quarantine. Returns the stored state of every rated pair.
@@ -57,12 +59,14 @@ def ingest_rating_stream(spark: SparkSession, source: str, output: str | None =
     log = store.sink(tables.LOG_FILES, rating_log.log_lines(realtime.accepted(stream)))
     run(store, intake, ingest=each_batch(stream, store, ingest), rating_log=log)
     updates = store.read(tables.PAIR_UPDATES)
-    rows = matching(store.read(tables.RATINGS), updates, *PAIR)
+    rows = semi_join(store.read(tables.RATINGS), updates, *PAIR)
     pairs = rows.groupBy(*PAIR).agg(F.max("score").alias("score"), F.min("ts").alias("ts"))
     return pairs.join(updates.select(*PAIR, "n_events", "is_new"), PAIR)
 
 
-def stream_movie_statistics(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_movie_statistics(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep every movie's rating count and average current. A re-rating replaces a score and adds no count."""
     site, store, ratings = _open(spark, source, output)
     store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings))
@@ -71,7 +75,9 @@ def stream_movie_statistics(spark: SparkSession, source: str, output: str | None
     return store.read(tables.MOVIE_TOTALS).select("mid", "n_ratings", rounded(F.col("avg_score")).alias("avg_score"))
 
 
-def stream_monthly_counts(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_monthly_counts(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep the ratings per month and movie current. A late first rating moves its pair to an earlier month."""
     site, store, ratings = _open(spark, source, output)
     store.seed(tables.MONTHLY_COUNTS, lambda: statistics.monthly_counts(ratings))
@@ -88,7 +94,9 @@ def stream_monthly_counts(spark: SparkSession, source: str, output: str | None =
     return store.read(tables.MONTHLY_COUNTS)
 
 
-def stream_genre_top_movies(spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP) -> DataFrame:
+def stream_genre_top_movies(
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+) -> DataFrame:
     """Keep each genre's ten best movies current.
 
     Lists are ranked afresh from all movies' totals, so the next best moves up when a leader falls.
@@ -121,8 +129,8 @@ def _scan_filters(events: DataFrame) -> list[Column]:
 
 def _row_change(events: DataFrame, ratings: DataFrame, step: Store, users: Column) -> RowChange:
     """Record the batch in the pair updates and work out what it does to the rating rows."""
-    stored = checkpointed(matching(ratings.where(users), events, *PAIR))
-    earlier = matching(step.read(tables.PAIR_UPDATES).where(users), events, *PAIR)
+    stored = checkpointed(semi_join(ratings.where(users), events, *PAIR))
+    earlier = semi_join(step.read(tables.PAIR_UPDATES).where(users), events, *PAIR)
     updates = step.upsert(tables.PAIR_UPDATES, pair_updates(events, stored, earlier))
     return RowChange(merge(stored, earlier), merge(stored, updates))
 
@@ -131,11 +139,11 @@ def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> None:
     """Replace the totals of the movies that the batch touches."""
     users, movies = _scan_filters(events)
     change = _row_change(events, ratings, step, users)
-    stored = matching(step.read(tables.MOVIE_TOTALS).where(movies), events, "mid")
+    stored = semi_join(step.read(tables.MOVIE_TOTALS).where(movies), events, "mid")
     totals = statistics.sum_totals(stored.unionByName(statistics.movie_totals(change.signed(), F.col("sign"))))
     spoilt = change.before.where(is_finite("score") & (F.abs("score") > MAX_REVOCABLE_SCORE))
     if not spoilt.isEmpty():
-        untouched = not_matching(merge(ratings, step.read(tables.PAIR_UPDATES)), events, *PAIR)
-        recounted = statistics.movie_totals(matching(untouched.unionByName(change.after), spoilt, "mid"))
-        totals = not_matching(totals, spoilt, "mid").unionByName(recounted)
+        untouched = anti_join(merge(ratings, step.read(tables.PAIR_UPDATES)), events, *PAIR)
+        recounted = statistics.movie_totals(semi_join(untouched.unionByName(change.after), spoilt, "mid"))
+        totals = anti_join(totals, spoilt, "mid").unionByName(recounted)
     step.upsert(tables.MOVIE_TOTALS, totals)

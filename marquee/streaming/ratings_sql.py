@@ -6,7 +6,8 @@ from marquee.plans.statistics_sql import GENRE_TOP_MOVIES, MONTHLY_RATING_COUNTS
 AFTER_MERGE = f"WITH merged AS ({MERGED_RATINGS}), ratings AS (FROM merged)"
 
 INGESTED_PAIRS = f"""
-SELECT uid, mid, new_score AS score, if(n_stored IS NULL, first_ts, stored_ts) AS ts, n_events, n_stored IS NULL AS is_new
+SELECT uid, mid, new_score AS score, if(n_stored IS NULL, first_ts, stored_ts) AS ts, n_events,
+       n_stored IS NULL AS is_new
 FROM ({RATED_PAIRS})
 LEFT JOIN (SELECT uid, mid, min(ts) AS stored_ts, count(*) AS n_stored FROM ratings GROUP BY ALL) USING (uid, mid)
 """

@@ -27,7 +27,9 @@ def solve(ratings: Iterable[Rating], partners: Vectors, reg: float) -> Vectors:
     return solved
 
 
-def alternate(ratings: list[Rating], movies: Vectors, reg: float, iterations: int) -> tuple[Vectors, Vectors, list[float]]:
+def alternate(
+    ratings: list[Rating], movies: Vectors, reg: float, iterations: int
+) -> tuple[Vectors, Vectors, list[float]]:
     """User vectors, movie vectors and the error after each iteration."""
     errors = []
     for _ in range(iterations):

@@ -138,15 +138,21 @@ REQUESTS = _numbered(
             for offset, num in ((-1, None), (0, 2), (9_000, 2**31 - 1), (0, -(2**31)))
         ],
         (0, "guess", "Odd one", None, 6, None),
-        *[(0, endpoint, "odd twin", mid, 3, None) for endpoint in ("same", "info", "tag", "mytag") for mid in (M + 1, M + 99, None)],
+        *[
+            (0, endpoint, "odd twin", mid, num, None)
+            for endpoint in ("same", "info", "tag", "mytag")
+            for mid, num in ((M + 1, 3), (M + 1, 2**31 - 1), (M + 99, 3), (None, 3))
+        ],
         *[(0, "search", None, None, None, text) for text in ("SALT, salt road!", "road salt", "霧² e", "_", None)],
-        *[(0, "genres", None, None, None, text) for text in ("War", " war ", "wra", "драм", "ab", "abc", "x", "musicla", " ")],
+        *[(0, "genres", None, None, None, text) for text in ("War", " war ", "wra", "драм", "musicla")],
+        *[(0, "genres", None, None, None, text) for text in ("ab", "abc", "x", " ")],
     ]
 )
 
 CHANGES = _numbered(
     [
-        *[(7, "register", name, None, None, None) for name in ("Aa", "BB", "Aa", "abc", "polygenelubricants", "🎬x", None)],
+        *[(7, "register", name, None, None, None) for name in ("Aa", "BB", "Aa", "abc", "🎬x", None)],
+        (7, "register", "polygenelubricants", None, None, None),
         (8, "pref", "Aa", None, None, ",War, Drama,,War"),
         (8, "pref", "odd twin", None, None, ","),
         (8, "pref", "odd two", None, None, "Music"),

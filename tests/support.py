@@ -81,7 +81,7 @@ def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPy
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same rows equally often, in any order, with doubles equal up to rounding."""
-    actual, expected = (_comparable(rows if isinstance(rows, pa.Table) else rows.toArrow()) for rows in (actual, expected))
+    actual, expected = _comparable(actual), _comparable(expected)
     assert actual.schema == expected.schema, f"{actual.schema}\nis not\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     differs = np.zeros(actual.num_rows, bool)
@@ -95,8 +95,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not differs.any(), f"{differs.sum()} rows differ: {examples[0]} instead of {examples[1]}"
 
 
-def _comparable(rows: pa.Table) -> pa.Table:
+def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     """The rows with nested values as text, sorted with the doubles last."""
+    rows = result if isinstance(result, pa.Table) else result.toArrow()
     columns = {
         name: pa.array(map(repr, column.to_pylist()), pa.string()) if pa.types.is_nested(column.type) else column
         for name, column in zip(rows.column_names, rows.columns)

@@ -16,7 +16,8 @@ from tests.support import assert_matches_sql, rows_of, settings
 def delivery(duck, tmp_path_factory) -> str:
     """The sample site's delivery as one text file per feed."""
     folder = tmp_path_factory.mktemp("delivery")
-    for feed, lines in duck.sql("SELECT feed, list(raw_line ORDER BY line_id) FROM import_lines GROUP BY feed").fetchall():
+    feeds = duck.sql("SELECT feed, list(raw_line ORDER BY line_id) FROM import_lines GROUP BY feed")
+    for feed, lines in feeds.fetchall():
         (folder / f"{feed}.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 

@@ -1,9 +1,9 @@
 """Column expressions on hand-worked values."""
 
-import datetime
 import math
 import random
 import struct
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +29,9 @@ CASES = [
     (times.epoch_milliseconds, "bigint", {5: 5000, 10**11: 10**11, -(2**63): None}),
     (times.year_month, "bigint", {1262303999: 200912, 1262304000: 201001, 1262304000000: 201001, 0: 197001}),
     (times.year_month, "bigint", {-1: None, 253402300799999: 999912, 253402300800000: None, 2**63 - 1: None}),
-    (times.release_date, "string", {" MARCH 9, 1999 ": datetime.date(1999, 3, 9), "May 31, 2001": datetime.date(2001, 5, 31)}),
-    (times.release_date, "string", dict.fromkeys(["Mar 9, 1999", "June 31, 2001", "May 0, 2001", "May 1, 0000", "", None])),
+    (times.release_date, "string", {" MARCH 9, 1999 ": date(1999, 3, 9), "May 31, 2001": date(2001, 5, 31)}),
+    (times.release_date, "string", dict.fromkeys(["Mar 9, 1999", "June 31, 2001", "May 0, 2001"])),
+    (times.release_date, "string", dict.fromkeys(["May 1, 0000", "", None])),
     (text.unpadded, "string", {"\x00\t a b \r\n": "a b", " a\x7f": " a\x7f"}),
     (text.parse_integer, "string", {" +007\r": 7, str(-(2**63)): -(2**63), str(2**63): None, "1.0": None, "": None}),
     (text.parse_decimal, "string", {"4": 4.0, " -0.50 ": -0.5, "4.": None, ".5": None, "1e3": None, "NaN": None}),

@@ -16,7 +16,7 @@ CANDIDATE = 99
 
 def final_entries(spark, history, neighbours, rated=()):
     """The `(rid, r)` that one user ends with after rating the `(mid, score)` in `history` in turn."""
-    events = frame(spark, tables.RATING_EVENTS.schema, [(seq, 1, mid, score, 0) for seq, (mid, score) in enumerate(history)])
+    events = frame(spark, tables.RATING_EVENTS.schema, [(seq, 1, *rating, 0) for seq, rating in enumerate(history)])
     ratings = frame(spark, tables.RATINGS.schema, [(1, mid, None, None) for mid in rated])
     lists = realtime.final_lists(events, ratings, frame(spark, tables.NEIGHBOURS.schema, neighbours))
     return rows_of(unpack(lists).select("rid", "r"))
@@ -46,19 +46,18 @@ def lopsided(spark, tmp_path_factory):
     """Movie 0 lists the whole catalogue. User 1 has most events; users 1 to 4 have rated deep into that list."""
     folder, chance, catalogue = tmp_path_factory.mktemp("lopsided"), random.Random(7), range(1, 1_300)
     hub = [(0, rid, 1 - rid // 3 / 2_000) for rid in catalogue]
-    others = [(mid, rid, chance.choice([0.6, 0.7, 0.9])) for mid in catalogue for rid in {0, *chance.sample(range(200), 8)}]
+    pairs = [(mid, rid) for mid in catalogue for rid in {0, *chance.sample(range(200), 8)}]
+    others = [(*pair, chance.choice([0.6, 0.7, 0.9])) for pair in pairs]
     put(folder, tables.NEIGHBOURS, hub + others)
     depths = {1: 110, 2: 120, 3: 1_000, 4: 1_290}
     put(folder, tables.RATINGS, [(uid, mid, 3.0, 0) for uid, depth in depths.items() for mid in catalogue[:depth]])
     users = [1] * 12 + [2, 3, 4, 5]
-    events = [
-        (seq, chance.choice(users), chance.choice([0, chance.randrange(200)]), chance.randint(1, 10) / 2, chance.randrange(60))
-        for seq in range(400)
-    ]
+    rated = [(chance.choice(users), chance.choice([0, chance.randrange(200)])) for _ in range(400)]
+    events = [(seq, *pair, chance.randint(1, 10) / 2, chance.randrange(60)) for seq, pair in enumerate(rated)]
     put(folder, tables.RATING_EVENTS, events)
     put(folder, tables.USERS, [(f"user {uid}", uid, False, 0, None) for uid in set(users)])
-    asks = [(id_, chance.randrange(-2, 130) * 500, "guess", f"user {chance.choice(users)}", None, 3, None) for id_ in range(600)]
-    put(folder, tables.REQUESTS, asks)
+    asks = [(chance.randrange(-2, 130) * 500, "guess", f"user {chance.choice(users)}") for _ in range(600)]
+    put(folder, tables.REQUESTS, [(id_, *ask, None, 3, None) for id_, ask in enumerate(asks)])
     return folder
 
 
@@ -71,7 +70,7 @@ def lopsided(spark, tmp_path_factory):
     ],
     ids=["candidates", "replay", "requests"],
 )
-def test_deep_lists_and_timelines_in_slices_shorter_than_a_history(spark, lopsided, job, sql):
-    many_slices = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, many_slices):
+@pytest.mark.parametrize("n_slices", [1, 32], ids=["longer than a stretch", "shorter than a history"])
+def test_deep_lists_and_timelines_in_slices_of_any_length(spark, lopsided, job, sql, n_slices):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_slices)}):
         assert_matches_sql(job(spark, str(lopsided)), connect(lopsided), sql)

@@ -11,8 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.kernels import matching as kernels
-from marquee.operators import approximate, content, matching
+from marquee.kernels import tiles
+from marquee.operators import approximate, content, similarity
 from marquee.operators.ranking import unpack
 from marquee.operators.search import close_terms
 from marquee.plans import content_sql, scoring, scoring_sql
@@ -42,13 +42,13 @@ def clustered_vectors(seed, n):
     return dict(enumerate(centres[chance.integers(0, 12, n)] + chance.normal(scale=0.5, size=(n, 16))))
 
 
-@pytest.mark.parametrize("tile_shape", [SMALL_TILES, matching.TILE_SHAPE])
+@pytest.mark.parametrize("tile_shape", [SMALL_TILES, similarity.TILE_SHAPE])
 def test_best_products_skip_excluded_pairs_before_the_cut(spark, tile_shape):
     users, movies = tied_vectors(1, 70), tied_vectors(2, 40)
     seen = [(uid, mid) for uid in list(users)[:9] for mid in list(movies)[:37]] * 2 + [(0, 12345), (12345, 0)]
     excluded = frame(spark, "uid bigint, rid bigint", seen)
     inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
-    lists = matching.best_products(*inputs, 0.0, 5, excluded, tile_shape)
+    lists = similarity.best_products(*inputs, 0.0, 5, excluded, tile_shape)
     expected = brute_force.best_products(users, movies, 0.0, 5, set(seen))
     assert_same_rows(unpack(lists), arrow_table(ENTRIES.format("uid"), expected))
 
@@ -59,19 +59,19 @@ def test_a_tile_gives_the_same_lists_in_chunks_of_any_size(seed, n_users, n_movi
     users, movies = tied_vectors(seed, n_users), dict(reversed(tied_vectors(seed + 1, n_movies).items()))
     askers = pa.table({"id": list(users), "features": list(users.values()), "cells": [[2, 0, 1]] * n_users})
     catalogue = pa.table({"id": list(movies), "features": list(movies.values()), "cell": np.arange(n_movies) % 3})
-    with mock.patch.multiple(kernels, CHUNK_ASKERS=3, CHUNK_MOVIES=37, CHUNK_PROBERS=7):
-        for kernel in (partial(kernels.dense_tile, counting=False), kernels.probed_tile):
+    with mock.patch.multiple(tiles, CHUNK_ASKERS=3, CHUNK_MOVIES=37, CHUNK_PROBERS=7):
+        for kernel in (partial(tiles.dense_tile, counting=False), tiles.probed_tile):
             lists = pa.Table.from_batches(kernel(askers, catalogue, floor=floor, depth=depth)).to_pylist()
             entries = [(row["id"], rank, *entry.values()) for row in lists for rank, entry in enumerate(row["recs"], 1)]
             assert entries == brute_force.best_products(users, movies, floor, depth)
 
 
-@pytest.mark.parametrize("depth", [3, matching.UNLIMITED])
+@pytest.mark.parametrize("depth", [3, similarity.UNLIMITED])
 def test_cosine_lists_count_all_matches_whatever_their_depth(spark, depth):
     movies = tied_vectors(3, 45)
     units = brute_force.units(movies)
     everything = brute_force.best_products(units, units, 0.6, len(movies), {(mid, mid) for mid in movies})
-    lists = matching.cosine_lists(vector_frame(spark, "mid", movies), depth, tile_shape=SMALL_TILES, counting=True)
+    lists = similarity.cosine_lists(vector_frame(spark, "mid", movies), depth, tile_shape=SMALL_TILES, counting=True)
     expected = [entry for entry in everything if entry[1] <= depth]
     assert_same_rows(unpack(lists.drop("n_matches")), arrow_table(ENTRIES.format("mid"), expected))
     assert dict(lists.select("mid", "n_matches").collect()) == {mid: rank for mid, rank, *_ in everything}
@@ -79,7 +79,7 @@ def test_cosine_lists_count_all_matches_whatever_their_depth(spark, depth):
 
 def test_cosine_ignores_scale_and_must_exceed_the_floor(spark):
     movies = {1: [1e-200, 0.0], 2: [1e200, 1e200], 3: [0.0, 0.0], 4: [3.0, -4.0]}
-    lists = matching.cosine_lists(vector_frame(spark, "mid", movies))
+    lists = similarity.cosine_lists(vector_frame(spark, "mid", movies))
     assert rows_of(unpack(lists).select("mid", "rid", "r")) == [(1, 2, 0.707106781), (2, 1, 0.707106781)]
 
 
@@ -89,10 +89,12 @@ def test_best_overlaps_with_a_term_that_every_document_holds(spark):
     def bag():
         return {"common": 1.0} | {f"t{chance.randrange(30)}": float(chance.randint(1, 3)) for _ in range(3)}
 
-    queries, documents = {id_: bag() for id_ in range(1, 30)} | {30: {"unknown": 1.0}}, {id_: bag() for id_ in range(50)}
+    queries = {id_: bag() for id_ in range(1, 30)} | {30: {"unknown": 1.0}}
+    query_rows = [(id_, *item, id_) for id_, bag in queries.items() for item in bag.items()]
+    documents = {id_: bag() for id_ in range(50)}
     schema = "id bigint, term string, weight double"
-    lists = matching.best_overlaps(
-        frame(spark, f"{schema}, depth int", [(id_, *item, id_) for id_, bag in queries.items() for item in bag.items()]),
+    lists = similarity.best_overlaps(
+        frame(spark, f"{schema}, depth int", query_rows),
         frame(spark, schema, [(id_, *item) for id_, bag in documents.items() for item in bag.items()]),
         tile_shape=SMALL_TILES,
     )
@@ -137,7 +139,8 @@ def test_approximate_lists_across_columns_reach_every_user(spark):
     entries = unpack(approximate.nearly_best_products(*inputs, 12.0, 10, tile_shape=(50, 130))).collect()
     expected = brute_force.best_products(users, movies, 12.0, 10)
     assert all(math.isclose(row.r, users[row.uid] @ movies[row.rid], abs_tol=1e-9) for row in entries)
-    assert len({(row.uid, row.rid) for row in entries} & {(uid, rid) for uid, _, rid, _ in expected}) >= 0.9 * len(expected)
+    found = {(row.uid, row.rid) for row in entries}
+    assert sum((uid, rid) in found for uid, _, rid, _ in expected) >= 0.9 * len(expected)
     assert {row.uid for row in entries} == {uid for uid, *_ in expected}
 
 

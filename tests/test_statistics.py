@@ -23,7 +23,7 @@ def test_refreshing_twice_leaves_the_tables_of_one_refresh(spark, site, duck, tm
 
 def test_genre_requests_are_answered_from_stored_lists_of_any_order(spark, tmp_path):
     put(tmp_path, tables.GENRE_LISTS, [("War", [(rid, float(rid // 2)) for rid in (3, 7, 0, 5, 1, 6, 2, 4)])])
-    put(tmp_path, tables.REQUESTS, [(1, 0, "genres", None, None, None, "War"), (2, 0, "genres", None, None, None, "war")])
+    put(tmp_path, tables.REQUESTS, [(id_, 0, "genres", *[None] * 3, text) for id_, text in ((1, "War"), (2, "war"))])
     answers = serving.top_for_genres(spark, str(tmp_path))
     assert rows_of(answers.drop("avg_score")) == [(1, rank, mid) for rank, mid in enumerate((6, 7, 4, 5, 2, 3), 1)]
 
@@ -37,7 +37,8 @@ def assert_estimates(estimated, exact):
 def test_audience_of_the_sample_site(spark, site, duck):
     exact = duck.sql(f"""
         WITH dated AS (SELECT {statistics_sql.YEAR_MONTH} AS month, uid FROM ratings WHERE month IS NOT NULL)
-        SELECT month, count(*), count(DISTINCT uid), (SELECT count(DISTINCT uid) FROM dated d WHERE d.month <= dated.month)
+        SELECT month, count(*), count(DISTINCT uid),
+               (SELECT count(DISTINCT uid) FROM dated d WHERE d.month <= dated.month)
         FROM dated GROUP BY month ORDER BY month
     """)
     assert_estimates(rows_of(statistics.monthly_raters_approx(spark, site)), exact.fetchall())
@@ -45,8 +46,8 @@ def test_audience_of_the_sample_site(spark, site, duck):
 
 def test_large_audiences_are_close_and_blind_to_repeats_and_partitioning(spark):
     # Three months of 60,000 raters each, half of whom also rated in the month before.
-    month = F.expr("id DIV 60000")
-    ratings = spark.range(180_000).select((F.col("id") - month * 30_000).alias("uid"), (month * THIRTY_ONE_DAYS).alias("ts"))
+    rows = spark.range(180_000).withColumn("month", F.expr("id DIV 60000"))
+    ratings = rows.selectExpr("id - month * 30000 AS uid", f"month * {THIRTY_ONE_DAYS} AS ts")
     estimated = rows_of(monthly_audience(ratings.coalesce(1)))
     assert_estimates(estimated, [(197001 + n, 60_000, 60_000, 60_000 + 30_000 * n) for n in range(3)])
     repeated = rows_of(monthly_audience(ratings.union(ratings).repartition(5)))

@@ -60,6 +60,16 @@ def test_appends_upserts_and_deletes_apply_in_order(store, notes):
     assert rows_of(store.read(NOTES)) == [(1, "y"), (1, "z"), (2, "back"), (3, "c")]
 
 
+def test_a_mirror_follows_every_write(store, notes):
+    table = Table("pairs", NOTES.schema, key=("id", "note"), ranged=True, mirror="pairs_by_note")
+    store.replace(table, notes((1, "b"), (2, "a")), mirrored=True)
+    store.replace(table, store.read(table).union(notes((3, "c"))))
+    store.append(table, notes((4, "d")))
+    store.upsert(table, notes((1, "b"), (5, "e")), delete_when=F.col("id") == 1)
+    expected = [(2, "a"), (3, "c"), (4, "d"), (5, "e")]
+    assert rows_of(store.read(table)) == rows_of(store.read(table.mirrored())) == expected
+
+
 def test_a_repeated_step_sees_the_same_table_and_writes_once(store, notes):
     store.replace(NOTES, notes((1, "a")))
     for _ in range(2):

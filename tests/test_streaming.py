@@ -152,7 +152,8 @@ def test_events_survive_the_trip_through_log_files_and_the_relay(spark, site, du
     # The log writes a tiny or huge score with an exponent, which is no valid score to a reader.
     plain = f"{realtime_sql.ACCEPTED_EVENTS} AND score <> 1e-4"
     assert_matches_sql(log.parse_rating_log(spark, logged, parsed).where("is_valid").drop("is_valid"), duck, plain)
-    assert ["|1.0E-4|" in row.payload for row in Store(spark, parsed).read(tables.REJECTED_PAYLOADS).collect()] == [True]
+    (set_aside,) = Store(spark, parsed).read(tables.REJECTED_PAYLOADS).collect()
+    assert "|1.0E-4|" in set_aside.payload
 
     log.relay_rating_log(spark, logged, relayed)
     queues = f"WITH plain AS ({plain}), rating_events AS (FROM plain) FROM ({recommendations_sql.FINAL_QUEUES})"
