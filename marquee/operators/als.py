@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, is_usable_vector
 from marquee.kernels.least_squares import BLOCK_SCHEMA, SOLVED_SCHEMA, pack_block, solve_block, solve_summed
-from marquee.operators.joins import semi_join, sized, skew_join, union_all
+from marquee.operators.joins import numbered_groups, semi_join, sized, skew_join, union_all
 from marquee.session import checkpointed, run_together
 
 # Ratings in a block. At worst each brings its own vector, which makes 200 MB at 50 factors.
@@ -70,8 +70,8 @@ class Side:
 
     def solve(self, sent: DataFrame, reg: float) -> DataFrame:
         """The best vectors of this side, given the other side's as `(to_block, id, features)`."""
-        blocks = self.blocks.repartitionById(self.n_blocks, "block").groupBy("block")
-        received = sent.repartitionById(self.n_blocks, "to_block").groupBy("to_block")
+        blocks = numbered_groups(self.blocks, "block", self.n_blocks)
+        received = numbered_groups(sent, "to_block", self.n_blocks)
         solved = blocks.cogroup(received).applyInArrow(lambda block, rows: solve_block(block, rows, reg), SOLVED_SCHEMA)
         return self._rejoin_split_ids(checkpointed(solved), reg) if self.has_split_ids else solved
 
@@ -175,7 +175,7 @@ def _sides(ratings: DataFrame, keys: list[str], block_rows: int, fits_at_once: i
             f"{partner}_block AS partner_block",
             "score",
         )
-        packed = placed.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(pack_block, BLOCK_SCHEMA)
+        packed = numbered_groups(placed, "block", n_blocks).applyInArrow(pack_block, BLOCK_SCHEMA)
         return Side(checkpointed(packed), n_blocks, key in hot)
 
     return run_together(spark, *(partial(side, key) for key in keys))

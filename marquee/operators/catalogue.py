@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.joins import semi_join, skew_join
-from marquee.operators.ranking import SHELF_SIZE, or_empty, pack, top_per_key
+from marquee.operators.ranking import SHELF_SIZE, best_entries, or_empty, pack
 
 TAG_SEPARATOR = "|"
 
@@ -52,7 +52,7 @@ def detail_pages(records: DataFrame, tags: DataFrame, neighbours: DataFrame, n_s
     tag_counts = tags.where("tag IS NOT NULL").groupBy("mid", "tag").agg(F.count("*").cast("int").alias("n"))
     runs = F.transform(F.sort_array(F.collect_list(F.struct("tag", "n"))), lambda run: F.array_repeat(run.tag, run.n))
     tag_lists = tag_counts.groupBy("mid").agg(F.flatten(runs).alias("tag_list"))
-    closest = top_per_key(neighbours, ["mid"], [F.desc("r"), "rid"], n_similar)
+    closest = best_entries(neighbours, "mid", n_similar)
     similar = pack(semi_join(closest, records.select(F.col("mid").alias("rid")), "rid"), "mid")
     return (
         records.join(tag_lists, "mid", "left")

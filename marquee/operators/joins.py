@@ -1,13 +1,14 @@
-"""Joins and lookups that stay balanced when one key holds a large share of the rows."""
+"""Joins, lookups and shuffles that stay balanced when one key holds a large share of the rows."""
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # A hash table of this many short rows takes about 150 MB.
 MAX_HASHED_ROWS = 2_000_000
 MAX_FILTER_KEYS = 1_000
+MAX_TASKS = 100_000
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -26,7 +27,7 @@ def _unpartitioned(rows: DataFrame) -> DataFrame:
 
 
 def sized(lookup: DataFrame, max_rows: int = MAX_HASHED_ROWS) -> DataFrame:
-    """Count a stored or checkpointed lookup and mark it for the cheapest join that it fits.
+    """Count a lookup that is cheap to compute, and mark it for the cheapest join that it fits.
 
     Up to `max_rows` it is broadcast. With up to that many in each shuffle partition it is hashed
     there, which spares the other side its sort. Anything larger is left to a sort-merge join.
@@ -45,9 +46,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def numbered_groups(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by a `number` below `n_groups`. Groups go to tasks in turn; hashing would double some up."""
+    n_tasks, task = min(n_groups, MAX_TASKS), f"{number}_task"
+    dealt = rows.withColumn(task, F.expr(f"int({number} % {n_tasks})")).repartitionById(n_tasks, task)
+    return dealt.groupBy(task, number)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session was told to shuffle into, or else one per core."""
+    spark = rows.sparkSession
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
@@ -61,14 +70,16 @@ def anti_join(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
 
 
 def scan_filter(wanted: DataFrame, key: str, max_keys: int = MAX_FILTER_KEYS) -> Column:
-    """A condition that lets a Parquet scan skip data without any of the integer keys in `wanted`.
+    """A condition that lets a Parquet scan skip data without any of the ids or names in `wanted`.
 
     It lists the keys if they are few and passes everything otherwise, so it only prepares a join.
     """
-    keys = wanted.select(key).dropna().distinct().take(max_keys + 1)
-    if len(keys) > max_keys:
-        return F.lit(True)
-    return F.expr(f"{key} IN ({', '.join(f'{row[0]:d}L' for row in keys)})") if keys else F.lit(False)
+    keys = [row[0] for row in wanted.select(key).dropna().distinct().take(max_keys + 1)]
+    if not 0 < len(keys) <= max_keys:
+        return F.lit(bool(keys))
+    # One SQL text reaches the JVM far faster than a thousand literals. Names go as bytes, which need no quoting.
+    literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in keys)
+    return F.expr(f"{key} IN ({', '.join(literals)})")
 
 
 def union_all(*frames: DataFrame, fill_missing: bool = False) -> DataFrame:

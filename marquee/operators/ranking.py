@@ -34,9 +34,16 @@ def pack(entries: DataFrame, *keys: str) -> DataFrame:
     return entries.groupBy(*keys).agg(_in_order(sortable).alias("recs"))
 
 
+def best_entries(entries: DataFrame, key: str, k: int) -> DataFrame:
+    """The `k` best entries of each key. Entries that come from whole lists with their `rank` need no sorting."""
+    if "rank" in entries.columns:
+        return entries.where(F.col("rank") <= k)
+    return top_per_key(entries, [key], [F.desc("r"), "rid"], k)
+
+
 def best_lists(entries: DataFrame, key: str, k: int) -> DataFrame:
     """One list per key, of its `k` best entries."""
-    return pack(top_per_key(entries, [key], [F.desc("r"), "rid"], k), key)
+    return pack(best_entries(entries, key, k), key)
 
 
 def best_first(recs: Column | str) -> Column:

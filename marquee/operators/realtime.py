@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
-from marquee.operators.joins import semi_join, sized, skew_join, spread, union_all
+from marquee.operators.joins import MAX_HASHED_ROWS, semi_join, sized, skew_join, spread, union_all
 from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key
 from marquee.operators.similarity import SIMILARITY_FLOOR
 from marquee.operators.timeline import with_latest, with_recent
@@ -90,62 +90,78 @@ def unseen_neighbours(
         until: A column of events. If given, later events don't count as seen, and `consumed` holds
             the entries `(rid, r, since)` that the events up to it took out of the head.
     """
-    is_seen, marks, extras = F.expr("uid = viewer AND rid = seen"), [F.collect_list("rid").alias("hidden")], []
-    if until:
-        is_seen &= F.isnull("since") | (F.col("since") <= F.col(until))
-        marks.append(F.collect_list(F.when(F.isnotnull("since"), F.struct("rid", "r", "since"))).alias("consumed"))
-        extras.append(or_empty("consumed").alias("consumed"))
-    candidates = F.transform(F.slice(F.array_except("rids", or_empty("hidden")), 1, limit), _offered_entry)
-    keys, pending, depth, settled = triggers.columns, triggers, limit, []
+    pending, depth, settled = triggers, limit, []
     while not settled or not pending.isEmpty():
         depth *= DEEPENING
-        heads = best_lists(semi_join(neighbours, pending, "mid"), "mid", depth)
-        heads = heads.selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
-        offers = checkpointed(spread(skew_join(pending, heads, "mid"), *keys))
-        hits = offers.selectExpr(*keys, "inline(arrays_zip(rids, rs)) AS (rid, r)").join(seen, is_seen)
-        marked = offers.join(hits.groupBy(*keys).agg(*marks), keys, "left")
-        found = checkpointed(marked.select(*keys, F.size("rids").alias("n"), candidates.alias("candidates"), *extras))
-        ran_out = (F.size("candidates") < limit) & (F.col("n") == depth)
-        settled.append(found.where(~ran_out).drop("n"))
-        pending = found.where(ran_out).select(*keys)
+        lists = neighbours.join(sized(pending.select("mid").distinct()), "mid", "left_semi")
+        found = checkpointed(_search_heads(pending, best_lists(lists, "mid", depth), seen, until, limit))
+        ran_out = (F.size("candidates") < limit) & (F.col("head_size") == depth)
+        settled.append(found.where(~ran_out).drop("head_size"))
+        pending = found.where(ran_out).select(*triggers.columns)
     return union_all(*settled)
 
 
-def _offered_entry(rid: Column) -> Column:
-    return F.struct(rid.alias("rid"), F.element_at("rs", F.array_position("rids", rid).cast("int")).alias("r"))
+def _search_heads(triggers: DataFrame, heads: DataFrame, seen: DataFrame, until: str | None, limit: int) -> DataFrame:
+    """Offer each trigger the head of its movie's list, and strike out what its user has seen."""
+    keys, heads = triggers.columns, heads.selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
+    offers = checkpointed(spread(skew_join(triggers, heads, "mid"), *keys))
+    entries = offers.selectExpr(*keys, "inline(arrays_zip(rids, rs)) AS (rid, r)")
+    hits, marks = entries.join(seen, F.expr("uid = viewer AND rid = seen")), [F.collect_list("rid").alias("hidden")]
+    unseen = F.slice(F.array_except("rids", or_empty("hidden")), 1, limit)
+    results = [F.size("rids").alias("head_size"), F.transform(unseen, _offered_entry).alias("candidates")]
+    if until:
+        hits = hits.where(F.isnull("since") | (F.col("since") <= F.col(until)))
+        marks.append(F.collect_list(F.when(F.isnotnull("since"), F.struct("rid", "r", "since"))).alias("consumed"))
+        results.append(or_empty("consumed").alias("consumed"))
+    return offers.join(hits.groupBy(*keys).agg(*marks), keys, "left").select(*keys, *results)
 
 
-def similar_to_rated(neighbours: DataFrame, events: DataFrame) -> DataFrame:
-    """The similarities that can score a candidate `rid`: those above the floor to the movie `mid` of an event."""
-    similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
-    return sized(checkpointed(semi_join(similar, events, "mid")))
+def _offered_entry(rid: Column) -> Column:
+    return F.struct(rid.alias("rid"), F.element_at("rs", F.array_position("rids", rid).cast("int")).alias("r"))
 
 
-def scored_lists(moments: DataFrame, similar: DataFrame, *keys: str) -> DataFrame:
+def scored_lists(
+    moments: DataFrame, neighbours: DataFrame, *keys: str, max_lookups: int = MAX_HASHED_ROWS
+) -> DataFrame:
     """Score each row's `candidates` against its `history`, into one list per `keys`.
 
     A candidate with no similar movie in the history drops out, and an empty list has no row.
     """
     history = F.arrays_zip(F.col("history.mid").alias("mid"), F.col("history.score").alias("score"))
-    moments = spread(moments.select(*keys, F.col("candidates.rid").alias("rids"), history.alias("history")), *keys)
-    candidates = moments.selectExpr(*keys, "history", "explode(rids) AS rid")
-    lookups = candidates.select(*keys, "rid", F.inline("history"))
+    moments = checkpointed(moments.select(*keys, F.col("candidates.rid").alias("rids"), history.alias("history")))
     liked = F.col("score") > LIKE_ABOVE
     boost, penalty = (F.log2(F.greatest(F.count_if(verdict), F.lit(1))) for verdict in (liked, ~liked))
     score = rounded(F.avg(F.col("r") * F.col("score")) + boost - penalty)
-    return pack(lookups.join(similar, ["rid", "mid"]).groupBy(*keys, "rid").agg(score.alias("r")), *keys)
+    return pack(_matches(moments, neighbours, keys, max_lookups).groupBy(*keys, "rid").agg(score.alias("r")), *keys)
+
+
+def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], max_lookups: int) -> DataFrame:
+    """Look up each candidate `rid` against each rated `mid` of its history, a few hundred lookups per row at most.
+
+    Up to `max_lookups` in all, as in a micro-batch, are broadcast to where the similarities lie.
+    """
+    pair = ["rid", "mid"]
+    similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
+
+    def lookups(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*keys, "history", "explode(rids) AS rid").select(*keys, "rid", F.inline("history"))
+
+    n_lookups = moments.selectExpr("sum(size(rids) * size(history))").first()[0] or 0
+    if n_lookups <= max_lookups:
+        candidates = F.broadcast(moments.selectExpr("explode(rids) AS rid"))
+        return similar.join(candidates, "rid", "left_semi").join(F.broadcast(lookups(moments)), pair)
+    if similar.count() > n_lookups:
+        wanted = sized(checkpointed(lookups(moments).select(*pair).distinct()))
+        similar = checkpointed(similar.join(wanted, pair, "left_semi"))
+    return lookups(spread(moments, *keys)).join(sized(similar), pair)
 
 
 def current_lists(user_queues: DataFrame, ratings: DataFrame, events: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The list `(uid, recs)`, possibly empty, that follows the newest event in each queue."""
     triggers = user_queues.selectExpr("uid", "events[0].mid AS mid")
-    candidates, similar = run_together(
-        triggers.sparkSession,
-        lambda: unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, user_queues)),
-        lambda: similar_to_rated(neighbours, queued_events(user_queues)),
-    )
+    candidates = unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, user_queues))
     histories = user_queues.select("uid", F.slice("events", 1, HISTORY_SIZE).alias("history"))
-    lists = scored_lists(candidates.join(histories, "uid"), similar, "uid")
+    lists = scored_lists(candidates.join(histories, "uid"), neighbours, "uid")
     return user_queues.join(lists, "uid", "left").select("uid", or_empty("recs").alias("recs"))
 
 
@@ -170,9 +186,7 @@ def replayed_lists(
         every = timelines.selectExpr("event.seq", "uid", "event.mid", "stretch", "event", "recent AS history")
         return checkpointed(every if only is None else semi_join(every, only, "seq"))
 
-    wanted, seen, similar = run_together(
-        spark, moments, lambda: seen_movies(ratings, events, events), lambda: similar_to_rated(neighbours, events)
-    )
+    wanted, seen = run_together(spark, moments, lambda: seen_movies(ratings, events, events))
     keys = ["uid", "mid", "stretch"]
     searches = wanted.groupBy(*keys).agg(F.min("event").alias("first"), F.max("event").alias("last"))
     found = unseen_neighbours(searches, neighbours, seen, until="last").withColumn("consumed", _consumed_after("first"))
@@ -180,7 +194,7 @@ def replayed_lists(
     candidates = F.when(F.size("consumed") == 0, F.col("candidates")).otherwise(
         F.slice(best_first(F.concat("candidates", restored)), 1, N_CANDIDATES)
     )
-    return scored_lists(wanted.join(found, keys).withColumn("candidates", candidates), similar, "seq", "uid")
+    return scored_lists(wanted.join(found, keys).withColumn("candidates", candidates), neighbours, "seq", "uid")
 
 
 def _consumed_after(moment: str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.kernels.arrays import normalised
 from marquee.kernels.tiles import LISTS_SCHEMA, dense_tile, sparse_tile
-from marquee.operators.joins import skew_join, union_all
+from marquee.operators.joins import numbered_groups, skew_join, union_all
 from marquee.operators.ranking import best_first, first, or_empty
 
 # Two movies are similar if their cosine is above this.
@@ -26,7 +26,6 @@ SIMILARITY_FLOOR = 0.6
 UNLIMITED = 2**31 - 1
 # Askers and movies in a tile. At 50 factors that is 24 MB of vectors and a few seconds of work.
 TILE_SHAPE = (10_000, 50_000)
-MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ class Grid:
         Each input has a `row` and a `column`, and becomes one argument of the kernel: first the
         askers, then the movies.
         """
-        n_inputs, n_tasks = len(inputs), min(self.n_rows * self.n_columns, MAX_TASKS)
+        n_inputs = len(inputs)
 
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             received = pa.Table.from_batches(batches)
@@ -80,13 +79,8 @@ class Grid:
         # Spark converts long runs of null arrays to Arrow very slowly, and empty ones quickly.
         padding = {name: or_empty(name) for name, kind in records.dtypes if kind.startswith("array")}
         tile = F.col("row") * self.n_columns + F.col("column")
-        lists = (
-            records.withColumns(padding | {"tile": tile, "task": (tile % n_tasks).cast("int")})
-            .drop("row", "column")
-            .repartitionById(n_tasks, "task")
-            .groupBy("task", "tile")
-            .applyInArrow(score, LISTS_SCHEMA)
-        )
+        records = records.withColumns(padding | {"tile": tile}).drop("row", "column")
+        lists = numbered_groups(records, "tile", self.n_rows * self.n_columns).applyInArrow(score, LISTS_SCHEMA)
         if self.n_columns == 1:
             return lists.drop("depth")
         merged = lists.groupBy("id").agg(

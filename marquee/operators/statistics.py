@@ -67,12 +67,17 @@ def named_genres() -> Column:
     return F.array_distinct(F.transform(F.split("genres", r"\|"), lambda genre: F.trim(genre)))
 
 
-def genre_lists(movies: DataFrame, totals: DataFrame, genres: Column, k: int = GENRE_LIST_SIZE) -> DataFrame:
-    """One list per genre of its `k` movies with the best averages; `genres` gives those of a movie."""
+def genre_scores(movies: DataFrame, totals: DataFrame, genres: Column) -> DataFrame:
+    """An entry `(genre, rid, r)` with its average for each of a movie's `genres`, if it has an average."""
     scored = movies.select("mid", "genres").join(averages(totals), "mid")
     score = rounded(F.col("avg_score"))
-    entries = scored.select(F.col("mid").alias("rid"), score.alias("r"), F.explode(genres).alias("genre"))
-    return best_lists(entries.where("genre != ''"), "genre", k)
+    entries = scored.select(F.explode(genres).alias("genre"), F.col("mid").alias("rid"), score.alias("r"))
+    return entries.where("genre != ''")
+
+
+def genre_lists(movies: DataFrame, totals: DataFrame, genres: Column, k: int = GENRE_LIST_SIZE) -> DataFrame:
+    """One list per genre of its `k` movies with the best averages."""
+    return best_lists(genre_scores(movies, totals, genres), "genre", k)
 
 
 def star_histogram(ratings: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from marquee.operators.joins import semi_join, skew_join
 from marquee.operators.ranking import SHELF_SIZE, unpack
 from marquee.session import checkpointed
 from marquee.sources import tables
-from marquee.sources.inputs import read_neighbours
+from marquee.sources.neighbours import read_neighbours
 from marquee.sources.store import Store
 
 

@@ -23,8 +23,6 @@ from marquee.sources.tables import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 SUFFIXES = {"parquet": "parquet", "text": "txt"}
-# Small row groups let a lookup skip most of a sorted file. Only a line feed ends a line of text.
-FILE_OPTIONS = {"parquet.block.size": str(32 * 2**20), "lineSep": "\n"}
 MAX_LIVE_WRITES = 16
 
 
@@ -90,6 +88,11 @@ class Store:
         """The written folders that make up the table now. Its other data folders are out of use."""
         return [self._folder(table, write) for write in self._live_writes(table)]
 
+    def size(self, table: Table) -> int:
+        """The bytes of the files that make up the table now."""
+        paths = {self._base_path(table, self._live_writes(table)), *self.folders(table)}
+        return sum(self.files.size(path) for path in paths if self.files.exists(path))
+
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later writes don't change what the DataFrame returns."""
         writes = self._live_writes(table)
@@ -111,13 +114,13 @@ class Store:
             # Spark follows folders and patterns but no single file, so name the file by a pattern.
             folder, _, name = path.rpartition("/")
             path = f"{folder}/{{{name}}}"
-        reader = self.spark.readStream.format(table.format).schema(table.schema).options(**FILE_OPTIONS)
+        reader = self.spark.readStream.format(table.format).schema(table.schema).options(**_file_options(table))
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
 
     def sink(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to a plain table, where another stream can follow it."""
         writer = stream.select(*table.columns).writeStream.format(table.format)
-        return writer.options(path=self._plain_path(table), **FILE_OPTIONS)
+        return writer.options(path=self._plain_path(table), **_file_options(table))
 
     def seed(self, table: Table, build: Callable[[], DataFrame]) -> None:
         """Give the table its starting rows, unless it exists."""
@@ -204,7 +207,7 @@ class Store:
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _scan(self, table: Table, paths: list[str], more_columns: str = "") -> DataFrame:
-        return self.spark.read.load(paths, table.format, table.schema + more_columns, **FILE_OPTIONS)
+        return self.spark.read.load(paths, table.format, table.schema + more_columns, **_file_options(table))
 
     def _content(self, table: Table, writes: list[Write]) -> DataFrame:
         """The rows of successive writes of one kind; of upserts, only the last word on each key."""
@@ -234,7 +237,7 @@ class Store:
         write = Write(number, 0 if kind == FULL else since or number, kind, step, uuid.uuid4().hex[:12])
         if kind == UPSERT:
             rows = rows.withColumn("_write", F.lit(number).cast("bigint"))
-        _arranged(table, rows, kind).write.save(self._folder(table, write), table.format, **FILE_OPTIONS)
+        _arranged(table, rows, kind).write.save(self._folder(table, write), table.format, **_file_options(table))
         return write
 
     def _mark_done(self, table: Table, write: Write) -> None:
@@ -242,6 +245,11 @@ class Store:
         self._own_writes.add(write)
 
 
+def _file_options(table: Table) -> dict[str, str]:
+    # Only a line feed ends a line of text; a carriage return is part of it.
+    return {"lineSep": "\n"} if table.format == "text" else {"parquet.block.size": str(table.row_group_mb * 2**20)}
+
+
 def _arranged(table: Table, rows: DataFrame, kind: str) -> DataFrame:
     """Rows in the layout of the table's files."""
     order = table.order or table.key

@@ -14,6 +14,7 @@ class Table:
         key: The columns by which rows are looked up and replaced. Several rows may share a key.
         order: The sort order inside its files, where that isn't the key.
         ranged: Whether each file covers its own range of that order, so that a lookup skips the others.
+        row_group_mb: The size of a row group, which a lookup can skip and a reader holds in memory.
         format: `parquet`, or `text` for a table of lines.
         starts_empty: Whether it reads as empty before its first write, rather than as missing.
         mirror: The name of an optional copy in the reverse order of the key, for lookups by its other end.
@@ -24,6 +25,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     ranged: bool = False
+    row_group_mb: int = 32
     format: str = "parquet"
     starts_empty: bool = False
     mirror: str | None = None
@@ -105,11 +107,11 @@ MODEL_TRIALS = Table(
 HOLDOUT_ERROR = Table("holdout_error", "n_test bigint, n_unscored bigint, rmse double")
 USER_LISTS = Table("user_lists", f"uid bigint, {_RECS}", key=("uid",))
 NEIGHBOURS = Table("movie_neighbours", "mid bigint, rid bigint, r double", key=("mid",))
-NEIGHBOUR_LISTS = Table("neighbour_lists", f"mid bigint, {_RECS}", key=("mid",))
+NEIGHBOUR_LISTS = Table("neighbour_lists", f"mid bigint, {_RECS}", key=("mid",), row_group_mb=4)
 
 # Content similarity, stored between genre profiles rather than between their many movies.
 MOVIE_PROFILES = Table("movie_profiles", "mid bigint, profile bigint", key=("mid",))
-PROFILE_LISTS = Table("profile_lists", f"profile bigint, {_RECS}", key=("profile",))
+PROFILE_LISTS = Table("profile_lists", f"profile bigint, {_RECS}", key=("profile",), row_group_mb=4)
 
 # Search.
 SEARCH_DOCUMENTS = Table("search_documents", f"{_MOVIE}, tags string", key=("mid",))
@@ -117,7 +119,7 @@ POSTINGS = Table(
     "search_postings",
     "field string, term string, mid bigint, tf bigint, dl bigint",
     key=("mid", "field"),
-    order=("term", "field"),
+    order=("field", "term"),
 )
 
 # State of the real-time jobs.

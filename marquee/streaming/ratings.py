@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import is_finite, rounded
 from marquee.operators import rating_log, realtime, statistics
 from marquee.operators.joins import anti_join, scan_filter, semi_join
+from marquee.operators.ranking import best_lists, unpack
 from marquee.operators.rating_updates import PAIR, merge, pair_updates
 from marquee.plans.statistics import genre_entries
 from marquee.session import checkpointed, run_together
@@ -99,20 +100,28 @@ def stream_genre_top_movies(
 ) -> DataFrame:
     """Keep each genre's ten best movies current.
 
-    Lists are ranked afresh from all movies' totals, so the next best moves up when a leader falls.
+    A batch only has to offer its own movies to the lists. But if a listed movie has fallen, any other
+    could take its place, and then the whole catalogue is ranked again.
     """
     site, store, ratings = _open(spark, source, output)
-    movies = site.read(tables.MOVIES)
+    movies, labels = site.read(tables.MOVIES), statistics.contained_labels()
 
-    def ranked() -> DataFrame:
-        return statistics.genre_lists(movies, store.read(tables.MOVIE_TOTALS), statistics.contained_labels())
+    def rank_catalogue() -> DataFrame:
+        return statistics.genre_lists(movies, store.read(tables.MOVIE_TOTALS), labels)
 
     def update_lists(events: DataFrame, step: Store) -> None:
-        _update_totals(events, ratings, step)
-        step.upsert(tables.GENRE_LISTS, ranked().join(step.read(tables.GENRE_LISTS), ["genre", "recs"], "left_anti"))
+        rescored = checkpointed(statistics.genre_scores(movies, _update_totals(events, ratings, step), labels))
+        stored = step.read(tables.GENRE_LISTS)
+        listed = unpack(stored).join(rescored.withColumnRenamed("r", "new_r"), ["genre", "rid"], "left")
+        if listed.where("new_r < r").isEmpty():
+            untouched = listed.where("new_r IS NULL").select(*rescored.columns)
+            lists = best_lists(untouched.unionByName(rescored), "genre", statistics.GENRE_LIST_SIZE)
+        else:
+            lists = rank_catalogue()
+        step.upsert(tables.GENRE_LISTS, lists.join(stored, ["genre", "recs"], "left_anti"))
 
     store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings))
-    store.seed(tables.GENRE_LISTS, ranked)
+    store.seed(tables.GENRE_LISTS, rank_catalogue)
     run(store, intake, genre_lists=each_batch(intake.rating_events(site), store, update_lists))
     return genre_entries(store.read(tables.GENRE_LISTS))
 
@@ -135,8 +144,8 @@ def _row_change(events: DataFrame, ratings: DataFrame, step: Store, users: Colum
     return RowChange(merge(stored, earlier), merge(stored, updates))
 
 
-def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> None:
-    """Replace the totals of the movies that the batch touches."""
+def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> DataFrame:
+    """Replace and return the totals of the movies that the batch touches."""
     users, movies = _scan_filters(events)
     change = _row_change(events, ratings, step, users)
     stored = semi_join(step.read(tables.MOVIE_TOTALS).where(movies), events, "mid")
@@ -146,4 +155,4 @@ def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> None:
         untouched = anti_join(merge(ratings, step.read(tables.PAIR_UPDATES)), events, *PAIR)
         recounted = statistics.movie_totals(semi_join(untouched.unionByName(change.after), spoilt, "mid"))
         totals = anti_join(totals, spoilt, "mid").unionByName(recounted)
-    step.upsert(tables.MOVIE_TOTALS, totals)
+    return step.upsert(tables.MOVIE_TOTALS, totals)

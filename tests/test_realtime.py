@@ -41,6 +41,16 @@ def test_rated_movies_go_before_the_cut_to_twenty(spark):
     assert final_entries(spark, [(0, 4.0)], neighbours, rated=(1, 2, 3)) == [(rid, 4.0) for rid in range(4, 24)]
 
 
+@pytest.mark.parametrize(("max_lookups", "n_unused"), [(100, 1), (0, 1), (0, 20)])
+def test_scores_are_the_same_whichever_side_of_the_lookup_travels(spark, max_lookups, n_unused):
+    unused = [(1, rid, 1.0) for rid in range(9, 9 + n_unused)]
+    schema = "uid int, candidates array<struct<rid:bigint>>, history array<struct<mid:bigint,score:double>>"
+    moments = frame(spark, schema, [(1, [(8,), (9,)], [(1, 4.0), (2, 5.0)]), (2, [(9,)], [(1, 1.0)])])
+    neighbours = frame(spark, tables.NEIGHBOURS.schema, [(8, 1, 0.75), (8, 2, 1.0), (9, 2, 0.75), *unused])
+    lists = realtime.scored_lists(moments, neighbours, "uid", max_lookups=max_lookups)
+    assert rows_of(unpack(lists)) == [(1, 1, 8, 5.0), (1, 2, 9, 3.75)]
+
+
 @pytest.fixture(scope="module")
 def lopsided(spark, tmp_path_factory):
     """Movie 0 lists the whole catalogue. User 1 has most events; users 1 to 4 have rated deep into that list."""

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from marquee.plans import maintenance_sql, realtime_sql
 from marquee.plans.realtime import backfill_recent_ratings, format_rating_log
 from marquee.sources import tables
-from marquee.sources.inputs import read_neighbours
+from marquee.sources.neighbours import read_neighbours
 from marquee.sources.store import Store
 from marquee.streaming import (
     changes,
@@ -141,6 +141,16 @@ def test_a_fallen_leader_makes_room_and_its_huge_score_leaves_no_trace(spark, tm
     assert Store(spark, str(tmp_path / "output")).read(tables.MOVIE_TOTALS).where("mid = 0").first().avg_score == 1.75
 
 
+def test_a_rising_movie_enters_its_list_and_only_that_list_is_rewritten(spark, tmp_path):
+    put(tmp_path, tables.MOVIES, [(mid, *[None] * 6, "War" if mid < 11 else "Music", None, None) for mid in range(12)])
+    put(tmp_path, tables.RATINGS, [(1, mid, 3.0, 0) for mid in range(12)])
+    put(tmp_path, EVENTS, [(1, 2, 10, 5.0, 1), (2, 1, 4, 3.5, 1), (3, 2, 11, 3.0, 1)])
+    best = ratings.stream_genre_top_movies(spark, str(tmp_path), str(tmp_path / "output"))
+    assert [mid for _, _, mid, _ in rows_of(best)] == [11, 10, 4, 0, 1, 2, 3, 5, 6, 7, 8]
+    last_write = Store(spark, str(tmp_path / "output")).folders(tables.GENRE_LISTS)[-1]
+    assert rows_of(spark.read.parquet(last_write).select("genre")) == [("War",)]
+
+
 def test_a_stream_refuses_to_overwrite_its_starting_point(spark, site):
     with pytest.raises(ValueError, match="other than its source"):
         ratings.ingest_rating_stream(spark, site, f"file:{site}/")
