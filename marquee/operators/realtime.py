@@ -156,10 +156,10 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
     return lookups(spread(moments, *keys)).join(sized(similar), pair)
 
 
-def current_lists(user_queues: DataFrame, ratings: DataFrame, events: DataFrame, neighbours: DataFrame) -> DataFrame:
+def current_lists(user_queues: DataFrame, seen: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The list `(uid, recs)`, possibly empty, that follows the newest event in each queue."""
     triggers = user_queues.selectExpr("uid", "events[0].mid AS mid")
-    candidates = unseen_neighbours(triggers, neighbours, seen_movies(ratings, events, user_queues))
+    candidates = unseen_neighbours(triggers, neighbours, seen)
     histories = user_queues.select("uid", F.slice("events", 1, HISTORY_SIZE).alias("history"))
     lists = scored_lists(candidates.join(histories, "uid"), neighbours, "uid")
     return user_queues.join(lists, "uid", "left").select("uid", or_empty("recs").alias("recs"))
@@ -168,7 +168,10 @@ def current_lists(user_queues: DataFrame, ratings: DataFrame, events: DataFrame,
 def final_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The lists that the stream ends with after all the `events`, computed in one go."""
     events = accepted(events)
-    return current_lists(checkpointed(queues(events)), ratings, events, neighbours)
+    user_queues, seen = run_together(
+        events.sparkSession, lambda: checkpointed(queues(events)), lambda: seen_movies(ratings, events, events)
+    )
+    return current_lists(user_queues, seen, neighbours)
 
 
 def replayed_lists(

@@ -26,6 +26,8 @@ SIMILARITY_FLOOR = 0.6
 UNLIMITED = 2**31 - 1
 # Askers and movies in a tile. At 50 factors that is 24 MB of vectors and a few seconds of work.
 TILE_SHAPE = (10_000, 50_000)
+# Texts with more terms than this on average take up several places in a tile.
+TERMS_PER_SLOT = 100
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,8 @@ def best_overlaps(
         queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
         postings: Rows of `(id, term, weight)`. All weights are positive.
     """
-    grid = Grid.covering(queries, postings, tile_shape, size="approx_count_distinct(id)")
+    size = f"greatest(approx_count_distinct(id), count(*) DIV {TERMS_PER_SLOT})"
+    grid = Grid.covering(queries, postings, tile_shape, size)
     queries = queries.select("id", "term", "weight", "depth", grid.row_of("id").alias("row"))
     postings = postings.withColumn("column", grid.column_of("id"))
     holders = postings.groupBy("term", "column").agg(F.collect_list(F.struct("id", "weight")).alias("holders"))

@@ -114,7 +114,7 @@ def newest(movies: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 def monthly_audience(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Per month: its ratings, and estimates of its raters and of all raters up to it.
 
-    Only one HyperLogLog sketch per month leaves each task, and the running total merges sketches.
+    Only one HyperLogLog sketch per month leaves each task, and the running total is a window over months.
     """
     months = (
         with_month(ratings)

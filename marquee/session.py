@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams checkpoint inside every batch, so Spark has to drop the files that are out of use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every batch of a stream runs the same plans. These two let it reuse the code compiled for them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -22,7 +22,6 @@ from marquee.sources.files import Files
 from marquee.sources.tables import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
-SUFFIXES = {"parquet": "parquet", "text": "txt"}
 MAX_LIVE_WRITES = 16
 
 
@@ -174,7 +173,8 @@ class Store:
             self._own_writes.remove(write)
 
     def _plain_path(self, table: Table) -> str:
-        return f"{self.root}/{table.name}.{SUFFIXES[table.format]}"
+        suffix = "txt" if table.format == "text" else table.format
+        return f"{self.root}/{table.name}.{suffix}"
 
     def _folder(self, table: Table, write: Write) -> str:
         return f"{self.root}/{table.name}/{write.name}"

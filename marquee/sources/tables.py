@@ -15,7 +15,7 @@ class Table:
         order: The sort order inside its files, where that isn't the key.
         ranged: Whether each file covers its own range of that order, so that a lookup skips the others.
         row_group_mb: The size of a row group, which a lookup can skip and a reader holds in memory.
-        format: `parquet`, or `text` for a table of lines.
+        format: Any of Spark's file formats; `text` for a table of lines.
         starts_empty: Whether it reads as empty before its first write, rather than as missing.
         mirror: The name of an optional copy in the reverse order of the key, for lookups by its other end.
     """

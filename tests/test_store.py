@@ -52,12 +52,14 @@ def test_a_failed_write_leaves_the_earlier_table(store, notes):
     assert rows_of(store.read(NOTES)) == [(2, "b")]
 
 
-def test_appends_upserts_and_deletes_apply_in_order(store, notes):
-    store.replace(NOTES, notes((1, "a"), (1, "a"), (2, "b"), (3, "c")))
-    store.upsert(NOTES, notes((1, "x"), (2, None)), delete_when=F.isnull("note"))
-    store.upsert(NOTES, notes((1, "y"), (1, "z")))
-    store.append(NOTES, notes((2, "back")))
-    assert rows_of(store.read(NOTES)) == [(1, "y"), (1, "z"), (2, "back"), (3, "c")]
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_appends_upserts_and_deletes_apply_in_order(store, notes, file_format):
+    table = Table("notes", NOTES.schema, NOTES.key, format=file_format)
+    store.replace(table, notes((1, "a"), (1, "a"), (2, "b"), (3, "c")))
+    store.upsert(table, notes((1, "x"), (2, None)), delete_when=F.isnull("note"))
+    store.upsert(table, notes((1, "y"), (1, "z")))
+    store.append(table, notes((2, "back")))
+    assert rows_of(store.read(table)) == [(1, "y"), (1, "z"), (2, "back"), (3, "c")]
 
 
 def test_a_mirror_follows_every_write(store, notes):

@@ -13,7 +13,7 @@ from marquee.plans import maintenance_sql, realtime_sql
 from marquee.plans.realtime import backfill_recent_ratings, format_rating_log
 from marquee.sources import tables
 from marquee.sources.neighbours import read_neighbours
-from marquee.sources.store import Store
+from marquee.sources.store import MAX_LIVE_WRITES, Store
 from marquee.streaming import (
     changes,
     changes_sql,
@@ -106,6 +106,15 @@ def test_shuffled_batches_and_a_stop_inside_one_change_nothing(spark, site, duck
         assert_matches_sql(Store(spark, output).read(table), duck, expected)
 
 
+def test_a_long_stream_merges_its_writes_as_it_goes(spark, duck, tmp_path):
+    for part in shuffled_parts(duck, EVENTS, MAX_LIVE_WRITES + 3):
+        put(tmp_path, EVENTS, part)
+    folder = str(tmp_path)
+    queues = recommendations.stream_recent_ratings(spark, folder, folder, Intake(follow=False, max_files=1))
+    assert_matches_sql(queues, duck, recommendations_sql.FINAL_QUEUES)
+    assert len(Store(spark, folder).folders(tables.QUEUES)) <= 3
+
+
 def test_an_empty_list_replaces_a_stored_one_and_other_users_are_not_rewritten(spark, tmp_path):
     put(tmp_path, tables.RATINGS, [])
     put(tmp_path, tables.NEIGHBOURS, [(1, 2, 0.75), (2, 1, 0.75)])
