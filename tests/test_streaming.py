@@ -180,6 +180,13 @@ def test_events_survive_the_trip_through_log_files_and_the_relay(spark, site, du
         assert_matches_sql(recommendations.stream_recent_ratings(spark, source), duck, queues)
 
 
+def test_the_relay_follows_the_log_that_ingestion_writes(spark, tmp_path):
+    put(tmp_path, tables.RATINGS, [])
+    put(tmp_path, EVENTS, [(5, -42, 7, 4.5, JANUARY)])
+    ratings.ingest_rating_stream(spark, str(tmp_path), str(tmp_path / "ingested"))
+    assert rows_of(log.relay_rating_log(spark, str(tmp_path / "ingested"))) == [(5, f"-42|7|4.5|{JANUARY}")]
+
+
 def test_bare_log_lines_are_ordered_by_the_loggers_clock(spark, tmp_path):
     # Log lines made up for the test.
     lines = ["2024-07-04 22:08:08,792 INFO MOVIE_RATING_PREFIX:1|2|3|4", "INFO MOVIE_RATING_PREFIX:cut", "noise"]
