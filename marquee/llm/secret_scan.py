@@ -38,17 +38,16 @@ KEY_ALPHABETS = [
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "-_",
 ]
-# Words and numbers that names in source code, paths and addresses are often made of.
+# Words that names in source code, paths and addresses are often made of.
 CODE_WORDS = """
-    0 1 2 10 12 16 32 64 100 256 404 1999 2024 3750 8080 86400 account add application array async backup base buffer
-    build by cache check class client column com config connection context controller count create current data
-    database date default delete display document download error event exception execute factory field file filter find
-    format from function get group handler header http id image index info input instance interface item java job json
-    key length library list load local lock log manager map max message method model module name network new next
-    number object option output package page parameter parse path process project property provider public query queue
-    read request resource response result run schema search server service session set settings size source start state
-    status stream string system table task test text thread time type update user util value version view window work
-    write
+    account add application array async backup base buffer build by cache check class client column com config
+    connection context controller count create current data database date default delete display document download
+    error event exception execute factory field file filter find format from function get group handler header http id
+    image index info input instance interface item java job json key length library list load local lock log manager
+    map max message method model module name network new next number object option output package page parameter parse
+    path process project property provider public query queue read request resource response result run schema search
+    server service session set settings size source start state status stream string system table task test text
+    thread time type update user util value version view window work write
 """.split()
 
 
@@ -95,14 +94,15 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 500, max_bytes: int =
     """Samples for `fit_randomness` when nobody has labelled any, from a bounded sample of the corpus.
 
     What the patterns find there is random, as are strings drawn from the usual key alphabets. All
-    other tokens are ordinary, as are names joined from them and from words that programmers use.
+    other tokens are ordinary, as are numbers, and names joined from the corpus's words or programmers'.
     """
     spark, sample, text = docs.sparkSession, sampled_texts(docs, max_documents, max_bytes), F.col("text")
     confirmed = sample.select(F.explode(_pattern_spans(text)["value"]).alias("token"))
     prose = F.regexp_replace(text, f"{ACCESS_KEY}|{LONG_HEX}|{ASSIGNMENT}", " ")
     in_corpus = sample.select(F.regexp_extract_all(prose, F.lit(f"{TOKEN_CHARACTER}+"), 0).alias("words"))
     in_code = _random_sequences(spark, F.lit(CODE_WORDS), n_sequences=500, length=100).toDF("words")
-    ordinary = in_corpus.union(in_code).select(F.explode(F.concat("words", _names(F.col("words")))).alias("token"))
+    named = in_corpus.union(in_code).select(F.explode(F.concat("words", _names(F.col("words")))).alias("token"))
+    ordinary = named.union(spark.range(5_000).selectExpr("right(string(xxhash64(id)), int(id % 18) + 1)"))
 
     alphabet = F.split(F.get(F.lit(KEY_ALPHABETS), (F.col("id") % len(KEY_ALPHABETS)).cast("int")), "")
     drawn = _random_sequences(spark, alphabet, n_sequences=14_000, length=32).toDF("characters")
