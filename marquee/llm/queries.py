@@ -6,13 +6,48 @@ The jobs return one compact row per document. For texts, spans, token ids or fil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import mixing, quality, secret_scan, sharding, spot_signatures
-from marquee.llm.corpus import read_documents, read_labels
+from marquee.llm import (
+    bpe,
+    language_model,
+    licences,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    spot_signatures,
+    toxicity,
+)
+from marquee.llm.corpus import fold, read_documents, read_labels
 from marquee.llm.ordering import with_running_totals
+from marquee.llm.unigrams import unigram_scores
+from marquee.operators.joins import sized
 from marquee.session import checkpointed
 
 N_SHARDS = 8
 SOURCE_WEIGHTS, BUDGET_SHARE, MAX_EPOCHS = [5, 2, 1], 1.5, 2
+TOXICITY_TEST_FOLD, LANGUAGE_TEST_FOLD = 0, 1
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+
+
+def declared_licences(spark: SparkSession, source: str) -> DataFrame:
+    """List every document's confirmed licence families, and count the notices that need a human reader."""
+    docs = read_documents(spark, source)
+    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
+    spans = F.transform("notices", lambda notice: F.concat_ws(":", notice["family"], notice["start"], notice["end"]))
+    return licences.scan_licences(docs, licences.fit_licences(docs)).select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct(confirmed["family"])), ",").alias("licences"),
+        F.array_min(confirmed["probability"]).alias("probability"),
+        F.size("notices").alias("n_notices"),
+        (F.size("notices") - F.size(confirmed)).alias("n_unconfirmed"),
+        F.array_join(spans, ",").alias("spans"),
+    )
+
+
+def simhash_components(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id that steps of two bits lead to."""
+    return simhash.near_duplicates(read_documents(spark, source))
 
 
 def spot_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -52,11 +87,46 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     return standard_mix(read_documents(spark, source)).report()
 
 
+def language_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document by a context mixer and by unigrams, both learnt from four of the five folds."""
+    docs, held_out = read_documents(spark, source), fold() == LANGUAGE_TEST_FOLD
+    model = language_model.train_mixer(docs.where(~held_out))
+    scored = unigram_scores(docs, docs.where(~held_out), mixer=language_model.surprise(spark, model))
+    base = "n_tokens", "n_known", "train_tokens", "base_score"
+    return scored.select("doc_id", held_out.alias("held_out"), *base, "mixer.*")
+
+
+def token_digests(spark: SparkSession, source: str) -> DataFrame:
+    """Encode every document and decode it again; return the number of tokens and a digest of each result."""
+    vocabulary = bpe.BytePairs.load(RANK_FILE)
+    return bpe.encode(read_documents(spark, source), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity; held_out marks the fold that the model has learnt nothing from."""
+    docs = read_documents(spark, source)
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, read_labels(spark, source)))
+    return scored.select("doc_id", (fold() == TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Keep or reject every document, with cutoffs that cost each language at most 5% of its good documents."""
     return quality.check_quality(read_documents(spark, source), read_labels(spark, source))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Classifier:
+    """Learn from four of the five folds. Labels of 0 only help to estimate the share of toxic documents."""
+    docs, labels = (rows.where(fold() != TOXICITY_TEST_FOLD) for rows in (docs, labels))
+    n_toxic, n_labelled = labels.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
+    confirmed = docs.join(sized(labels.where("toxic = 1").select("doc_id")), "doc_id", "left_semi")
+    return toxicity.fit_toxicity(confirmed, docs, prior=(n_toxic + 0.1) / (n_labelled + 1))
+
+
 def randomness_model(docs: DataFrame) -> secret_scan.RandomnessModel:
     """The model that tells keys from the words and names of this corpus."""
     return secret_scan.fit_randomness(secret_scan.labelled_tokens(docs))
