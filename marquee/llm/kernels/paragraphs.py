@@ -75,12 +75,14 @@ class ParagraphModel(NamedTuple):
         return family, float(chances[best]), max(overlap(wording, template) for template in self.templates[family])
 
 
-def fit(paragraphs: pa.Array, labels: np.ndarray, n_classes: int, decay: float = 1e-5) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary, which is the n-grams that licence examples share, and weights of least regularised log loss."""
-    grams = Words(paragraphs.filter(labels != NO_LICENCE)).ngrams(LONGEST_NGRAM)
-    hashes, counts = np.unique(np.concatenate([hashes for _, hashes in grams]), return_counts=True)
-    vocabulary = Vocabulary(hashes[counts > 2])
-    examples = Presence.of(paragraphs, vocabulary)
+def ngrams_of(wordings: pa.Array) -> Vocabulary:
+    """All n-grams of the wordings."""
+    return Vocabulary(np.concatenate([grams for _, grams in Words(wordings).ngrams(LONGEST_NGRAM)]))
+
+
+def fit(paragraphs: pa.Array, labels: np.ndarray, vocabulary: Vocabulary, decay: float = 1e-5) -> np.ndarray:
+    """The weights of least regularised log loss."""
+    examples, n_classes = Presence.of(paragraphs, vocabulary), labels.max() + 1
     by_feature, wanted = np.argsort(examples.feature), np.eye(n_classes, dtype=np.float32)[labels]
 
     def gradient(weights: np.ndarray) -> np.ndarray:
@@ -90,7 +92,7 @@ def fit(paragraphs: pa.Array, labels: np.ndarray, n_classes: int, decay: float =
         slopes[-1] = errors.sum(axis=0)
         return slopes
 
-    return vocabulary, adam(gradient, np.zeros((len(vocabulary) + 1, n_classes), np.float32), n_steps=150, rate=0.3)
+    return adam(gradient, np.zeros((len(vocabulary) + 1, n_classes), np.float32), n_steps=100, rate=0.4)
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray, miss_rate: float) -> tuple[float, float]:

@@ -58,14 +58,14 @@ class Classifier(NamedTuple):
 def fit(positives: pa.Array, unlabelled: pa.Array, prior: float, decay: float = 1e-6, n_steps: int = 150) -> Classifier:
     """Minimise prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives)) under the sigmoid loss.
 
-    The second term estimates the loss on negatives, which nobody labelled. If it is below zero by more
-    than sampling explains, the model is memorising the positives, and the step climbs back on that term.
+    The second term estimates the loss on negatives, which nobody labelled. If it is half a standard error
+    below zero, the model is memorising the positives, and the step climbs back on that term alone.
     """
     if not len(positives) or not len(unlabelled):
         return Classifier(Vocabulary(np.zeros(0, np.uint64)), np.array([np.log(prior / (1 - prior))]))
     vocabulary, lift = _telling_features(positives, unlabelled, prior)
     known, mixed = passages(positives, vocabulary), passages(unlabelled, vocabulary)
-    sampling_error = 2 * np.sqrt(prior * (1 - prior) / len(unlabelled))
+    tolerance = 0.5 * np.sqrt(prior * (1 - prior) / len(unlabelled))
 
     def called_positive(sample: Passages, weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits, chosen = sample.logits(weights)
@@ -76,7 +76,7 @@ def fit(positives: pa.Array, unlabelled: pa.Array, prior: float, decay: float =
         recall, more_recall = called_positive(known, weights)
         flagged, more_flagged = called_positive(mixed, weights)
         false_alarms, more_false_alarms = flagged - prior * recall, more_flagged - prior * more_recall
-        slope = -more_false_alarms if false_alarms < -sampling_error else more_false_alarms - prior * more_recall
+        slope = -more_false_alarms if false_alarms < -tolerance else more_false_alarms - prior * more_recall
         return slope + decay * weights
 
     # The loss isn't convex, so the search starts where a few sure words in a passage decide.

@@ -9,7 +9,7 @@ NAMES = {
     "CC-BY-NC": ["CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial"],
     "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"],
     "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"],
-    "GPL": ["GNU General Public License", "GNU General Public License, version 2", "GNU GPL", "GPL-3.0", "GPLv3"],
+    "GPL": ["GNU General Public License", "GNU GPL, version 2", "GNU GPL", "GPL v2", "GPL", "GPL-3.0", "GPLv3"],
     "LGPL": ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPL-2.1"],
     "MIT": ["MIT License", "MIT Licence", "Expat License", "MIT"],
     "MPL": ["Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0"],
@@ -64,6 +64,7 @@ PASSAGES = {
     ],
     "public-domain": [
         "This is free and unencumbered software released into the public domain.",
+        "This work is in the public domain.",
         "has waived all copyright and related or neighboring rights to this work",
     ],
 }

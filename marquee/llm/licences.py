@@ -24,6 +24,8 @@ TEMPLATES = {family: NAMES.get(family, []) + PASSAGES.get(family, []) for family
 CLASSES = ["none", "unknown", *TEMPLATES]
 # Corpus paragraphs with such a word may be notices, so they aren't used as examples of plain text.
 LEGAL_WORD = re.compile(r"licen[cs]|copyright|rights|rechte|droits|derechos|permission|warrant|redistrib", re.I)
+# What is left of a name without the word that identifies it.
+NAMELESS = ["", "License", "License, Version 2.0", "Public License 2.0", "Public Licence, v. 3.0", "Software License"]
 WRAPPED_LINE_WORDS = 12
 
 
@@ -43,7 +45,8 @@ def fit_licences(
         wordings, labels = zip(*_examples(other_names, background or [""], n_variants, draw))
         return pa.array(wordings), np.array([CLASSES.index(label) for label in labels])
 
-    vocabulary, weights = paragraphs.fit(*examples(OTHER_NAMES[::2], plain[::2], 3), len(CLASSES))
+    vocabulary = paragraphs.ngrams_of(pa.array([wording for wording, _ in _wordings(OTHER_NAMES[::2], draw)]))
+    weights = paragraphs.fit(*examples(OTHER_NAMES[::2], plain[::2], 2), vocabulary)
     held_out, labels = examples(OTHER_NAMES[1::2], plain[1::2], 1)
     logits = Presence.of(held_out, vocabulary).logits(weights)
     temperature, abstain_below = paragraphs.calibrate(logits, labels, miss_rate)
@@ -86,7 +89,8 @@ def _examples(
 def _wordings(other_names: list[str], draw: random.Random) -> Iterator[tuple[str, str]]:
     for family, names in (NAMES | {"unknown": other_names}).items():
         yield from ((notice.format(name), family) for name in names for notice in NOTICES)
-    yield from ((notice.format(name), "unknown") for name in ("", "License") for notice in NOTICES[:-1])
+        yield from ((name, family) for name in names if " " in name)
+    yield from ((notice.format(name), "unknown") for name in NAMELESS for notice in NOTICES[:-1])
     for family, passages in (PASSAGES | {"none": LOOKALIKES}).items():
         for words in map(str.split, passages):
             # Licence files are wrapped, so a line may hold any stretch of a passage.
