@@ -53,7 +53,7 @@ class _Leaders:
         askers, movies, scores = map(np.concatenate, zip(*self.found))
         kept = scores > self.bars[askers]
         matches = askers[kept], movies[kept], scores[kept].round(DECIMALS)
-        return _lists(self.ids, self.rids, self.depth, matches, counts)
+        return nested_lists(self.ids, self.rids, self.depth, matches, counts)
 
     def _raise_bars(self, askers: np.ndarray, peaks: np.ndarray) -> None:
         """Put each bar just below the `depth`-th best peak, so that whatever rounds to the same still passes."""
@@ -96,9 +96,9 @@ def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int)
         (cell, members) for cell in np.unique(cells) for members in _chunks(np.flatnonzero(cells == cell), CHUNK_MOVIES)
     ]
     for chunk in askers.combine_chunks().to_batches(CHUNK_PROBERS):
-        left, probes = as_matrix(chunk["features"]), as_matrix(chunk["cells"])
+        left, probes = as_matrix(chunk["features"]), pc.list_flatten(chunk["cells"]).to_numpy()
         visits = np.zeros((max(probes.max(), cells.max()) + 1, len(left)), bool)
-        visits[probes.T, np.arange(len(left))] = True
+        visits[probes, pc.list_parent_indices(chunk["cells"]).to_numpy()] = True
         leaders = _Leaders(chunk["id"].to_numpy(), rids, floor, depth)
         for cell, members in blocks:
             for visitors in _chunks(np.flatnonzero(visits[cell]), CHUNK_MOVIES * CHUNK_ASKERS // len(members)):
@@ -107,35 +107,6 @@ def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int)
             yield leaders.lists()
 
 
-def sparse_tile(queries: pa.Table, postings: pa.Table, *, floor: float) -> Iterator[pa.RecordBatch]:
-    """Match queries of `(id, term, weight, depth)` with each term's `holders` by the sum of weight products."""
-    flat, sizes = pc.list_flatten(postings["holders"]), pc.list_value_length(postings["holders"]).to_numpy()
-    rids, holders = np.unique(pc.struct_field(flat, "id").to_numpy(), return_inverse=True)
-    impacts, bounds = pc.struct_field(flat, "weight").to_numpy(), np.append(0, np.cumsum(sizes)).tolist()
-
-    queries = queries.append_column("code", pc.index_in(queries["term"], postings["term"]))
-    queries = queries.filter(queries["code"].is_valid()).sort_by([("id", "ascending"), ("term", "ascending")])
-    ids, starts, n_terms = np.unique(queries["id"].to_numpy(), return_index=True, return_counts=True)
-    codes, weights = queries["code"].to_numpy(), queries["weight"].to_numpy()
-    depths, bar = queries["depth"].to_numpy()[starts], floor + LAST_DECIMAL / 2 if floor else 0
-
-    for chunk in _chunks(np.arange(len(ids)), CHUNK_ASKERS):
-        found = []
-        for row, query in enumerate(chunk):
-            terms, depth = slice(starts[query], starts[query] + n_terms[query]), depths[query]
-            spans = [slice(bounds[code], bounds[code + 1]) for code in codes[terms].tolist()]
-            gains = np.concatenate([impacts[span] for span in spans]) * weights[terms].repeat(sizes[codes[terms]])
-            totals = np.bincount(np.concatenate([holders[span] for span in spans]), gains)
-            hits = np.flatnonzero(totals > bar)
-            scores = totals[hits].round(DECIMALS)
-            if depth < len(hits):
-                kept = scores >= np.partition(scores, -depth)[-depth]
-                hits, scores = hits[kept], scores[kept]
-            best = np.argsort(-scores, kind="stable")[:depth]
-            found.append((np.full(len(best), row), hits[best], scores[best]))
-        yield _lists(ids[chunk], rids, depths[chunk], map(np.concatenate, zip(*found)))
-
-
 def _chunks(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
     return (positions[start : start + size] for start in range(0, len(positions), size))
 
@@ -149,7 +120,7 @@ def _barred_pairs(askers: pa.Table, movies: pa.Table, excluded: pa.Table | None)
     return np.array([column.to_numpy() for column in pairs.columns])
 
 
-def _lists(
+def nested_lists(
     ids: np.ndarray,
     rids: np.ndarray,
     depth: np.ndarray | int,

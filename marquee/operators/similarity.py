@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.kernels.arrays import normalised
-from marquee.kernels.tiles import LISTS_SCHEMA, dense_tile, sparse_tile
+from marquee.kernels.overlaps import sparse_tile
+from marquee.kernels.tiles import LISTS_SCHEMA, dense_tile
 from marquee.operators.joins import numbered_groups, skew_join, union_all
 from marquee.operators.ranking import best_first, first, or_empty
+from marquee.session import checkpointed
 
 # Two movies are similar if their cosine is above this.
 SIMILARITY_FLOOR = 0.6
@@ -125,10 +127,14 @@ def best_products(
     return lists.selectExpr(f"id AS {key}", *(["n_matches"] if counting else []), "recs")
 
 
+def directed(vectors: DataFrame) -> DataFrame:
+    """The vectors that aren't all zero."""
+    return vectors.where("array_max(features) > 0 OR array_min(features) < 0")
+
+
 def unit_vectors(movies: DataFrame) -> DataFrame:
     """The vectors scaled to length one, without those that are all zero."""
-    directed = movies.where("array_max(features) > 0 OR array_min(features) < 0")
-    return directed.select("mid", F.arrow_udf(normalised, "array<double>")("features").alias("features"))
+    return directed(movies).select("mid", F.arrow_udf(normalised, "array<double>")("features").alias("features"))
 
 
 def cosine_lists(
@@ -156,6 +162,7 @@ def best_overlaps(
         queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
         postings: Rows of `(id, term, weight)`. All weights are positive.
     """
+    queries = checkpointed(queries)
     size = f"greatest(approx_count_distinct(id), count(*) DIV {TERMS_PER_SLOT})"
     grid = Grid.covering(queries, postings, tile_shape, size)
     queries = queries.select("id", "term", "weight", "depth", grid.row_of("id").alias("row"))

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import defaultdict
 from functools import partial
 from unittest import mock
 
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from marquee.kernels import tiles
+from marquee.kernels import overlaps, tiles
 from marquee.operators import approximate, content, similarity
 from marquee.operators.ranking import unpack
 from marquee.operators.search import close_terms
@@ -105,6 +106,45 @@ def test_best_overlaps_with_a_term_that_every_document_holds(spark):
     assert_same_rows(unpack(lists), arrow_table(ENTRIES.format("id"), expected))
 
 
+def tile_inputs(queries: dict, documents: dict, depth: int) -> tuple[pa.Table, pa.Table]:
+    holders = defaultdict(list)
+    for id_, bag in documents.items():
+        for term, weight in bag.items():
+            holders[term].append({"id": id_, "weight": weight})
+    asked = [(id_, term, weight, depth) for id_, bag in queries.items() for term, weight in bag.items()]
+    postings = pa.table({"term": list(holders), "holders": list(holders.values())})
+    return pa.table(list(zip(*asked)), ["id", "term", "weight", "depth"]), postings
+
+
+@settings(deadline=None, max_examples=60)
+@given(st.randoms(use_true_random=True), st.integers(1, 60), st.integers(1, 8), st.sampled_from([0.0, 3.0]), st.sampled_from([7, 10**6]))
+def test_pruning_terms_changes_no_list(chance, n_documents, depth, floor, chunk):
+    def bag():
+        return {f"t{term}": chance.randint(1, 2) * (1 + term) / 4 for term in range(20) if chance.random() < 0.8**term}
+
+    queries, documents = ({id_: {"t0": 0.25} | bag() for id_ in range(n)} for n in (6, n_documents))
+    with mock.patch.object(overlaps, "CHUNK_POSTINGS", chunk):
+        batches = list(overlaps.sparse_tile(*tile_inputs(queries, documents, depth), floor=floor))
+    found = {row["id"]: [(-e["r"], e["rid"]) for e in row["recs"]] for batch in batches for row in batch.to_pylist()}
+    for id_, query in queries.items():
+        costs = sorted((-sum(w * bag.get(term, 0) for term, w in query.items()), rid) for rid, bag in documents.items())
+        assert found.get(id_, []) == [entry for entry in costs[:depth] if -entry[0] > floor]
+
+
+def test_a_term_that_every_document_holds_does_not_make_every_pair_a_candidate():
+    documents = {id_: {"the": 0.01, f"topic {id_ // 10}": 1.0} for id_ in range(2_000)}
+    read, n_pairs = overlaps.Postings.read, []
+
+    def counting(*arguments):
+        n_pairs.append(len((scores := read(*arguments)).total))
+        return scores
+
+    with mock.patch.object(overlaps.Postings, "read", counting):
+        lists = pa.Table.from_batches(overlaps.sparse_tile(*tile_inputs(documents, documents, 2), floor=0.0))
+    assert lists["recs"][-1].as_py() == [{"rid": 1_990, "r": 1.0001}, {"rid": 1_991, "r": 1.0001}]
+    assert sum(n_pairs) <= 20 * len(documents)
+
+
 def test_joining_on_thirds_finds_every_close_term(spark, duck):
     chance = random.Random(5)
     words = sorted({"".join(chance.choices("ab", k=chance.randint(1, 10))) for _ in range(300)})
@@ -144,6 +184,14 @@ def test_approximate_lists_across_columns_reach_every_user(spark):
     assert {row.uid for row in entries} == {uid for uid, *_ in expected}
 
 
+@pytest.mark.parametrize("n_movies", [0, 1, 3])
+def test_approximate_lists_need_no_minimum_catalogue(spark, n_movies):
+    users, movies = {1: [1.0, 0.0], 2: [0.0, 0.0]}, {mid: [2.0, 1.0] for mid in range(n_movies)}
+    inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
+    entries = unpack(approximate.nearly_best_products(*inputs, 0.0, 2))
+    assert rows_of(entries) == [(1, mid + 1, mid, 2.0) for mid in list(movies)[:2]]
+
+
 def test_approximate_pairs_hold_up_without_any_clusters(spark):
     movies = dict(enumerate(np.random.default_rng(6).normal(size=(400, 16))))
     units = brute_force.units(movies)
