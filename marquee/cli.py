@@ -11,7 +11,17 @@ from pyspark.sql import DataFrame
 
 from marquee import plans, streaming
 from marquee.session import build_session
-from marquee.streaming.runner import Intake
+from marquee.streaming.runner import Intake, Outlet
+
+OPTIONS = {
+    "output": "folder of the tables that the job keeps",
+    "published": "folder of the tables to answer from",
+    "strict": "fail if any line is invalid",
+    "resume": "go on with a stopped run that had loaded its delivery, whatever the source holds now",
+    "trained": "use the similarity lists that training published, not movie_neighbours",
+    "length": "movies on a page",
+    "retrain_seconds": "time between two trainings",
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -39,17 +49,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="new Parquet folder for the result, instead of showing it")
-        if "output" in parameters:
-            command.add_argument("--output", required=True, help="folder of the tables that the job keeps")
-        if "strict" in parameters:
-            command.add_argument("--strict", action="store_true", help="fail if any line is invalid")
-        if "retrain_seconds" in parameters:
-            default = parameters["retrain_seconds"].default
-            command.add_argument("--retrain-seconds", type=int, default=default, help="time between two trainings")
+        for option in filter(OPTIONS.__contains__, parameters):
+            default, flag = parameters[option].default, f"--{option.replace('_', '-')}"
+            if isinstance(default, bool):
+                command.add_argument(flag, action="store_true", help=OPTIONS[option])
+            elif isinstance(default, int):
+                command.add_argument(flag, type=int, default=default, help=f"{OPTIONS[option]} (%(default)s)")
+            else:
+                command.add_argument(flag, required=True, help=OPTIONS[option])
+        if "outlet" in parameters:
+            command.add_argument("--outlet", nargs="+", metavar=("FORMAT", "KEY=VALUE"), help="sink for the payloads")
         if "intake" in parameters:
             command.add_argument("--once", action="store_true", help="stop after the input that has arrived")
             command.add_argument("--interval", default=Intake.interval, help="time between batches (%(default)s)")
             command.add_argument("--max-files", type=int, help="most input files in one batch")
+            command.add_argument("--feed", help="table to follow instead: server_log or rating_payloads")
     return parser
 
 
@@ -58,7 +72,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
     if "once" in options:
-        options["intake"] = Intake(not options.pop("once"), options.pop("interval"), options.pop("max_files"))
+        options["intake"] = Intake(not options.pop("once"), *map(options.pop, ("interval", "max_files", "feed")))
+    if outlet := options.get("outlet"):
+        options["outlet"] = Outlet(outlet[0], dict(setting.split("=", 1) for setting in outlet[1:]))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("marquee").setLevel(logging.INFO)
     result = job(build_session(job.__name__), **options)

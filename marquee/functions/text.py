@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 PADDING = "".join(map(chr, range(0x21)))
 INTEGER = r"^[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+\z"
 DECIMAL = r"^[\x00-\x20]*+[+-]?[0-9]++(\.[0-9]++)?[\x00-\x20]*+\z"
+SCIENTIFIC = r"^[\x00-\x20]*+[+-]?[0-9]++(\.[0-9]++(E-?[0-9]++)?)?[\x00-\x20]*+\z"
 SEARCH_TERM = r"[\p{L}\p{N}]+"
 GENRE_WORD = r"[^|\s]+"
 
@@ -21,9 +22,9 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """A possibly padded and signed number like `4` or `4.5` as a double; null for anything else."""
-    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
+def parse_decimal(text: Column, exponents: bool = False) -> Column:
+    """A possibly padded and signed number like `4` or `4.5`, with `exponents` also `1.0E-4`; null for anything else."""
+    return F.when(text.rlike(SCIENTIFIC if exponents else DECIMAL), text.try_cast("double"))
 
 
 def unquoted(text: Column) -> Column:

@@ -49,11 +49,13 @@ class Model(NamedTuple):
         users: Rows of `(uid, n_ratings, features)`.
         movies: Rows of `(mid, n_ratings, features)`.
         progress: Rows of `(iteration, n_rows, rmse)`, the training error after each iteration.
+        n_factors: The length of its vectors.
     """
 
     users: DataFrame
     movies: DataFrame
     progress: DataFrame
+    n_factors: int
 
 
 @dataclass(frozen=True)
@@ -111,7 +113,7 @@ class TrainingSet(NamedTuple):
                     "sqrt(sum(squared_error) / sum(n_ratings)) AS rmse",
                 )
             )
-        return Model(_vectors(users, "uid"), _vectors(movies, "mid"), union_all(*progress))
+        return Model(_vectors(users, "uid"), _vectors(movies, "mid"), union_all(*progress), settings.n_factors)
 
 
 def scored_rows(ratings: DataFrame) -> DataFrame:

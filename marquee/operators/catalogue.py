@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.changes import overtaking
 from marquee.operators.joins import semi_join, skew_join
 from marquee.operators.ranking import SHELF_SIZE, best_entries, or_empty, pack
 
@@ -28,12 +29,25 @@ def tagged_movies(movies: DataFrame, tags: DataFrame) -> DataFrame:
     return movies.join(tags_per_movie(tags), "mid", "left")
 
 
-def append_to_documents(documents: DataFrame, new_tags: DataFrame) -> DataFrame:
-    """The documents that get new tags, with these added to their text in `seq` order, repeats and all."""
-    in_order = F.sort_array(F.collect_list(F.struct("seq", "tag"))).getField("tag")
-    additions = new_tags.groupBy("mid").agg(in_order.alias("added"))
-    touched = documents.join(additions, "mid")
-    return touched.withColumn("tags", F.concat_ws(TAG_SEPARATOR, "tags", "added")).drop("added")
+def append_to_documents(documents: DataFrame, new_tags: DataFrame, applied: DataFrame) -> DataFrame:
+    """The documents that get new tags, with these and the `applied` ones in `seq` order, repeats and all.
+
+    Tags that came too early are taken off the end of the text and appended again. If the text no
+    longer ends with them, it was rebuilt since, and the new tags just go to its end.
+    """
+
+    def per_movie(tags: DataFrame, name: str) -> DataFrame:
+        return tags.groupBy("mid").agg(F.sort_array(F.collect_list(F.struct("seq", "tag"))).alias(name))
+
+    early = per_movie(overtaking(applied, new_tags, "mid"), "early")
+    touched = documents.join(per_movie(new_tags, "added").join(early, "mid", "left"), "mid")
+    ending = F.concat(F.lit(TAG_SEPARATOR), F.array_join("early.tag", TAG_SEPARATOR))
+    n_kept = F.length("tags") - F.length(ending)
+    in_order = F.sort_array(F.concat("added", "early")).getField("tag")
+    reordered = F.concat_ws(TAG_SEPARATOR, F.when(n_kept >= 0, F.left("tags", n_kept)), in_order)
+    is_intact = F.concat(F.lit(TAG_SEPARATOR), "tags").endswith(ending)
+    text = F.when(is_intact, reordered).otherwise(F.concat_ws(TAG_SEPARATOR, "tags", "added.tag"))
+    return touched.withColumn("tags", text).drop("added", "early")
 
 
 def movie_records(movies: DataFrame, averages: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ Each parser keeps every line and adds its fields and a `reason`, which is null i
 and otherwise `blank`, `field_count` or `bad_number`.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,9 +38,10 @@ def parse_tags(lines: DataFrame) -> DataFrame:
     return _parse(lines, ",", n_fields >= 4, numbers, {"tag": tag}).withColumn("tag", unquoted(F.col("tag")))
 
 
-def rating_fields(fields: str) -> dict[str, Column]:
+def rating_fields(fields: str, exponents: bool = False) -> dict[str, Column]:
     """The four values of a rating from an array of their texts, each null if it is malformed."""
-    parsers = {"uid": parse_integer, "mid": parse_integer, "score": parse_decimal, "ts": parse_integer}
+    parse_score = partial(parse_decimal, exponents=exponents)
+    parsers = {"uid": parse_integer, "mid": parse_integer, "score": parse_score, "ts": parse_integer}
     return {name: parse(F.get(fields, position)) for position, (name, parse) in enumerate(parsers.items())}
 
 

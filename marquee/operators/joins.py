@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A hash table of this many short rows takes about 150 MB.
 MAX_HASHED_ROWS = 2_000_000
-MAX_FILTER_KEYS = 1_000
+MAX_FILTER_KEYS = 20_000
 MAX_TASKS = 100_000
 
 
@@ -77,7 +77,7 @@ def scan_filter(wanted: DataFrame, key: str, max_keys: int = MAX_FILTER_KEYS) ->
     keys = [row[0] for row in wanted.select(key).dropna().distinct().take(max_keys + 1)]
     if not 0 < len(keys) <= max_keys:
         return F.lit(bool(keys))
-    # One SQL text reaches the JVM far faster than a thousand literals. Names go as bytes, which need no quoting.
+    # One SQL text reaches the JVM far faster than thousands of literals. Names go as bytes, which need no quoting.
     literals = (f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}L" for value in keys)
     return F.expr(f"{key} IN ({', '.join(literals)})")
 

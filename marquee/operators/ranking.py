@@ -35,7 +35,7 @@ def pack(entries: DataFrame, *keys: str) -> DataFrame:
 
 
 def best_entries(entries: DataFrame, key: str, k: int) -> DataFrame:
-    """The `k` best entries of each key. Entries that come from whole lists with their `rank` need no sorting."""
+    """The `k` best entries of each key. Entries that come from sorted lists with their `rank` need no sorting."""
     if "rank" in entries.columns:
         return entries.where(F.col("rank") <= k)
     return top_per_key(entries, [key], [F.desc("r"), "rid"], k)
@@ -51,6 +51,11 @@ def best_first(recs: Column | str) -> Column:
     return _in_order(F.transform(recs, lambda entry: F.struct((-entry.r).alias("cost"), entry.rid.alias("rid"))))
 
 
+def sorted_lists(lists: DataFrame) -> DataFrame:
+    """Stored lists, each sorted. A filter or join on their key still comes first, so unused lists aren't."""
+    return lists.withColumn("recs", best_first("recs"))
+
+
 def _in_order(sortable: Column) -> Column:
     return F.transform(F.sort_array(sortable), lambda entry: F.struct(entry.rid.alias("rid"), (-entry.cost).alias("r")))
 

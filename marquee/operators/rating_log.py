@@ -9,7 +9,8 @@ from marquee.operators.feeds import rating_fields, with_parsed
 # A rating is logged as this marker and `uid|mid|score|ts`, after the logger's own line prefix.
 MARKER = "MOVIE_RATING_PREFIX:"
 SEQUENCE_PREFIX = r"^seq=(-?[0-9]+) "
-CLOCK_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})"
+# Lines without a `seq` of their own are counted from here, far above those that have one.
+FIRST_COUNTED_SEQ = 10**18
 
 
 def message() -> Column:
@@ -22,12 +23,15 @@ def log_lines(events: DataFrame) -> DataFrame:
     return events.select(F.concat(F.lit("seq="), "seq", F.lit(" "), message()).alias("raw_line"))
 
 
-def sequenced(lines: DataFrame) -> DataFrame:
-    """Give bare log lines a `seq`: the one in their prefix, else the digits of the logger's clock, else 0."""
-    own = F.regexp_extract("raw_line", SEQUENCE_PREFIX, 1)
-    clock = F.translate(F.regexp_extract("raw_line", CLOCK_PREFIX, 1), "- :,", "")
-    seq = F.coalesce(F.nullif(F.concat(own, clock), F.lit("")).try_cast("bigint"), F.lit(0))
-    return lines.select(seq.alias("seq"), "raw_line")
+def own_seq() -> Column:
+    """The `seq` in the prefix of a `raw_line`, if it has one."""
+    return F.regexp_extract("raw_line", SEQUENCE_PREFIX, 1).try_cast("bigint")
+
+
+def sequenced(lines: DataFrame, n_before: int) -> DataFrame:
+    """Give log lines a `seq`: their own, or else one by their `line_id` and the `n_before` lines already read."""
+    counted = F.col("line_id") + (FIRST_COUNTED_SEQ + n_before)
+    return lines.select(F.coalesce(own_seq(), counted).alias("seq"), "raw_line")
 
 
 def payloads(lines: DataFrame) -> DataFrame:
@@ -36,9 +40,12 @@ def payloads(lines: DataFrame) -> DataFrame:
     return rating_lines.select("seq", unpadded(F.split_part("raw_line", F.lit(MARKER), F.lit(2))).alias("payload"))
 
 
-def parse(payload_rows: DataFrame) -> DataFrame:
-    """Add each payload's `uid`, `mid`, `score` and `ts`, and whether it `is_valid`."""
-    values = rating_fields("fields")
+def parse(payload_rows: DataFrame, exponents: bool = False) -> DataFrame:
+    """Add each payload's `uid`, `mid`, `score` and `ts`, and whether it `is_valid`.
+
+    With `exponents`, a score may have the form in which `message` writes very small and large ones.
+    """
+    values = rating_fields("fields", exponents)
     is_valid = F.expr(" AND ".join([f"n_fields = {len(values)}", *(f"{name} IS NOT NULL" for name in values)]))
     split = payload_rows.withColumn("fields", F.split("payload", r"\|"))
     parsed = with_parsed(split, values | {"n_fields": F.size("fields")})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
 from marquee.operators.joins import MAX_HASHED_ROWS, semi_join, sized, skew_join, spread, union_all
-from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key
+from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key, unpack
 from marquee.operators.similarity import SIMILARITY_FLOOR
 from marquee.operators.timeline import with_latest, with_recent
 from marquee.session import checkpointed, run_together
@@ -129,10 +129,15 @@ def scored_lists(
     """
     history = F.arrays_zip(F.col("history.mid").alias("mid"), F.col("history.score").alias("score"))
     moments = checkpointed(moments.select(*keys, F.col("candidates.rid").alias("rids"), history.alias("history")))
+    return _scored(_matches(moments, neighbours, keys, max_lookups), *keys)
+
+
+def _scored(matches: DataFrame, *keys: str) -> DataFrame:
+    """One list per `keys` from rows with a candidate `rid`, its similarity `r` to a rated movie and that `score`."""
     liked = F.col("score") > LIKE_ABOVE
     boost, penalty = (F.log2(F.greatest(F.count_if(verdict), F.lit(1))) for verdict in (liked, ~liked))
     score = rounded(F.avg(F.col("r") * F.col("score")) + boost - penalty)
-    return pack(_matches(moments, neighbours, keys, max_lookups).groupBy(*keys, "rid").agg(score.alias("r")), *keys)
+    return pack(matches.groupBy(*keys, "rid").agg(score.alias("r")), *keys)
 
 
 def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], max_lookups: int) -> DataFrame:
@@ -158,13 +163,45 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
 
 def current_lists(user_queues: DataFrame, seen: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The list `(uid, recs)`, possibly empty, that follows the newest event in each queue."""
-    triggers = user_queues.selectExpr("uid", "events[0].mid AS mid")
-    candidates = unseen_neighbours(triggers, neighbours, seen)
+    candidates = unseen_neighbours(newest_movies(user_queues), neighbours, seen)
     histories = user_queues.select("uid", F.slice("events", 1, HISTORY_SIZE).alias("history"))
     lists = scored_lists(candidates.join(histories, "uid"), neighbours, "uid")
     return user_queues.join(lists, "uid", "left").select("uid", or_empty("recs").alias("recs"))
 
 
+def newest_movies(user_queues: DataFrame) -> DataFrame:
+    """The `(uid, mid)` of the newest event in each queue."""
+    return user_queues.selectExpr("uid", "events[0].mid AS mid")
+
+
+def next_candidates(triggers: DataFrame, rated: DataFrame, lists: DataFrame, n_users: int) -> DataFrame:
+    """The candidates `(uid, rid)` for at most `n_users` triggers, one per user, from sorted similarity `lists`.
+
+    No more entries can be struck out than the user has `rated` rows, so the head to look at is known
+    beforehand, and the work is that of reading those rows.
+    """
+    seen = rated.selectExpr("uid", "mid AS rid").join(_near_at_hand(triggers, n_users), "uid", "left_semi")
+    depths = triggers.join(seen.groupBy("uid").count(), "uid", "left").fillna({"count": 0})
+    depth = F.least(F.col("count") + N_CANDIDATES, F.size("recs")).cast("int")
+    heads = unpack(lists.join(_near_at_hand(depths, n_users), "mid"), depth).selectExpr("uid", "rid", "rank AS place")
+    unseen = heads.join(seen, ["uid", "rid"], "left_anti")
+    return top_per_key(unseen, ["uid"], ["place"], N_CANDIDATES).select("uid", "rid")
+
+
+def candidate_lists(user_queues: DataFrame, candidates: DataFrame, lists: DataFrame, n_users: int) -> DataFrame:
+    """Like `current_lists`, given the candidates and similarity `lists` that include the candidates' own."""
+    history = queued_events(user_queues).where(F.col("rank") <= HISTORY_SIZE).select("uid", "mid", "score")
+    own = lists.withColumnRenamed("mid", "rid").join(_near_at_hand(candidates, n_users), "rid", "left_semi")
+    similar = own.selectExpr("rid", "inline(recs) AS (mid, r)").where(F.col("r") > SIMILARITY_FLOOR)
+    matches = similar.join(_near_at_hand(candidates.join(history, "uid"), n_users), ["rid", "mid"])
+    return user_queues.join(_scored(matches, "uid"), "uid", "left").select("uid", or_empty("recs").alias("recs"))
+
+
+def _near_at_hand(rows: DataFrame, n_users: int) -> DataFrame:
+    """Broadcast rows of which a user has at most one per candidate and recent rating, if the users are few enough."""
+    return F.broadcast(rows) if n_users * N_CANDIDATES * HISTORY_SIZE <= MAX_HASHED_ROWS else rows
+
+
 def final_lists(events: DataFrame, ratings: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The lists that the stream ends with after all the `events`, computed in one go."""
     events = accepted(events)

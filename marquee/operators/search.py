@@ -131,16 +131,19 @@ def similar_texts(seeds: DataFrame, postings: DataFrame, n_terms: int = SEED_TER
     return skew_join(asked, answers, "question").select("mid", others("recs", "mid", F.col("n")).alias("recs"))
 
 
-def fuzzy_genre_lists(requests: DataFrame, movies: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
+def genre_holders(movies: DataFrame) -> DataFrame:
+    """A row `(mid, term)` for each different term of a movie's genres."""
+    return movies.select("mid", F.explode(F.array_distinct(search_terms("genres"))).alias("term"))
+
+
+def fuzzy_genre_lists(requests: DataFrame, holders: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The list `(request_id, recs)` of the `k` movies with a genre term closest to each `query_text`.
 
     Different queries are compared with different terms, not requests with movies. All movies of a
     term score alike, so only its `k` lowest ids can make a list.
     """
     asked = requests.select("request_id", F.lower(F.trim("query_text")).alias("query")).where("query != ''")
-    terms = F.array_distinct(search_terms("genres"))
-    holders = movies.select(F.col("mid").alias("rid"), F.explode(terms).alias("term"))
-    leaders = top_per_key(holders, ["term"], ["rid"], k).groupBy("term").agg(F.collect_list("rid").alias("rids"))
+    leaders = top_per_key(holders, ["term"], ["mid"], k).groupBy("term").agg(F.collect_list("mid").alias("rids"))
     close = close_terms(asked.select("query").distinct(), leaders.select("term"))
     found = skew_join(close, leaders, "term").repartition("query").select("query", F.explode("rids").alias("rid"), "r")
     answers = best_lists(found.groupBy("query", "rid").agg(F.max("r").alias("r")), "query", k)

@@ -1,14 +1,18 @@
 """Answers whole tables of site requests at once. Lists are built per user or movie, then fanned out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite
 from marquee.functions.times import epoch_milliseconds
 from marquee.operators.joins import skew_join, union_all
-from marquee.operators.ranking import SHELF_SIZE, or_empty, unpack
+from marquee.operators.ranking import SHELF_SIZE, first, or_empty
+from marquee.session import checkpointed
 
 PROFILE_FIELDS = ("username", "uid", "is_first", "pref_genres")
+DEPTH_STEP = 128
 
 
 def requests_to(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -21,9 +25,16 @@ def list_requests(requests: DataFrame, endpoint: str) -> DataFrame:
     return requests_to(requests, endpoint).withColumn("n", F.coalesce("num", F.lit(SHELF_SIZE))).where("n >= 1")
 
 
-def longest_ask(requests: DataFrame) -> int:
-    """The largest `n`, which is how deep any list has to be ranked."""
-    return requests.agg(F.max("n")).first()[0] or 1
+def by_depth(asks: DataFrame, key: str, rank: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """The list of each `key` in the asks, about as deep as its own largest `n`.
+
+    `rank(keys, depth)` is called for each order of magnitude of depth. So a few very long requests
+    are answered in full, while all other lists are still cut before their shuffle.
+    """
+    depths = asks.groupBy(key).agg(F.max("n").alias("n"))
+    depths = checkpointed(depths.withColumn("tier", F.floor(F.log(float(DEPTH_STEP), "n"))))
+    tiers = depths.groupBy("tier").agg(F.max("n")).collect() or [(0, 1)]
+    return union_all(*(rank(depths.where(F.col("tier") == tier), depth) for tier, depth in tiers))
 
 
 def accounts(users: DataFrame) -> DataFrame:
@@ -49,9 +60,13 @@ def with_fallback(asks: DataFrame, lists: DataFrame, genre_lists: DataFrame) ->
     # There is one short list per genre label.
     both = own.join(F.broadcast(genre_lists.withColumnRenamed("recs", "fallback")), "genre", "left")
     chosen = both.selectExpr(*asks.columns, "recs IS NULL AS is_fallback", "coalesce(recs, fallback) AS recs")
-    entries = unpack(chosen.withColumn("listed", F.col("recs.rid")), F.col("n"))
-    best_places = entries.where("array_position(listed, rid) = rank").drop("listed")
-    return best_places.withColumnsRenamed({"rid": "mid", "r": "score"})
+    placed = F.transform(
+        first("recs", F.col("n")),
+        lambda entry, i: F.struct(entry.rid.alias("mid"), (i + 1).alias("rank"), entry.r.alias("score")),
+    )
+    best_places = F.filter("by_movie", lambda entry, i: ~entry.mid.eqNullSafe(F.get("by_movie", i - 1).mid))
+    by_movie = chosen.withColumn("by_movie", F.sort_array(placed))
+    return by_movie.select(*asks.columns, "is_fallback", F.inline(best_places))
 
 
 def home_pages(

@@ -70,6 +70,22 @@ WHERE feed IN ('movies', 'ratings', 'tags') AND line_id NOT IN (
     UNION ALL SELECT line_id FROM ({LOADED_TAGS}))
 """
 
+PROMOTION_ATTEMPTS = f"""
+WITH live AS (
+    SELECT 'movies' AS feed, (SELECT count(*) FROM movies) AS n_old, (SELECT count(*) FROM ({LOADED_MOVIES})) AS n_new
+    UNION ALL SELECT 'ratings', (SELECT count(*) FROM ratings), (SELECT count(*) FROM ({LOADED_RATINGS}))
+    UNION ALL SELECT 'tags', (SELECT count(*) FROM user_tags), (SELECT count(*) FROM ({LOADED_TAGS}))),
+lines AS (SELECT line_id, feed, reason FROM import_lines LEFT JOIN ({REJECTED_LINES}) USING (line_id, feed)),
+offers AS (
+    SELECT attempt, live.feed, count(line_id) AS n_lines, count(reason) AS n_invalid,
+           min(line_id) FILTER (reason IS NOT NULL) AS first_bad_line, n_old, n_new
+    FROM unnest([1, 2]) attempts(attempt) CROSS JOIN live
+    LEFT JOIN lines ON lines.feed = live.feed AND (attempt = 1 OR reason IS NULL) GROUP BY ALL)
+SELECT * EXCLUDE (n_old, n_new), bool_and(n_lines > 0 AND n_invalid = 0) OVER (PARTITION BY attempt) AS accepted,
+       if(accepted, n_new, n_old) AS n_live
+FROM offers
+"""
+
 MOVIE_IDS = f"""
 SELECT line_id, {integer("string_split(raw_line, '^')[1]")} AS mid FROM import_lines
 WHERE feed = 'movies' AND mid IS NOT NULL

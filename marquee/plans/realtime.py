@@ -13,9 +13,14 @@ from marquee.sources.store import Store
 
 
 def format_rating_log(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the rating events as log files that the real-time path can replay, and return their messages."""
-    events = realtime.accepted(Store(spark, source).read(tables.RATING_EVENTS))
-    Store(spark, output).replace(tables.LOG_FILES, rating_log.log_lines(events))
+    """Write the rating events as log files that the real-time path can replay, and return their messages.
+
+    Only events that aren't in the log yet are added, so a stream that follows it sees each of them once.
+    """
+    events, store = realtime.accepted(Store(spark, source).read(tables.RATING_EVENTS)), Store(spark, output)
+    store.seed(tables.LOG_FILES)
+    logged = store.read(tables.LOG_FILES).select(rating_log.own_seq().alias("seq")).dropna()
+    store.append(tables.LOG_FILES, rating_log.log_lines(events.join(logged, "seq", "left_anti")))
     return events.select("seq", rating_log.message().alias("message"))
 
 
@@ -29,36 +34,37 @@ def backfill_recent_ratings(spark: SparkSession, source: str, output: str | None
     return queued.select("uid", "rank", "mid", "score", realtime.past_event_milliseconds().alias("ts_ms"))
 
 
-def unseen_candidates(spark: SparkSession, source: str) -> DataFrame:
+def unseen_candidates(spark: SparkSession, source: str, trained: bool = False) -> DataFrame:
     """For every movie that a user has just rated, find its twenty closest that they have never rated."""
     site = Store(spark, source)
     events = realtime.accepted(site.read(tables.RATING_EVENTS))
     seen = realtime.seen_movies(site.read(tables.RATINGS), events, events)
-    found = realtime.unseen_neighbours(events.select("uid", "mid").distinct(), read_neighbours(site), seen)
+    found = realtime.unseen_neighbours(events.select("uid", "mid").distinct(), read_neighbours(site, trained), seen)
     return unpack(found.withColumnRenamed("candidates", "recs"))
 
 
-def replay_realtime_scores(spark: SparkSession, source: str) -> DataFrame:
+def replay_realtime_scores(spark: SparkSession, source: str, trained: bool = False) -> DataFrame:
     """Recompute the real-time list that followed every single rating event."""
     site = Store(spark, source)
-    lists = realtime.replayed_lists(site.read(tables.RATING_EVENTS), site.read(tables.RATINGS), read_neighbours(site))
+    events = site.read(tables.RATING_EVENTS)
+    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site, trained))
     return unpack(lists).selectExpr("seq", "rank", "uid", "rid", "r AS score")
 
 
-def realtime_hit_rate(spark: SparkSession, source: str) -> DataFrame:
+def realtime_hit_rate(spark: SparkSession, source: str, trained: bool = False) -> DataFrame:
     """Measure how often a user's next rating went to a movie on their real-time list, cut to a shelf and whole."""
     site = Store(spark, source)
     events = site.read(tables.RATING_EVENTS)
-    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site))
+    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site, trained))
     return evaluation.follow_up_rates(realtime.follow_ups(events), lists, [SHELF_SIZE, realtime.N_CANDIDATES])
 
 
-def stream_lists_for_requests(spark: SparkSession, source: str) -> DataFrame:
+def stream_lists_for_requests(spark: SparkSession, source: str, trained: bool = False) -> DataFrame:
     """Give every guess request the real-time list that its user had at that moment."""
     site = Store(spark, source)
     requests = serving.signed_in(serving.list_requests(site.read(tables.REQUESTS), "guess"), site.read(tables.USERS))
     events = checkpointed(semi_join(site.read(tables.RATING_EVENTS), requests, "uid"))
     asks = checkpointed(realtime.with_last_event(requests.select("request_id", "n", "uid", "ts"), events))
-    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site), only=asks)
+    lists = realtime.replayed_lists(events, site.read(tables.RATINGS), read_neighbours(site, trained), only=asks)
     entries = unpack(skew_join(asks, lists.drop("uid"), "seq"), F.col("n"))
     return entries.selectExpr("request_id", "rank", "seq", "rid", "r AS score")

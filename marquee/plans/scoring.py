@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import rounded
+from marquee.functions.numbers import dot, rounded
 from marquee.operators import als, evaluation
 from marquee.operators.approximate import nearly_all_cosine_pairs, nearly_best_products
-from marquee.operators.joins import anti_join, semi_join, union_all
-from marquee.operators.ranking import SHELF_SIZE, pack, unpack
+from marquee.operators.joins import anti_join, semi_join, skew_join, union_all
+from marquee.operators.ranking import SHELF_SIZE, best_lists, pack, unpack
 from marquee.operators.realtime import LIKE_ABOVE
-from marquee.operators.similarity import best_products, cosine_lists
+from marquee.operators.similarity import SIMILARITY_FLOOR, best_products, cosine_lists, unit_vectors
 from marquee.operators.statistics import movie_totals
 from marquee.session import checkpointed
 from marquee.sources import tables
@@ -64,20 +64,38 @@ def user_top_movies_approx(spark: SparkSession, source: str) -> DataFrame:
 def fold_in_recommendations(spark: SparkSession, source: str) -> DataFrame:
     """Recommend twenty unseen movies to users that the model doesn't know, from their live ratings."""
     site = Store(spark, source)
-    movies = als.usable(site.read(tables.MOVIE_FACTORS))
+    movies = movie_vectors(site)
     events = anti_join(site.read(tables.RATING_EVENTS), site.read(tables.USER_FACTORS), "uid")
     return unpack(recommend(als.fold_in(events, movies), movies, site.read(tables.MOVIES), seen=events))
 
 
 def movie_similarity(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish, for every movie, all others whose vector has a cosine above 0.6, and return the pairs."""
-    lists = cosine_lists(als.usable(Store(spark, source).read(tables.MOVIE_FACTORS)))
+    lists = cosine_lists(movie_vectors(Store(spark, source)))
     return unpack(Store(spark, output).replace(tables.NEIGHBOUR_LISTS, lists)).drop("rank")
 
 
 def movie_similarity_approx(spark: SparkSession, source: str) -> DataFrame:
     """Find nearly all pairs of similar movies while comparing each with only part of the catalogue."""
-    return nearly_all_cosine_pairs(als.usable(Store(spark, source).read(tables.MOVIE_FACTORS)))
+    return nearly_all_cosine_pairs(movie_vectors(Store(spark, source)))
+
+
+def similarity_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Show how much of every movie's served list, and of its six shown movies, the saved model would keep.
+
+    The model's lists are only counted, never written out: whether a served entry stays is one dot product.
+    """
+    site = Store(spark, source)
+    served, vectors = site.read(tables.NEIGHBOURS), movie_vectors(site)
+    units = checkpointed(unit_vectors(vectors))
+    measured = skew_join(skew_join(served, units, "mid", "left"), units.toDF("rid", "other"), "rid", "left")
+    stays = rounded(dot("features", "other")) > SIMILARITY_FLOOR
+    n_kept = F.count_if(stays & (F.col("mid") != F.col("rid")))
+    old = measured.groupBy("mid").agg(F.count("*").alias("n_old"), n_kept.alias("n_kept"))
+    shown = best_lists(served, "mid", SHELF_SIZE).selectExpr("mid", "recs.rid AS shown")
+    both = old.join(shown, "mid").join(cosine_lists(vectors, SHELF_SIZE, counting=True), "mid", "full")
+    still_shown = F.array_size(F.array_intersect("shown", "recs.rid")).cast("bigint").alias("n_shown_kept")
+    return both.select("mid", "n_old", F.col("n_matches").alias("n_new"), "n_kept", still_shown).fillna(0)
 
 
 def pack_neighbour_lists(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -114,9 +132,19 @@ def recommendation_exposure(spark: SparkSession, source: str) -> DataFrame:
     return movies.join(counts, "mid", "left").join(exposure, "mid", "left").fillna(0)
 
 
+def saved_size(site: Store) -> int:
+    """The number of factors that the model was saved with. Vectors from elsewhere must have the production size."""
+    return site.read(tables.MODEL_SIZE).first().n_factors if site.has(tables.MODEL_SIZE) else als.PRODUCTION.n_factors
+
+
+def movie_vectors(site: Store) -> DataFrame:
+    """The usable movie vectors of the saved model."""
+    return als.usable(site.read(tables.MOVIE_FACTORS), saved_size(site))
+
+
 def saved_vectors(site: Store) -> tuple[DataFrame, DataFrame]:
     """The usable user and movie vectors of the saved model."""
-    return als.usable(site.read(tables.USER_FACTORS)), als.usable(site.read(tables.MOVIE_FACTORS))
+    return als.usable(site.read(tables.USER_FACTORS), saved_size(site)), movie_vectors(site)
 
 
 def recommend(users: DataFrame, movies: DataFrame, catalogue: DataFrame, seen: DataFrame | None = None) -> DataFrame:

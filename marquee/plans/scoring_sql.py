@@ -41,6 +41,14 @@ SELECT a.mid, b.mid AS rid, round(list_dot_product(a.traits, b.traits) / (a.norm
 FROM vectors a JOIN vectors b ON a.mid <> b.mid WHERE r > 0.6
 """
 
+SIMILARITY_DRIFT = f"""
+WITH old AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY r DESC, rid) AS was FROM movie_neighbours),
+new AS (SELECT *, row_number() OVER (PARTITION BY mid ORDER BY r DESC, rid) AS place FROM ({SIMILAR_MOVIE_PAIRS}))
+SELECT mid, count(was) AS n_old, count(place) AS n_new, count(was + place) AS n_kept,
+       count(*) FILTER (was <= 6 AND place <= 6) AS n_shown_kept
+FROM old FULL JOIN new USING (mid, rid) GROUP BY mid
+"""
+
 NEIGHBOUR_LISTS = """
 SELECT mid, count(*) AS n_recs, list({'rid': rid, 'r': r} ORDER BY r DESC, rid) AS recs
 FROM movie_neighbours GROUP BY mid

@@ -40,7 +40,8 @@ def more_like_this(spark: SparkSession, source: str) -> DataFrame:
 def fuzzy_genre_search(spark: SparkSession, source: str) -> DataFrame:
     """Answer every genre request with up to a hundred movies of that genre, forgiving typing errors."""
     site = Store(spark, source)
-    return _hits(search.fuzzy_genre_lists(requests_to(site.read(tables.REQUESTS), "genres"), site.read(tables.MOVIES)))
+    holders = search.genre_holders(site.read(tables.MOVIES))
+    return _hits(search.fuzzy_genre_lists(requests_to(site.read(tables.REQUESTS), "genres"), holders))
 
 
 def site_postings(site: Store) -> DataFrame:

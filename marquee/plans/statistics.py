@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import statistics
 from marquee.operators.catalogue import movie_records
 from marquee.operators.joins import scan_filter
-from marquee.operators.ranking import unpack
+from marquee.operators.ranking import PAGE_SIZE, unpack
 from marquee.session import checkpointed, run_together
 from marquee.sources import tables
 from marquee.sources.store import Store
@@ -49,23 +49,23 @@ def rating_histogram(spark: SparkSession, source: str) -> DataFrame:
     return statistics.star_histogram(Store(spark, source).read(tables.RATINGS))
 
 
-def hot_movies(spark: SparkSession, source: str) -> DataFrame:
-    """Fill the hot page with the hundred movies rated most in the latest months."""
+def hot_movies(spark: SparkSession, source: str, length: int = PAGE_SIZE) -> DataFrame:
+    """Fill the hot page with the `length` movies rated most in the latest months."""
     site = Store(spark, source)
-    chart = statistics.hottest(statistics.monthly_counts(site.read(tables.RATINGS)))
+    chart = statistics.hottest(statistics.monthly_counts(site.read(tables.RATINGS)), length)
     return _page(site, chart, "year_month", "n_ratings")
 
 
-def most_rated_movies(spark: SparkSession, source: str) -> DataFrame:
-    """Fill the most-rated page with the hundred movies that have the most ratings."""
+def most_rated_movies(spark: SparkSession, source: str, length: int = PAGE_SIZE) -> DataFrame:
+    """Fill the most-rated page with the `length` movies that have the most ratings."""
     site = Store(spark, source)
-    return _page(site, statistics.most_rated(statistics.movie_totals(site.read(tables.RATINGS))), "n_ratings")
+    return _page(site, statistics.most_rated(statistics.movie_totals(site.read(tables.RATINGS)), length), "n_ratings")
 
 
-def newest_movies(spark: SparkSession, source: str) -> DataFrame:
-    """Fill the new-releases page with the hundred movies that came out last."""
+def newest_movies(spark: SparkSession, source: str, length: int = PAGE_SIZE) -> DataFrame:
+    """Fill the new-releases page with the `length` movies that came out last."""
     site = Store(spark, source)
-    return _page(site, statistics.newest(site.read(tables.MOVIES)), "issue_date")
+    return _page(site, statistics.newest(site.read(tables.MOVIES), length), "issue_date")
 
 
 def monthly_raters_approx(spark: SparkSession, source: str) -> DataFrame:

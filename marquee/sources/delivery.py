@@ -1,5 +1,7 @@
 """Reads the feeds of a delivery: `movies`, `ratings`, `tags` and `ids`."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,18 +23,31 @@ def read_feed(delivery: Store, feed: str) -> DataFrame:
     return delivery.read(IMPORT_LINES).where(F.col("feed") == feed).drop("feed")
 
 
+def signature(delivery: Store, *feeds: str) -> str:
+    """A digest that changes whenever a file of the feeds does."""
+    paths = [f"{delivery.root}/{feed}.csv" for feed in feeds] + delivery.paths(IMPORT_LINES)
+    return hashlib.sha256(repr([delivery.files.signature(path) for path in paths]).encode()).hexdigest()
+
+
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the text files at `path`, numbered from 1 through the files in name order.
+    """The lines of the text files at `path`, numbered from 1 through the files in name order."""
+    return numbered(with_split(spark.read.text(path, lineSep="\n")))
 
-    One pass counts the lines of every file split, which tells each split its first number. The
-    lines themselves are never sorted or gathered.
-    """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("value").alias("raw_line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("position"),
+
+def with_split(scan: DataFrame) -> DataFrame:
+    """The `raw_line` of a scan or stream of text files, with its `file` and the `start` of its split."""
+    return scan.selectExpr(
+        f"{scan.columns[0]} AS raw_line", "_metadata.file_path AS file", "_metadata.file_block_start AS start"
     )
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """Turn the rows of `with_split`, still in the order of their scan, into `(line_id, raw_line)`.
+
+    The count of lines in every split tells each split its first number, so no line is sorted or
+    gathered. Spark may split the files differently each time it reads them, so they are read only once.
+    """
+    lines = checkpointed(lines.withColumn("position", F.monotonically_increasing_id()))
     sizes = lines.groupBy("file", "start").agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
     lines_so_far = F.sum("n_lines").over(Window.orderBy("file", "start"))
     splits = checkpointed(sizes.select("file", "start", (lines_so_far - F.col("last")).alias("shift")))

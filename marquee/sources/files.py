@@ -7,6 +7,7 @@ class Files:
     """Hadoop's client for the file system of `root`, be that HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,7 +27,15 @@ class Files:
         """The names directly inside a folder; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
+        # Fetching the paths as one text saves two calls into the JVM for each of them.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._statuses(folder))
+        braced = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{braced[1:-1]}".split(f",{self.qualified(folder)}/")[1:]
+
+    def signature(self, path: str) -> list[tuple[str, int, int]]:
+        """The path, size and time of change of a file, or of all that a folder holds; nothing if there is neither."""
+        found = self._statuses(path) if self.exists(path) else []
+        return sorted((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
 
     def size(self, path: str) -> int:
         """The bytes of all files under the path."""
@@ -36,6 +45,15 @@ class Files:
         """Create an empty file that must not exist yet."""
         self._system.create(self._path(path), False).close()
 
+    def move(self, path: str, folder: str) -> None:
+        """Move a file into a folder, where it appears whole or not at all."""
+        self._system.mkdirs(self._path(folder))
+        if not self._system.rename(self._path(path), self._path(f"{folder}/{path.rpartition('/')[2]}")):
+            raise OSError(f"Could not move {path} to {folder}")
+
     def remove(self, path: str) -> None:
         """Remove a file, or a folder with its content."""
         self._system.delete(self._path(path), True)
+
+    def _statuses(self, path: str):
+        return self._system.listStatus(self._path(path))

@@ -1,40 +1,24 @@
-"""The movie similarities, which a folder holds either as a flat table or as the lists that training publishes."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
+"""The movie similarities: the flat table that the site is served from, or the lists that training published."""
 
 from pyspark.sql import DataFrame
 
-from marquee.operators.ranking import unpack
-from marquee.session import cached
+from marquee.operators.ranking import pack, sorted_lists, unpack
 from marquee.sources import tables
 from marquee.sources.store import Store
 from marquee.sources.tables import Table
 
-# Cached rows take several times the bytes of their files.
-MAX_CACHED_BYTES_PER_CORE = 16 * 2**20
-
-
-def read_neighbours(site: Store) -> DataFrame:
-    """The similarities as entries `(mid, rid, r)`. Published lists come first, and bring their `rank` along."""
-    return _as_entries(site.read(_table(site)))
-
-
-@contextmanager
-def loaded_neighbours(site: Store) -> Iterator[DataFrame]:
-    """The similarities as they are now, for a whole stream: from the cache if they fit, else from their files.
 
-    Lists stay nested until they are used, so a batch unpacks only those that it needs.
-    """
-    table = _table(site)
-    fits = site.size(table) <= MAX_CACHED_BYTES_PER_CORE * site.spark.sparkContext.defaultParallelism
-    with (cached if fits else nullcontext)(site.read(table)) as stored:
-        yield _as_entries(stored)
+def neighbour_table(trained: bool) -> Table:
+    """The table that a job's `trained` option stands for."""
+    return tables.NEIGHBOUR_LISTS if trained else tables.NEIGHBOURS
 
 
-def _table(site: Store) -> Table:
-    return tables.NEIGHBOUR_LISTS if site.has(tables.NEIGHBOUR_LISTS) else tables.NEIGHBOURS
+def read_neighbours(site: Store, trained: bool = False) -> DataFrame:
+    """The similarities as entries `(mid, rid, r)`. Those from lists, of any inner order, bring their `rank` along."""
+    stored = site.read(neighbour_table(trained))
+    return unpack(sorted_lists(stored)) if trained else stored
 
 
-def _as_entries(stored: DataFrame) -> DataFrame:
-    return unpack(stored) if "recs" in stored.columns else stored
+def as_lists(stored: DataFrame) -> DataFrame:
+    """The rows of either table as one list per movie, best first."""
+    return sorted_lists(stored) if "recs" in stored.columns else pack(stored, "mid")

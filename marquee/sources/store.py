@@ -5,23 +5,28 @@ A table is either a plain `<name>.parquet` (a file or a folder) that somebody pu
 empty marker of the same name appears in `<name>/_done`. So a reader never sees half a write, a job
 may read the table that it replaces, and an update costs the size of the change, not of the table.
 A table takes one writer at a time.
+
+A table that streams follow only grows. What is appended to it ends up in one folder beside its first
+rows, `<...>.appended`, so a stream finds every file under the same path for good.
 """
 
 import copy
 import itertools
+import time
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.operators.joins import union_all
 from marquee.session import shared_folder
 from marquee.sources.files import Files
 from marquee.sources.tables import Table
 
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+APPENDED = ".appended"
 MAX_LIVE_WRITES = 16
 
 
@@ -54,7 +59,7 @@ class Store:
         self.root = str(root or f"{shared_folder(spark)}/marquee-{uuid.uuid4().hex}").rstrip("/")
         self.files = Files(spark, self.root)
         self._step = ""
-        self._own_writes: set[Write] = set()
+        self._own_writes: dict[Table, dict[Write, float]] = {}
 
     def for_step(self, job: str, number: int) -> Self:
         """A view for one numbered step of a job, such as a micro-batch, that makes a retry harmless.
@@ -81,22 +86,29 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was put or written here."""
-        return bool(self._writes(table)) or self.files.exists(self._plain_path(table))
+        return bool(self._writes(table) or self._base_paths(table, []))
 
     def folders(self, table: Table) -> list[str]:
         """The written folders that make up the table now. Its other data folders are out of use."""
-        return [self._folder(table, write) for write in self._live_writes(table)]
+        writes = self._live_writes(table)
+        appended = [path for path in self._base_paths(table, writes) if path.endswith(APPENDED)]
+        return [self._folder(table, write) for write in writes] + appended
+
+    def paths(self, table: Table) -> list[str]:
+        """All files and folders that make up the table now, whoever put them there."""
+        return sorted({*self._base_paths(table, self._live_writes(table)), *self.folders(table)})
 
     def size(self, table: Table) -> int:
         """The bytes of the files that make up the table now."""
-        paths = {self._base_path(table, self._live_writes(table)), *self.folders(table)}
-        return sum(self.files.size(path) for path in paths if self.files.exists(path))
+        return sum(map(self.files.size, self.paths(table)))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. Later writes don't change what the DataFrame returns."""
         writes = self._live_writes(table)
-        base = self._base_path(table, writes)
-        rows = self._empty(table) if table.starts_empty and not self.files.exists(base) else self._scan(table, [base])
+        if paths := self._base_paths(table, writes):
+            rows = union_all(*(self._scan(table, [path]) for path in paths))
+        else:
+            rows = self._empty(table) if table.starts_empty else self._scan(table, [self._plain_path(table)])
         for kind, run in itertools.groupby(writes, lambda write: write.kind):
             if kind == APPEND:
                 rows = rows.unionByName(self._content(table, list(run)))
@@ -107,24 +119,26 @@ class Store:
         return rows.select(*table.columns)
 
     def stream(self, table: Table, max_files: int | None = None) -> DataFrame:
-        """Follow the files of a table as a stream, taking at most `max_files` of them in a batch."""
+        """Follow a table that only grows as a stream, taking at most `max_files` of its files in a batch."""
+        kinds = [write.kind for write in self._writes(table)]
+        if self.files.exists(self._plain_path(table)) or self.files.exists(self._plain_path(table) + APPENDED):
+            kinds.insert(0, FULL)
+        if UPSERT in kinds or FULL in kinds[1:] or (APPEND in kinds and not table.followed):
+            raise ValueError(f"No stream can follow {table.name} in {self.root}: it was rewritten, not just added to.")
+        if not kinds and not table.starts_empty:
+            raise FileNotFoundError(f"There is no {table.name} in {self.root}.")
         path = self._base_path(table, self._live_writes(table))
-        if self.files.is_file(path):
-            # Spark follows folders and patterns but no single file, so name the file by a pattern.
+        # Only under its own path is the folder of one of Spark's file sinks read by its log of finished files.
+        if APPEND in kinds or not self.files.exists(f"{path}/_spark_metadata"):
             folder, _, name = path.rpartition("/")
-            path = f"{folder}/{{{name}}}"
+            path = f"{folder}/{{{name},{name}{APPENDED}}}"
         reader = self.spark.readStream.format(table.format).schema(table.schema).options(**_file_options(table))
         return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
 
-    def sink(self, table: Table, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream to a plain table, where another stream can follow it."""
-        writer = stream.select(*table.columns).writeStream.format(table.format)
-        return writer.options(path=self._plain_path(table), **_file_options(table))
-
-    def seed(self, table: Table, build: Callable[[], DataFrame]) -> None:
-        """Give the table its starting rows, unless it exists."""
+    def seed(self, table: Table, build: Callable[[], DataFrame] | None = None) -> None:
+        """Give the table its starting rows, by default none, unless it exists."""
         if not self.has(table):
-            self.replace(table, build())
+            (self.append if table.followed else self.replace)(table, build() if build else self._empty(table))
 
     def replace(self, table: Table, rows: DataFrame, mirrored: bool = False) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
@@ -137,7 +151,10 @@ class Store:
         return stored
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
+        """Add `rows` to the table, and return them; as stored, unless it is a table that streams follow."""
+        if table.followed:
+            self._hand_over(table, rows.select(*table.columns))
+            return rows.select(*table.columns)
         return self._write(table, rows.select(*table.columns), APPEND)
 
     def upsert(self, table: Table, rows: DataFrame, delete_when: Column | None = None) -> DataFrame:
@@ -150,27 +167,37 @@ class Store:
         return stored.where("NOT _deleted").drop("_deleted")
 
     def compact(self, table: Table, max_writes: int = MAX_LIVE_WRITES) -> None:
-        """Merge a table's latest writes into one if it has too many, so that reading it stays cheap.
+        """Merge a table's latest writes into a new one if it has too many. No file is removed.
 
-        A write is merged only when the later ones together outweigh it, so a large table is
-        rewritten rarely. Folders that this very store wrote, and that an earlier merge took out of
-        use, are removed now; readers have had the time in between to finish with them.
+        A write joins in only when the later ones outweigh it, so a small batch never rewrites a large table.
         """
-        writes, live = self._writes(table), self._live_writes(table)
-        if len(live) <= max_writes or self._written_by_step(writes):
+        live = self._live_writes(table)
+        if len(live) <= max_writes or self.has_written(table):
             return
         sizes = [self.files.size(self._folder(table, write)) for write in live]
-        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(live) - 2)
-        merged = live[start:]
+        merged = live[next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(live) - 2) :]
         if len({write.kind for write in merged}) == 1:
             combined = self._save(table, self._content(table, merged), merged[0].kind, since=merged[0].since)
         else:
             combined = self._save(table, self.read(table), FULL)
         self._mark_done(table, combined)
-        for write in self._own_writes.intersection(writes).difference(live):
-            self.files.remove(self._marker(table, write))
-            self.files.remove(self._folder(table, write))
-            self._own_writes.remove(write)
+
+    def expire(self, retention_seconds: float) -> None:
+        """Remove the folders that this very store wrote and that have been out of use for the retention time.
+
+        That time has to cover the longest read of a table. What earlier runs wrote is never removed.
+        """
+        for table, own in list(self._own_writes.items()):
+            settled = [write for write, done in list(own.items()) if done <= time.monotonic() - retention_seconds]
+            in_use_before = None
+            for write in sorted(settled, reverse=True):
+                is_moved = table.followed and write.kind == APPEND
+                if in_use_before is None or (write.number < in_use_before and not is_moved):
+                    in_use_before = write.since
+                else:
+                    self.files.remove(self._marker(table, write))
+                    self.files.remove(self._folder(table, write))
+                    del own[write]
 
     def _plain_path(self, table: Table) -> str:
         suffix = "txt" if table.format == "text" else table.format
@@ -185,6 +212,10 @@ class Store:
     def _base_path(self, table: Table, live: list[Write]) -> str:
         return self._folder(table, live[0]) if live and live[0].kind == FULL else self._plain_path(table)
 
+    def _base_paths(self, table: Table, live: list[Write]) -> list[str]:
+        base = self._base_path(table, live)
+        return list(filter(self.files.exists, [base, base + APPENDED] if table.followed else [base]))
+
     def _writes(self, table: Table) -> list[Write]:
         return sorted(map(Write.parse, self.files.names_in(f"{self.root}/{table.name}/_done")))
 
@@ -198,7 +229,8 @@ class Store:
             writes = writes[: writes.index(own)]
         live: list[Write] = []
         for write in reversed(writes):
-            if not live or write.number < live[0].since:
+            is_moved = table.followed and write.kind == APPEND
+            if not is_moved and (not live or write.number < live[0].since):
                 live.insert(0, write)
         return live
 
@@ -232,17 +264,28 @@ class Store:
         self._mark_done(table, write)
         return stored
 
+    def _hand_over(self, table: Table, rows: DataFrame) -> None:
+        """Write rows aside and then move their files to where streams look. A retried step moves what is left."""
+        write = self._written_by_step(self._writes(table))
+        if not write:
+            self._mark_done(table, write := self._save(table, rows, APPEND, self._step))
+        folder, followed = self._folder(table, write), self._base_path(table, self._live_writes(table)) + APPENDED
+        for name in self.files.names_in(folder):
+            if name.startswith("part-"):
+                self.files.move(f"{folder}/{name}", followed)
+
     def _save(self, table: Table, rows: DataFrame, kind: str, step: str = "", since: int | None = None) -> Write:
         number = max((write.number for write in self._writes(table)), default=0) + 1
         write = Write(number, 0 if kind == FULL else since or number, kind, step, uuid.uuid4().hex[:12])
         if kind == UPSERT:
             rows = rows.withColumn("_write", F.lit(number).cast("bigint"))
-        _arranged(table, rows, kind).write.save(self._folder(table, write), table.format, **_file_options(table))
+        arranged = _arranged(table, rows, is_bulk=kind == FULL or since is not None)
+        arranged.write.save(self._folder(table, write), table.format, **_file_options(table))
         return write
 
     def _mark_done(self, table: Table, write: Write) -> None:
         self.files.touch(self._marker(table, write))
-        self._own_writes.add(write)
+        self._own_writes.setdefault(table, {})[write] = time.monotonic()
 
 
 def _file_options(table: Table) -> dict[str, str]:
@@ -250,10 +293,10 @@ def _file_options(table: Table) -> dict[str, str]:
     return {"lineSep": "\n"} if table.format == "text" else {"parquet.block.size": str(table.row_group_mb * 2**20)}
 
 
-def _arranged(table: Table, rows: DataFrame, kind: str) -> DataFrame:
+def _arranged(table: Table, rows: DataFrame, is_bulk: bool) -> DataFrame:
     """Rows in the layout of the table's files."""
     order = table.order or table.key
-    if table.ranged and kind == FULL:
+    if table.ranged and is_bulk:
         # Ranging on the input partition too spreads a key that is too large for one file.
         rows = rows.withColumn("_part", F.spark_partition_id()).repartitionByRange(*order, "_part").drop("_part")
     return rows.sortWithinPartitions(*order) if order else rows

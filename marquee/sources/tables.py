@@ -1,6 +1,7 @@
 """Every table that the jobs read or write. Schemas are fixed here and never inferred."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 
@@ -17,6 +18,7 @@ class Table:
         row_group_mb: The size of a row group, which a lookup can skip and a reader holds in memory.
         format: Any of Spark's file formats; `text` for a table of lines.
         starts_empty: Whether it reads as empty before its first write, rather than as missing.
+        followed: Whether streams follow it, so that its files have to stay where they are.
         mirror: The name of an optional copy in the reverse order of the key, for lookups by its other end.
     """
 
@@ -28,6 +30,7 @@ class Table:
     row_group_mb: int = 32
     format: str = "parquet"
     starts_empty: bool = False
+    followed: bool = False
     mirror: str | None = None
 
     @property
@@ -61,32 +64,37 @@ USERS = Table(
 
 # What arrives: deliveries, logs, events, requests and changes.
 IMPORT_LINES = Table("import_lines", "line_id bigint, feed string, raw_line string")
-APP_LOG = Table("app_log", "seq bigint, raw_line string")
-LOG_FILES = Table("server_log", "raw_line string", format="text")
-RATING_PAYLOADS = Table("rating_payloads", "seq bigint, payload string")
-RATING_EVENTS = Table("rating_events", f"seq bigint, {_RATING}")
+APP_LOG = Table("app_log", "seq bigint, raw_line string", followed=True)
+LOG_FILES = Table("server_log", "raw_line string", format="text", followed=True)
+RATING_PAYLOADS = Table("rating_payloads", "seq bigint, payload string", followed=True)
+RATING_EVENTS = Table("rating_events", f"seq bigint, {_RATING}", followed=True)
 REQUESTS = Table(
     "site_requests",
     "request_id bigint, ts bigint, endpoint string, username string, mid bigint, num int, query_text string",
 )
 CHANGES = Table(
-    "site_changes", "seq bigint, ts bigint, kind string, username string, uid bigint, mid bigint, detail string"
+    "site_changes",
+    "seq bigint, ts bigint, kind string, username string, uid bigint, mid bigint, detail string",
+    followed=True,
 )
 
 # Quarantine: input that was set aside.
 REJECTED_LINES = Table("rejected_lines", "line_id bigint, feed string, reason string, raw_line string")
+REFUSED_LINES = replace(REJECTED_LINES, name="refused_delivery_lines")
 REJECTED_RATING_LINES = replace(REJECTED_LINES, name="rejected_rating_lines")
 REJECTED_TAG_LINES = replace(REJECTED_LINES, name="rejected_tag_lines")
-REJECTED_PAYLOADS = replace(RATING_PAYLOADS, name="rejected_payloads", starts_empty=True)
-REJECTED_EVENTS = replace(RATING_EVENTS, name="rejected_events", starts_empty=True)
-REJECTED_CHANGES = replace(CHANGES, name="rejected_changes", starts_empty=True)
+REJECTED_PAYLOADS = Table("rejected_payloads", RATING_PAYLOADS.schema, starts_empty=True)
+REJECTED_EVENTS = Table("rejected_events", RATING_EVENTS.schema, starts_empty=True)
+REJECTED_CHANGES = Table("rejected_changes", CHANGES.schema, starts_empty=True)
 
 # Text exports.
 MOVIE_ID_EXPORT = Table("movie_ids", "raw_line string", format="text")
 LISTED_TAG_EXPORT = Table("listed_tags", "raw_line string", format="text")
 
 # Statistics.
+REFRESHED_DELIVERY = Table("refreshed_delivery", "signature string")
 TABLE_SIZES = Table("table_sizes", "table_name string, n_rows bigint")
+PUBLISHED_SIZES = replace(TABLE_SIZES, name="published_sizes")
 RATING_COUNTS = Table("rating_counts", "mid bigint, n_ratings bigint", key=("mid",))
 MONTHLY_COUNTS = Table(
     "monthly_rating_counts", "year_month int, mid bigint, n_ratings bigint", key=("mid", "year_month")
@@ -100,6 +108,7 @@ GENRE_LISTS = Table("genre_top_movies", f"genre string, {_RECS}", key=("genre",)
 # The factor model and its lists.
 USER_FACTORS = Table("user_factors", "uid bigint, features array<double>", key=("uid",))
 MOVIE_FACTORS = Table("movie_factors", "mid bigint, features array<double>", key=("mid",))
+MODEL_SIZE = Table("model_size", "n_factors int")
 MODEL_TRIALS = Table(
     "model_trials",
     "n_factors int, reg double, n_rows bigint, n_test bigint, n_scored bigint, rmse double, is_best boolean",
@@ -114,7 +123,7 @@ MOVIE_PROFILES = Table("movie_profiles", "mid bigint, profile bigint", key=("mid
 PROFILE_LISTS = Table("profile_lists", f"profile bigint, {_RECS}", key=("profile",), row_group_mb=4)
 
 # Search.
-SEARCH_DOCUMENTS = Table("search_documents", f"{_MOVIE}, tags string", key=("mid",))
+SEARCH_DOCUMENTS = Table("search_documents", f"{_MOVIE}, tags string", key=("mid",), row_group_mb=4)
 POSTINGS = Table(
     "search_postings",
     "field string, term string, mid bigint, tf bigint, dl bigint",
@@ -122,23 +131,28 @@ POSTINGS = Table(
     order=("field", "term"),
 )
 
-# State of the real-time jobs.
-RECEIVED_EVENTS = replace(RATING_EVENTS, name="received_events", key=("uid",), starts_empty=True)
-RECEIVED_CHANGES = replace(CHANGES, name="received_changes", key=("username",), starts_empty=True)
-QUEUES = Table(
-    "recent_ratings",
-    "uid bigint, events array<struct<ts:bigint,seq:bigint,mid:bigint,score:double>>",
-    key=("uid",),
-    starts_empty=True,
+# State of the real-time jobs. A batch looks up its keys here, so the row groups are small.
+_state = partial(Table, ranged=True, row_group_mb=1, starts_empty=True)
+RECEIVED_EVENTS = _state("received_events", RATING_EVENTS.schema, key=("uid",))
+RECEIVED_CHANGES = _state("received_changes", CHANGES.schema, key=("username",))
+QUEUES = _state(
+    "recent_ratings", "uid bigint, events array<struct<ts:bigint,seq:bigint,mid:bigint,score:double>>", key=("uid",)
 )
-LIVE_LISTS = Table("live_lists", f"uid bigint, {_RECS}", key=("uid",), starts_empty=True)
-PAIR_UPDATES = Table(
+RELAYED_QUEUES = replace(QUEUES, name="relayed_recent_ratings")
+LIVE_LISTS = _state("live_lists", f"uid bigint, {_RECS}", key=("uid",))
+PAIR_UPDATES = _state(
     "pair_updates",
     "uid bigint, mid bigint, last struct<ts:bigint,seq:bigint,score:double>, "
     "first_ts bigint, n_events bigint, is_new boolean",
     key=("uid", "mid"),
-    starts_empty=True,
 )
+LOG_PROGRESS = Table("log_progress", "n_lines bigint", starts_empty=True)
+
+# The changes that each table has taken in.
+APPENDED_TAGS = _state("appended_tags", CHANGES.schema, key=("mid",))
+DOCUMENTED_TAGS = _state("documented_tags", CHANGES.schema, key=("mid",))
+APPLIED_REGISTRATIONS = _state("applied_registrations", CHANGES.schema, key=("username",))
+APPLIED_CHOICES = _state("applied_choices", CHANGES.schema, key=("username",))
 
 # Accounts and pages.
 REGISTRATIONS = Table(

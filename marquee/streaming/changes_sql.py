@@ -1,7 +1,13 @@
 """The final state of the change streams in DuckDB SQL."""
 
-from marquee.plans.maintenance_sql import CHOSEN_GENRES, NAME_HASH, NEW_TAGS
-from marquee.plans.search_sql import TERM
+from marquee.plans.maintenance_sql import APPENDED_TAGS, CHOSEN_GENRES, NAME_HASH, NEW_TAGS, UPDATED_SEARCH_TAGS
+from marquee.plans.search_sql import MORE_LIKE_THIS, TERM
+
+
+def with_live_tags(sql: str) -> str:
+    """The SQL with each movie's final tags text as its only tag."""
+    return f"WITH user_tags AS (SELECT mid, tags AS tag FROM ({UPDATED_SEARCH_TAGS})) FROM ({sql})"
+
 
 LIVE_TAG_POSTINGS = f"""
 WITH terms AS (
@@ -12,6 +18,16 @@ SELECT term, mid, count(*) AS tf, CAST(sum(count(*)) OVER (PARTITION BY mid) AS
 FROM terms GROUP BY term, mid
 """
 
+TAGGED_MOVIES = f"""
+SELECT mid, coalesce(n_tag_rows, 0) AS n_tag_rows, tags, coalesce(n_terms, 0) AS n_terms, coalesce(dl, 0) AS dl,
+       coalesce(similar_ids, []) AS similar_ids
+FROM ({UPDATED_SEARCH_TAGS})
+FULL JOIN (SELECT mid, count(*) AS n_tag_rows FROM ({APPENDED_TAGS}) GROUP BY mid) USING (mid)
+LEFT JOIN (SELECT mid, count(*) AS n_terms, max(dl) AS dl FROM ({LIVE_TAG_POSTINGS}) GROUP BY mid) USING (mid)
+LEFT JOIN (SELECT mid, list(rid ORDER BY rank) AS similar_ids FROM ({with_live_tags(MORE_LIKE_THIS)}) GROUP BY mid)
+USING (mid)
+"""
+
 # Walks through each name's changes one by one. A null uid stands for no account.
 FINAL_ACCOUNTS = f"""
 WITH RECURSIVE steps AS (

@@ -2,21 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.operators import rating_log
 from marquee.operators.joins import union_all
 from marquee.sources import tables
 from marquee.sources.store import Store
-from marquee.streaming.runner import CATCH_UP, Intake, run
+from marquee.streaming.runner import CATCH_UP, Intake, Outlet, run, with_quarantine
+
+# The columns for sinks that take messages rather than rows.
+MESSAGE_COLUMNS = {"kafka": ["string(seq) AS key", "payload AS value"], "text": ["payload AS value"]}
 
 
 def relay_rating_log(
-    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
+    spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP, outlet: Outlet | None = None
 ) -> DataFrame:
-    """Forward the payload of every rating line in the log to a table that other streams can follow."""
+    """Forward the payload of every rating line in the log to a table that other streams can follow.
+
+    With an `outlet`, the payloads go on to that sink too.
+    """
     store = Store(spark, output)
-    payloads = rating_log.payloads(intake.log_lines(Store(spark, source)))
-    run(store, intake, relay=store.sink(tables.RATING_PAYLOADS, payloads))
+    run(store, intake, **relay_writers(Store(spark, source), store, intake, outlet))
     return store.read(tables.RATING_PAYLOADS)
 
 
@@ -28,12 +34,22 @@ def parse_rating_log(
     Returns one row per rating line; those in quarantine have no values.
     """
     store = Store(spark, output)
-    parsed = rating_log.parse(rating_log.payloads(intake.log_lines(Store(spark, source))))
-    run(
-        store,
-        intake,
-        parsed_events=store.sink(tables.RATING_EVENTS, rating_log.valid_events(parsed)),
-        malformed_payloads=store.sink(tables.REJECTED_PAYLOADS, parsed.where("NOT is_valid")),
-    )
+    store.seed(tables.RATING_EVENTS)
+    sort_out = with_quarantine(lambda events, step: step.append(tables.RATING_EVENTS, events))
+    run(store, intake, parsed_log=intake.each_payload_batch(Store(spark, source), store, sort_out))
     rows = union_all(store.read(tables.RATING_EVENTS), store.read(tables.REJECTED_PAYLOADS), fill_missing=True)
     return rows.select("seq", F.isnotnull("uid").alias("is_valid"), "uid", "mid", "score", "ts")
+
+
+def relay_writers(site: Store, store: Store, intake: Intake, outlet: Outlet | None) -> dict[str, DataStreamWriter]:
+    """The stream from the log in `site` to the payloads in `store`, and from there to any outlet."""
+
+    def relay(lines: DataFrame, step: Store) -> None:
+        step.append(tables.RATING_PAYLOADS, rating_log.payloads(lines))
+
+    store.seed(tables.RATING_PAYLOADS)
+    writers = {"relay": intake.each_log_batch(site, store, relay)}
+    if outlet:
+        messages = store.stream(tables.RATING_PAYLOADS).selectExpr(*MESSAGE_COLUMNS.get(outlet.format, ["*"]))
+        writers["outlet"] = messages.writeStream.format(outlet.format).options(**outlet.options)
+    return writers

@@ -5,10 +5,13 @@ newest event and the first time. From these it works out how each batch changes
 and statistics take back what the old rows added and add the new ones.
 """
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.functions.numbers import is_finite, rounded
 from marquee.operators import rating_log, realtime, statistics
@@ -16,11 +19,12 @@ from marquee.operators.joins import anti_join, scan_filter, semi_join
 from marquee.operators.ranking import best_lists, unpack
 from marquee.operators.rating_updates import PAIR, merge, pair_updates
 from marquee.plans.statistics import genre_entries
-from marquee.session import checkpointed, run_together
+from marquee.session import cached, checkpointed, run_together
 from marquee.sources import tables
+from marquee.sources.lookup import Lookup, lookup
 from marquee.sources.store import Store
 from marquee.streaming.recommendations import update_queues
-from marquee.streaming.runner import CATCH_UP, Intake, each_batch, run
+from marquee.streaming.runner import CATCH_UP, Intake, run
 
 # Taking a larger score back out of a sum of doubles would leave a visible rounding error.
 MAX_REVOCABLE_SCORE = 1e4
@@ -40,25 +44,13 @@ class RowChange(NamedTuple):
 def ingest_rating_stream(
     spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
-    """Take in live ratings: merge them into a copy of the rating table, queue them and log them.
+    """Take in live ratings: merge them into a copy of the rating table, queue them, and only then log them.
 
     Events without a finite score go to quarantine. Returns the stored state of every rated pair.
     """
-    site, store, ratings = _open(spark, source, output)
-    store.seed(tables.RATINGS, lambda: ratings)
-
-    def ingest(batch: DataFrame, step: Store) -> None:
-        events, users = realtime.accepted(batch), scan_filter(batch, "uid")
-        run_together(
-            spark,
-            lambda: step.upsert(tables.RATINGS, _row_change(events, ratings, step, users).after),
-            lambda: update_queues(events, step, users),
-            lambda: step.append(tables.REJECTED_EVENTS, realtime.rejected(batch)),
-        )
-
-    stream = intake.rating_events(site)
-    log = store.sink(tables.LOG_FILES, rating_log.log_lines(realtime.accepted(stream)))
-    run(store, intake, ingest=each_batch(stream, store, ingest), rating_log=log)
+    site, store = Store(spark, source), Store(spark, output)
+    with ingestion(site, store, intake) as writer:
+        run(store, intake, ingest=writer)
     updates = store.read(tables.PAIR_UPDATES)
     rows = semi_join(store.read(tables.RATINGS), updates, *PAIR)
     pairs = rows.groupBy(*PAIR).agg(F.max("score").alias("score"), F.min("ts").alias("ts"))
@@ -69,10 +61,11 @@ def stream_movie_statistics(
     spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep every movie's rating count and average current. A re-rating replaces a score and adds no count."""
-    site, store, ratings = _open(spark, source, output)
-    store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings))
-    writer = each_batch(intake.rating_events(site), store, lambda events, step: _update_totals(events, ratings, step))
-    run(store, intake, movie_statistics=writer)
+    site, store = Store(spark, source), Store(spark, output)
+    with _starting_ratings(site, store, intake) as ratings:
+        store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings.rows))
+        writer = intake.each_event_batch(site, store, lambda events, step: _update_totals(events, ratings, step))
+        run(store, intake, movie_statistics=writer)
     return store.read(tables.MOVIE_TOTALS).select("mid", "n_ratings", rounded(F.col("avg_score")).alias("avg_score"))
 
 
@@ -80,8 +73,7 @@ def stream_monthly_counts(
     spark: SparkSession, source: str, output: str | None = None, intake: Intake = CATCH_UP
 ) -> DataFrame:
     """Keep the ratings per month and movie current. A late first rating moves its pair to an earlier month."""
-    site, store, ratings = _open(spark, source, output)
-    store.seed(tables.MONTHLY_COUNTS, lambda: statistics.monthly_counts(ratings))
+    site, store = Store(spark, source), Store(spark, output)
 
     def update_counts(events: DataFrame, step: Store) -> None:
         users, movies = _scan_filters(events)
@@ -91,7 +83,9 @@ def stream_monthly_counts(
         counts = counts.withColumn("n_ratings", F.expr("n_ratings + coalesce(n_stored, 0)"))
         step.upsert(tables.MONTHLY_COUNTS, counts, delete_when=F.col("n_ratings") == 0)
 
-    run(store, intake, monthly_counts=each_batch(intake.rating_events(site), store, update_counts))
+    with _starting_ratings(site, store, intake) as ratings:
+        store.seed(tables.MONTHLY_COUNTS, lambda: statistics.monthly_counts(ratings.rows))
+        run(store, intake, monthly_counts=intake.each_event_batch(site, store, update_counts))
     return store.read(tables.MONTHLY_COUNTS)
 
 
@@ -101,50 +95,71 @@ def stream_genre_top_movies(
     """Keep each genre's ten best movies current.
 
     A batch only has to offer its own movies to the lists. But if a listed movie has fallen, any other
-    could take its place, and then the whole catalogue is ranked again.
+    could take its place, and then its genre is ranked again.
     """
-    site, store, ratings = _open(spark, source, output)
-    movies, labels = site.read(tables.MOVIES), statistics.contained_labels()
+    site, store = Store(spark, source), Store(spark, output)
 
-    def rank_catalogue() -> DataFrame:
-        return statistics.genre_lists(movies, store.read(tables.MOVIE_TOTALS), labels)
+    def rank_genres(labels: tuple[str, ...] = statistics.GENRE_LABELS) -> DataFrame:
+        return statistics.genre_lists(movies.rows, store.read(tables.MOVIE_TOTALS), statistics.contained_labels(labels))
 
     def update_lists(events: DataFrame, step: Store) -> None:
-        rescored = checkpointed(statistics.genre_scores(movies, _update_totals(events, ratings, step), labels))
-        stored = step.read(tables.GENRE_LISTS)
-        listed = unpack(stored).join(rescored.withColumnRenamed("r", "new_r"), ["genre", "rid"], "left")
-        if listed.where("new_r < r").isEmpty():
-            untouched = listed.where("new_r IS NULL").select(*rescored.columns)
-            lists = best_lists(untouched.unionByName(rescored), "genre", statistics.GENRE_LIST_SIZE)
-        else:
-            lists = rank_catalogue()
-        step.upsert(tables.GENRE_LISTS, lists.join(stored, ["genre", "recs"], "left_anti"))
-
-    store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings))
-    store.seed(tables.GENRE_LISTS, rank_catalogue)
-    run(store, intake, genre_lists=each_batch(intake.rating_events(site), store, update_lists))
+        totals, stored = _update_totals(events, ratings, step), step.read(tables.GENRE_LISTS)
+        with cached(statistics.genre_scores(movies.around(events), totals, statistics.contained_labels())) as rescored:
+            listed = unpack(stored).join(rescored.withColumnRenamed("r", "new_r"), ["genre", "rid"], "left")
+            offered = listed.where("new_r IS NULL").select(*rescored.columns).unionByName(rescored)
+            lists = best_lists(offered, "genre", statistics.GENRE_LIST_SIZE)
+            if fallen := tuple({entry.genre for entry in listed.where("new_r < r").collect()}):
+                lists = lists.where(~F.col("genre").isin(*fallen)).unionByName(rank_genres(fallen))
+            step.upsert(tables.GENRE_LISTS, lists.join(stored, ["genre", "recs"], "left_anti"))
+
+    with (
+        _starting_ratings(site, store, intake) as ratings,
+        lookup(site, tables.MOVIES, store, intake.layout, lambda rows: rows.select("mid", "genres")) as movies,
+    ):
+        store.seed(tables.MOVIE_TOTALS, lambda: statistics.movie_totals(ratings.rows))
+        store.seed(tables.GENRE_LISTS, rank_genres)
+        run(store, intake, genre_lists=intake.each_event_batch(site, store, update_lists))
     return genre_entries(store.read(tables.GENRE_LISTS))
 
 
-def _open(spark: SparkSession, source: str, output: str | None) -> tuple[Store, Store, DataFrame]:
-    site, store = Store(spark, source), Store(spark, output)
+@contextmanager
+def ingestion(site: Store, store: Store, intake: Intake) -> Iterator[DataStreamWriter]:
+    """The stream that stores and queues live ratings, and logs each only after that."""
+
+    def ingest(batch: DataFrame, step: Store) -> None:
+        events, users = realtime.accepted(batch), scan_filter(batch, "uid")
+        run_together(
+            step.spark,
+            lambda: step.upsert(tables.RATINGS, _row_change(events, ratings, step, users).after),
+            lambda: update_queues(events, step, users),
+            lambda: step.append(tables.REJECTED_EVENTS, realtime.rejected(batch)),
+        )
+        step.append(tables.LOG_FILES, rating_log.log_lines(events))
+
+    with _starting_ratings(site, store, intake) as ratings:
+        store.seed(tables.RATINGS, lambda: ratings.rows)
+        store.seed(tables.LOG_FILES)
+        yield intake.each_event_batch(site, store, ingest)
+
+
+def _starting_ratings(site: Store, store: Store, intake: Intake) -> AbstractContextManager[Lookup]:
     store.require_apart_from(site)
-    return site, store, site.read(tables.RATINGS)
+    return lookup(site, tables.RATINGS, store, intake.layout)
 
 
 def _scan_filters(events: DataFrame) -> list[Column]:
     return run_together(events.sparkSession, lambda: scan_filter(events, "uid"), lambda: scan_filter(events, "mid"))
 
 
-def _row_change(events: DataFrame, ratings: DataFrame, step: Store, users: Column) -> RowChange:
+def _row_change(events: DataFrame, ratings: Lookup, step: Store, users: Column) -> RowChange:
     """Record the batch in the pair updates and work out what it does to the rating rows."""
-    stored = checkpointed(semi_join(ratings.where(users), events, *PAIR))
+    stored = checkpointed(semi_join(ratings.around(events), events, *PAIR))
     earlier = semi_join(step.read(tables.PAIR_UPDATES).where(users), events, *PAIR)
     updates = step.upsert(tables.PAIR_UPDATES, pair_updates(events, stored, earlier))
     return RowChange(merge(stored, earlier), merge(stored, updates))
 
 
-def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> DataFrame:
+def _update_totals(events: DataFrame, ratings: Lookup, step: Store) -> DataFrame:
     """Replace and return the totals of the movies that the batch touches."""
     users, movies = _scan_filters(events)
     change = _row_change(events, ratings, step, users)
@@ -152,7 +167,7 @@ def _update_totals(events: DataFrame, ratings: DataFrame, step: Store) -> DataFr
     totals = statistics.sum_totals(stored.unionByName(statistics.movie_totals(change.signed(), F.col("sign"))))
     spoilt = change.before.where(is_finite("score") & (F.abs("score") > MAX_REVOCABLE_SCORE))
     if not spoilt.isEmpty():
-        untouched = anti_join(merge(ratings, step.read(tables.PAIR_UPDATES)), events, *PAIR)
+        untouched = anti_join(merge(ratings.rows, step.read(tables.PAIR_UPDATES)), events, *PAIR)
         recounted = statistics.movie_totals(semi_join(untouched.unionByName(change.after), spoilt, "mid"))
         totals = anti_join(totals, spoilt, "mid").unionByName(recounted)
     return step.upsert(tables.MOVIE_TOTALS, totals)

@@ -53,6 +53,37 @@ def executed_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def recording_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the `with` block, holds the physical plan of every query that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_query() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        n_queries = history.executionsCount()
+        return history.executionsList(n_queries - 1, 1).head().executionId() if n_queries else -1
+
+    before = last_query()
+    yield plans
+    queries = map(history.execution, range(before + 1, last_query() + 1))
+    plans += [query.get().physicalPlanDescription() for query in queries if query.isDefined()]
+
+
+@contextlib.contextmanager
+def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the `with` block, holds the number of rows that each of its stages read from files."""
+    context, counts = spark._jsc.sc(), []
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        jobs = context.statusStore().jobsList(None)
+        return {int(id_) for i in range(jobs.size()) for id_ in jobs.apply(i).stageIds().mkString(" ").split()}
+
+    before = stages()
+    yield counts
+    counts += [context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages() - before]
+
+
 @contextlib.contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

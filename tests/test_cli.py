@@ -29,8 +29,16 @@ def test_a_batch_job_saves_its_result(spark, site, duck, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "counts")), duck, statistics_sql.RATING_COUNTS)
 
 
+def test_a_page_can_have_any_length(spark, site, duck, tmp_path):
+    cli.main(["hot_movies", "--source", site, "--length", "3", "--save", str(tmp_path / "page")])
+    first_three = f"FROM ({statistics_sql.HOT_MOVIES}) WHERE rank <= 3"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "page")), duck, first_three)
+
+
 def test_a_stream_can_catch_up_once(spark, site, duck, tmp_path, capsys):
-    cli.main(["relay_rating_log", "--source", site, "--output", str(tmp_path), "--once", "--max-files", "1"])
+    options = "--once", "--max-files", "1", "--outlet", "orc", f"path={tmp_path}/outlet"
+    cli.main(["relay_rating_log", "--source", site, "--output", str(tmp_path), *options])
+    assert_matches_sql(spark.read.orc(f"{tmp_path}/outlet"), duck, log_sql.RELAYED_PAYLOADS)
     assert "payload" in capsys.readouterr().out
     assert_matches_sql(Store(spark, str(tmp_path)).read(tables.RATING_PAYLOADS), duck, log_sql.RELAYED_PAYLOADS)
 

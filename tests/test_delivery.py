@@ -22,6 +22,23 @@ def delivery(duck, tmp_path_factory) -> str:
     return str(folder)
 
 
+def small_delivery(folder: Path, n_movies: int, **replaced: str) -> str:
+    folder.mkdir(exist_ok=True)
+    movies = "\n".join(f"{mid}^^^^^^^^^" for mid in range(n_movies))
+    for feed, lines in ({"movies": movies, "ratings": "3,0,4.5,9", "tags": "3,0,slow,9"} | replaced).items():
+        (folder / f"{feed}.csv").write_text(lines)
+    return str(folder)
+
+
+def stop_refresh(spark, monkeypatch, delivery: str, output: str) -> None:
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(site_jobs, "store_trained_lists", stop)
+        site_jobs.batch_refresh(spark, delivery, output)
+
+
 def exported_lines(store: Store, table: tables.Table) -> list[str]:
     (folder,) = store.folders(table)
     return sorted(line for path in Path(folder).glob("part-*") for line in path.read_bytes().decode().split("\n")[:-1])
@@ -35,6 +52,14 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
         assert rows_of(numbered_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
 
 
+def test_no_line_is_lost_when_spark_changes_how_it_splits_the_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"line {number}\n" for number in range(1, 2001)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = numbered_lines(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1700"}):
+        assert rows_of(lines) == [(number, f"line {number}") for number in range(1, 2001)]
+
+
 def test_loading_text_files_twice_leaves_the_tables_of_one_load(spark, duck, delivery, tmp_path):
     for _ in range(2):
         documents = loading.load_dataset(spark, delivery, str(tmp_path))
@@ -70,13 +95,28 @@ def test_an_export_is_plain_text_and_replaces_the_one_before(spark, duck, delive
 
 
 def test_a_stopped_refresh_carries_on_without_the_delivery(spark, duck, delivery, tmp_path, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(site_jobs, "store_trained_lists", stop)
-        site_jobs.batch_refresh(spark, delivery, str(tmp_path))
-    sizes = site_jobs.batch_refresh(spark, str(tmp_path / "no delivery"), str(tmp_path))
+    stop_refresh(spark, monkeypatch, delivery, str(tmp_path))
+    sizes = site_jobs.batch_refresh(spark, str(tmp_path / "no delivery"), str(tmp_path), resume=True)
     assert_matches_sql(sizes, duck, site_sql.REFRESHED_TABLE_SIZES)
     store = Store(spark, str(tmp_path))
     assert store.has(tables.USER_LISTS) and store.has(tables.NEIGHBOUR_LISTS)
+
+
+def test_a_new_delivery_is_loaded_after_a_stop_and_the_same_one_is_not(spark, tmp_path, monkeypatch):
+    delivery, output = small_delivery(tmp_path / "delivery", 1), str(tmp_path / "site")
+    stop_refresh(spark, monkeypatch, delivery, output)
+    loaded = Store(spark, output).folders(tables.MOVIES)
+    stop_refresh(spark, monkeypatch, delivery, output)
+    assert Store(spark, output).folders(tables.MOVIES) == loaded
+    sizes = site_jobs.batch_refresh(spark, small_delivery(tmp_path / "delivery", 3), output)
+    assert dict(sizes.collect())["movies"] == 3
+
+
+def test_a_strict_load_refuses_a_bad_or_incomplete_delivery_and_keeps_the_tables(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "site"))
+    loading.load_dataset(spark, small_delivery(tmp_path / "good", 1), store.root, strict=True)
+    for flaw in ({"tags": ""}, {"ratings": "3,0,4.5,9\n3,0,many,9"}):
+        with pytest.raises(loading.InvalidDelivery):
+            loading.load_dataset(spark, small_delivery(tmp_path / "bad", 3, **flaw), store.root, strict=True)
+        assert store.read(tables.MOVIES).count() == store.read(tables.SEARCH_DOCUMENTS).count() == 1
+    assert rows_of(store.read(tables.REFUSED_LINES)) == [(2, "ratings", "bad_number", "3,0,many,9")]

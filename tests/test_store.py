@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from marquee.sources.files import Files
 from marquee.sources.store import Store
 from marquee.sources.tables import Table
 from tests.support import frame, put, rows_of, settings
@@ -82,7 +83,7 @@ def test_a_repeated_step_sees_the_same_table_and_writes_once(store, notes):
     assert (store.last_step(NOTES, "some_job"), store.last_step(NOTES, "job")) == (-7, None)
 
 
-def test_compaction_keeps_the_rows_and_removes_only_folders_of_its_own_run(spark, store, notes, tmp_path):
+def test_compaction_keeps_the_rows_and_expiry_removes_only_folders_of_its_own_run(spark, store, notes, tmp_path):
     expected = {key: "old" for key in range(5)}
     Store(spark, store.root).replace(NOTES, notes(*expected.items()))
     (inherited,) = store.folders(NOTES)
@@ -91,6 +92,7 @@ def test_compaction_keeps_the_rows_and_removes_only_folders_of_its_own_run(spark
         key, note = chance.randrange(7), chance.choice([None, f"note {number}"])
         store.upsert(NOTES, notes((key, note)), delete_when=F.isnull("note"))
         store.compact(NOTES, max_writes=2)
+        store.expire(retention_seconds=0)
         expected[key] = note
         assert len(store.folders(NOTES)) <= 2
         assert rows_of(store.read(NOTES)) == sorted(item for item in expected.items() if item[1])
@@ -98,6 +100,41 @@ def test_compaction_keeps_the_rows_and_removes_only_folders_of_its_own_run(spark
     assert len(list((tmp_path / NOTES.name / "_done").glob("[!.]*"))) <= 6
 
 
+def test_a_reader_outlives_later_writes_for_the_retention_time(store, notes):
+    store.seed(NOTES)
+    store.append(NOTES, notes((0, "first")))
+    held, more = store.read(NOTES), notes((1, "later")).coalesce(1)
+    for _ in range(100):
+        store.append(NOTES, more)
+    store.expire(retention_seconds=3600)
+    assert rows_of(held) == [(0, "first")]
+    assert store.read(NOTES).count() == 101
+
+
+def test_a_step_that_stopped_while_handing_over_its_files_finishes_on_retry(store, notes, monkeypatch):
+    journal, move = Table("journal", NOTES.schema, followed=True), Files.move
+    rows = notes((1, "a"), (2, "b"), (3, "c")).repartition(3)
+
+    def move_then_fail(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "move", move_then_fail)
+        store.for_step("job", 1).append(journal, rows)
+    store.for_step("job", 1).append(journal, rows)
+    store.append(journal, notes((4, "d")))
+    store.expire(retention_seconds=0)
+    assert rows_of(store.read(journal)) == [*rows_of(rows), (4, "d")]
+
+
+def test_no_stream_follows_a_table_that_was_rewritten(store, notes):
+    for note in "ab":
+        store.replace(NOTES, notes((1, note)))
+    with pytest.raises(ValueError, match="rewritten"):
+        store.stream(NOTES)
+
+
 def test_compaction_leaves_a_large_table_alone(spark, store, notes):
     store.replace(NOTES, spark.range(20_000).select("id", F.md5(F.col("id").cast("string")).alias("note")))
     (large,) = store.folders(NOTES)

@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marquee.operators.rating_log import FIRST_COUNTED_SEQ
 from marquee.plans import maintenance_sql, realtime_sql
 from marquee.plans.realtime import backfill_recent_ratings, format_rating_log
 from marquee.sources import tables
+from marquee.sources.lookup import Layout
 from marquee.sources.neighbours import read_neighbours
 from marquee.sources.store import MAX_LIVE_WRITES, Store
 from marquee.streaming import (
@@ -23,11 +25,14 @@ from marquee.streaming import (
     ratings_sql,
     recommendations,
     recommendations_sql,
+    site_sql,
 )
-from marquee.streaming.runner import Intake
-from tests.support import assert_matches_sql, connect, put, rows_of
+from marquee.streaming.runner import Intake, Outlet
+from marquee.streaming.site import live_rating_path
+from tests.support import assert_matches_sql, connect, counting_rows_read, frame, put, rows_of
 
 EVENTS, LOG, CHANGES = tables.RATING_EVENTS, tables.APP_LOG, tables.CHANGES
+FROM_FILES, FROM_RELAY = Intake(follow=False, feed="server_log"), Intake(follow=False, feed="rating_payloads")
 JANUARY, FEBRUARY = 1_704_100_000, 1_706_800_000
 
 # Per job: the table it follows, its expected result, and the table whose write is to fail once.
@@ -42,7 +47,9 @@ STREAMS = {
     ratings.stream_monthly_counts: (EVENTS, ratings_sql.LIVE_MONTHLY_COUNTS, tables.MONTHLY_COUNTS),
     ratings.stream_genre_top_movies: (EVENTS, ratings_sql.LIVE_GENRE_TOP_MOVIES, tables.MOVIE_TOTALS),
     changes.stream_search_index: (CHANGES, changes_sql.LIVE_TAG_POSTINGS, tables.POSTINGS),
+    changes.ingest_tag_stream: (CHANGES, changes_sql.TAGGED_MOVIES, tables.SEARCH_DOCUMENTS),
     changes.stream_account_changes: (CHANGES, changes_sql.FINAL_ACCOUNTS, tables.USERS),
+    live_rating_path: (EVENTS, site_sql.USERS_ALONG_THE_RATING_PATH, tables.RELAYED_QUEUES),
 }
 # What else a job must have stored by the end.
 SIDE_TABLES = {
@@ -91,7 +98,7 @@ def test_shuffled_batches_and_a_stop_inside_one_change_nothing(spark, site, duck
     followed, sql, doomed = STREAMS[job]
     source, output = copy_without(site, followed, tmp_path / "source"), str(tmp_path / "output")
     early, *late = shuffled_parts(duck, followed, 3)
-    one_by_one = Intake(follow=False, max_files=1)
+    one_by_one = Intake(follow=False, max_files=1, layout=Layout(cached_bytes_per_core=0, bucket_bytes=10_000))
 
     put(source, followed, early)
     job(spark, str(source), output)
@@ -170,28 +177,79 @@ def test_events_survive_the_trip_through_log_files_and_the_relay(spark, site, du
     format_rating_log(spark, site, logged)
     # The log writes a tiny or huge score with an exponent, which is no valid score to a reader.
     plain = f"{realtime_sql.ACCEPTED_EVENTS} AND score <> 1e-4"
-    assert_matches_sql(log.parse_rating_log(spark, logged, parsed).where("is_valid").drop("is_valid"), duck, plain)
+    events = log.parse_rating_log(spark, logged, parsed, FROM_FILES)
+    assert_matches_sql(events.where("is_valid").drop("is_valid"), duck, plain)
     (set_aside,) = Store(spark, parsed).read(tables.REJECTED_PAYLOADS).collect()
     assert "|1.0E-4|" in set_aside.payload
 
-    log.relay_rating_log(spark, logged, relayed)
     queues = f"WITH plain AS ({plain}), rating_events AS (FROM plain) FROM ({recommendations_sql.FINAL_QUEUES})"
-    for source in (relayed, parsed):
-        assert_matches_sql(recommendations.stream_recent_ratings(spark, source), duck, queues)
+    assert_matches_sql(recommendations.stream_recent_ratings(spark, parsed), duck, queues)
+    log.relay_rating_log(spark, logged, relayed, FROM_FILES)
+    all_queued = recommendations.stream_recent_ratings(spark, relayed, intake=FROM_RELAY)
+    assert_matches_sql(all_queued, duck, recommendations_sql.FINAL_QUEUES)
 
 
-def test_the_relay_follows_the_log_that_ingestion_writes(spark, tmp_path):
+def test_a_rating_is_logged_only_once_it_is_stored_and_the_relay_follows_that_log(spark, tmp_path, monkeypatch):
+    source, output = str(tmp_path), str(tmp_path / "ingested")
     put(tmp_path, tables.RATINGS, [])
     put(tmp_path, EVENTS, [(5, -42, 7, 4.5, JANUARY)])
-    ratings.ingest_rating_stream(spark, str(tmp_path), str(tmp_path / "ingested"))
-    assert rows_of(log.relay_rating_log(spark, str(tmp_path / "ingested"))) == [(5, f"-42|7|4.5|{JANUARY}")]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        fail_after_upsert(patch, tables.PAIR_UPDATES)
+        ratings.ingest_rating_stream(spark, source, output)
+    assert Store(spark, output).read(tables.LOG_FILES).isEmpty()
+    ratings.ingest_rating_stream(spark, source, output)
+    assert rows_of(log.relay_rating_log(spark, output, intake=FROM_FILES)) == [(5, f"-42|7|4.5|{JANUARY}")]
+
+
+def test_appended_events_are_logged_and_relayed_once_to_the_callers_sink(spark, tmp_path):
+    folder, outlet = str(tmp_path), Outlet("json", {"path": str(tmp_path / "outlet")})
+    for seq in (1, 2):
+        Store(spark, folder).append(EVENTS, frame(spark, EVENTS.schema, [(seq, 8, seq, 4.0, 9)]))
+        format_rating_log(spark, folder, folder)
+        relayed = log.relay_rating_log(spark, folder, folder, FROM_FILES, outlet)
+        assert recommendations.stream_recent_ratings(spark, folder, folder).count() == seq
+    sent = spark.read.json(outlet.options["path"]).select("seq", "payload")
+    assert rows_of(relayed) == rows_of(sent) == [(1, "8|1|4.0|9"), (2, "8|2|4.0|9")]
+
+
+def test_other_tables_replace_the_input_only_on_request(spark, tmp_path):
+    put(tmp_path, tables.RATINGS, [])
+    put(tmp_path, EVENTS, [(1, 10, 1, 4.0, 1)])
+    put(tmp_path, tables.RATING_PAYLOADS, [(1, "20|1|4.0|1"), (2, "cut")])
+    put(tmp_path, tables.NEIGHBOURS, [(1, 2, 0.75), (2, 1, 0.75)])
+    put(tmp_path, tables.NEIGHBOUR_LISTS, [(1, [(3, 1.0)]), (3, [(1, 1.0)])])
+    source, output = str(tmp_path), str(tmp_path / "output")
+    assert rows_of(recommendations.stream_recommendations(spark, source)) == [(10, 1, 2, 3.0)]
+    assert rows_of(recommendations.stream_recommendations(spark, source, output, FROM_RELAY, True)) == [(20, 1, 3, 4.0)]
+    assert rows_of(Store(spark, output).read(tables.REJECTED_PAYLOADS)) == [(2, "cut")]
 
 
-def test_bare_log_lines_are_ordered_by_the_loggers_clock(spark, tmp_path):
+def test_bare_log_lines_are_numbered_in_order_of_arrival(spark, tmp_path):
     # Log lines made up for the test.
-    lines = ["2024-07-04 22:08:08,792 INFO MOVIE_RATING_PREFIX:1|2|3|4", "INFO MOVIE_RATING_PREFIX:cut", "noise"]
-    (tmp_path / "server_log.txt").write_text("\n".join(lines))
-    assert rows_of(log.relay_rating_log(spark, str(tmp_path))) == [(0, "cut"), (20240704220808792, "1|2|3|4")]
+    lines = ["22:08:08,792 INFO MOVIE_RATING_PREFIX:1|2|3|4"] * 2 + ["noise", "INFO MOVIE_RATING_PREFIX:cut"]
+    (tmp_path / "server_log.txt").mkdir()
+    for name in ("b.log", "a.log"):
+        (tmp_path / "server_log.txt" / name).write_text("\n".join(lines))
+        relayed = rows_of(log.relay_rating_log(spark, str(tmp_path), str(tmp_path), FROM_FILES))
+    assert [seq - FIRST_COUNTED_SEQ for seq, _ in relayed] == [1, 2, 4, 5, 6, 8]
+    assert [payload for _, payload in relayed] == ["1|2|3|4", "1|2|3|4", "cut"] * 2
+
+
+def test_a_batch_of_many_users_reads_a_small_share_of_large_tables(spark, tmp_path):
+    n_users, n_movies, folder = 600_000, 1_000_000, str(tmp_path)
+    rated = spark.range(4 * n_users).selectExpr("id DIV 4 AS uid", "id % 4 AS mid", "3D AS score", "0L AS ts")
+    rated.write.parquet(f"{folder}/ratings.parquet")
+    lists = spark.range(n_movies).selectExpr("id AS mid", "array(struct(id ^ 1 AS rid, 0.75D AS r)) AS recs")
+    lists.write.parquet(f"{folder}/neighbour_lists.parquet")
+    intake = Intake(follow=False, layout=Layout(cached_bytes_per_core=0, bucket_bytes=2**20, row_group_bytes=2**10))
+    put(tmp_path, EVENTS, [])
+    recommendations.stream_recommendations(spark, folder, folder, intake, trained=True)
+
+    put(tmp_path, EVENTS, [(i, i * 499, 10 + i % 200 * 4_001, 4.0, 1) for i in range(1_200)])
+    with counting_rows_read(spark) as read:
+        entries = recommendations.stream_recommendations(spark, folder, folder, intake, trained=True)
+    assert entries.where("score = 3").count() == 1_200
+    assert sum(read) < 0.1 * (4 * n_users + n_movies)
 
 
 def test_a_job_can_follow_any_stream(spark, site, duck, tmp_path):
@@ -202,7 +260,7 @@ def test_a_job_can_follow_any_stream(spark, site, duck, tmp_path):
 
 def assert_lists_follow_the_stored_similarities(spark, site, entries, output):
     duck = connect(site)
-    neighbours = read_neighbours(Store(spark, output)).toArrow()
+    neighbours = read_neighbours(Store(spark, output), trained=True).toArrow()
     assert neighbours.num_rows > 0
     duck.register("retrained", neighbours)
     sql = f"WITH movie_neighbours AS (FROM retrained) FROM ({recommendations_sql.LISTS_FROM_EVENTS})"
