@@ -6,13 +6,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.sources.files import Files
+
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+SMALL_FILE_BYTES = 16 * 2**20
 N_FOLDS = 5
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
-    """The corpus in a folder: doc_id, text, lang, source and n_chars."""
-    return spark.read.parquet(f"{source}/documents.parquet")
+    """The corpus in a folder: doc_id, text, lang, source and n_chars.
+
+    One that is too small to give every core a file is dealt out, since the work per byte of text is high.
+    """
+    path, n_cores = f"{source}/documents.parquet", spark.sparkContext.defaultParallelism
+    docs = spark.read.parquet(path)
+    is_small = len(docs.inputFiles()) < n_cores and Files(spark, path).size(path) < n_cores * SMALL_FILE_BYTES
+    return docs.repartition(n_cores, "doc_id") if is_small else docs
 
 
 def read_labels(spark: SparkSession, source: str) -> DataFrame:
