@@ -77,7 +77,9 @@ def counting_rows_read(spark: SparkSession) -> Iterator[list[int]]:
     def stages() -> set[int]:
         context.listenerBus().waitUntilEmpty()
         jobs = context.statusStore().jobsList(None)
-        return {int(id_) for i in range(jobs.size()) for id_ in jobs.apply(i).stageIds().mkString(" ").split()}
+        planned = {int(id_) for i in range(jobs.size()) for id_ in jobs.apply(i).stageIds().mkString(" ").split()}
+        # Of stages that were skipped, Spark soon drops the record.
+        return set(filter(spark.sparkContext.statusTracker().getStageInfo, planned))
 
     before = stages()
     yield counts
