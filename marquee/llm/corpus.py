@@ -1,16 +1,18 @@
 """Reading a corpus, and the ways in which operators pick documents from it."""
 
-import itertools
+import math
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.expressions import uniform
 from marquee.sources.files import Files
 
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 SMALL_FILE_BYTES = 16 * 2**20
 N_FOLDS = 5
+LEVELS_PER_DOUBLING = 32
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -56,14 +58,19 @@ def documents_for(wanted: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
 def sampled_texts(docs: DataFrame, max_documents: int, max_bytes: int, seed: int = 0) -> DataFrame:
     """A repeatable random sample of whole texts for fitting a model, bounded in number and in bytes.
 
-    Repeated rows count once. A text that would take more than a tenth of the bytes is passed over.
+    A repeated row appears once. A text that would take more than a tenth of the bytes is passed over.
     """
-    drawn = docs.select(F.xxhash64(F.lit(seed), "doc_id", whole_text()).alias("lot"), whole_text().alias("text"))
+    drawn = docs.select(uniform(F.lit(seed), "doc_id", whole_text()).alias("lot"), whole_text().alias("text"))
     drawn = drawn.where(F.octet_length("text") <= max_bytes // 10)
-    first = drawn.select("lot", F.octet_length("text")).distinct().orderBy("lot").take(max_documents)
-    totals = itertools.accumulate(size for _, size in first)
-    lots = [lot for (lot, _), total in zip(first, totals) if total <= max_bytes]
-    return drawn.where(F.col("lot") <= lots[-1] if lots else F.lit(False)).distinct()
+    # A histogram of the lots on a logarithmic scale finds the cut in one pass, however small a share it keeps.
+    level = F.floor(F.log2(F.col("lot") + 2.0**-53) * LEVELS_PER_DOUBLING)
+    histogram, highest = drawn.groupBy(level).agg(F.count("*"), F.sum(F.octet_length("text"))), -math.inf
+    for step, n_rows, n_bytes in sorted(histogram.collect()):
+        max_documents, max_bytes = max_documents - n_rows, max_bytes - n_bytes
+        if min(max_documents, max_bytes) < 0:
+            break
+        highest = step
+    return drawn.where(level <= highest).distinct()
 
 
 def collected_texts(sample: DataFrame) -> pa.Array:

@@ -76,6 +76,12 @@ def length_partition(fingerprint: Column, threshold: float) -> Column:
     return F.floor(F.log(F.size(fingerprint)) / (ROUNDING - math.log(threshold)))
 
 
+def matches(left: Column, right: Column, threshold: float) -> Column:
+    """Whether two fingerprints are alike to the threshold. Only those of the same or adjacent bands are compared."""
+    are_adjacent = F.abs(length_partition(left, threshold) - length_partition(right, threshold)) <= 1
+    return are_adjacent & (likeness(left, right, at_least=threshold) > 0)
+
+
 def as_text(fingerprint: Column) -> Column:
     """A fingerprint as 16 hex digits per signature."""
     return F.lower(F.array_join(F.transform(fingerprint, lambda signature: F.lpad(F.hex(signature), 16, "0")), ""))
@@ -93,7 +99,7 @@ def compare_versions(
     own, texts = F.col("fingerprint"), {"fingerprint": "text"} | {f"{name}_fingerprint": name for name in versions}
     compared = docs.withColumns({name: spots.of(F.col(text)) for name, text in texts.items()})
     compared = compared.withColumns({f"near_{name}": likeness(own, F.col(f"{name}_fingerprint")) for name in versions})
-    verdicts = {f"{name}_matches": F.col(f"near_{name}") >= threshold for name in versions}
+    verdicts = {f"{name}_matches": matches(own, F.col(f"{name}_fingerprint"), threshold) for name in versions}
     return compared.withColumns(verdicts | {"length_partition": length_partition(own, threshold)})
 
 
@@ -105,9 +111,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, spots: SpotSignat
     documents. A class of null ids only has a null class_id, and no rows give no rows.
     """
     printed = docs.select("doc_id", spots.of(whole_text()).alias("fingerprint"))
-    printed = checkpointed(printed.withColumn("set", F.unhex(F.md5(as_text(F.col("fingerprint"))))))
-    sets = checkpointed(printed.select("set", "fingerprint").dropDuplicates(["set"]))
-    members = printed.select("doc_id", "set", F.size("fingerprint").alias("n_signatures"))
+    printed = checkpointed(printed.withColumn("digest", F.md5(F.to_json("fingerprint"))))
+    sets = checkpointed(printed.dropDuplicates(["digest"]).withColumn("set", F.monotonically_increasing_id()))
+    numbers = sets.select("digest", "set", F.size("fingerprint").alias("n_signatures"))
+    members, sets = skew_join(printed.select("doc_id", "digest"), numbers, "digest"), sets.select("set", "fingerprint")
     labelled = checkpointed(relabelled(members, "set", components(_links(sets, threshold))))
     return with_smallest_id(labelled, "set", "class_id").select("doc_id", "n_signatures", "class_id")
 
@@ -132,19 +139,21 @@ def _links(sets: DataFrame, threshold: float) -> DataFrame:
 def _prefix_postings(sets: DataFrame, threshold: float) -> DataFrame:
     """Rows (list, set), where a list is a signature within two adjacent length partitions.
 
-    Alike sets must share one of their rarest signatures, so each is posted under those only.
+    Alike sets must share one of their rarest signatures, so each is posted under those only. Most
+    sets have enough signatures of their own to be posted nowhere.
     """
-    n_kept = F.floor(F.size("fingerprint") * (1 - threshold + ROUNDING)).cast("int") + 1
+    n_spared = F.ceil(F.size("fingerprint") * (threshold - ROUNDING)).cast("int") - 1
     band = length_partition(F.col("fingerprint"), threshold)
-    entries = sets.select("set", n_kept.alias("n_kept"), band.alias("band"), F.explode("fingerprint").alias("spot"))
-    counted = skew_join(entries, entries.groupBy("spot").count(), "spot")
-    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "spot"))), 1, F.col("n_kept")).alias("rarest")
-    prefixes = counted.groupBy("set", "n_kept", "band").agg(rarest).select("set", "band", F.inline("rarest"))
+    entries = sets.select("set", n_spared.alias("n_spared"), band.alias("band"), F.explode("fingerprint").alias("spot"))
+    shared = skew_join(entries, entries.groupBy("spot").count().where("count > 1"), "spot")
+    n_posted = F.greatest(F.count("*").cast("int") - F.col("n_spared"), F.lit(0))
+    rarest = F.slice(F.sort_array(F.collect_list(F.struct("count", "spot"))), 1, n_posted).alias("rarest")
+    prefixes = shared.groupBy("set", "n_spared", "band").agg(rarest).select("set", "band", F.inline("rarest"))
     lists = F.array(*(F.struct("spot", (F.col("band") + up).alias("band")) for up in (0, 1)))
-    return prefixes.where("count > 1").select(F.explode(lists).alias("list"), "set")
+    return prefixes.select(F.explode(lists).alias("list"), "set")
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     pairs = candidates.where("a != b").select("a", "b").distinct()
     both = skew_join(skew_join(pairs, sets.toDF("a", "left"), "a"), sets.toDF("b", "right"), "b")
-    return both.where(likeness(F.col("left"), F.col("right"), threshold) > 0).select("a", "b")
+    return both.where(matches(F.col("left"), F.col("right"), threshold)).select("a", "b")

@@ -36,6 +36,7 @@ def test_each_stage_takes_effect(spark, sample_corpus, tmp_path):
 @pytest.mark.parametrize("documents", ["odd", "empty"])
 def test_odd_and_empty_corpora_pass_through(spark, documents, request, tmp_path):
     request.getfixturevalue(documents).write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(4, None), (None, 0)], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = spark.createDataFrame([(4, None), (None, 0)], "doc_id bigint, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     sizes = [stage.count() for stage in run_stages(spark, tmp_path, tmp_path / "stages")[:3]]
     assert sizes == ([14, 10, 10] if documents == "odd" else [0, 0, 0])

@@ -61,7 +61,8 @@ def test_crowded_fingerprints_lose_no_connection(spark, settings):
         return ((left ^ right) % 2**64).bit_count() <= settings.max_distance
 
     assert all(close(*link) for link in links)
-    assert smallest_reachable(values, values, lambda *pair: {*pair} in links) == smallest_reachable(values, values, close)
+    by_links = smallest_reachable(values, values, lambda *pair: {*pair} in links)
+    assert by_links == smallest_reachable(values, values, close)
 
 
 @pytest.mark.parametrize("n_partitions", [2, 3, 4])
