@@ -26,8 +26,10 @@ from marquee.session import checkpointed
 # Two movies are similar if their cosine is above this.
 SIMILARITY_FLOOR = 0.6
 UNLIMITED = 2**31 - 1
-# Askers and movies in a tile. At 50 factors that is 24 MB of vectors and a few seconds of work.
-TILE_SHAPE = (10_000, 50_000)
+# Askers and movies in a tile. At 50 factors that is 80 MB of vectors and about a minute of work.
+# Each side is copied once per tile of the other, so large square tiles shuffle least.
+TILE_SHAPE = (100_000, 100_000)
+TEXT_TILE_SHAPE = (10_000, 50_000)
 # Texts with more terms than this on average take up several places in a tile.
 TERMS_PER_SLOT = 100
 
@@ -151,7 +153,7 @@ def cosine_lists(
 
 
 def best_overlaps(
-    queries: DataFrame, postings: DataFrame, floor: float = 0.0, tile_shape: tuple[int, int] = TILE_SHAPE
+    queries: DataFrame, postings: DataFrame, floor: float = 0.0, tile_shape: tuple[int, int] = TEXT_TILE_SHAPE
 ) -> DataFrame:
     """Each query's list `(id, recs)` of the documents with the highest sum of weight products over shared terms.
 

@@ -117,8 +117,10 @@ def tile_inputs(queries: dict, documents: dict, depth: int) -> tuple[pa.Table, p
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.randoms(use_true_random=True), st.integers(1, 60), st.integers(1, 8), st.sampled_from([0.0, 3.0]), st.sampled_from([7, 10**6]))
-def test_pruning_terms_changes_no_list(chance, n_documents, depth, floor, chunk):
+@given(st.integers(), st.integers(1, 60), st.integers(1, 8), st.sampled_from([0.0, 3.0]), st.sampled_from([7, 10**6]))
+def test_pruning_terms_changes_no_list(seed, n_documents, depth, floor, chunk):
+    chance = random.Random(seed)
+
     def bag():
         return {f"t{term}": chance.randint(1, 2) * (1 + term) / 4 for term in range(20) if chance.random() < 0.8**term}
 
