@@ -8,11 +8,11 @@ So texts and their words are never shuffled.
 
 import base64
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,59 +23,36 @@ from marquee.llm.vocabulary import head_words, word_counts
 from marquee.operators.joins import spread
 from marquee.session import cached
 
-# How the public 50k byte-level vocabularies cut a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-NO_MERGE = 2**31 - 1
+# During the fold a token is one number: the rank of merging it with the next, its place in the word, and its id.
+FIELD_BITS = 20
+NO_TOKEN = 2**FIELD_BITS - 1
 # Spark searches a map entry by entry, so the rank map is cut into a prime number of small ones.
 N_RANK_MAPS = 16_381
 
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A vocabulary: each token's rank, which is also its id, and the pattern that cuts texts into words."""
+    """A vocabulary: each token's rank, which is also its id."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes.")
+        if max(self.ranks.values()) >= NO_TOKEN:
+            raise ValueError(f"Ranks must be below {NO_TOKEN}.")
 
     @classmethod
-    def load(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> Self:
+    def load(cls, name: str, folder: str | None = None) -> Self:
         """Read a rank file, with a base-64 token and its rank on each line. The folder defaults to TOKENIZER_DIR."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
+            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def merge(self, word: Column) -> Column:
         """The token ids of one word, given as bytes. Of equally ranked pairs the leftmost merges first."""
-        byte_ids = constant([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
-        single_bytes = F.split(F.decode(word, "ISO-8859-1"), "")
-        unranked, rank_of = F.lit(None).cast("int"), self._pair_ranks()
-
-        def merge_best(state: Column, _: Column) -> Column:
-            """`gaps` has the rank of the merge at each gap before, between and after the ids, or null if it is new."""
-            ids = state["ids"]
-
-            def ranked(gap: Column, i: Column) -> Column:
-                return F.coalesce(gap, rank_of(F.get(ids, i - 1), F.get(ids, i)), F.lit(NO_MERGE))
-
-            def merged(gaps: Column) -> Column:
-                def at(place: Column) -> Column:
-                    token = F.slice(gaps, place, 1)
-                    new_ids = F.concat(F.slice(ids, 1, place - 2), token, F.slice(ids, place + 1, F.size(ids)))
-                    before, after = F.slice(gaps, 1, place - 2), F.slice(gaps, place + 2, F.size(gaps))
-                    return _state(new_ids, F.concat(before, F.array(unranked, unranked), after))
-
-                best = F.array_min(gaps)
-                finished = _state(ids, F.lit(None).cast("array<int>"))
-                return F.when(best < NO_MERGE, let(F.array_position(gaps, best).cast("int"), at)).otherwise(finished)
-
-            return F.when(state["gaps"].isNull(), state).otherwise(let(F.transform(state["gaps"], ranked), merged))
-
-        ids = F.transform(single_bytes, lambda byte: F.get(byte_ids, F.ascii(byte)))
-        start = _state(ids, F.array_repeat(unranked, F.length(word) + 1))
-        return F.aggregate(F.array_repeat(F.lit(0), F.length(word) - 1), start, merge_best)["ids"]
+        byte_ids = constant([self.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
+        ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(byte_ids, F.ascii(byte)))
+        return let(self._pair_ranks(), lambda ranks: let(ids, lambda bytewise: _folded(bytewise, ranks)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. An id without a token is an error; null gives null."""
@@ -90,38 +67,30 @@ class BytePairs:
 
         return F.array_join(F.transform(ids, piece), "").cast("binary")
 
-    def _pair_ranks(self) -> Callable[[Column, Column], Column]:
-        """A lookup of the token that two adjacent ones make, if any."""
-        width = max(self.ranks.values()) + 1
+    def _pair_ranks(self) -> Column:
+        """The literal maps from the ids of two adjacent tokens to that of the token they make."""
         maps: list[dict[int, int]] = [{} for _ in range(N_RANK_MAPS)]
         for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 if token[:cut] in self.ranks and token[cut:] in self.ranks:
-                    pair = self.ranks[token[:cut]] * width + self.ranks[token[cut:]]
+                    pair = (self.ranks[token[:cut]] << FIELD_BITS) + self.ranks[token[cut:]]
                     maps[pair % N_RANK_MAPS][pair] = rank
-        table = constant(maps, "array<map<string,int>>").cast("array<map<bigint,int>>")
-
-        def rank_of(left: Column, right: Column) -> Column:
-            key = left.cast("long") * width + right
-            return F.try_element_at(F.get(table, (key % N_RANK_MAPS).cast("int")), key)
-
-        return rank_of
+        return constant(maps, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>")
 
 
-def encode(docs: DataFrame, vocabulary: BytePairs, max_frequent_words: int = 2**19) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: BytePairs, max_frequent_words: int = 2**20) -> DataFrame:
     """One row per input row: doc_id, and the `ids` of its whole text, without special tokens.
 
     Null and empty texts have no ids, repeated rows are each encoded, and no rows give no rows.
-    Words of over 256 characters are merged with a heap instead of the fold. Neither that nor
+    Words of over 256 bytes are merged with a heap instead of the fold. Neither that nor
     `max_frequent_words`, the bound of the broadcast table, changes any id.
     """
-    pattern = vocabulary.pattern
-    known = _frequent_words(docs, vocabulary, max_frequent_words) | _whole_tokens(vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.ranks))
+    known = _frequent_words(docs, vocabulary, max_frequent_words)
+    shared = docs.sparkSession.sparkContext.broadcast((*known, vocabulary.ranks))
 
     @F.arrow_udf("words array<binary>, order array<int>, runs array<array<int>>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return pretokens.look_up(texts, pattern, *shared.value)
+        return pretokens.look_up(texts, *shared.value)
 
     def assembled(folded: Column) -> Column:
         def with_next_word(run: Column, number: Column) -> Column:
@@ -133,19 +102,44 @@ def encode(docs: DataFrame, vocabulary: BytePairs, max_frequent_words: int = 2**
     return docs.select("doc_id", look_up(whole_text().cast("binary")).alias("text")).select("doc_id", ids.alias("ids"))
 
 
-def _state(ids: Column, gaps: Column) -> Column:
-    return F.struct(ids.alias("ids"), gaps.alias("gaps"))
+def _folded(ids: Column, ranks: Column) -> Column:
+    """Merge the smallest token with the next, again and again. A dummy in front is the smallest once all is merged."""
 
+    def token(place: Column, own_id: Column, next_id: Column) -> Column:
+        pair = F.shiftleft(own_id, FIELD_BITS) + next_id
+        rank = F.coalesce(F.get(ranks, (pair % N_RANK_MAPS).cast("int"))[pair], F.lit(NO_TOKEN))
+        return F.shiftleft(rank, 2 * FIELD_BITS) + place + own_id
+
+    def merge_best(tokens: Column, _: Column) -> Column:
+        def at(number: Column) -> Column:
+            before, best, after = (F.get(tokens, number + offset) for offset in (-2, -1, 1))
+            new_id = F.shiftright(best, 2 * FIELD_BITS)
+            changed = F.array(token(_place(before), _id(before), new_id), token(_place(best), new_id, _id(after)))
+            merged = F.concat(F.slice(tokens, 1, number - 2), changed, F.slice(tokens, number + 2, F.size(tokens)))
+            return F.when(number > 1, merged).otherwise(tokens)
+
+        return let(F.array_position(tokens, F.array_min(tokens)).cast("int"), at)
+
+    with_dummy = F.concat(F.array(F.lit(NO_TOKEN).cast("long")), ids)
+    start = F.transform(with_dummy, lambda own, i: token(F.shiftleft(i.cast("long"), FIELD_BITS), own, F.get(ids, i)))
+    finished = F.aggregate(F.slice(ids, 2, F.size(ids)), start, merge_best)
+    return F.transform(F.slice(finished, 2, F.size(ids)), lambda packed: _id(packed).cast("int"))
 
-def _frequent_words(docs: DataFrame, vocabulary: BytePairs, max_words: int) -> dict[str, bytes]:
-    with cached(word_counts(docs, pretokens.splitter(vocabulary.pattern)).where("count > 1")) as counts:
-        frequent = spread(head_words(counts, max_words), "word")
-        table = frequent.select(F.col("word").cast("string"), vocabulary.merge(F.col("word"))).toArrow()
-    ids = table[1].combine_chunks()
-    data, ends = ids.values.to_numpy().tobytes(), (4 * ids.offsets.to_numpy()).tolist()
-    return {word: data[start:end] for word, start, end in zip(table[0].to_pylist(), ends, ends[1:])}
 
+def _place(token: Column) -> Column:
+    return token.bitwiseAND(NO_TOKEN << FIELD_BITS)
 
-def _whole_tokens(vocabulary: BytePairs) -> dict[str, bytes]:
-    """A word that is a token is that token, even in a vocabulary whose merges wouldn't arrive at it."""
-    return {token.decode(errors="surrogateescape"): pretokens.packed([i]) for token, i in vocabulary.ranks.items()}
+
+def _id(token: Column) -> Column:
+    return token.bitwiseAND(NO_TOKEN)
+
+
+def _frequent_words(docs: DataFrame, vocabulary: BytePairs, max_words: int) -> tuple[pa.Array, pa.Array]:
+    """The tokens and the corpus's frequent words, and the ids of each."""
+    with cached(word_counts(docs, pretokens.counted_words).where("count > 1")) as counts:
+        frequent = spread(head_words(counts, max_words), "word")
+        folded = frequent.select("word", vocabulary.merge(F.col("word")).alias("ids")).toArrow()
+    # A word that is a token is that token, even in a vocabulary whose merges wouldn't arrive at it.
+    tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=folded.schema)
+    known = pa.concat_tables([tokens, folded.filter(~pc.field("word").isin(tokens["word"]))])
+    return known["word"].combine_chunks(), known["ids"].combine_chunks()

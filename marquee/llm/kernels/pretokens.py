@@ -1,53 +1,101 @@
 """Cutting texts into the words that byte-pair encoding treats one by one, and looking up those already encoded."""
 
 import heapq
-from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+# How the public 50k byte-level vocabularies cut a text into words.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes with which a white space character can begin.
+MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 # The fold copies a word once per merge, so its cost grows with the square of the word's length.
-MAX_FOLDED_CHARACTERS = 256
+MAX_FOLDED_BYTES = 256
 
 
-def splitter(pattern: str) -> Callable[[bytes], list[str]]:
-    """A function that cuts a UTF-8 text into the matches of a pattern without groups."""
-    find_all = regex.compile(pattern).findall
-    return lambda text: find_all(text.decode(errors="replace"))
+class Split(NamedTuple):
+    """Texts cut into words.
 
+    The pattern always starts a word at a space that no white space follows. Cutting there is far
+    cheaper than matching, so the pattern only has to run on the distinct chunks in between.
 
-def packed(ids: list[int]) -> bytes:
-    """Token ids in the form in which `look_up` expects them."""
-    return np.array(ids, np.int32).tobytes()
+    Attributes:
+        chunks: For each text, the numbers of its chunks.
+        chunk_words: For each distinct chunk, the numbers of its words.
+        words: The distinct words.
+    """
 
+    chunks: pa.ListArray
+    chunk_words: pa.ListArray
+    words: pa.Array
 
-def look_up(texts: pa.Array, pattern: str, known: dict[str, bytes], ranks: dict[bytes, int]) -> pa.StructArray:
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Split":
+        """Split UTF-8 texts, given as bytes."""
+        joined, ends = b"".join(texts.to_pylist()), np.append(0, np.cumsum(pc.binary_length(texts)))
+        data = np.frombuffer(joined, np.uint8)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[spaces[~MAY_OPEN_SPACE[data[spaces + 1]]]] = is_cut[ends] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
+        chunks, find_words = pieces.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
+        matches = (find_words(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_numpy(False))
+        by_chunk = pa.array(matches, pa.list_(pa.binary()), size=len(chunks.dictionary))
+        words = by_chunk.values.dictionary_encode()
+        by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, ends), chunks.indices)
+        return cls(by_text, pa.ListArray.from_arrays(by_chunk.offsets, words.indices), words.dictionary)
+
+
+def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of the texts, and how often each occurs."""
+    chunks, chunk_words, words = Split.of(texts)
+    times = np.bincount(chunks.values, minlength=len(chunk_words)).repeat(np.diff(chunk_words.offsets))
+    return words, np.bincount(chunk_words.values, times).astype(np.int64)
+
+
+def look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray, ranks: dict[bytes, int]) -> pa.StructArray:
     """For each text: its distinct `words` that aren't known, their `order` in it, and the `runs` of ids around them."""
-    split = splitter(pattern)
-    runs, n_runs, new_words, orders = [], [], [], []
-    for text in texts.to_pylist():
-        words = split(text)
-        codes = [*map(known.get, words), None]
-        numbers: dict[str, int] = {}
-        order, start, at = [], 0, 0
-        while (at := codes.index(None, at)) < len(words):
-            if len(words[at]) > MAX_FOLDED_CHARACTERS:
-                codes[at] = packed(merge_long_word(words[at].encode(), ranks))
-                continue
-            order.append(numbers.setdefault(words[at], len(numbers)))
-            runs.append(b"".join(codes[start:at]))
-            start = at = at + 1
-        runs.append(b"".join(codes[start:at]))
-        n_runs.append(len(order) + 1)
-        new_words.append(list(numbers))
-        orders.append(order)
-
-    ids = pa.array(np.frombuffer(b"".join(runs), np.int32))
-    by_run = pa.ListArray.from_arrays(np.cumsum([0, *map(len, runs)]) // 4, ids)
-    by_text = pa.ListArray.from_arrays(np.cumsum([0, *n_runs]), by_run)
-    columns = pa.array(new_words, pa.list_(pa.binary())), pa.array(orders, pa.list_(pa.int32())), by_text
-    return pa.StructArray.from_arrays(columns, ["words", "order", "runs"])
+    chunks, chunk_words, words = Split.of(texts)
+    by_text = _expanded(chunks, _expanded(chunk_words, _ids_or_marks(words, known_words, known_ids, ranks)))
+    ids, text_ends = by_text.values.to_numpy(), by_text.offsets.to_numpy()
+    marks = np.flatnonzero(ids < 0)
+    marks_before = np.searchsorted(marks, text_ends)
+    run_ends = np.sort(np.concatenate([text_ends - marks_before, marks - np.arange(len(marks))]))
+
+    rows = np.arange(len(texts)).repeat(np.diff(marks_before))
+    distinct, numbers = np.unique(rows << 32 | ~ids[marks], return_inverse=True)
+    words_before = np.searchsorted(distinct >> 32, np.arange(len(texts) + 1))
+    columns = {
+        "words": (words_before, words.take(distinct & 0xFFFFFFFF)),
+        "order": (marks_before, pa.array(numbers - words_before[rows], pa.int32())),
+        "runs": (marks_before + np.arange(len(texts) + 1), pa.ListArray.from_arrays(run_ends, ids[ids >= 0])),
+    }
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(*parts) for parts in columns.values()], list(columns))
+
+
+def _ids_or_marks(words: pa.Array, known_words: pa.Array, known_ids: pa.ListArray, ranks: dict[bytes, int]) -> pa.Array:
+    """Each word's ids. A word that is left to the fold gets the complement of its number instead."""
+    places = pc.index_in(known_words, words).fill_null(-1).to_numpy()
+    hits, source = np.flatnonzero(places >= 0), np.full(len(words), -1)
+    source[places[hits]] = np.arange(len(hits))
+    missing = np.flatnonzero(source < 0)
+    source[missing] = len(hits) + np.arange(len(missing))
+    others = [
+        merge_long_word(word, ranks) if len(word) > MAX_FOLDED_BYTES else [~number]
+        for number, word in zip(missing.tolist(), words.take(missing).to_numpy(False))
+    ]
+    ids = pa.list_(pa.int32())
+    return pa.concat_arrays([known_ids.take(hits).cast(ids), pa.array(others, ids)]).take(source)
+
+
+def _expanded(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:
+    """For each list of numbers, the concatenation of the lists that they name."""
+    named = lists.take(numbers.values)
+    return pa.ListArray.from_arrays(named.offsets.take(numbers.offsets), named.values)
 
 
 def merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:

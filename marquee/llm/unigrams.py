@@ -2,6 +2,7 @@
 
 import itertools
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,11 @@ def unigram_scores(docs: DataFrame, training: DataFrame, max_head_words: int = 2
         # No word is empty, so the empty string can stand for the end.
         return [*text.lower().split(), b""]
 
-    counts = checkpointed(word_counts(training, tokens))
+    def count(texts: pa.Array) -> tuple[list[bytes], list[int]]:
+        found = Counter(itertools.chain.from_iterable(map(tokens, texts.to_pylist())))
+        return list(found), list(found.values())
+
+    counts = checkpointed(word_counts(training, count))
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     head = head_words(counts, max_head_words).toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(dict(zip(head["word"].to_pylist(), head["count"].to_pylist())))

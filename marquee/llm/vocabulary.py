@@ -1,40 +1,24 @@
 """Exact word counts of a corpus, and the bounded head of them that every task can hold."""
 
 import math
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import bound_arrow_batches, whole_text
+from marquee.llm.corpus import LEVELS_PER_DOUBLING, bound_arrow_batches, whole_text
 
-MAX_WORDS_IN_TASK = 2**19
-LEVELS_PER_DOUBLING = 8
 
+def word_counts(docs: DataFrame, count: Callable[[pa.Array], Sequence]) -> DataFrame:
+    """Every distinct word, as bytes, and its count. `count` gives those two columns for a batch of UTF-8 texts.
 
-def word_counts(docs: DataFrame, split: Callable[[bytes], list[bytes] | list[str]]) -> DataFrame:
-    """Every distinct word, as bytes, and its count. `split` cuts a UTF-8 text into words.
-
-    Tasks count before the shuffle, so a frequent word leaves each of them in a single row.
+    Tasks add up their batches before the shuffle, so a frequent word leaves each of them in a single row.
     """
     bound_arrow_batches(docs.sparkSession)
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-
-        def flush() -> pa.RecordBatch:
-            columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.record_batch(columns, ["word", "count"])
-
-        for batch in batches:
-            for text in batch[0].to_pylist():
-                counts.update(split(text))
-            if len(counts) > MAX_WORDS_IN_TASK:
-                yield flush()
-        yield flush()
+        return (pa.record_batch(list(count(batch[0])), ["word", "count"]) for batch in batches)
 
     counted = docs.select(whole_text().cast("binary")).mapInArrow(count_task, "word binary, count bigint")
     return counted.groupBy("word").agg(F.sum("count").alias("count"))

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, queries
+from marquee.llm.kernels.pretokens import SPLIT_PATTERN
 from tests.llm.support import ODD_DOCUMENTS, corpus, in_any_order, rows_of
 
 
@@ -24,7 +25,7 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, odd, vocabulary, max_f
     more = list(enumerate(texts, 100))
     encoded = bpe.encode(odd.unionByName(corpus(spark, more), True), vocabulary, max_frequent_words)
 
-    library = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     whole = [(row[0], row[1] or "") for row in ODD_DOCUMENTS + more]
     expected = [(doc_id, library.encode_ordinary(text), text.encode()) for doc_id, text in whole]
     assert rows_of(encoded.withColumn("decoded", vocabulary.decode(F.col("ids")))) == in_any_order(expected)
