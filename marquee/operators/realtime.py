@@ -180,11 +180,11 @@ def next_candidates(triggers: DataFrame, rated: DataFrame, lists: DataFrame, n_u
     No more entries can be struck out than the user has `rated` rows, so the head to look at is known
     beforehand, and the work is that of reading those rows.
     """
-    seen = rated.selectExpr("uid", "mid AS rid").join(_near_at_hand(triggers, n_users), "uid", "left_semi")
+    seen = skew_join(rated.selectExpr("uid", "mid AS rid"), _near_at_hand(triggers, n_users), "uid", "left_semi")
     depths = triggers.join(seen.groupBy("uid").count(), "uid", "left").fillna({"count": 0})
     depth = F.least(F.col("count") + N_CANDIDATES, F.size("recs")).cast("int")
-    heads = unpack(lists.join(_near_at_hand(depths, n_users), "mid"), depth).selectExpr("uid", "rid", "rank AS place")
-    unseen = heads.join(seen, ["uid", "rid"], "left_anti")
+    heads = unpack(skew_join(_near_at_hand(depths, n_users), lists, "mid"), depth)
+    unseen = heads.selectExpr("uid", "rid", "rank AS place").join(seen, ["uid", "rid"], "left_anti")
     return top_per_key(unseen, ["uid"], ["place"], N_CANDIDATES).select("uid", "rid")
 
 

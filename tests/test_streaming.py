@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from marquee.operators.rating_log import FIRST_COUNTED_SEQ
 from marquee.plans import maintenance_sql, realtime_sql
+from marquee.plans.maintenance import append_tags, update_search_tags
 from marquee.plans.realtime import backfill_recent_ratings, format_rating_log
+from marquee.plans.search import search_postings
 from marquee.sources import tables
 from marquee.sources.lookup import Layout
 from marquee.sources.neighbours import read_neighbours
@@ -212,6 +214,12 @@ def test_appended_events_are_logged_and_relayed_once_to_the_callers_sink(spark,
     assert rows_of(relayed) == rows_of(sent) == [(1, "8|1|4.0|9"), (2, "8|2|4.0|9")]
 
 
+def test_the_tag_stream_and_the_batch_jobs_never_apply_the_same_tag_twice(spark, site, duck, tmp_path):
+    for job in (search_postings, append_tags, update_search_tags, changes.stream_search_index, append_tags):
+        job(spark, site, str(tmp_path))
+    assert_matches_sql(changes.ingest_tag_stream(spark, site, str(tmp_path)), duck, changes_sql.TAGGED_MOVIES)
+
+
 def test_other_tables_replace_the_input_only_on_request(spark, tmp_path):
     put(tmp_path, tables.RATINGS, [])
     put(tmp_path, EVENTS, [(1, 10, 1, 4.0, 1)])
@@ -274,6 +282,28 @@ def test_retraining_sees_the_live_ratings_and_rescores_every_list(spark, site, d
     assert_matches_sql(Store(spark, str(tmp_path)).read(tables.USER_FACTORS).select("uid"), duck, raters)
 
 
+def test_events_are_served_while_the_lists_are_being_rescored(spark, tmp_path, monkeypatch):
+    put(tmp_path, tables.MOVIES, [(mid, *[None] * 9) for mid in range(3)])
+    put(tmp_path, tables.RATINGS, [(1, mid, 4.0, 0) for mid in range(3)])
+    put(tmp_path, tables.NEIGHBOURS, [])
+    put(tmp_path, EVENTS, [(1, 10, 0, 4.0, 1)])
+    store = Store(spark, str(tmp_path / "output"))
+    save_model, rescore_all = recommendations.store_model, recommendations.Recommender.rescore_all
+
+    def save_and_let_an_event_arrive(*arguments):
+        save_model(*arguments)
+        put(tmp_path, EVENTS, [(2, 20, 1, 4.0, 2)])
+
+    def rescore_after_that_event(*arguments):
+        wait_until(lambda: not store.read(tables.LIVE_LISTS).where("uid = 20 AND size(recs) > 0").isEmpty())
+        rescore_all(*arguments, users_per_step=1)
+
+    monkeypatch.setattr(recommendations, "store_model", save_and_let_an_event_arrive)
+    monkeypatch.setattr(recommendations.Recommender, "rescore_all", rescore_after_that_event)
+    entries = recommendations.stream_with_model_refresh(spark, str(tmp_path), store.root)
+    assert rows_of(entries.select("uid", "rid")) == [(10, 1), (10, 2), (20, 0), (20, 2)]
+
+
 def test_a_running_stream_loses_no_event_across_a_retraining(spark, site, duck, tmp_path):
     source, store = copy_without(site, EVENTS, tmp_path / "source"), Store(spark, str(tmp_path / "output"))
     before, after = shuffled_parts(duck, EVENTS, 2)
