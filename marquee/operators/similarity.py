@@ -13,12 +13,12 @@ from typing import Self
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.kernels.arrays import normalised
 from marquee.kernels.overlaps import sparse_tile
-from marquee.kernels.tiles import LISTS_SCHEMA, dense_tile
+from marquee.kernels.tiles import LAST_DECIMAL, LISTS_SCHEMA, dense_tile
 from marquee.operators.joins import numbered_groups, skew_join, union_all
 from marquee.operators.ranking import best_first, first, or_empty
 from marquee.session import checkpointed
@@ -157,8 +157,9 @@ def best_overlaps(
 ) -> DataFrame:
     """Each query's list `(id, recs)` of the documents with the highest sum of weight products over shared terms.
 
-    A row travels only to tiles in which the other side has its term. So a rare term costs what it
-    would in a join, while a term that most documents hold is spread over all tiles.
+    A query is first scored in the one grid column where its rarest term is most at home. That sets a
+    bar, and it then visits only the columns with a term that it needs in order to reach the bar.
+    Postings travel only to the tiles in which a query has their term.
 
     Args:
         queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
@@ -170,9 +171,30 @@ def best_overlaps(
     queries = queries.select("id", "term", "weight", "depth", grid.row_of("id").alias("row"))
     postings = postings.withColumn("column", grid.column_of("id"))
     holders = postings.groupBy("term", "column").agg(F.collect_list(F.struct("id", "weight")).alias("holders"))
-    routed_holders = skew_join(holders, queries.select("term", "row").distinct(), "term")
+
+    def match(visiting: DataFrame) -> DataFrame:
+        wanted = skew_join(holders, visiting.select("term", "row", "column").distinct(), ["term", "column"])
+        return grid.match(partial(sparse_tile, floor=floor), visiting, wanted).drop("n_matches")
+
     if grid.n_columns == 1:
-        routed_queries = queries.withColumn("column", F.lit(0))
-    else:
-        routed_queries = skew_join(queries, postings.select("term", "column").distinct(), "term")
-    return grid.match(partial(sparse_tile, floor=floor), routed_queries, routed_holders).drop("n_matches")
+        return match(queries.withColumn("column", F.lit(0)))
+    holders = checkpointed(holders)
+    return match(queries.join(checkpointed(_visits(queries, holders, match)), "id"))
+
+
+def _visits(queries: DataFrame, holders: DataFrame, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The pairs `(id, column)` in which a query can find an entry of its list."""
+    n_holders = F.size("holders")
+    terms = holders.groupBy("term").agg(
+        F.sum(n_holders).alias("n_holders"),
+        F.max(F.array_max("holders.weight")).alias("ceiling"),
+        F.max_by("column", F.struct(n_holders, "column")).alias("home"),
+    )
+    asked = checkpointed(skew_join(queries, terms, "term"))
+    homes = asked.groupBy("id").agg(F.min_by("home", F.struct("n_holders", "term")).alias("column"))
+    scouted = match(queries.join(homes, "id")).selectExpr("id", "size(recs) AS n_found", "array_min(recs.r) AS bar")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("n_holders"), "term")
+    reach = F.sum(F.col("weight") * F.col("ceiling")).over(commonest_first)
+    rated = asked.withColumn("reach", reach * (1 + LAST_DECIMAL) + 2 * LAST_DECIMAL).join(scouted, "id", "left")
+    needed = rated.where("n_found IS NULL OR n_found < depth OR reach >= bar")
+    return skew_join(needed, holders.select("term", "column"), "term").select("id", "column").distinct()

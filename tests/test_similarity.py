@@ -147,6 +147,20 @@ def test_a_term_that_every_document_holds_does_not_make_every_pair_a_candidate()
     assert sum(n_pairs) <= 20 * len(documents)
 
 
+def test_a_term_that_every_document_holds_sends_no_query_to_every_column(spark, monkeypatch):
+    terms = "inline(array(('the', 0.01D), (string(id DIV 2), 1D))) AS (term, weight)"
+    documents, plan_visits, visits = spark.range(200).selectExpr("id", terms), similarity._visits, []
+
+    def recording(*arguments):
+        visits.append(plan_visits(*arguments))
+        return visits[0]
+
+    monkeypatch.setattr(similarity, "_visits", recording)
+    lists = similarity.best_overlaps(documents.selectExpr("*", "1 AS depth"), documents, tile_shape=(200, 10))
+    assert rows_of(unpack(lists)) == [(id_, 1, id_ - id_ % 2, 1.0001) for id_ in range(200)]
+    assert visits[0].count() <= 2 * 200
+
+
 def test_joining_on_thirds_finds_every_close_term(spark, duck):
     chance = random.Random(5)
     words = sorted({"".join(chance.choices("ab", k=chance.randint(1, 10))) for _ in range(300)})
