@@ -8,11 +8,11 @@ So texts and their words are never shuffled.
 
 import base64
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +48,20 @@ class BytePairs:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
+    def with_ranks(self, rows: DataFrame) -> DataFrame:
+        """Add the column `ranks` that `merge` needs. The optimizer moves it into the fold, so no row ever holds it.
+
+        The literal passes through a subquery of one row. That packs it into one buffer, which tasks load
+        quickly, and keeps its megabytes out of every description of the plan.
+        """
+        literal = rows.sparkSession.sql("VALUES (0)").select(self._pair_ranks().alias("pair_ranks"))
+        return rows.withColumn("ranks", literal.scalar())
+
     def merge(self, word: Column) -> Column:
         """The token ids of one word, given as bytes. Of equally ranked pairs the leftmost merges first."""
         byte_ids = constant([self.ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
         ids = F.transform(F.split(F.decode(word, "ISO-8859-1"), ""), lambda byte: F.get(byte_ids, F.ascii(byte)))
-        return let(self._pair_ranks(), lambda ranks: let(ids, lambda bytewise: _folded(bytewise, ranks)))
+        return let(ids, lambda bytewise: let(F.col("ranks"), lambda ranks: _folded(bytewise, ranks)))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. An id without a token is an error; null gives null."""
@@ -86,20 +95,22 @@ def encode(docs: DataFrame, vocabulary: BytePairs, max_frequent_words: int = 2**
     `max_frequent_words`, the bound of the broadcast table, changes any id.
     """
     known = _frequent_words(docs, vocabulary, max_frequent_words)
-    shared = docs.sparkSession.sparkContext.broadcast((*known, vocabulary.ranks))
+    shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.ranks))
 
-    @F.arrow_udf("words array<binary>, order array<int>, runs array<array<int>>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        return pretokens.look_up(texts, *shared.value)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"doc_id": batch[0]} | pretokens.look_up(batch[1], *shared.value))
 
     def assembled(folded: Column) -> Column:
         def with_next_word(run: Column, number: Column) -> Column:
             return F.when(number.isNull(), run).otherwise(F.concat(run, F.get(folded, number)))
 
-        return F.flatten(F.zip_with("text.runs", "text.order", with_next_word))
+        return F.flatten(F.zip_with("runs", "order", with_next_word))
 
-    ids = let(F.transform("text.words", lambda word: vocabulary.merge(word)), assembled)
-    return docs.select("doc_id", look_up(whole_text().cast("binary")).alias("text")).select("doc_id", ids.alias("ids"))
+    ids = let(F.transform("words", lambda word: vocabulary.merge(word)), assembled)
+    schema = f"doc_id {dict(docs.dtypes)['doc_id']}, words array<binary>, order array<int>, runs array<array<int>>"
+    looked_up = docs.select("doc_id", whole_text().cast("binary")).mapInArrow(look_up, schema)
+    return vocabulary.with_ranks(looked_up).select("doc_id", ids.alias("ids"))
 
 
 def _folded(ids: Column, ranks: Column) -> Column:
@@ -134,12 +145,11 @@ def _id(token: Column) -> Column:
     return token.bitwiseAND(NO_TOKEN)
 
 
-def _frequent_words(docs: DataFrame, vocabulary: BytePairs, max_words: int) -> tuple[pa.Array, pa.Array]:
-    """The tokens and the corpus's frequent words, and the ids of each."""
+def _frequent_words(docs: DataFrame, vocabulary: BytePairs, max_words: int) -> pa.Table:
+    """The corpus's frequent words and then the tokens, with the ids of each. Of two entries the later counts."""
     with cached(word_counts(docs, pretokens.counted_words).where("count > 1")) as counts:
-        frequent = spread(head_words(counts, max_words), "word")
+        frequent = vocabulary.with_ranks(spread(head_words(counts, max_words), "word"))
         folded = frequent.select("word", vocabulary.merge(F.col("word")).alias("ids")).toArrow()
     # A word that is a token is that token, even in a vocabulary whose merges wouldn't arrive at it.
     tokens = pa.table([list(vocabulary.ranks), [[rank] for rank in vocabulary.ranks.values()]], schema=folded.schema)
-    known = pa.concat_tables([tokens, folded.filter(~pc.field("word").isin(tokens["word"]))])
-    return known["word"].combine_chunks(), known["ids"].combine_chunks()
+    return pa.concat_tables([folded, tokens])

@@ -55,6 +55,11 @@ class Classifier(NamedTuple):
         return pa.array(sigmoid(passages(texts, self.vocabulary).logits(self.weights)[0]))
 
 
+def untrained(prior: float) -> Classifier:
+    """The classifier that gives every text the prior."""
+    return Classifier(Vocabulary(np.zeros(0, np.uint64)), np.array([np.log(prior / (1 - prior))]))
+
+
 def fit(positives: pa.Array, unlabelled: pa.Array, prior: float, decay: float = 1e-6, n_steps: int = 150) -> Classifier:
     """Minimise prior * R+(positives) + max(0, R-(unlabelled) - prior * R-(positives)) under the sigmoid loss.
 
@@ -62,7 +67,7 @@ def fit(positives: pa.Array, unlabelled: pa.Array, prior: float, decay: float =
     below zero, the model is memorising the positives, and the step climbs back on that term alone.
     """
     if not len(positives) or not len(unlabelled):
-        return Classifier(Vocabulary(np.zeros(0, np.uint64)), np.array([np.log(prior / (1 - prior))]))
+        return untrained(prior)
     vocabulary, lift = _telling_features(positives, unlabelled, prior)
     known, mixed = passages(positives, vocabulary), passages(unlabelled, vocabulary)
     tolerance = 0.5 * np.sqrt(prior * (1 - prior) / len(unlabelled))

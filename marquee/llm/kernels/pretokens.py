@@ -57,10 +57,10 @@ def counted_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.bincount(chunk_words.values, times).astype(np.int64)
 
 
-def look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray, ranks: dict[bytes, int]) -> pa.StructArray:
+def look_up(texts: pa.Array, known: pa.Table, ranks: dict[bytes, int]) -> dict[str, pa.Array]:
     """For each text: its distinct `words` that aren't known, their `order` in it, and the `runs` of ids around them."""
     chunks, chunk_words, words = Split.of(texts)
-    by_text = _expanded(chunks, _expanded(chunk_words, _ids_or_marks(words, known_words, known_ids, ranks)))
+    by_text = _expanded(chunks, _expanded(chunk_words, _ids_or_marks(words, known, ranks)))
     ids, text_ends = by_text.values.to_numpy(), by_text.offsets.to_numpy()
     marks = np.flatnonzero(ids < 0)
     marks_before = np.searchsorted(marks, text_ends)
@@ -74,14 +74,14 @@ def look_up(texts: pa.Array, known_words: pa.Array, known_ids: pa.ListArray, ran
         "order": (marks_before, pa.array(numbers - words_before[rows], pa.int32())),
         "runs": (marks_before + np.arange(len(texts) + 1), pa.ListArray.from_arrays(run_ends, ids[ids >= 0])),
     }
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(*parts) for parts in columns.values()], list(columns))
+    return {name: pa.ListArray.from_arrays(*parts) for name, parts in columns.items()}
 
 
-def _ids_or_marks(words: pa.Array, known_words: pa.Array, known_ids: pa.ListArray, ranks: dict[bytes, int]) -> pa.Array:
+def _ids_or_marks(words: pa.Array, known: pa.Table, ranks: dict[bytes, int]) -> pa.Array:
     """Each word's ids. A word that is left to the fold gets the complement of its number instead."""
-    places = pc.index_in(known_words, words).fill_null(-1).to_numpy()
+    places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()
     hits, source = np.flatnonzero(places >= 0), np.full(len(words), -1)
-    source[places[hits]] = np.arange(len(hits))
+    np.maximum.at(source, places[hits], np.arange(len(hits)))
     missing = np.flatnonzero(source < 0)
     source[missing] = len(hits) + np.arange(len(missing))
     others = [
@@ -89,7 +89,8 @@ def _ids_or_marks(words: pa.Array, known_words: pa.Array, known_ids: pa.ListArra
         for number, word in zip(missing.tolist(), words.take(missing).to_numpy(False))
     ]
     ids = pa.list_(pa.int32())
-    return pa.concat_arrays([known_ids.take(hits).cast(ids), pa.array(others, ids)]).take(source)
+    found = known["ids"].filter(places >= 0).cast(ids)
+    return pa.concat_arrays([*found.chunks, pa.array(others, ids)]).take(source)
 
 
 def _expanded(numbers: pa.ListArray, lists: pa.ListArray) -> pa.ListArray:

@@ -5,13 +5,16 @@ Given the share of toxic documents in the corpus, unlabelled text can stand in f
 is fitted on a bounded sample; scoring is one pass over the whole texts, without a shuffle.
 """
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import bound_arrow_batches, collected_texts, sampled_texts, whole_text
+from marquee.llm.corpus import bound_arrow_batches, sampled_texts, whole_text
 from marquee.llm.kernels import positive_unlabelled
 from marquee.llm.kernels.positive_unlabelled import Classifier
+from marquee.llm.kernels.words import Vocabulary
 
 THRESHOLD = 0.5
 
@@ -32,10 +35,21 @@ def fit_toxicity(
     if not 0 < prior < 1:
         raise ValueError(f"The share of toxic documents must lie between 0 and 1, not at {prior}.")
     known, mixed = (
-        collected_texts(sampled_texts(docs, bound, bound * bytes_per_document))
-        for docs, bound in ((confirmed, max_confirmed), (unlabelled, max_unlabelled))
+        sampled_texts(docs, bound, bound * bytes_per_document).withColumn("is_confirmed", F.lit(is_confirmed))
+        for docs, bound, is_confirmed in ((confirmed, max_confirmed, True), (unlabelled, max_unlabelled, False))
     )
-    return positive_unlabelled.fit(known, mixed, prior)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        in_order, is_confirmed = sample.sort_by("lot"), pc.field("is_confirmed")
+        texts = (in_order.filter(part)["text"].combine_chunks() for part in (is_confirmed, ~is_confirmed))
+        vocabulary, weights = positive_unlabelled.fit(*texts, prior)
+        return pa.table({"features": [vocabulary.hashes.view(np.int64)], "weights": [weights]})
+
+    # The bounded sample goes to one task, so that only the small model comes back.
+    fitted = known.union(mixed).groupBy().applyInArrow(fit, "features array<bigint>, weights array<double>").collect()
+    if not fitted:
+        return positive_unlabelled.untrained(prior)
+    return Classifier(Vocabulary(np.array(fitted[0].features, np.int64).view(np.uint64)), np.array(fitted[0].weights))
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

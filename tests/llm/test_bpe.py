@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marquee.llm import bpe, queries
 from marquee.llm.kernels.pretokens import SPLIT_PATTERN
 from tests.llm.support import ODD_DOCUMENTS, corpus, in_any_order, rows_of
+from tests.support import executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +39,12 @@ def test_decoding_keeps_broken_utf8_and_rejects_unknown_ids(spark, vocabulary):
         spark.range(1).select(vocabulary.decode(F.lit([99_999]))).collect()
 
 
+def test_no_row_carries_the_ranks_and_no_documents_give_no_rows(empty, vocabulary):
+    encoded = bpe.encode(empty, vocabulary)
+    assert "AS ranks" not in executed_plan(encoded)
+    assert encoded.collect() == []
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError):
         bpe.BytePairs({b"a": 0})
