@@ -1,6 +1,7 @@
 """Cutting texts into the words that byte-pair encoding treats one by one, and looking up those already encoded."""
 
 import heapq
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,8 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white space character can begin.
 MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+SINGLE_WORD = r"^ ?\pL+$"
 # The fold copies a word once per merge, so its cost grows with the square of the word's length.
 MAX_FOLDED_BYTES = 256
 
@@ -19,8 +22,9 @@ MAX_FOLDED_BYTES = 256
 class Split(NamedTuple):
     """Texts cut into words.
 
-    The pattern always starts a word at a space that no white space follows. Cutting there is far
-    cheaper than matching, so the pattern only has to run on the distinct chunks in between.
+    The pattern always starts a word at a space before a visible character, and at a comma or full
+    stop after a letter. Cutting there is far cheaper than matching, so the pattern only has to run on
+    the distinct chunks in between, and of those only on the few that aren't plainly one word.
 
     Attributes:
         chunks: For each text, the numbers of its chunks.
@@ -38,13 +42,15 @@ class Split(NamedTuple):
         joined, ends = b"".join(texts.to_pylist()), np.append(0, np.cumsum(pc.binary_length(texts)))
         data = np.frombuffer(joined, np.uint8)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
+        stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~MAY_OPEN_SPACE[data[spaces + 1]]]] = is_cut[ends] = True
+        is_cut[ends] = True
+        is_cut[spaces[~MAY_OPEN_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+        is_cut[stops[IS_LETTER[data[stops - 1]]]] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(joined)])
-        chunks, find_words = pieces.dictionary_encode(), regex.compile(SPLIT_PATTERN).findall
-        matches = (find_words(chunk.decode(errors="replace")) for chunk in chunks.dictionary.to_numpy(False))
-        by_chunk = pa.array(matches, pa.list_(pa.binary()), size=len(chunks.dictionary))
+        chunks = pieces.dictionary_encode()
+        by_chunk = _matches(chunks.dictionary)
         words = by_chunk.values.dictionary_encode()
         by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, ends), chunks.indices)
         return cls(by_text, pa.ListArray.from_arrays(by_chunk.offsets, words.indices), words.dictionary)
@@ -77,6 +83,15 @@ def look_up(texts: pa.Array, known: pa.Table, ranks: dict[bytes, int]) -> dict[s
     return {name: pa.ListArray.from_arrays(*parts) for name, parts in columns.items()}
 
 
+def _matches(chunks: pa.Array) -> pa.ListArray:
+    """The words of each chunk."""
+    is_single = pc.match_substring_regex(chunks.view(pa.string()), SINGLE_WORD).to_numpy(False)
+    singles, find_words = chunks.filter(is_single), regex.compile(SPLIT_PATTERN).findall
+    others = [find_words(chunk.decode(errors="replace")) for chunk in chunks.filter(~is_single).to_numpy(False)]
+    both = pa.array(others, pa.list_(pa.binary())), pa.ListArray.from_arrays(np.arange(len(singles) + 1), singles)
+    return pa.concat_arrays(both).take(np.where(is_single, len(others) + is_single.cumsum(), (~is_single).cumsum()) - 1)
+
+
 def _ids_or_marks(words: pa.Array, known: pa.Table, ranks: dict[bytes, int]) -> pa.Array:
     """Each word's ids. A word that is left to the fold gets the complement of its number instead."""
     places = pc.index_in(known["word"], words).fill_null(-1).to_numpy()

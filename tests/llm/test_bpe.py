@@ -1,12 +1,16 @@
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marquee.llm import bpe, queries
-from marquee.llm.kernels.pretokens import SPLIT_PATTERN
+from marquee.llm.kernels.pretokens import SPLIT_PATTERN, Split
 from tests.llm.support import ODD_DOCUMENTS, corpus, in_any_order, rows_of
 from tests.support import executed_plan
 
@@ -32,6 +36,14 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, odd, vocabulary, max_f
     assert rows_of(encoded.withColumn("decoded", vocabulary.decode(F.col("ids")))) == in_any_order(expected)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text("as'l.,! \n\t7é中\x1c\x85\xa0\u1680\u2003\u3000’"), min_size=1, max_size=5))
+def test_cutting_into_chunks_first_gives_the_words_of_the_pattern(texts):
+    chunks, chunk_words, words = (part.to_pylist() for part in Split.of(pa.array(texts, pa.binary())))
+    found = [[words[word].decode() for chunk in text for word in chunk_words[chunk]] for text in chunks]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_decoding_keeps_broken_utf8_and_rejects_unknown_ids(spark, vocabulary):
     ids = F.lit([vocabulary.ranks[b"\xff"], vocabulary.ranks[b"\xc3"]])
     assert spark.range(1).select(vocabulary.decode(ids)).first()[0] == b"\xff\xc3"
