@@ -18,6 +18,8 @@ from marquee.llm.corpus import bound_arrow_batches, whole_text
 from marquee.llm.kernels import context_mixing
 from marquee.llm.kernels.context_mixing import Experience, Predictor
 
+# A small corpus is still split among up to this many learners, so that it isn't left to one core.
+FEW_LEARNERS = 6
 N_SECTIONS = 256
 SECTION_SCHEMA = "section int, values binary"
 
@@ -30,8 +32,8 @@ def train_mixer(docs: DataFrame, bytes_per_learner: int = 2**26, max_learners: i
     """
     bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64("doc_id", whole_text()).alias("lot"), whole_text().cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 1
-    n_learners = min(math.ceil(n_bytes / bytes_per_learner), max_learners)
+    shares = (texts.agg(F.sum(F.length("text"))).first()[0] or 1) / bytes_per_learner
+    n_learners = min(max(math.ceil(shares), min(math.ceil(shares * FEW_LEARNERS**2), FEW_LEARNERS)), max_learners)
     dealt = texts.repartitionById(n_learners, F.pmod("lot", F.lit(n_learners)).cast("int")).sortWithinPartitions("lot")
 
     def packed(section: int, values: np.ndarray) -> pa.RecordBatch:

@@ -1,11 +1,10 @@
 """The smoothed unigram model that a language model has to be read against."""
 
-import itertools
 import math
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,29 +25,37 @@ def unigram_scores(docs: DataFrame, training: DataFrame, max_head_words: int = 2
     takes the hot keys out of the join that looks up all others.
     """
 
-    def tokens(text: bytes) -> list[bytes]:
-        # No word is empty, so the empty string can stand for the end.
-        return [*text.lower().split(), b""]
+    def tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All tokens of a batch and the row of each. No word is empty, so the empty string can stand for the end."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
+        pieces = split.flatten().view(pa.binary())
+        is_word = pc.binary_length(pieces).to_numpy() > 0
+        found = pa.concat_arrays([pieces.filter(is_word), pa.array([b""] * len(texts), pa.binary())])
+        return found.dictionary_encode(), np.append(split.value_parent_indices().filter(is_word), np.arange(len(texts)))
 
-    def count(texts: pa.Array) -> tuple[list[bytes], list[int]]:
-        found = Counter(itertools.chain.from_iterable(map(tokens, texts.to_pylist())))
-        return list(found), list(found.values())
+    def count(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        found, _ = tokens(texts)
+        return found.dictionary, np.bincount(found.indices)
 
     counts = checkpointed(word_counts(training, count))
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     head = head_words(counts, max_head_words).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(head["word"].to_pylist(), head["count"].to_pylist())))
+    shared = docs.sparkSession.sparkContext.broadcast((head["word"].combine_chunks(), head["count"].to_numpy()))
 
     @F.arrow_udf("n_tokens bigint, log_counts double, rare array<binary>")
     def look_up(texts: pa.Array) -> pa.Array:
-        n_tokens, log_counts, rare = [], [], []
-        for words in map(tokens, texts.to_pylist()):
-            found = np.fromiter(map(shared.value.get, words, itertools.repeat(0)), np.int64, len(words))
-            n_tokens.append(len(words))
-            log_counts.append(np.log10(found + SMOOTHING).sum())
-            rare.append([words[at] for at in np.flatnonzero(found == 0).tolist()])
-        columns = map(pa.array, (n_tokens, log_counts, rare), (pa.int64(), pa.float64(), pa.list_(pa.binary())))
-        return pa.StructArray.from_arrays(list(columns), ["n_tokens", "log_counts", "rare"])
+        (found, rows), (words, times) = tokens(texts), shared.value
+        # The last place takes the head words that this batch doesn't have.
+        known = np.zeros(len(found.dictionary) + 1, np.int64)
+        known[pc.index_in(words, found.dictionary).fill_null(-1)] = times
+        seen = known[found.indices]
+        rare = np.flatnonzero(seen == 0)
+        rare = rare[np.argsort(rows[rare], kind="stable")]
+        by_row = pa.ListArray.from_arrays(
+            np.searchsorted(rows[rare], np.arange(len(texts) + 1)), found.take(rare).dictionary_decode()
+        )
+        columns = np.bincount(rows), np.bincount(rows, np.log10(seen + SMOOTHING)), by_row
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_counts", "rare"])
 
     more = [column.alias(name) for name, column in carried.items()]
     looked_up = docs.select("doc_id", *more, look_up(whole_text().cast("binary")).alias("_head"))
