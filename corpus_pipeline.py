@@ -37,9 +37,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Return doc_id, the token ids and their number for every row, repeats included."""
-    encoded = bpe.encode(docs, bpe.BytePairs.load(queries.RANK_FILE))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    """For every row, repeats included: doc_id, the token ids, their number, and a digest of what they decode to."""
+    vocabulary = bpe.BytePairs.load(queries.RANK_FILE)
+    summary = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2(vocabulary.decode(F.col("ids")), 256)}
+    return bpe.encode(docs, vocabulary).withColumns(summary)
 
 
 STAGES = [
