@@ -15,6 +15,7 @@ def run_stages(spark, source, output) -> list:
     assert all(stage.dtypes == read_documents(spark, str(source)).dtypes for stage in documents)
     decoded = bpe.BytePairs.load(queries.RANK_FILE).decode(F.col("ids")).cast("string")
     assert rows_of(tokens.select("doc_id", decoded)) == rows_of(documents[-1].fillna("").select("doc_id", "text"))
+    assert tokens.where(F.sha2(decoded, 256) != F.col("decoded_sha256")).isEmpty()
     return documents
 
 
