@@ -23,7 +23,7 @@ from marquee.session import checkpointed
 MIN_WORDS, MAX_REPEATED_PERCENT, WINDOW_WORDS = 20, 30, 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # A stratum with too few labels to certify every rule gets the first ones.
-RULES = ("symbols", "uncommon_words", "capitals", "duplicate_lines", "non_letters", "repeated_words")
+RULES = ("symbols", "uncommon_words", "capitals", "duplicate_lines", "non_letters", "stutters", "repeated_words")
 GRID_STEPS = 1000
 
 
@@ -54,6 +54,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     The counts are its words, their code points, the symbols #*$%&|<>, the lines with a word that
     equal an earlier line, and the words inside any run of eight that occurs more than once.
+    A stutter is a word that equals the one before it.
     """
     text, tokens, lines = F.col("text"), F.col("words"), F.col("lines")
     split = docs.select(
@@ -73,6 +74,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_capitals": _characters(text, r"\p{Lu}"),
         "n_non_letters": _characters(text, r"[^\p{L}\s\p{M}]"),
         "n_common": F.size(F.filter(tokens, lambda word: word.isin(COMMON_WORDS))),
+        "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
     }
     counted = split.select("doc_id", "stratum", *(count.cast("long").alias(name) for name, count in counts.items()))
     shares = {
@@ -81,6 +83,7 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "capitals": ("n_capitals", "word_chars"),
         "duplicate_lines": ("n_dup_lines", "n_lines"),
         "non_letters": ("n_non_letters", "word_chars"),
+        "stutters": ("n_stutters", "n_words"),
         "repeated_words": ("n_repeat_words", "n_words"),
     }
     return counted.selectExpr(

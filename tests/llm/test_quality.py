@@ -62,6 +62,19 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_its_good_documents(spark):
         assert sum(bad) / len(bad) <= 0.05
 
 
+def test_stuttering_too_short_for_the_base_check_is_rejected(spark):
+    def text(doc_id: int) -> str:
+        # Every tenth text is deliberately corrupted for this test: it says each word five times.
+        return " ".join(word for word in prose(doc_id, 60).split() for _ in range(1 if doc_id % 10 else 5))
+
+    docs = corpus(spark, [(i, text(i)) for i in range(800)])
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i in range(500)], LABELS)
+    unlabelled = quality.check_quality(docs, labels).where("doc_id >= 500").collect()
+    assert all("stutters" in row.failed_rules and not row.kept for row in unlabelled if not row.doc_id % 10)
+    assert sum(row.base_failed for row in unlabelled) < 10
+    assert sum(row.kept for row in unlabelled) >= 0.95 * 270
+
+
 def test_the_guarantee_holds_where_good_and_bad_overlap(spark):
     steps = (f"int(pmod(xxhash64(id, '{rule}'), 700) + 300 * (id % 2)) AS {rule}" for rule in quality.RULES)
     measures = spark.range(40_000).selectExpr("id AS doc_id", "id DIV 1000 AS stratum", "false AS base_failed", *steps)
