@@ -11,6 +11,17 @@ import regex
 
 # How the public 50k byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of letters and digits added since Unicode 16.0. To tiktoken, which knows that version, they are signs.
+NEWER_RANGES = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
+NEWER = "[" + "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER_RANGES) + "]"
+# The split pattern without them. It is slower, so only chunks that have one get it.
+PINNED_PATTERN = "(?V1)" + regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--{NEWER}]", SPLIT_PATTERN)
 # The bytes with which a white space character can begin.
 MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -86,8 +97,13 @@ def look_up(texts: pa.Array, known: pa.Table, ranks: dict[bytes, int]) -> dict[s
 def _matches(chunks: pa.Array) -> pa.ListArray:
     """The words of each chunk."""
     is_single = pc.match_substring_regex(chunks.view(pa.string()), SINGLE_WORD).to_numpy(False)
-    singles, find_words = chunks.filter(is_single), regex.compile(SPLIT_PATTERN).findall
-    others = [find_words(chunk.decode(errors="replace")) for chunk in chunks.filter(~is_single).to_numpy(False)]
+    singles, rest = chunks.filter(is_single), chunks.filter(~is_single)
+    has_newer = pc.match_substring_regex(rest.view(pa.string()), NEWER).to_numpy(False).tolist()
+    plain, pinned = (regex.compile(pattern).findall for pattern in (SPLIT_PATTERN, PINNED_PATTERN))
+    others = [
+        (pinned if newer else plain)(chunk.decode(errors="replace"))
+        for chunk, newer in zip(rest.to_numpy(False), has_newer)
+    ]
     both = pa.array(others, pa.list_(pa.binary())), pa.ListArray.from_arrays(np.arange(len(singles) + 1), singles)
     return pa.concat_arrays(both).take(np.where(is_single, len(others) + is_single.cumsum(), (~is_single).cumsum()) - 1)
 

@@ -44,6 +44,18 @@ def test_cutting_into_chunks_first_gives_the_words_of_the_pattern(texts):
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+@pytest.mark.parametrize(("lead", "kind"), [("a", r"\p{L}"), ("7", r"\p{N}")])
+def test_letters_and_digits_are_those_that_tiktoken_knows(lead, kind):
+    characters = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    bytewise = {bytes([byte]): byte for byte in range(256)}
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=bytewise, special_tokens={})
+    known = set(library.decode(library.encode_ordinary(characters)))
+
+    pairs = [lead + character for character in known.union(regex.findall(kind, characters))]
+    words = Split.of(pa.array(pairs, pa.binary())).words.cast(pa.string()).to_pylist()
+    assert {word[1] for word in words if len(word) == 2} == known
+
+
 def test_decoding_keeps_broken_utf8_and_rejects_unknown_ids(spark, vocabulary):
     ids = F.lit([vocabulary.ranks[b"\xff"], vocabulary.ranks[b"\xc3"]])
     assert spark.range(1).select(vocabulary.decode(ids)).first()[0] == b"\xff\xc3"
