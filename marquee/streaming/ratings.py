@@ -19,7 +19,7 @@ from marquee.operators.joins import anti_join, scan_filter, semi_join
 from marquee.operators.ranking import best_lists, unpack
 from marquee.operators.rating_updates import PAIR, merge, pair_updates
 from marquee.plans.statistics import genre_entries
-from marquee.session import cached, checkpointed, run_together
+from marquee.session import cached, run_together
 from marquee.sources import tables
 from marquee.sources.lookup import Lookup, lookup
 from marquee.sources.store import Store
@@ -77,11 +77,12 @@ def stream_monthly_counts(
 
     def update_counts(events: DataFrame, step: Store) -> None:
         users, movies = _scan_filters(events)
-        shifts = statistics.monthly_counts(_row_change(events, ratings, step, users).signed(), F.col("sign"))
         stored = step.read(tables.MONTHLY_COUNTS).where(movies).withColumnRenamed("n_ratings", "n_stored")
-        counts = shifts.where("n_ratings != 0").join(stored, list(tables.MONTHLY_COUNTS.key), "left")
-        counts = counts.withColumn("n_ratings", F.expr("n_ratings + coalesce(n_stored, 0)"))
-        step.upsert(tables.MONTHLY_COUNTS, counts, delete_when=F.col("n_ratings") == 0)
+        with _row_change(events, ratings, step, users) as change:
+            shifts = statistics.monthly_counts(change.signed(), F.col("sign"))
+            counts = shifts.where("n_ratings != 0").join(stored, list(tables.MONTHLY_COUNTS.key), "left")
+            counts = counts.withColumn("n_ratings", F.expr("n_ratings + coalesce(n_stored, 0)"))
+            step.upsert(tables.MONTHLY_COUNTS, counts, delete_when=F.col("n_ratings") == 0)
 
     with _starting_ratings(site, store, intake) as ratings:
         store.seed(tables.MONTHLY_COUNTS, lambda: statistics.monthly_counts(ratings.rows))
@@ -126,11 +127,15 @@ def stream_genre_top_movies(
 def ingestion(site: Store, store: Store, intake: Intake) -> Iterator[DataStreamWriter]:
     """The stream that stores and queues live ratings, and logs each only after that."""
 
+    def store_ratings(events: DataFrame, step: Store, users: Column) -> None:
+        with _row_change(events, ratings, step, users) as change:
+            step.upsert(tables.RATINGS, change.after)
+
     def ingest(batch: DataFrame, step: Store) -> None:
         events, users = realtime.accepted(batch), scan_filter(batch, "uid")
         run_together(
             step.spark,
-            lambda: step.upsert(tables.RATINGS, _row_change(events, ratings, step, users).after),
+            lambda: store_ratings(events, step, users),
             lambda: update_queues(events, step, users),
             lambda: step.append(tables.REJECTED_EVENTS, realtime.rejected(batch)),
         )
@@ -151,23 +156,27 @@ def _scan_filters(events: DataFrame) -> list[Column]:
     return run_together(events.sparkSession, lambda: scan_filter(events, "uid"), lambda: scan_filter(events, "mid"))
 
 
-def _row_change(events: DataFrame, ratings: Lookup, step: Store, users: Column) -> RowChange:
-    """Record the batch in the pair updates and work out what it does to the rating rows."""
-    stored = checkpointed(semi_join(ratings.around(events), events, *PAIR))
-    earlier = semi_join(step.read(tables.PAIR_UPDATES).where(users), events, *PAIR)
-    updates = step.upsert(tables.PAIR_UPDATES, pair_updates(events, stored, earlier))
-    return RowChange(merge(stored, earlier), merge(stored, updates))
+@contextmanager
+def _row_change(events: DataFrame, ratings: Lookup, step: Store, users: Column) -> Iterator[RowChange]:
+    """Record the batch in the pair updates and work out what it does to the rating rows.
+
+    The touched rows are only cached. A checkpoint would leave files behind, and a failed batch is repeated anyway.
+    """
+    with cached(semi_join(ratings.around(events), events, *PAIR)) as stored:
+        earlier = semi_join(step.read(tables.PAIR_UPDATES).where(users), events, *PAIR)
+        updates = step.upsert(tables.PAIR_UPDATES, pair_updates(events, stored, earlier))
+        yield RowChange(merge(stored, earlier), merge(stored, updates))
 
 
 def _update_totals(events: DataFrame, ratings: Lookup, step: Store) -> DataFrame:
     """Replace and return the totals of the movies that the batch touches."""
     users, movies = _scan_filters(events)
-    change = _row_change(events, ratings, step, users)
     stored = semi_join(step.read(tables.MOVIE_TOTALS).where(movies), events, "mid")
-    totals = statistics.sum_totals(stored.unionByName(statistics.movie_totals(change.signed(), F.col("sign"))))
-    spoilt = change.before.where(is_finite("score") & (F.abs("score") > MAX_REVOCABLE_SCORE))
-    if not spoilt.isEmpty():
-        untouched = anti_join(merge(ratings.rows, step.read(tables.PAIR_UPDATES)), events, *PAIR)
-        recounted = statistics.movie_totals(semi_join(untouched.unionByName(change.after), spoilt, "mid"))
-        totals = anti_join(totals, spoilt, "mid").unionByName(recounted)
-    return step.upsert(tables.MOVIE_TOTALS, totals)
+    with _row_change(events, ratings, step, users) as change:
+        totals = statistics.sum_totals(stored.unionByName(statistics.movie_totals(change.signed(), F.col("sign"))))
+        spoilt = change.before.where(is_finite("score") & (F.abs("score") > MAX_REVOCABLE_SCORE))
+        if not spoilt.isEmpty():
+            untouched = anti_join(merge(ratings.rows, step.read(tables.PAIR_UPDATES)), events, *PAIR)
+            recounted = statistics.movie_totals(semi_join(untouched.unionByName(change.after), spoilt, "mid"))
+            totals = anti_join(totals, spoilt, "mid").unionByName(recounted)
+        return step.upsert(tables.MOVIE_TOTALS, totals)

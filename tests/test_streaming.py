@@ -4,6 +4,7 @@ import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -326,3 +327,10 @@ def test_a_running_stream_loses_no_event_across_a_retraining(spark, site, duck,
     entries = recommendations.stream_with_model_refresh(spark, str(source), store.root)
     assert_matches_sql(store.read(tables.RECEIVED_EVENTS), duck, realtime_sql.ACCEPTED_EVENTS)
     assert_lists_follow_the_stored_similarities(spark, site, entries, store.root)
+
+
+def test_a_batch_of_ratings_leaves_no_checkpoint_behind(spark, tmp_path):
+    put(tmp_path, tables.RATINGS, [(1, 7, 2.0, 5)])
+    put(tmp_path, EVENTS, [(1, 1, 7, 4.0, 9), (2, 2, 7, 5.0, 9)])
+    with mock.patch.object(type(spark.range(0)), "checkpoint", side_effect=AssertionError):
+        assert rows_of(ratings.stream_movie_statistics(spark, str(tmp_path))) == [(7, 2, 4.5)]
