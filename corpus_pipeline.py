@@ -5,6 +5,7 @@ next one reads it. Null texts pass as empty ones, extra columns pass through to
 an empty corpus gives an empty result.
 """
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm import bpe, queries, secret_scan, simhash, toxicity
 from marquee.llm.corpus import read_documents, read_labels
-from marquee.session import shared_folder
+from marquee.session import build_session, shared_folder
+from marquee.sources.files import Files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -52,14 +54,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, source: str, output: str | None = None, resume: str | None = None) -> DataFrame:
     """Apply the stages to the documents in `source`, and return the last one's result.
 
     Each result is stored under its stage's name in a new folder `output`, by default in the shared folder.
+    `resume` names the output of a stopped run. Only the stages after its last finished one are run then.
     """
     output = output or f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_documents(spark, source)
-    for name, stage in STAGES:
+    n_done = _stages_done(spark, resume) if resume else 0
+    docs = spark.read.parquet(f"{resume}/{STAGES[n_done - 1][0]}") if n_done else read_documents(spark, source)
+    for name, stage in STAGES[n_done:]:
         stage(spark, docs, source).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def _stages_done(spark: SparkSession, output: str) -> int:
+    """How far a run got. A half-written stage lacks the marker that Spark leaves when it commits a write."""
+    files = Files(spark, output)
+    if not files.exists(output):
+        raise FileNotFoundError(f"There is no run to resume in {output}.")
+    return max((n for n, (name, _) in enumerate(STAGES, 1) if files.exists(f"{output}/{name}/_SUCCESS")), default=0)
+
+
+def main() -> None:
+    """Run the pipeline from the command line or from spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    parser.add_argument("--resume", metavar="FOLDER", help="output of a stopped run, to go on after its last stage")
+    options = parser.parse_args()
+    run(build_session("corpus_pipeline"), options.source, options.output, options.resume)
+
+
+if __name__ == "__main__":
+    main()
