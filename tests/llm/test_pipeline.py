@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marquee.llm import bpe, queries, secret_scan
 from marquee.llm.corpus import read_documents, read_labels
-from tests.llm.support import rows_of
+from tests.llm.support import corpus, rows_of
 
 
 def run_stages(spark, source, output) -> list:
@@ -41,3 +41,21 @@ def test_odd_and_empty_corpora_pass_through(spark, documents, request, tmp_path)
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     sizes = [stage.count() for stage in run_stages(spark, tmp_path, tmp_path / "stages")[:3]]
     assert sizes == ([14, 10, 10] if documents == "odd" else [0, 0, 0])
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def signing(name: str) -> tuple:
+        return name, lambda spark, docs, source: docs.withColumn("text", F.concat("text", F.lit(name)))
+
+    corpus(spark, [(1, "")]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [signing("a")])
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/first")
+    (tmp_path / "first" / "b" / "_temporary").mkdir(parents=True)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(signing, "abc")))
+    resumed = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/second", resume=f"{tmp_path}/first")
+    assert resumed.first().text == "abc"
+    assert sorted(stage.name for stage in (tmp_path / "second").iterdir()) == ["b", "c"]
+    assert corpus_pipeline.run(spark, str(tmp_path), resume=f"{tmp_path}/second").first().text == "abc"
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.run(spark, str(tmp_path), resume=f"{tmp_path}/misspelt")
