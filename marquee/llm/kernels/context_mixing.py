@@ -1,16 +1,16 @@
 """A bitwise context-mixing model in the manner of the PAQ compressors (Mahoney, 2005), on arrays.
 
 Each byte is eight yes-or-no decisions. Four predictors count how such a decision went before in the
-same hashed context: after the last 2, 3 and 4 bytes, and after the same start of a word. A
+same context: after the last 2, 3 and 4 bytes, and after the same start of a word. A
 logistic mixer combines their log-odds, with a weight set chosen by a gate. An adaptive probability
 map then corrects what the mixer has been getting wrong at that level of confidence.
 
 A byte with all its contexts is one 64-bit event. Equal events get equal predictions, so a block
-works each out once.
+works each out once. A predictor's key is the event without what that predictor doesn't look at, and
+every key has a count of its own. The start of a word is known by its last four bytes and a 24-bit hash.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +19,12 @@ from marquee.llm.kernels.descent import sigmoid
 from marquee.llm.kernels.words import GOLDEN, PLACE_FACTORS, scramble
 
 END, SPACE, HISTORY = ord("\n"), ord(" "), 4
-# An event holds the four bytes before, a hash of the word so far, and the byte itself.
-CONTEXT_MASKS = np.array([0xFFFF << 32, 0xFFFFFF << 32, 0xFFFFFFFF << 32, 0xFFFFFF << 8], np.uint64)
-TABLE_BITS = np.array([18, 20, 21, 22], np.uint64)
-N_SLOTS, N_INPUTS = int(np.sum(2**TABLE_BITS)), len(CONTEXT_MASKS) + 1
-TABLE_STARTS = np.cumsum(2**TABLE_BITS) - 2**TABLE_BITS
-# For each byte and each of its bits, the bits before it behind a leading 1: in the whole byte, and in its half.
+# An event holds the four bytes before, a hash of the word so far if that fills all four, and the byte itself.
+CONTEXT_MASKS = np.array([0xFFFF << 32, 0xFFFFFF << 32, 0xFFFFFFFF << 32, 0xFFFFFFFFFFFFFF << 8], np.uint64)
+ORDER_2, ORDER_3, ORDER_4, WORD = range(len(CONTEXT_MASKS))
+BYTE_MASK, N_INPUTS = np.uint64(0xFF), len(CONTEXT_MASKS) + 1
+# For each byte and each of its bits, the bits before it behind a leading 1.
 PARTIAL_BYTES = (np.arange(256)[:, None] + 256) >> (8 - np.arange(8))
-IN_BUCKET = 2 ** (np.arange(8) % 4) + PARTIAL_BYTES % 2 ** (np.arange(8) % 4)
 
 # A predictor's confidence rises by one level at each of these counts.
 CONFIDENCE_STEPS = (1, 8, 64)
@@ -34,7 +32,7 @@ N_GATES = 8 * (len(CONFIDENCE_STEPS) + 1) ** 2
 MAP_BUCKETS = 24
 START_WEIGHT, LEARNING_RATE, COUNT_PRIOR, MAP_PRIOR = 0.25, 0.04, 0.2, 50.0
 
-PIECE_BYTES, FIRST_BLOCK, LARGEST_BLOCK, EVENTS_PER_STEP, MEMO_BITS = 2**17, 2**9, 2**23, 2**11, 21
+PIECE_BYTES, FIRST_BLOCK, LARGEST_BLOCK, EVENTS_PER_STEP, KEYS_PER_STEP = 2**17, 2**9, 2**23, 2**11, 2**13
 
 
 def normalised(text: bytes) -> bytes:
@@ -42,73 +40,161 @@ def normalised(text: bytes) -> bytes:
     return b" ".join(text.lower().split()) + bytes([END])
 
 
-class Memo:
-    """The costs of recent events under one model, in a table of fixed size that is made on first use."""
-
-    @cached_property
-    def _table(self) -> tuple[np.ndarray, np.ndarray]:
-        # No event is all ones, since UTF-8 has no byte 255.
-        return np.full(2**MEMO_BITS, 2**64 - 1, np.uint64), np.full(2**MEMO_BITS, 8, np.float32)
-
-    def costs(self, events: np.ndarray, compute: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The cost of each event, computing only those that aren't remembered."""
-        known_events, known_costs = self._table
-        places = (events * GOLDEN >> np.uint64(64 - MEMO_BITS)).view(np.int64)
-        costs, missing = known_costs.take(places), np.flatnonzero(known_events.take(places) != events)
-        new, first, numbers = np.unique(events[missing], return_index=True, return_inverse=True)
-        new_costs = np.concatenate([*map(compute, np.split(new, range(EVENTS_PER_STEP, len(new), EVENTS_PER_STEP)))])
-        costs[missing] = new_costs[numbers]
-        known_events[places[missing[first]]], known_costs[places[missing[first]]] = new, new_costs
-        return costs
+class Counts(NamedTuple):
+    """Distinct keys in order, and how often each was seen. It grows by every new key."""
+
+    keys: np.ndarray = np.empty(0, np.uint64)
+    times: np.ndarray = np.empty(0)
+
+    @classmethod
+    def total(cls, parts: Iterable["Counts"]) -> "Counts":
+        """The sum of the parts, of which no more are held at once than the sum has keys."""
+        total, waiting, size = cls(), [cls()], 0
+
+        def with_waiting() -> "Counts":
+            keys, times = map(np.concatenate, zip(*waiting))
+            keys, numbers = np.unique(keys, return_inverse=True)
+            return total.plus(cls(keys, np.bincount(numbers, times)))
+
+        for part in parts:
+            waiting.append(part)
+            size += len(part.keys)
+            if size > len(total.keys):
+                total, waiting, size = with_waiting(), [cls()], 0
+        return with_waiting()
+
+    def plus(self, more: "Counts") -> "Counts":
+        """These counts and the others together."""
+        places = self.keys.searchsorted(more.keys)
+        new = self.keys.take(places, mode="clip") != more.keys if len(self.keys) else np.ones(len(places), bool)
+        times = np.insert(self.times, places[new], 0)
+        times[places + np.cumsum(new) - new] += more.times
+        return Counts(np.insert(self.keys, places[new], more.keys[new]), times)
+
+    def only(self, which: np.ndarray) -> "Counts":
+        """The counts at these places."""
+        return Counts(self.keys[which], self.times[which])
+
+    def evidence(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds and the confidence for the eight decisions of each of these sorted keys."""
+        log_odds, confidence = np.zeros((len(keys), 8), np.float32), np.zeros((len(keys), 8), np.uint8)
+        for at in range(0, len(keys), KEYS_PER_STEP):
+            some = slice(at, at + KEYS_PER_STEP)
+            zeros, ones = self.outcomes(keys[some]) + np.float32(COUNT_PRIOR)
+            seen = zeros + ones
+            log_odds[some] = np.log(ones / zeros).T
+            confidence[some] = sum((seen >= step).view(np.uint8) for step in CONFIDENCE_STEPS).T
+        return log_odds, confidence
+
+    def outcomes(self, keys: np.ndarray) -> np.ndarray:
+        """How often each decision of these sorted keys went either way, by outcome, bit and key.
+
+        The bytes of a context that begin with the same bits lie side by side, and every further bit splits that run.
+        """
+        found = np.zeros((2, 8, len(keys)), np.float32)
+        lowest, highest = keys & ~BYTE_MASK, keys | BYTE_MASK
+        span = slice(self.keys.searchsorted(lowest[0]), self.keys.searchsorted(highest[-1], "right"))
+        near, sums = self.keys[span], np.append(0, np.cumsum(self.times[span]))
+        if not len(near):
+            return found
+        low, high = near.searchsorted(lowest), near.searchsorted(highest, "right")
+        for bit, shift in enumerate(np.arange(8, dtype=np.uint64)[::-1]):
+            first_one = (keys >> shift | np.uint64(1)) << shift
+            middle = low + (high - low) * (near.take(low, mode="clip") < first_one)
+            several = np.flatnonzero(middle - low > 1)
+            middle[several] = near.searchsorted(first_one[several])
+            below = sums.take(middle)
+            found[0, bit], found[1, bit] = below - sums.take(low), sums.take(high) - below
+            is_one = keys >= first_one
+            low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
+        return found
+
+
+class Evidence:
+    """What the predictors' counts say about some events, worked out once for each distinct key."""
+
+    def __init__(self, counts: list[Counts], events: np.ndarray):
+        distinct = (np.unique(_keys(events, predictor), return_inverse=True) for predictor in range(len(counts)))
+        self.keys, self.numbers = zip(*distinct)
+        self._log_odds, self._confidence = zip(*map(Counts.evidence, counts, self.keys))
+
+    def about(self, some: slice) -> tuple[np.ndarray, np.ndarray]:
+        """For the decisions of some of the events: the mixer's inputs, of which the last is the bias, and the gates."""
+        numbers = [of_all[some].copy() for of_all in self.numbers]
+        inputs = np.ones((N_INPUTS, len(numbers[0]), 8), np.float32)
+        for predictor, log_odds in enumerate(self._log_odds):
+            inputs[predictor] = log_odds.take(numbers[predictor], axis=0)
+        return inputs, _gates([self._confidence[longest].take(numbers[longest], axis=0) for longest in (ORDER_4, WORD)])
 
 
 class Predictor(NamedTuple):
-    """A finished model: each slot's log-odds and confidence, the mixer's weight sets, and the map's corrections."""
+    """A finished model or a section of one: the counts, the mixer's weight sets, and the map's corrections."""
 
-    log_odds: np.ndarray
-    confidence: np.ndarray
+    counts: list[Counts]
     weights: np.ndarray
     corrections: np.ndarray
 
-    def code_lengths(self, texts: list[bytes], memo: Memo) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that each text has once normalised, and the bits that the model needs for them."""
+    def costs(self, events: np.ndarray) -> np.ndarray:
+        """The bits that each event takes, in steps of 2^-20, so that their sums don't depend on the order."""
+        events, numbers = np.unique(events, return_inverse=True)
+        evidence, costs = Evidence(self.counts, events), np.empty(len(events), np.float32)
+        for at in range(0, len(events), EVENTS_PER_STEP):
+            some = slice(at, at + EVENTS_PER_STEP)
+            (inputs, gates), (outcomes, partial) = evidence.about(some), _decisions(events[some])
+            mixed = _mix(inputs, self.weights, gates)
+            refined = mixed + self.corrections.take(_map_cells(mixed, partial))
+            against = np.where(outcomes, -refined, refined)
+            nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
+            costs[some] = sum(nats.T) / np.log(np.float32(2))
+        return (np.rint(costs * 2**20) / 2**20)[numbers]
+
+
+class Head(NamedTuple):
+    """The costs of common events in a hash table. An event that isn't in it has to be costed from the counts."""
+
+    events: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of(cls, events: np.ndarray, times: np.ndarray, costs: np.ndarray) -> "Head":
+        """A table of these events. Of those that want the same place, the one seen most `times` gets it."""
+        size, order = 2 << (len(events) - 1).bit_length(), np.argsort(-times)
+        places, first = np.unique(_places(events[order], size), return_index=True)
+        # No event is all ones, since UTF-8 has no byte 255.
+        head = cls(np.full(size, 2**64 - 1, np.uint64), np.zeros(size, np.float32))
+        head.events[places], head.costs[places] = events[order[first]], costs[order[first]]
+        return head
+
+    def code_lengths(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+        """For each text: its bytes once normalised, the bits for its events in this table, and its other events."""
         n_bytes, n_bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        others: list[list[bytes]] = [[] for _ in texts]
         for rows, pieces in _slabs(texts, PIECE_BYTES):
-            costs = memo.costs(_events(pieces), self._costs).astype(np.float64)
-            lengths = np.array([len(piece) - HISTORY for piece in pieces])
+            events, lengths = _events(pieces), np.array([len(piece) - HISTORY for piece in pieces])
+            places, starts = _places(events, len(self.events)), np.cumsum(lengths) - lengths
+            costs, missing = self.costs.take(places), np.flatnonzero(self.events.take(places) != events)
+            costs[missing] = 0
             np.add.at(n_bytes, rows, lengths)
-            np.add.at(n_bits, rows, np.add.reduceat(costs, np.cumsum(lengths) - lengths))
-        return n_bytes, n_bits
-
-    def _costs(self, events: np.ndarray) -> np.ndarray:
-        slots, outcomes, partial = _decisions(events)
-        inputs = _with_bias(self.log_odds.take(slots))
-        mixed = _mix(inputs, self.weights, _gates(self.confidence.take(slots[-2:])))
-        refined = mixed + self.corrections.take(_map_cells(mixed, partial))
-        against = np.where(outcomes, -refined, refined)
-        nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-        return sum(nats.T) / np.log(np.float32(2))
+            np.add.at(n_bits, rows, np.add.reduceat(costs.astype(np.float64), starts))
+            for row, rare in zip(rows, np.split(events[missing], missing.searchsorted(starts[1:]))):
+                others[row].append(rare.tobytes())
+        return n_bytes, n_bits, [b"".join(rare) for rare in others]
 
 
 class Experience:
-    """All that a learner has gathered, in one vector. Learners are merged by adding their vectors."""
+    """All that a learner has gathered: counts, and a vector for the mixer and the map. Both add up over learners."""
 
-    SIZES = (2 * N_SLOTS, N_INPUTS * N_GATES, N_GATES, 256 * MAP_BUCKETS, 256 * MAP_BUCKETS)
+    SIZES = (N_INPUTS * N_GATES, N_GATES, 256 * MAP_BUCKETS, 256 * MAP_BUCKETS)
 
     def __init__(self):
-        self.vector = np.zeros(sum(self.SIZES), np.float32)
-        counts, weights, self.gate_use, self.errors, self.variances = np.split(self.vector, np.cumsum(self.SIZES[:-1]))
-        self.counts, self.weights_by_use = counts.reshape(N_SLOTS, 2), weights.reshape(N_INPUTS, N_GATES)
-
-    def count(self, events: np.ndarray, repeats: np.ndarray) -> None:
-        """Add events to every predictor's counts, merging first those that it can't tell apart."""
-        for predictor, mask in enumerate(CONTEXT_MASKS):
-            seen, numbers = np.unique(events & (mask | np.uint64(0xFF)), return_inverse=True)
-            times = np.bincount(numbers, repeats).astype(np.float32)
-            for at in range(0, len(seen), 4 * EVENTS_PER_STEP):
-                some = slice(at, at + 4 * EVENTS_PER_STEP)
-                slots, outcomes, _ = _decisions(seen[some], slice(predictor, predictor + 1))
-                np.add.at(self.vector, (2 * slots + outcomes).ravel(), np.repeat(times[some], 8))
+        self.counts, self.vector = [Counts() for _ in CONTEXT_MASKS], np.zeros(sum(self.SIZES), np.float32)
+        weights, self.gate_use, self.errors, self.variances = np.split(self.vector, np.cumsum(self.SIZES[:-1]))
+        self.weights_by_use = weights.reshape(N_INPUTS, N_GATES)
+
+    def count(self, evidence: Evidence, repeats: np.ndarray) -> None:
+        """Add the events that the evidence is about to every predictor's counts."""
+        for predictor, (keys, numbers) in enumerate(zip(evidence.keys, evidence.numbers)):
+            self.counts[predictor] = self.counts[predictor].plus(Counts(keys, np.bincount(numbers, repeats)))
 
     def corrections(self) -> np.ndarray:
         """For each cell of the map, the Newton step on the log-odds that its errors call for."""
@@ -116,9 +202,8 @@ class Experience:
 
     def predictor(self) -> Predictor:
         """The finished model. A weight set is the mean over the learners, by how much each used it."""
-        log_odds, confidence = _evidence(self.counts)
         weights = (self.weights_by_use + _start_weights()) / (self.gate_use + 1)
-        return Predictor(log_odds.astype(np.float16), confidence, weights, self.corrections())
+        return Predictor(self.counts, weights, self.corrections())
 
 
 def learn(texts: Iterable[bytes]) -> Experience:
@@ -129,12 +214,11 @@ def learn(texts: Iterable[bytes]) -> Experience:
     learnt, weights = Experience(), _start_weights()
     squares = np.full(weights.shape, 1e-6)
     for events, repeats in _blocks(texts):
-        n_steps = -(-len(events) // EVENTS_PER_STEP)
+        evidence, n_steps = Evidence(learnt.counts, events), -(-len(events) // EVENTS_PER_STEP)
         for step in range(n_steps):
-            slots, outcomes, partial = _decisions(events[step::n_steps])
+            outcomes, partial = _decisions(events[step::n_steps])
             times = np.repeat(repeats[step::n_steps], 8).reshape(-1, 8)
-            log_odds, confidence = _evidence(learnt.counts.take(slots, axis=0))
-            inputs, gates = _with_bias(log_odds), _gates(confidence[-2:])
+            inputs, gates = evidence.about(slice(step, None, n_steps))
             mixed = _mix(inputs, weights, gates)
             chance = sigmoid(mixed)
             errors = times * (outcomes - chance)
@@ -147,11 +231,29 @@ def learn(texts: Iterable[bytes]) -> Experience:
             cells = _map_cells(mixed, partial)
             learnt.errors += _sums(cells, errors, len(learnt.errors))
             learnt.variances += _sums(cells, times * chance * (1 - chance), len(learnt.errors))
-        learnt.count(events, repeats)
+        learnt.count(evidence, repeats)
+        del evidence
     learnt.weights_by_use[:] = weights * learnt.gate_use
     return learnt
 
 
+def sections(keys: np.ndarray, n_sections: int) -> np.ndarray:
+    """The section of each event or key, by the last three bytes. An event shares it with all but its short keys."""
+    return ((scramble(keys & CONTEXT_MASKS[ORDER_3]) >> np.uint64(32)) % np.uint64(n_sections)).view(np.int64)
+
+
+def is_short(keys: np.ndarray, predictor: int) -> np.ndarray:
+    """Which keys have a context of under three bytes. All sections need those; the alphabet bounds their number."""
+    return _has_break(keys, 3) if predictor == WORD else np.full(len(keys), predictor == ORDER_2)
+
+
+def commonest_events(counts: list[Counts], n_events: int) -> Counts:
+    """The events seen most often. An event is its own order-4 key near the start of a word, and later its word key."""
+    early, late = (_has_break(counts[predictor].keys, HISTORY) for predictor in (ORDER_4, WORD))
+    events = counts[WORD].only(~late).plus(counts[ORDER_4].only(early))
+    return events.only(np.sort(np.argsort(-events.times, kind="stable")[:n_events]))
+
+
 def _blocks(texts: Iterable[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct events of each block, and their counts. Blocks grow with what has been read, up to a bound."""
     events, size, done = np.empty(LARGEST_BLOCK + 2 * PIECE_BYTES, np.uint64), 0, 0
@@ -204,40 +306,50 @@ def _events(pieces: list[bytes]) -> np.ndarray:
     terms = PLACE_FACTORS.astype(np.uint32).take(places & 63) * (data + np.uint32(1))
     before = np.cumsum(terms, dtype=np.uint32) - terms
 
+    in_long_word = ~opens_word
+    for back in range(1, HISTORY):
+        in_long_word[back:] &= ~opens_word[:-back]
+    hashes = (before - np.repeat(before[starts], sizes)) * in_long_word
+
     halves = np.empty((len(data) - HISTORY, 2), "<u4")
-    halves[:, 0] = ((before - np.repeat(before[starts], sizes)) & np.uint32(0xFFFFFF00) | data)[HISTORY:]
+    halves[:, 0] = (hashes & np.uint32(0xFFFFFF00) | data)[HISTORY:]
     halves[:, 1] = np.ndarray(len(halves), ">u4", joined, strides=(1,))
     predicted = np.ones(len(data), bool)
     predicted[piece_starts[:, None] + np.arange(HISTORY)] = False
     return halves.view("<u8").ravel()[predicted[HISTORY:]]
 
 
-def _decisions(events: np.ndarray, predictors: slice = slice(None)) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each event's eight bits: the predictors' slots, the bit, and the bits before it.
+def _keys(events: np.ndarray, predictor: int) -> np.ndarray:
+    """The events as one predictor tells them apart. For the word predictor, all that came before the word is spaces."""
+    keys = events & (CONTEXT_MASKS[predictor] | BYTE_MASK)
+    if predictor == WORD:
+        outside = np.zeros(len(keys), bool)
+        for byte in _history(keys):
+            outside |= (byte == SPACE) | (byte == END)
+            byte[outside] = SPACE
+    return keys
 
-    A context has a bucket of 16 slots for each half of the byte, so that four decisions lie close in memory.
-    """
-    byte = (events & np.uint64(0xFF)).view(np.int64)
-    contexts = events & CONTEXT_MASKS[predictors, None]
-    hashes = scramble(np.stack([contexts, contexts + (16 + (byte >> 4)).view(np.uint64)], axis=2))
-    buckets = (hashes >> 68 - TABLE_BITS[predictors, None, None]) * np.uint64(16) + TABLE_STARTS[predictors, None, None]
-    slots = np.repeat(buckets.view(np.int64), 4, axis=2) + IN_BUCKET.take(byte, axis=0)
-    return slots, np.unpackbits(byte.astype(np.uint8)).reshape(-1, 8), PARTIAL_BYTES.take(byte, axis=0)
+
+def _history(keys: np.ndarray) -> np.ndarray:
+    """A view of the bytes before, with a row for each step back."""
+    return keys.view(np.uint8).reshape(-1, 8).T[-HISTORY:]
+
+
+def _has_break(keys: np.ndarray, n_bytes: int) -> np.ndarray:
+    return np.any([(byte == SPACE) | (byte == END) for byte in _history(keys)[:n_bytes]], axis=0)
 
 
-def _evidence(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    zeros, ones = counts[..., 0] + np.float32(COUNT_PRIOR), counts[..., 1] + np.float32(COUNT_PRIOR)
-    seen = zeros + ones
-    return np.log(ones / zeros), sum((seen >= step).view(np.uint8) for step in CONFIDENCE_STEPS)
+def _places(events: np.ndarray, size: int) -> np.ndarray:
+    return (events * GOLDEN >> np.uint64(65 - size.bit_length())).view(np.int64)
 
 
-def _with_bias(log_odds: np.ndarray) -> np.ndarray:
-    inputs = np.ones((N_INPUTS, *log_odds.shape[1:]), np.float32)
-    inputs[:-1] = log_odds
-    return inputs
+def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each event's eight bits: the bit, and the bits before it."""
+    byte = events.astype(np.uint8)
+    return np.unpackbits(byte).reshape(-1, 8), PARTIAL_BYTES.take(byte, axis=0)
 
 
-def _gates(confidence: np.ndarray) -> np.ndarray:
+def _gates(confidence: list[np.ndarray]) -> np.ndarray:
     """The weight set of each decision, by its place in the byte and the confidence of the two longest contexts."""
     levels = confidence[0] * np.uint8(len(CONFIDENCE_STEPS) + 1) + confidence[1]
     return levels * np.int64(8) + np.arange(8)

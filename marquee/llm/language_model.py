@@ -1,85 +1,217 @@
 """Scoring texts by how well a context-mixing model of the corpus predicts them.
 
 All training texts are shuffled and dealt to learners. Each learns online in one pass, and Spark adds
-up what they gathered, section by section. The model has a fixed size, so it can be broadcast, and
-scoring is one pass without a shuffle. Junk and foreign text cost many bits per byte, boilerplate few.
+up what they gathered, section by section. The counts of all contexts stay in a table, whose sections
+grow in number with the corpus. The costs of the commonest events are broadcast, and every other event
+is sent to its section to be costed. Junk and foreign text cost many bits per byte, boilerplate few.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.corpus import bound_arrow_batches, whole_text
 from marquee.llm.kernels import context_mixing
-from marquee.llm.kernels.context_mixing import Experience, Predictor
+from marquee.llm.kernels.context_mixing import CONTEXT_MASKS, Counts, Experience, Head
+from marquee.session import checkpointed
 
 # A small corpus is still split among up to this many learners, so that it isn't left to one core.
 FEW_LEARNERS = 6
-N_SECTIONS = 256
-SECTION_SCHEMA = "section int, values binary"
+SECTIONS_PER_LEARNER, KEYS_PER_ROW, EVENTS_AT_ONCE = 2, 2**16, 2**19
+SECTION_SCHEMA = "section int, part int, data binary"
+# The parts of a section: each predictor's counts, each one's short keys, the mixer's vector, and events to be costed.
+N_PREDICTORS = len(CONTEXT_MASKS)
+SHORT, MIXER, ASKED = N_PREDICTORS, 2 * N_PREDICTORS, 2 * N_PREDICTORS + 1
 
 
-def train_mixer(docs: DataFrame, bytes_per_learner: int = 2**26, max_learners: int = 2**14) -> Predictor:
+class Sections(NamedTuple):
+    """The counts by section, and the broadcast `Predictor` with what all sections share: short keys and the mixer."""
+
+    counts: DataFrame
+    n_sections: int
+    shared: Broadcast
+
+
+class Model(NamedTuple):
+    """A trained model, and the broadcast `Head` that keeps its commonest events out of the shuffle."""
+
+    sections: Sections
+    head: Broadcast
+
+
+def train_mixer(
+    docs: DataFrame, bytes_per_learner: int = 2**26, max_learners: int = 2**14, max_head_events: int = 2**21
+) -> Model:
     """Learn from every text. The model depends on the rows only, not on how they were partitioned.
 
     Beyond `max_learners`, each learner gets more text. Null texts are empty ones, repeated rows count
-    each time, and without rows every byte is taken to cost eight bits.
+    each time, and without rows every byte is taken to cost eight bits. No score depends on `max_head_events`.
     """
     bound_arrow_batches(docs.sparkSession)
     texts = docs.select(F.xxhash64("doc_id", whole_text()).alias("lot"), whole_text().cast("binary").alias("text"))
     shares = (texts.agg(F.sum(F.length("text"))).first()[0] or 1) / bytes_per_learner
     n_learners = min(max(math.ceil(shares), min(math.ceil(shares * FEW_LEARNERS**2), FEW_LEARNERS)), max_learners)
+    n_sections = SECTIONS_PER_LEARNER * max(math.ceil(shares), n_learners)
     dealt = texts.repartitionById(n_learners, F.pmod("lot", F.lit(n_learners)).cast("int")).sortWithinPartitions("lot")
 
-    def packed(section: int, values: np.ndarray) -> pa.RecordBatch:
-        data = zstandard.compress(values.astype(np.float32).tobytes(), 1)
-        return pa.record_batch({"section": pa.array([section], pa.int32()), "values": [data]})
-
-    def unpacked(data: pa.Scalar) -> np.ndarray:
-        return np.frombuffer(zstandard.decompress(data.as_py()), np.float32)
-
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learnt = context_mixing.learn(text for batch in batches for text in batch["text"].to_pylist())
-        yield from map(packed, range(N_SECTIONS), np.array_split(learnt.vector, N_SECTIONS))
-
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (unpacked(data).astype(np.float64) for batch in batches for data in batch["values"])
-        yield packed(key[-1].as_py(), sum(parts))
-
-    sections = dealt.mapInArrow(learn, SECTION_SCHEMA).groupBy("section").applyInArrow(add_up, SECTION_SCHEMA).toArrow()
+        for predictor, counts in enumerate(learnt.counts):
+            yield from _packed(predictor, *counts, n_sections)
+        places = np.arange(len(learnt.vector), dtype=np.uint64) << np.uint64(32)
+        yield from _packed(MIXER, places, learnt.vector.astype(np.float64), n_sections)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _totals(batches)
+        counts = [totals[predictor] for predictor in range(N_PREDICTORS)]
+        for predictor, own in enumerate(counts):
+            short = context_mixing.is_short(own.keys, predictor)
+            yield from _packed(predictor, *own.only(~short), n_sections)
+            yield from _packed(SHORT + predictor, *own.only(short), n_sections)
+        yield from _packed(MIXER, *totals[MIXER], n_sections)
+        yield from _packed(ASKED, *context_mixing.commonest_events(counts, max_head_events // n_sections), n_sections)
+
+    def listed(events: np.ndarray, times: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"event": events.view(np.int64), "times": times.astype(np.float32), "cost": costs})
+
+    gathered = _by_section(dealt.mapInArrow(learn, SECTION_SCHEMA), n_sections)
+    parts = checkpointed(gathered.mapInArrow(add_up, SECTION_SCHEMA))
+    shared = _totals(parts.where(F.col("part").between(SHORT, MIXER)).toArrow().sort_by("part").to_batches())
     merged = Experience()
-    places = np.array_split(merged.vector, N_SECTIONS)
-    for section, data in zip(sections["section"].to_pylist(), sections["values"]):
-        places[section][:] = unpacked(data)
-    return merged.predictor()
+    merged.counts = [shared[part] for part in range(SHORT, MIXER)]
+    merged.vector[shared[MIXER].keys >> np.uint64(32)] = shared[MIXER].times
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    sections = Sections(parts.where(F.col("part") < SHORT), n_sections, broadcast(merged.predictor()))
+
+    common = _costed(parts.where(F.col("part") == ASKED), sections, listed, "event bigint, times float, cost float")
+    events, times, costs = (column.to_numpy() for column in common.toArrow().columns)
+    return Model(sections, broadcast(Head.of(events.view(np.uint64), times, costs)))
 
 
-def score_texts(docs: DataFrame, model: Predictor) -> DataFrame:
-    """One row per input row: doc_id, and the fields of `surprise`.
+def score_texts(docs: DataFrame, model: Model) -> DataFrame:
+    """One row per input row: doc_id, and the columns that `with_surprise` adds.
 
     Scoring teaches the model nothing, so equal texts score alike wherever they stand. A null or empty
     text is just its end mark, texts of any length are scored whole, and no rows give no rows.
     """
-    return docs.select("doc_id", surprise(docs.sparkSession, model).alias("surprise")).select("doc_id", "surprise.*")
+    begun = checkpointed(docs.select("doc_id", head_costs(docs.sparkSession, model).alias("begun")))
+    return with_surprise(begun, "begun", model)
 
 
-def surprise(spark: SparkSession, model: Predictor) -> Column:
-    """A struct of a text's `score` (log10 of its probability), `n_bytes` and `bits_per_byte`.
+def head_costs(spark: SparkSession, model: Model) -> Column:
+    """The first step of scoring: a number for the row, what its text's common events cost, and its rare events.
 
-    The text is read as its words, with A to Z lower-cased and single spaces between, and an end mark.
+    Checkpoint the column before `with_surprise`, which reads it twice and needs the same numbers both times.
     """
     bound_arrow_batches(spark)
-    shared, memo = spark.sparkContext.broadcast(tuple(model)), context_mixing.Memo()
+    head = model.head
 
-    @F.arrow_udf("score double, n_bytes bigint, bits_per_byte double")
+    @F.arrow_udf("n_bytes bigint, n_bits double, rare binary")
     def code_length(texts: pa.Array) -> pa.Array:
-        n_bytes, n_bits = Predictor(*shared.value).code_lengths(texts.to_pylist(), memo)
-        columns = -n_bits * math.log10(2), n_bytes, n_bits / n_bytes
-        return pa.StructArray.from_arrays(columns, ["score", "n_bytes", "bits_per_byte"])
+        n_bytes, n_bits, rare = head.value.code_lengths(texts.to_pylist())
+        return pa.StructArray.from_arrays([n_bytes, n_bits, pa.array(rare, pa.binary())], ["n_bytes", "n_bits", "rare"])
+
+    return F.struct(F.monotonically_increasing_id().alias("row"), code_length(whole_text().cast("binary")).alias("own"))
 
-    return code_length(whole_text().cast("binary"))
+
+def with_surprise(rows: DataFrame, begun: str, model: Model) -> DataFrame:
+    """Replace the column `begun` of `head_costs` by `score` (log10 of the probability), `n_bytes` and `bits_per_byte`.
+
+    The text is read as its words, with A to Z lower-cased and single spaces between, and an end mark.
+    """
+    n_sections, row, own = model.sections.n_sections, F.col(begun)["row"].alias("_row"), F.col(begun)["own"]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = batch["rare"].to_pylist()
+            events = np.frombuffer(b"".join(rare), np.uint64)
+            askers, order = np.repeat(batch["_row"].to_numpy(), [len(data) // 8 for data in rare]), np.argsort(events)
+            yield from _packed(ASKED, events[order], askers[order], n_sections)
+
+    def by_row(_: np.ndarray, askers: np.ndarray, costs: np.ndarray) -> pa.RecordBatch:
+        found = pa.array(askers.view(np.int64)).dictionary_encode()
+        return pa.record_batch({"_row": found.dictionary, "bits": np.bincount(found.indices, costs)})
+
+    asked = rows.select(row, own["rare"].alias("rare")).mapInArrow(ask, SECTION_SCHEMA)
+    rare_bits = _costed(asked, model.sections, by_row, "_row bigint, bits double")
+    known = rows.select("*", row, own["n_bytes"].alias("_n_bytes"), own["n_bits"].alias("_head_bits")).drop(begun)
+    joined = known.join(rare_bits.groupBy("_row").agg(F.sum("bits").alias("_rare_bits")), "_row", "left")
+    n_bytes, n_bits = F.col("_n_bytes"), F.expr("_head_bits + coalesce(_rare_bits, 0)")
+    columns = {"score": -n_bits * math.log10(2), "n_bytes": n_bytes, "bits_per_byte": n_bits / n_bytes}
+    return joined.withColumns(columns).drop("_row", "_n_bytes", "_head_bits", "_rare_bits")
+
+
+def _costed(asked: DataFrame, sections: Sections, answer: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+    """Cost events in their sections. `answer` makes rows of some events, the values sent with them, and their costs."""
+    shared = sections.shared
+
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value._replace(counts=list(shared.value.counts))
+        for part, pieces in _unpacked(batches):
+            if part != ASKED:
+                model.counts[part] = Counts.total(itertools.starmap(Counts, pieces)).plus(model.counts[part])
+            else:
+                yield from (answer(events, values, model.costs(events)) for events, values in _joined(pieces))
+
+    return _by_section(sections.counts.unionByName(asked), sections.n_sections).mapInArrow(cost, schema)
+
+
+def _by_section(parts: DataFrame, n_sections: int) -> DataFrame:
+    """A partition for each section, with its counts ahead of the events that are asked about."""
+    return parts.repartitionById(n_sections, "section").sortWithinPartitions("part")
+
+
+def _packed(part: int, keys: np.ndarray, values: np.ndarray, n_sections: int) -> Iterator[pa.RecordBatch]:
+    """Sorted keys and their 8-byte values as rows by section. They compress well as steps, with like bytes together."""
+    if not len(keys):
+        return
+    sections = context_mixing.sections(keys, n_sections)
+    order, numbers, data = np.argsort(sections.astype(np.min_scalar_type(n_sections)), kind="stable"), [], []
+    for run in np.split(order, np.cumsum(np.bincount(sections))):
+        for at in range(0, len(run), KEYS_PER_ROW):
+            some = run[at : at + KEYS_PER_ROW]
+            pairs = np.column_stack([np.diff(keys[some], prepend=np.uint64(0)), values[some].view(np.uint64)])
+            numbers.append(sections[some[0]])
+            data.append(zstandard.compress(pairs.view(np.uint8).T.copy().data, 1))
+    yield pa.record_batch({"section": np.int32(numbers), "part": np.full(len(data), part, np.int32), "data": data})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """For each run of rows of one part: that part, and each row's keys and values, the latter as doubles."""
+
+    def piece(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.frombuffer(zstandard.decompress(row["data"]), np.uint8).reshape(16, -1).T.copy().view(np.uint64)
+        return np.cumsum(pairs[:, 0]), pairs[:, 1].view(np.float64)
+
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return ((part, map(piece, run)) for part, run in itertools.groupby(rows, lambda row: row["part"]))
+
+
+def _totals(batches: Iterator[pa.RecordBatch]) -> dict[int, Counts]:
+    """The sum of each part's rows."""
+    totals: dict[int, Counts] = defaultdict(Counts)
+    for part, pieces in _unpacked(batches):
+        totals[part] = Counts.total(itertools.starmap(Counts, pieces)).plus(totals[part])
+    return totals
+
+
+def _joined(pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pieces in longer runs, so that an event that many texts ask about is worked out less often."""
+    waiting, size = [], 0
+    for piece in pieces:
+        waiting.append(piece)
+        size += len(piece[0])
+        if size >= EVENTS_AT_ONCE:
+            yield tuple(map(np.concatenate, zip(*waiting)))
+            waiting, size = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))

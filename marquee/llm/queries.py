@@ -91,9 +91,10 @@ def language_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document by a context mixer and by unigrams, both learnt from four of the five folds."""
     docs, held_out = read_documents(spark, source), fold() == LANGUAGE_TEST_FOLD
     model = language_model.train_mixer(docs.where(~held_out))
-    scored = unigram_scores(docs, docs.where(~held_out), mixer=language_model.surprise(spark, model))
+    scored = unigram_scores(docs, docs.where(~held_out), mixer=language_model.head_costs(spark, model))
     base = "n_tokens", "n_known", "train_tokens", "base_score"
-    return scored.select("doc_id", held_out.alias("held_out"), *base, "mixer.*")
+    begun = scored.select("doc_id", held_out.alias("held_out"), *base, "mixer")
+    return language_model.with_surprise(begun, "mixer", model)
 
 
 def token_digests(spark: SparkSession, source: str) -> DataFrame:
