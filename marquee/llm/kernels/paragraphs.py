@@ -1,6 +1,8 @@
 """A multinomial logistic regression over the word n-grams of paragraphs, and their comparison with templates."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marquee.llm.kernels.descent import adam
-from marquee.llm.kernels.words import Vocabulary, Words, slabs
+from marquee.llm.kernels.words import GOLDEN, Vocabulary, Words, scramble, slabs
 
 NO_LICENCE, UNKNOWN = 0, 1
 LONGEST_NGRAM = 3
@@ -19,6 +21,16 @@ NOTICE = pa.struct(
 )
 
 
+class Notice(NamedTuple):
+    """A stretch of a text that reads like a licence."""
+
+    start: int
+    end: int
+    family: str
+    probability: float
+    match: float
+
+
 class Presence(NamedTuple):
     """A sparse matrix of which paragraph has which n-gram, sorted by paragraph."""
 
@@ -51,22 +63,43 @@ class ParagraphModel(NamedTuple):
     abstain_below: float
     templates: dict[str, list[str]]
 
-    def notices(self, texts: pa.Array) -> pa.Array:
-        """For each text, its lines that read like a licence, each with its best match among the family's templates."""
-        found: list[list[tuple]] = []
+    def notices(self, texts: pa.Array, min_match: float) -> pa.Array:
+        """For each text, the lines and wrapped lines that read like a licence, each with its best template match."""
+        found: list[list[Notice]] = []
         for slab in slabs(texts):
             split = pc.split_pattern(slab, "\n")
-            lines, first_lines = split.flatten(), split.offsets.to_numpy()
-            chances = softmax(Presence.of(lines, self.vocabulary).logits(self.weights))
+            lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
             starts = np.append(0, np.cumsum(pc.utf8_length(lines).to_numpy() + 1))
-            in_slab: list[list[tuple]] = [[] for _ in range(len(slab))]
-            for line in np.flatnonzero(chances[:, NO_LICENCE] < 0.5):
-                row, wording = np.searchsorted(first_lines, line, "right") - 1, lines[line].as_py()
-                start = starts[line] - starts[first_lines[row]]
-                in_slab[row].append((start, start + len(wording), *self._verdict(wording, chances[line])))
-            found += in_slab
+            starts = starts[:-1] - starts[split.offsets.to_numpy()[rows]]
+            in_slab: list[list[tuple[range, Notice]]] = [[] for _ in range(len(slab))]
+            for n_lines, (firsts, wordings) in enumerate(self._paragraphs(lines, rows), 1):
+                chances = softmax(Presence.of(wordings, self.vocabulary).logits(self.weights))
+                for at in np.flatnonzero(chances[:, NO_LICENCE] < 0.5):
+                    line, wording = firsts[at], wordings[at].as_py()
+                    notice = Notice(starts[line], starts[line] + len(wording), *self._verdict(wording, chances[at]))
+                    in_slab[rows[line]].append((range(line, line + n_lines), notice))
+            found += [_merged(readings, min_match) for readings in in_slab]
         return pa.array(found, pa.list_(NOTICE))
 
+    def _paragraphs(self, lines: pa.Array, rows: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        """For runs of one line, two lines and so on: the first line and the wording of each.
+
+        A line runs on where the words around its break are a known pair, as all pairs of a template are.
+        A run grows until its inner lines are as long as the longest template, which then can't reach both its ends.
+        """
+        firsts, wordings, words = np.arange(len(lines)), lines, Words(lines)
+        hashes, ends, runs_on = words.hashes(), np.cumsum(words.counts), np.zeros(len(lines), bool)
+        breaks = np.flatnonzero((rows[:-1] == rows[1:]) & (words.counts[:-1] > 0) & (words.counts[1:] > 0))
+        known, _ = self.vocabulary.find(scramble(hashes[ends[breaks] - 1] * GOLDEN + hashes[ends[breaks]]))
+        runs_on[breaks[known]] = True
+        longest, lasts = Words(pa.array(sum(self.templates.values(), []))).counts.max(), firsts
+        while len(firsts):
+            yield firsts, wordings
+            grows = runs_on[lasts] & (ends[lasts] - ends[firsts] < longest)
+            firsts, lasts = firsts[grows], lasts[grows] + 1
+            halves = wordings.filter(grows), lines.take(lasts)
+            wordings = pc.binary_join_element_wise(*halves, pa.scalar("\n", lines.type))
+
     def _verdict(self, wording: str, chances: np.ndarray) -> tuple[str, float, float]:
         best = UNKNOWN + chances[UNKNOWN:].argmax()
         if best == UNKNOWN or chances[best] < self.abstain_below:
@@ -121,6 +154,35 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _merged(readings: list[tuple[range, Notice]], min_match: float) -> list[Notice]:
+    """The notices of a text, from readings of its lines that overlap and come shortest first.
+
+    Confirmed readings of a family are joined where they overlap, but one that only adds lines to another is left
+    out. An unconfirmed reading stays if no other notice has any of its lines.
+    """
+    confirmed: list[Notice] = []
+    stops: dict[str, dict[int, int]] = defaultdict(dict)
+    taken: set[int] = set()
+    for lines, notice in readings:
+        own = stops[notice.family]
+        if notice.match >= min_match and not any(own[line] <= lines.stop for line in lines if line in own):
+            own[lines.start] = lines.stop
+            confirmed.append(notice)
+            taken.update(lines)
+    kept: list[Notice] = []
+    for notice in sorted(confirmed, key=lambda notice: (notice.family, notice.start)):
+        if kept and kept[-1].family == notice.family and notice.start < kept[-1].end:
+            best = max(kept[-1], notice, key=lambda notice: (notice.match, notice.probability))
+            kept[-1] = best._replace(start=kept[-1].start, end=notice.end)
+        else:
+            kept.append(notice)
+    for lines, notice in readings:
+        if taken.isdisjoint(lines):
+            kept.append(notice)
+            taken.update(lines)
+    return sorted(kept)
+
+
 def _grouped_sums(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
     sums, starts = np.zeros((n_groups, rows.shape[1]), rows.dtype), np.flatnonzero(np.diff(groups, prepend=-1))
     sums[groups[starts]] = np.add.reduceat(rows, starts)

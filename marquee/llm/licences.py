@@ -1,9 +1,9 @@
 """Finding the licences that documents declare.
 
-A classifier reads every paragraph, taken as a line, and names a licence family, an unknown licence
-or none. It learns from the wording of public licences, set among paragraphs of the corpus. A family
-counts as confirmed only if the paragraph also matches one of that family's templates. Scanning is
-one pass over the whole texts, without a shuffle.
+A classifier reads every paragraph, taken as a line or as lines that licence wording is wrapped over,
+and names a licence family, an unknown licence or none. It learns from the wording of public licences,
+set among paragraphs of the corpus. A family counts as confirmed only if the paragraph also matches one
+of that family's templates. Scanning is one pass over the whole texts, without a shuffle.
 """
 
 import random
@@ -65,7 +65,7 @@ def scan_licences(docs: DataFrame, model: ParagraphModel, min_match: float = 0.8
 
     @F.arrow_udf("array<struct<start: int, end: int, family: string, probability: double, match: double>>")
     def notices(texts: pa.Array) -> pa.Array:
-        return model.notices(texts)
+        return model.notices(texts, min_match)
 
     checked = F.transform("notices", lambda notice: notice.withField("confirmed", notice["match"] >= min_match))
     return docs.select("doc_id", notices(whole_text()).alias("notices")).withColumn("notices", checked)

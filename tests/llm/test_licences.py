@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pytest
 
 from marquee.llm import licences
@@ -40,6 +41,29 @@ def test_unseen_notices_are_located_and_confirmed(spark, model):
     assert found == NOTICES
 
 
+def test_a_wrapped_notice_is_confirmed_once(spark, model):
+    # Made-up notices, broken inside the licence's name.
+    wrapped = {
+        "Licensed under the Apache\nLicense, Version 2.0.": "Apache",
+        "# Licensed under the GNU Lesser\r\n# General Public License.": "LGPL",
+        "Licensed under the Mozilla\nPublic\nLicense.": "MPL",
+        "All\nrights\nreserved.": "proprietary",
+    }
+    texts = [f"😀 {prose(4)}\n{notice}\n{prose(5)}" for notice in wrapped]
+    found = [
+        [(text[notice.start : notice.end], notice.confirmed and notice.family) for notice in notices]
+        for text, notices in zip(texts, scanned(spark, model, texts))
+    ]
+    assert found == [[item] for item in wrapped.items()]
+
+
+def test_neighbouring_notices_and_texts_stay_apart(model):
+    texts = ["Released under the MIT License.\nAll rights reserved.", "Licensed under the Mozilla", "Public License."]
+    found = model.notices(pa.array(texts), 0.8).to_pylist()
+    families = [[notice["family"] for notice in notices if notice["match"] >= 0.8] for notices in found]
+    assert families == [["MIT", "proprietary"], [], []]
+
+
 def test_other_licences_are_unknown_and_plain_text_confirms_nothing(spark, model):
     assert [[notice.family for notice in notices] for notices in scanned(spark, model, UNKNOWN)] == [["unknown"]] * 2
     assert not any(notice.confirmed for notices in scanned(spark, model, PLAIN) for notice in notices)
