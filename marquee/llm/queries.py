@@ -58,7 +58,7 @@ def spot_duplicates(spark: SparkSession, source: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """Count and locate the secrets in every document; base_sha256 digests the spans that patterns found."""
     docs = read_documents(spark, source)
-    found = secret_scan.find_secrets(docs, randomness_model(docs))
+    found = secret_scan.find_secrets(docs, randomness_model(docs), whole_assignments=True)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -110,20 +110,22 @@ def labelled_tokens(docs: DataFrame, max_documents: int = 500, max_bytes: int =
     return union_all(random.withColumn("is_random", F.lit(True)), ordinary.withColumn("is_random", F.lit(False)))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_assignments: bool = False) -> DataFrame:
     """One row per input row: doc_id, and spans as an array of (kind, start, end), by start and then kind.
 
     Offsets count code points from 0, without the end. The kinds are assign (the value given to a
     password, token or key), access (an access key id), hex (32 or more hex digits) and random (a
     token that only the model found). Spans of different kinds may overlap. Null and empty texts have
     none, texts of any length are scanned whole, and no rows give no rows.
+
+    With `whole_assignments`, an assign span starts at the name that is assigned to, not at the value.
     """
 
     def described(span: Column) -> Column:
         kind = F.get(F.lit(KINDS), span["kind"]).alias("kind")
         return F.struct(kind, span["start"].alias("start"), span["end"].alias("end"))
 
-    return docs.select("doc_id", F.transform(_spans(whole_text(), model), described).alias("spans"))
+    return docs.select("doc_id", F.transform(_spans(whole_text(), model, whole_assignments), described).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET]") -> DataFrame:
@@ -151,7 +153,7 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[SECRET
     return docs.withColumn("text", let(_spans(whole_text(), model), masked))
 
 
-def _spans(text: Column, model: RandomnessModel) -> Column:
+def _spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """All spans as (start, kind number, end, value), sorted."""
     tokens = _matches(text, f"(?<!{TOKEN_CHARACTER}){TOKEN_CHARACTER}{{{model.min_length},}}")
     suspects = F.filter(tokens, lambda token: model.log_ratio(token["value"]) >= model.threshold)
@@ -167,14 +169,15 @@ def _spans(text: Column, model: RandomnessModel) -> Column:
         new = F.array_except(F.transform(suspects, place), F.transform(known, place))
         return F.sort_array(F.concat(known, F.transform(new, span_at)))
 
-    return let(_pattern_spans(text), with_model)
+    return let(_pattern_spans(text, whole_matches), with_model)
 
 
-def _pattern_spans(text: Column) -> Column:
+def _pattern_spans(text: Column, whole_matches: bool = False) -> Column:
     def spans(kind: str, pattern: str, group: int = 0) -> Column:
         def of_match(match: Column) -> Column:
             value = F.regexp_extract(match["value"], pattern, group)
-            return _span(kind, match["end"] - F.length(value), match["end"], value)
+            covered = match["value"] if whole_matches else value
+            return _span(kind, match["end"] - F.length(covered), match["end"], value)
 
         return F.transform(_matches(text, pattern), of_match)
 
