@@ -178,16 +178,24 @@ def next_candidates(triggers: DataFrame, rated: DataFrame, lists: DataFrame, n_u
     """The candidates `(uid, rid)` for at most `n_users` triggers, one per user, from sorted similarity `lists`.
 
     No more entries can be struck out than the user has `rated` rows, so the head to look at is known
-    beforehand, and the work is that of reading those rows.
+    beforehand, and the work is that of reading those rows. A list is opened once for all its users,
+    who meet its entries in tiers of doubling length, so a long list is never copied for each of them.
     """
     seen = skew_join(rated.selectExpr("uid", "mid AS rid"), _near_at_hand(triggers, n_users), "uid", "left_semi")
-    depths = triggers.join(seen.groupBy("uid").count(), "uid", "left").fillna({"count": 0})
-    depth = F.least(F.col("count") + N_CANDIDATES, F.size("recs")).cast("int")
-    heads = unpack(skew_join(_near_at_hand(depths, n_users), lists, "mid"), depth)
+    counts = triggers.join(seen.groupBy("uid").count(), "uid", "left")
+    depths = counts.selectExpr("uid", "mid", f"coalesce(count, 0) + {N_CANDIDATES} AS depth")
+    deepest = _near_at_hand(depths.groupBy("mid").agg(F.max("depth").alias("deepest")), n_users)
+    entries = unpack(lists.join(deepest, "mid"), F.least("deepest", F.size("recs")).cast("int"))
+    tiers = _near_at_hand(depths.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth")))), n_users)
+    heads = skew_join(tiers, entries.withColumn("tier", _tier("rank")), ["mid", "tier"]).where("rank <= depth")
     unseen = heads.selectExpr("uid", "rid", "rank AS place").join(seen, ["uid", "rid"], "left_anti")
     return top_per_key(unseen, ["uid"], ["place"], N_CANDIDATES).select("uid", "rid")
 
 
+def _tier(place: str) -> Column:
+    return F.expr(f"length(bin({place} DIV {N_CANDIDATES}))")
+
+
 def candidate_lists(user_queues: DataFrame, candidates: DataFrame, lists: DataFrame, n_users: int) -> DataFrame:
     """Like `current_lists`, given the candidates and similarity `lists` that include the candidates' own."""
     history = queued_events(user_queues).where(F.col("rank") <= HISTORY_SIZE).select("uid", "mid", "score")

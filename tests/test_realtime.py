@@ -84,3 +84,14 @@ def lopsided(spark, tmp_path_factory):
 def test_deep_lists_and_timelines_in_slices_of_any_length(spark, lopsided, job, sql, n_slices):
     with settings(spark, {"spark.sql.shuffle.partitions": str(n_slices)}):
         assert_matches_sql(job(spark, str(lopsided)), connect(lopsided), sql)
+
+
+@pytest.mark.parametrize("n_users", [3_000, 10**6], ids=["broadcast", "shuffled"])
+def test_a_huge_list_is_not_copied_for_each_user_who_rated_its_movie(spark, n_users):
+    # A copy of this list for each of these users would take 20 GB.
+    recs = "transform(sequence(id + 1, 200000), rid -> struct(rid AS rid, 1 / rid AS r)) AS recs"
+    lists = spark.range(1).selectExpr("id AS mid", recs)
+    triggers = spark.range(3_000).selectExpr("id AS uid", "id DIV 3000 AS mid")
+    rated = spark.range(1, 701).selectExpr("7L AS uid", "id AS mid")
+    found = realtime.next_candidates(triggers, rated, lists, n_users)
+    assert rows_of(found) == [(uid, rid + 700 * (uid == 7)) for uid in range(3_000) for rid in range(1, 21)]
