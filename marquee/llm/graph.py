@@ -14,15 +14,15 @@ def components(links: DataFrame) -> DataFrame:
     more, and merges the nodes that end at the same place. This shrinks even a long chain by a
     constant factor, so the passes are logarithmic in number. A label is a node of its component.
     """
-    edges = checkpointed(links.where("a != b").select("a", "b"))
+    edges = _restarted(links.where("a != b").select("a", "b"))
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpointed(_merge_targets(edges, seed=len(merges))))
+        merges.append(_restarted(_merge_targets(edges, seed=len(merges))))
         merged = relabelled(relabelled(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
-        edges = checkpointed(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = _restarted(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     labels = merges.pop() if merges else edges.toDF("node", "label")
     while merges:
-        labels = relabelled(merges.pop(), "label", labels)
+        labels = _restarted(relabelled(merges.pop(), "label", labels))
     return labels
 
 
@@ -38,6 +38,16 @@ def with_smallest_id(rows: DataFrame, label: str, name: str) -> DataFrame:
     return skew_join(rows, rows.groupBy(label).agg(F.min("doc_id").alias(name)), label)
 
 
+def _restarted(rows: DataFrame) -> DataFrame:
+    """Checkpoint `rows` and forget their estimated size.
+
+    A checkpoint inherits the estimate, and a join multiplies those of its sides. Its digits would so
+    triple with every pass, until the number alone filled the memory of the main process.
+    """
+    spark, kept = rows.sparkSession, checkpointed(rows)._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(kept.rdd(), kept.schema()), spark)
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab")
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
