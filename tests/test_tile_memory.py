@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marquee.kernels import tiles
+from marquee.kernels import pieces, tiles
 
 
 def copies(n):
@@ -28,3 +28,21 @@ def test_long_probed_lists_come_a_few_at_a_time(monkeypatch):
     monkeypatch.setattr(tiles, "CHUNK_MATCHES", 2_000)
     batches = tiles.probed_tile(copies(300), copies(300), floor=0.6, depth=2**31 - 1)
     assert_whole_lists_in_small_batches(list(batches), 300)
+
+
+def test_askers_come_in_pieces_with_all_their_exclusions_and_all_movies(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 200)
+    rows = [{"input": 1, "turn": None}] * 10 + [{"input": i, "turn": id_} for id_ in range(50) for i in (2, 0, 2)]
+    parts = list(pieces.tile_pieces(pa.Table.from_pylist(rows).to_batches(7), 3))
+    assert [id_ for askers, *_ in parts for id_ in askers["turn"].to_pylist()] == list(range(50))
+    for askers, movies, excluded in parts:
+        assert len(askers) < 10 and len(movies) == 10
+        assert np.array_equal(excluded["turn"], np.repeat(askers["turn"].to_numpy(), 2))
+
+
+def test_lists_of_several_tiles_are_merged_across_batches(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 1)
+    entries = [{"rid": 9, "r": 0.7}, {"rid": 3, "r": 0.7}, {"rid": 5, "r": 0.9}]
+    rows = [{"id": id_, "depth": 2, "n_matches": 4, "recs": [entry]} for id_ in range(5) for entry in entries]
+    merged = pa.Table.from_batches(tiles.merged_lists(pa.Table.from_pylist(rows).to_batches(2))).to_pylist()
+    assert merged == [{"id": id_, "depth": 2, "n_matches": 12, "recs": entries[:0:-1]} for id_ in range(5)]
