@@ -65,3 +65,19 @@ def test_a_release_removes_only_its_own_checkpoints(spark):
         made = {path for path in working_files(spark).keys() - before.keys() if path.name.startswith("part-")}
     assert made and not any(path.exists() for path in made)
     assert lasting.count() == 100
+
+
+def test_large_trials_take_turns_and_leave_no_vectors_behind(spark, ratings, monkeypatch):
+    prepare, fit, states = als.training_set, als.TrainingSet.fit, []
+    block_rows = 15_000 // (2 * spark.sparkContext.defaultParallelism)
+
+    def recording(*arguments, **options):
+        states.append(working_files(spark))
+        n_begun, model = len(states), fit(*arguments, **options)
+        assert len(states) == n_begun
+        return model
+
+    monkeypatch.setattr(evaluation, "training_set", lambda rows, **_: prepare(rows, block_rows))
+    monkeypatch.setattr(als.TrainingSet, "fit", recording)
+    assert len(evaluation.try_settings(ratings, [als.Settings(50, reg, iterations=1) for reg in (1.0, 0.1)])) == 2
+    assert bytes_added(spark, states[0]) < 500 * 50 * 8
