@@ -239,3 +239,18 @@ def test_approximate_lists_of_the_sample_site_are_true_and_ranked(spark, sample_
     """).fetchall()
     assert recall >= 0.9
     assert len(found["uid"].unique()) == n_users
+
+
+def test_a_query_travels_as_one_row_per_column_whatever_its_terms(spark, monkeypatch):
+    terms = spark.range(30).selectExpr("id", "explode(sequence(id, id + 9)) AS term")
+    documents, match, sent = terms.selectExpr("id", "string(term) AS term", "1D AS weight"), similarity.Grid.match, []
+
+    def recording(grid, kernel, askers, postings):
+        sent.append(askers.count())
+        return match(grid, kernel, askers, postings)
+
+    monkeypatch.setattr(similarity.Grid, "match", recording)
+    monkeypatch.setattr(similarity, "MASK_BITS", 2)
+    lists = similarity.best_overlaps(documents.selectExpr("*", "1 AS depth"), documents, tile_shape=(100, 12))
+    assert rows_of(unpack(lists)) == [(id_, 1, id_, 10.0) for id_ in range(30)]
+    assert max(sent) <= 3 * 30
