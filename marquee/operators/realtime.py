@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.numbers import is_finite, rounded
 from marquee.functions.times import epoch_milliseconds, whole_seconds
-from marquee.operators.joins import MAX_HASHED_ROWS, semi_join, sized, skew_join, spread, union_all
+from marquee.operators.joins import MAX_HASHED_ROWS, semi_join, sized, skew_join, union_all
+from marquee.operators.pair_search import with_found
 from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key, unpack
 from marquee.operators.similarity import SIMILARITY_FLOOR
 from marquee.operators.timeline import with_latest, with_recent
@@ -74,7 +75,7 @@ def seen_movies(ratings: DataFrame, events: DataFrame, users: DataFrame) -> Data
     stored = semi_join(ratings.select("uid", "mid"), users, "uid").distinct().withColumn("is_stored", F.lit(True))
     live = semi_join(events, users, "uid").groupBy("uid", "mid").agg(F.min(event()).alias("since"))
     both = stored.join(live, ["uid", "mid"], "full")
-    return sized(checkpointed(both.selectExpr("uid AS viewer", "mid AS seen", "if(is_stored, NULL, since) AS since")))
+    return checkpointed(both.selectExpr("uid AS viewer", "mid AS seen", "if(is_stored, NULL, since) AS since"))
 
 
 def unseen_neighbours(
@@ -104,16 +105,19 @@ def unseen_neighbours(
 def _search_heads(triggers: DataFrame, heads: DataFrame, seen: DataFrame, until: str | None, limit: int) -> DataFrame:
     """Offer each trigger the head of its movie's list, and strike out what its user has seen."""
     keys, heads = triggers.columns, heads.selectExpr("mid", "recs.rid AS rids", "recs.r AS rs")
-    offers = checkpointed(spread(skew_join(triggers, heads, "mid"), *keys))
-    entries = offers.selectExpr(*keys, "inline(arrays_zip(rids, rs)) AS (rid, r)")
-    hits, marks = entries.join(seen, F.expr("uid = viewer AND rid = seen")), [F.collect_list("rid").alias("hidden")]
-    unseen = F.slice(F.array_except("rids", or_empty("hidden")), 1, limit)
+    offers = skew_join(triggers, heads, "mid").withColumn("viewers", F.array("uid"))
+    searched = with_found(offers, keys, "viewers", "rids", seen, triggers.count(), width=1)
+
+    def struck(hit: Column) -> Column:
+        rid, r = F.get("rids", hit["place"]), F.get("rs", hit["place"])
+        return F.struct(rid.alias("rid"), r.alias("r"), hit["value"].alias("since"))
+
+    hits, unseen = F.transform("found", struck), F.slice(F.array_except("rids", "hits.rid"), 1, limit)
     results = [F.size("rids").alias("head_size"), F.transform(unseen, _offered_entry).alias("candidates")]
     if until:
-        hits = hits.where(F.isnull("since") | (F.col("since") <= F.col(until)))
-        marks.append(F.collect_list(F.when(F.isnotnull("since"), F.struct("rid", "r", "since"))).alias("consumed"))
-        results.append(or_empty("consumed").alias("consumed"))
-    return offers.join(hits.groupBy(*keys).agg(*marks), keys, "left").select(*keys, *results)
+        hits = F.filter(hits, lambda hit: F.isnull(hit.since) | (hit.since <= F.col(until)))
+        results.append(F.filter("hits", lambda hit: F.isnotnull(hit.since)).alias("consumed"))
+    return searched.withColumn("hits", hits).select(*keys, *results)
 
 
 def _offered_entry(rid: Column) -> Column:
@@ -144,6 +148,7 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
     """Look up each candidate `rid` against each rated `mid` of its history, a few hundred lookups per row at most.
 
     Up to `max_lookups` in all, as in a micro-batch, are broadcast to where the similarities lie.
+    Beyond that, a row travels whole to the parts of the similarities that hold its candidates.
     """
     pair = ["rid", "mid"]
     similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
@@ -151,14 +156,17 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
     def lookups(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*keys, "history", "explode(rids) AS rid").select(*keys, "rid", F.inline("history"))
 
-    n_lookups = moments.selectExpr("sum(size(rids) * size(history))").first()[0] or 0
+    n_rows, n_lookups = moments.selectExpr("count(*)", "coalesce(sum(size(rids) * size(history)), 0)").first()
     if n_lookups <= max_lookups:
         candidates = F.broadcast(moments.selectExpr("explode(rids) AS rid"))
         return similar.join(candidates, "rid", "left_semi").join(F.broadcast(lookups(moments)), pair)
     if similar.count() > n_lookups:
         wanted = sized(checkpointed(lookups(moments).select(*pair).distinct()))
         similar = checkpointed(similar.join(wanted, pair, "left_semi"))
-    return lookups(spread(moments, *keys)).join(sized(similar), pair)
+    asking = moments.selectExpr(*keys, "rids", "history.mid AS mids", "history.score AS scores")
+    searched = with_found(asking, list(keys), "rids", "mids", similar, n_rows, width=N_CANDIDATES)
+    hits = searched.select(*keys, "scores", F.inline("found"))
+    return hits.selectExpr(*keys, "`left` AS rid", "value AS r", "scores[place] AS score")
 
 
 def current_lists(user_queues: DataFrame, seen: DataFrame, neighbours: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ class Grid:
         """The grid row of an asker."""
         return F.pmod(F.xxhash64(key), F.lit(self.n_rows))
 
-    def column_of(self, key: str) -> Column:
+    def column_of(self, key: Column | str) -> Column:
         """The grid column of a movie."""
         return F.pmod(F.xxhash64(key), F.lit(self.n_columns))
 
