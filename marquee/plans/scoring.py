@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.numbers import dot, rounded
+from marquee.functions.numbers import rounded
 from marquee.operators import als, evaluation
 from marquee.operators.approximate import nearly_all_cosine_pairs, nearly_best_products
-from marquee.operators.joins import anti_join, semi_join, skew_join, union_all
+from marquee.operators.joins import anti_join, semi_join, union_all
+from marquee.operators.products import with_product
 from marquee.operators.ranking import SHELF_SIZE, best_lists, pack, unpack
 from marquee.operators.realtime import LIKE_ABOVE
 from marquee.operators.similarity import SIMILARITY_FLOOR, best_products, cosine_lists, unit_vectors
@@ -88,8 +89,8 @@ def similarity_drift(spark: SparkSession, source: str) -> DataFrame:
     site = Store(spark, source)
     served, vectors = site.read(tables.NEIGHBOURS), movie_vectors(site)
     units = checkpointed(unit_vectors(vectors))
-    measured = skew_join(skew_join(served, units, "mid", "left"), units.toDF("rid", "other"), "rid", "left")
-    stays = rounded(dot("features", "other")) > SIMILARITY_FLOOR
+    measured = with_product(served.select("mid", "rid"), units, units.toDF("rid", "features"), "cosine")
+    stays = rounded(F.col("cosine")) > SIMILARITY_FLOOR
     n_kept = F.count_if(stays & (F.col("mid") != F.col("rid")))
     old = measured.groupBy("mid").agg(F.count("*").alias("n_old"), n_kept.alias("n_kept"))
     shown = best_lists(served, "mid", SHELF_SIZE).selectExpr("mid", "recs.rid AS shown")
