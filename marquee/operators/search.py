@@ -1,5 +1,6 @@
 """Full-text search over the catalogue: an index of postings, ranked by BM25 (Robertson and Zaragoza, 2009)."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import rounded
 from marquee.functions.text import search_terms
 from marquee.operators.catalogue import distinct_tags
-from marquee.operators.joins import semi_join, skew_join, spread
+from marquee.operators.joins import semi_join, shuffle_partitions, skew_join, spread
 from marquee.operators.ranking import PAGE_SIZE, best_lists, others, top_per_key
 from marquee.operators.similarity import UNLIMITED, best_overlaps
 from marquee.session import checkpointed
@@ -25,15 +26,22 @@ SEED_TERMS = 25
 ONE_EDIT_LENGTH = 3
 TWO_EDITS_LENGTH = 6
 MAX_EDITS = 2
+# The text that one task indexes. Counting and sorting its terms takes about thirty times as much memory.
+TASK_TEXT_BYTES = 4 * 2**20
 
 
-def record_postings(movies: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+def record_postings(
+    movies: DataFrame, fields: Sequence[str] = RECORD_FIELDS, task_bytes: int = TASK_TEXT_BYTES
+) -> DataFrame:
     """Postings `(field, term, mid, tf, dl)` of catalogue fields: a term's count, and that of all terms.
 
     Texts are shuffled whole, which is cheaper than shuffling their terms, and counted where they land.
     """
     named = ", ".join(f"'{field}', {field}" for field in fields)
-    texts = spread(movies.select("mid", *fields), "mid").selectExpr("mid", f"explode(map({named})) AS (field, text)")
+    n_bytes = sum(size or 0 for size in movies.agg(*(F.sum(F.octet_length(field)) for field in fields)).first())
+    n_tasks = max(shuffle_partitions(movies), math.ceil(n_bytes / task_bytes))
+    dealt = movies.select("mid", *fields).repartition(n_tasks, "mid")
+    texts = dealt.selectExpr("mid", f"explode(map({named})) AS (field, text)")
     words = texts.withColumn("terms", search_terms("text")).selectExpr("*", "bigint(size(terms)) AS dl")
     terms = words.select("field", F.explode_outer("terms").alias("term"), "mid", "dl").where("term IS NOT NULL")
     return terms.groupBy(*terms.columns).agg(F.count("*").alias("tf")).select("field", "term", "mid", "tf", "dl")
