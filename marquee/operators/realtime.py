@@ -192,8 +192,7 @@ def next_candidates(triggers: DataFrame, rated: DataFrame, lists: DataFrame, n_u
     seen = skew_join(rated.selectExpr("uid", "mid AS rid"), _near_at_hand(triggers, n_users), "uid", "left_semi")
     counts = triggers.join(seen.groupBy("uid").count(), "uid", "left")
     depths = counts.selectExpr("uid", "mid", f"coalesce(count, 0) + {N_CANDIDATES} AS depth")
-    deepest = _near_at_hand(depths.groupBy("mid").agg(F.max("depth").alias("deepest")), n_users)
-    entries = unpack(lists.join(deepest, "mid"), F.least("deepest", F.size("recs")).cast("int"))
+    entries = unpack(lists.join(_near_at_hand(triggers, n_users), "mid", "left_semi"))
     tiers = _near_at_hand(depths.withColumn("tier", F.explode(F.sequence(F.lit(1), _tier("depth")))), n_users)
     heads = skew_join(tiers, entries.withColumn("tier", _tier("rank")), ["mid", "tier"]).where("rank <= depth")
     unseen = heads.selectExpr("uid", "rid", "rank AS place").join(seen, ["uid", "rid"], "left_anti")
