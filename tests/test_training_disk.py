@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 
 from marquee.operators import als, evaluation
+from marquee.plans import training
 from marquee.session import Checkpoints, shared_folder
+from marquee.sources import tables
+from marquee.sources.store import Store
 from tests import brute_force
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -81,3 +85,20 @@ def test_large_trials_take_turns_and_leave_no_vectors_behind(spark, ratings, mon
     monkeypatch.setattr(als.TrainingSet, "fit", recording)
     assert len(evaluation.try_settings(ratings, [als.Settings(50, reg, iterations=1) for reg in (1.0, 0.1)])) == 2
     assert bytes_added(spark, states[0]) < 500 * 50 * 8
+
+
+def test_holdout_predictions_leave_no_vectors_behind(spark, tmp_path):
+    rows = spark.range(10_000).selectExpr("id AS uid", "id % 2003 AS mid", "id % 7 / 2 AS score", "0L AS ts")
+    Store(spark, str(tmp_path)).replace(tables.RATINGS, rows)
+    before = working_files(spark)
+    predicted = training.als_holdout_predictions(spark, str(tmp_path))
+    assert bytes_added(spark, before) < 8_000 * 50 * 8 / 3
+    assert predicted.where("side = 'test' OR prediction IS NOT NULL").count() == 10_000
+
+
+def test_waves_of_users_change_no_prediction(spark, ratings):
+    users = spark.range(1_900).selectExpr("id AS uid", "array(id / 7, 1D) AS features")
+    movies = spark.range(450).selectExpr("id AS mid", "array(0.5D, id / 3) AS features")
+    pairs = ratings.union(spark.sql("SELECT NULL, 1L, 2D"))
+    waved = evaluation.settled_predictions(pairs, users, movies, wave_users=700)
+    assert_same_rows(waved, evaluation.with_prediction(pairs, users, movies))
