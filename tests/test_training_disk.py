@@ -102,3 +102,11 @@ def test_waves_of_users_change_no_prediction(spark, ratings):
     pairs = ratings.union(spark.sql("SELECT NULL, 1L, 2D"))
     waved = evaluation.settled_predictions(pairs, users, movies, wave_users=700)
     assert_same_rows(waved, evaluation.with_prediction(pairs, users, movies))
+
+
+def test_a_trained_model_keeps_no_copy_of_the_ratings(spark):
+    rows = spark.range(50_000).selectExpr("id % 50 AS uid", "id % 47 AS mid", "sqrt(id) / 50 AS score")
+    before = working_files(spark)
+    model = als.train(rows, als.Settings(3, iterations=1))
+    assert bytes_added(spark, before) < 50_000
+    assert (model.users.count(), model.movies.count(), model.progress.first().n_rows) == (50, 47, 50_000)
