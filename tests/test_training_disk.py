@@ -110,3 +110,17 @@ def test_a_trained_model_keeps_no_copy_of_the_ratings(spark):
     model = als.train(rows, als.Settings(3, iterations=1))
     assert bytes_added(spark, before) < 50_000
     assert (model.users.count(), model.movies.count(), model.progress.first().n_rows) == (50, 47, 50_000)
+
+
+def test_a_warm_start_joins_the_ratings_with_the_saved_movies_once(spark, ratings):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    saved = spark.range(400).selectExpr("id AS mid", "array(1D, id / 400) AS features")
+    model = als.resume_training(ratings.mapInArrow(counting, ratings.schema), saved, als.Settings(2, iterations=1))
+    assert model.progress.first().n_rows == ratings.where("mid < 400").count()
+    assert n_read.value == 20_000
