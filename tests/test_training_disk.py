@@ -3,8 +3,10 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from marquee.kernels import arrays
 from marquee.operators import als, evaluation
 from marquee.plans import training
 from marquee.session import Checkpoints, shared_folder
@@ -124,3 +126,16 @@ def test_a_warm_start_joins_the_ratings_with_the_saved_movies_once(spark, rating
     model = als.resume_training(ratings.mapInArrow(counting, ratings.schema), saved, als.Settings(2, iterations=1))
     assert model.progress.first().n_rows == ratings.where("mid < 400").count()
     assert n_read.value == 20_000
+
+
+def test_finished_trials_leave_no_copy_of_the_ratings(spark, ratings):
+    before = working_files(spark)
+    assert evaluation.try_settings(ratings, [als.Settings(3, iterations=1)])[0].n_rows == 20_000
+    assert bytes_added(spark, before) < 20_000
+
+
+def test_vectors_come_back_from_bytes_unchanged():
+    matrix = np.random.default_rng(1).normal(size=(9, 5))
+    packed = arrays.as_bytes(matrix)
+    assert arrays.from_bytes(packed[2:7]).to_pylist() == matrix[2:7].tolist()
+    assert np.array_equal(arrays.as_matrix(pa.chunked_array([packed[:4], packed[4:]])), matrix)
