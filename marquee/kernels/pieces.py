@@ -15,7 +15,7 @@ HELD_INPUT = 1
 def pieces(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Batches that are sorted by `key` as tables of about `PIECE_BYTES`, with the rows of a key together."""
     waiting, n_bytes = [], 0
-    for batch in filter(len, batches):
+    for batch in _slices(batches):
         if n_bytes >= PIECE_BYTES:
             n_same = np.searchsorted(batch[key].to_numpy(), waiting[-1][key][-1].as_py(), "right")
             if n_same < len(batch):
@@ -27,6 +27,13 @@ def pieces(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut to a quarter of a piece. Spark fills them by rows, so one of long lists can hold many pieces."""
+    for batch in filter(len, batches):
+        step = max(1, len(batch) * PIECE_BYTES // (4 * batch.nbytes))
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def tile_pieces(batches: Iterable[pa.RecordBatch], n_inputs: int) -> Iterator[list[pa.Table]]:
     """For each piece of a tile's askers, one table per `input`.
 

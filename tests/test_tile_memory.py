@@ -46,3 +46,12 @@ def test_lists_of_several_tiles_are_merged_across_batches(monkeypatch):
     rows = [{"id": id_, "depth": 2, "n_matches": 4, "recs": [entry]} for id_ in range(5) for entry in entries]
     merged = pa.Table.from_batches(tiles.merged_lists(pa.Table.from_pylist(rows).to_batches(2))).to_pylist()
     assert merged == [{"id": id_, "depth": 2, "n_matches": 12, "recs": entries[:0:-1]} for id_ in range(5)]
+
+
+def test_one_batch_of_long_lists_is_merged_in_pieces(monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_BYTES", 20_000)
+    halves = [[{"rid": rid, "r": 0.7} for rid in range(first, 100, 2)] for first in (0, 1)]
+    rows = [{"id": id_, "depth": 2**31 - 1, "n_matches": 50, "recs": half} for id_ in range(100) for half in halves]
+    batches = list(tiles.merged_lists([pa.RecordBatch.from_pylist(rows)]))
+    assert max(batch.nbytes for batch in batches) < 2 * pieces.PIECE_BYTES
+    assert_whole_lists_in_small_batches(batches, 100)
