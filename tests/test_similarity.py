@@ -254,3 +254,20 @@ def test_a_query_travels_as_one_row_per_column_whatever_its_terms(spark, monkeyp
     lists = similarity.best_overlaps(documents.selectExpr("*", "1 AS depth"), documents, tile_shape=(100, 12))
     assert rows_of(unpack(lists)) == [(id_, 1, id_, 10.0) for id_ in range(30)]
     assert max(sent) <= 3 * 30
+
+
+def test_an_asker_takes_to_a_column_only_the_cells_that_lie_there(spark, monkeypatch):
+    match, sent = similarity.Grid.match, []
+
+    def recording(grid, kernel, askers, *others):
+        sent.append(askers)
+        return match(grid, kernel, askers, *others)
+
+    monkeypatch.setattr(similarity.Grid, "match", recording)
+    users, movies = (dict(enumerate(np.random.default_rng(n).normal(size=(n, 16)))) for n in (30, 400))
+    inputs = vector_frame(spark, "uid", users), "uid", vector_frame(spark, "mid", movies)
+    found = unpack(approximate.nearly_best_products(*inputs, 0.0, 20, tile_shape=(100, 100))).select("uid", "rid")
+    expected = {(uid, rid) for uid, _, rid, _ in brute_force.best_products(users, movies, 0.0, 20)}
+    assert len(expected.intersection(rows_of(found))) >= 0.9 * len(expected)
+    # There are twenty cells, and one can lie across each border between the four columns.
+    assert sent[0].selectExpr("column", "explode(cells)").distinct().count() <= 20 + 3
