@@ -19,7 +19,7 @@ from marquee.kernels.arrays import normalised
 from marquee.kernels.overlaps import coded_tile, sparse_tile
 from marquee.kernels.pieces import HELD_INPUT, tile_pieces
 from marquee.kernels.tiles import LAST_DECIMAL, LISTS_SCHEMA, dense_tile, merged_lists
-from marquee.operators.joins import skew_join, union_all
+from marquee.operators.joins import sized, skew_join, union_all
 from marquee.operators.ranking import or_empty
 from marquee.session import settled
 
@@ -34,6 +34,9 @@ TEXT_TILE_SHAPE = (500_000, 50_000)
 TERMS_PER_SLOT = 100
 # A set of grid columns is a mask of this many bits. Columns that share a bit are visited together.
 MASK_BITS = 64
+# A guessed bar should let this many times a list's length through, and this many more in every column.
+GUESS_SURPLUS = 1.5
+GUESS_SPARE = 4
 
 
 @dataclass(frozen=True)
@@ -173,6 +176,9 @@ def best_overlaps(
     It travels as one row, with a number for each weighted term. Postings travel only to the grid rows
     in which a query has their term.
 
+    Every column would fill a long list on its own, though only its best few can stay. So such a query
+    guesses its final bar from the first column, and is searched again without it if too few documents pass.
+
     Args:
         queries: Rows of `(id, term, weight, depth)`; `depth` is the length of the query's list.
         postings: Rows of `(id, term, weight)`. All weights are positive.
@@ -192,16 +198,29 @@ def best_overlaps(
     codes = settled(queries.select(*meaning).distinct().withColumn("code", F.monotonically_increasing_id()))
     coded = skew_join(queries, codes, meaning).groupBy("id", "row", "depth").agg(F.collect_list("code").alias("codes"))
     meanings = codes.groupBy("row", "term").agg(F.collect_list(F.struct("code", "weight")).alias("meanings"))
-    coded, wanted = settled(coded), skew_join(holders, meanings, "term")
-
-    def match(visits: DataFrame) -> DataFrame:
-        return grid.match(partial(coded_tile, floor=floor), coded.join(visits, "id"), wanted).drop("n_matches")
-
-    return match(_visits(queries, holders, grid, match))
+    coded = settled(coded)
+
+    def match(visits: DataFrame, held: DataFrame = holders) -> DataFrame:
+        inputs = coded.join(visits, "id"), skew_join(held, meanings, "term")
+        return grid.match(partial(coded_tile, floor=floor), *inputs).drop("n_matches")
+
+    visits = _visits(queries, holders, grid, match)
+    guesses = visits.where("guess > 0").select("id", "guess")
+    if guesses.isEmpty():
+        return match(visits)
+    lists = settled(match(visits))
+    ends = lists.selectExpr("id", "size(recs) AS n_found", "array_min(recs.r) AS bar")
+    outcomes = guesses.distinct().join(coded.select("id", "depth"), "id").join(ends, "id", "left")
+    short = settled(outcomes.where("n_found IS NULL OR n_found < depth OR bar < guess").select("id"))
+    if short.isEmpty():
+        return lists
+    terms = sized(settled(queries.join(short, "id").select("term").distinct()))
+    again = match(visits.join(short, "id").withColumn("guess", F.lit(0.0)), holders.join(terms, "term", "left_semi"))
+    return lists.join(sized(short), "id", "left_anti").unionByName(again)
 
 
 def _visits(queries: DataFrame, holders: DataFrame, grid: Grid, match: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The pairs `(id, column)` in which a query can find an entry of its list."""
+    """The pairs `(id, column)` in which a query can find an entry of its list, with a `guess` at its bar or zero."""
     n_holders = F.size("holders")
     terms = holders.groupBy("term").agg(
         F.sum(n_holders).alias("n_holders"),
@@ -210,12 +229,16 @@ def _visits(queries: DataFrame, holders: DataFrame, grid: Grid, match: Callable[
         F.expr(f"bit_or(shiftleft(1L, int(column % {MASK_BITS}))) AS held_in"),
     )
     asked = settled(skew_join(queries, terms, "term"))
-    homes = asked.groupBy("id").agg(F.min_by("home", F.struct("n_holders", "term")).alias("column"))
-    scouted = match(homes).selectExpr("id", "size(recs) AS n_found", "array_min(recs.r) AS bar")
+    homes = asked.groupBy("id", "depth").agg(F.min_by("home", F.struct("n_holders", "term")).alias("column"))
+    homes = settled(homes.withColumn("guess", F.lit(0.0)))
+    place = f"int(ceil({GUESS_SURPLUS}D * depth / {grid.n_columns})) + {GUESS_SPARE}"
+    guess = f"coalesce(if({place} <= depth / 2, get(recs, {place} - 1).r, NULL), 0D) AS guess"
+    scouted = match(homes.drop("depth")).join(sized(homes.select("id", "depth")), "id")
+    scouted = scouted.selectExpr("id", "size(recs) AS n_found", "array_min(recs.r) AS bar", guess)
     commonest_first = Window.partitionBy("id").orderBy(F.desc("n_holders"), "term")
     reach = F.sum(F.col("weight") * F.col("ceiling")).over(commonest_first)
     rated = asked.withColumn("reach", reach * (1 + LAST_DECIMAL) + 2 * LAST_DECIMAL).join(scouted, "id", "left")
     needed = rated.where("n_found IS NULL OR n_found < depth OR reach >= bar")
-    masks = settled(needed.groupBy("id").agg(F.bit_or("held_in").alias("held_in")))
+    masks = settled(needed.groupBy("id", "guess").agg(F.bit_or("held_in").alias("held_in")).fillna(0.0, "guess"))
     visits = masks.withColumn("column", grid.each_column()).where(f"getbit(held_in, column % {MASK_BITS}) = 1")
-    return visits.select("id", "column")
+    return visits.select("id", "column", "guess")

@@ -271,3 +271,26 @@ def test_an_asker_takes_to_a_column_only_the_cells_that_lie_there(spark, monkeyp
     assert len(expected.intersection(rows_of(found))) >= 0.9 * len(expected)
     # There are twenty cells, and one can lie across each border between the four columns.
     assert sent[0].selectExpr("column", "explode(cells)").distinct().count() <= 20 + 3
+
+
+@pytest.mark.parametrize("n_crowded", [0, 30])
+def test_columns_pass_on_only_the_head_of_a_long_list_and_lose_nothing(spark, monkeypatch, n_crowded):
+    run, passed_on = similarity.Grid.run, []
+
+    def recording(*arguments):
+        passed_on.append(run(*arguments).selectExpr("sum(size(recs))").first()[0])
+        return run(*arguments)
+
+    monkeypatch.setattr(similarity.Grid, "run", recording)
+    monkeypatch.setattr(similarity.Grid, "covering", lambda *_: similarity.Grid(1, 8))
+    columns = dict(spark.range(800).select("id", similarity.Grid(1, 8).column_of("id")).collect())
+    home = max(range(8), key=lambda column: (list(columns.values()).count(column), column))
+    # With the best documents crowded into the first column searched, the guess from there is too high.
+    crowded = [id_ for id_, column in columns.items() if column == home][:n_crowded]
+    weights = {id_: 1.0 + id_ // 3 + 1000 * (id_ in crowded) for id_ in columns}
+    schema = "id bigint, term string, weight double"
+    documents = frame(spark, schema, [(id_, "word", weight) for id_, weight in weights.items()])
+    lists = similarity.best_overlaps(frame(spark, f"{schema}, depth int", [(1, "word", 1.0, 60)]), documents)
+    best = sorted(weights, key=lambda id_: (-weights[id_], id_))[:60]
+    assert rows_of(unpack(lists)) == [(1, rank, id_, weights[id_]) for rank, id_ in enumerate(best, 1)]
+    assert passed_on[1] < 4 * 60 and len(passed_on) == (3 if n_crowded else 2)
