@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from marquee.operators.search import record_postings
-from tests.support import assert_same_rows
+from marquee.operators.search import Index, record_postings, similar_texts
+from tests.support import assert_same_rows, settings
+from tests.test_training_disk import working_files
 
 
 def test_more_text_makes_more_tasks_and_the_same_postings(spark):
@@ -11,3 +12,20 @@ def test_more_text_makes_more_tasks_and_the_same_postings(spark):
     postings = record_postings(movies, ["title"], task_bytes=1_000)
     assert postings.select(F.spark_partition_id()).distinct().count() == 20
     assert_same_rows(postings, record_postings(movies, ["title"]))
+
+
+def test_the_shuffles_that_chose_the_telling_terms_are_freed_before_the_search(spark, monkeypatch):
+    words = "transform(sequence(id, id + 19), word -> md5(string(word)))"
+    movies = spark.range(500).selectExpr("id AS mid", f"array_join({words}, ' ') AS title", "1 AS n")
+    best_movies, before, held = Index.best_movies, working_files(spark), []
+
+    def measuring(*arguments):
+        added = {path: size for path, size in working_files(spark).items() if path not in before}
+        held.append(sum(size for path, size in added.items() if path.name.startswith("shuffle_")))
+        return best_movies(*arguments)
+
+    monkeypatch.setattr(Index, "best_movies", measuring)
+    # As with a large catalogue, no side of a join is small enough to be broadcast unasked.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert similar_texts(movies.select("mid", "n"), record_postings(movies, ["title"])).count() == 500
+    assert held[0] < 20_000
