@@ -13,7 +13,7 @@ CHUNK_PAIRS = 2**17
 
 
 def search_tile(
-    rows: pa.Table, lists: pa.Table, *, lefts: str, rights: str, kept: list[str]
+    rows: pa.Table, lists: pa.Table, *, lefts: str, rights: str, kept: list[str], window: tuple[str, int] | None = None
 ) -> Iterator[pa.RecordBatch]:
     """The `kept` columns of the rows and what was `found` for each. A list is `(id, entries)`, sorted by right id."""
     keys, values = pc.list_flatten(lists["entries"].combine_chunks()).flatten()
@@ -22,22 +22,28 @@ def search_tile(
     left_bounds, right_bounds = _bounds(rows[lefts]), _bounds(rows[rights])
     n_lefts, n_rights = np.diff(left_bounds), np.diff(right_bounds)
     owners = np.arange(len(rows)).repeat(n_lefts)
+    skipped, span = np.zeros(len(owners), np.int32), n_rights.max(initial=0)
+    if window:
+        skipped, span = pc.list_flatten(rows[window[0]]).to_numpy(), window[1]
     wanted, is_wanted = right_ids.fill_null(0).to_numpy(), np.asarray(right_ids.is_valid())
     # An id without a list gets the empty one after the last.
     numbers = pc.index_in(left_ids, lists["id"]).fill_null(len(lists)).to_numpy()
     starts, stops = bounds[numbers], np.append(bounds, bounds[-1])[numbers + 1]
 
-    cuts = np.flatnonzero(np.diff(np.cumsum(n_lefts * n_rights) // CHUNK_PAIRS)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(n_lefts * n_rights.clip(max=span)) // CHUNK_PAIRS)) + 1
     for first, last in zip([0, *cuts], [*cuts, len(rows)]):
         left = np.arange(left_bounds[first], left_bounds[last])
-        sizes = n_rights[owners[left]]
-        right = np.arange(sizes.sum()) + (right_bounds[owners[left]] - np.cumsum(sizes) + sizes).repeat(sizes)
+        sizes = (n_rights[owners[left]] - skipped[left]).clip(0, span)
+        first_rights = right_bounds[owners[left]] + skipped[left]
+        right = np.arange(sizes.sum()) + (first_rights - np.cumsum(sizes) + sizes).repeat(sizes)
         left, right = left.repeat(sizes)[is_wanted[right]], right[is_wanted[right]]
         pair, entry = _equal_keys(keys, starts[left], stops[left], wanted[right])
         owner = owners[left[pair]]
         places = (right[pair] - right_bounds[owner]).astype(np.int32)
-        fields = left_ids.take(left[pair]), pa.array(places), values.take(entry)
-        hits = pa.StructArray.from_arrays(fields, ["left", "place", "value"])
+        fields = {"left": left_ids.take(left[pair]), "place": places, "value": values.take(entry).combine_chunks()}
+        if window:
+            fields["start"] = skipped[left[pair]]
+        hits = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         found = as_lists(hits, np.bincount(owner - first, minlength=last - first))
         yield from rows.select(kept)[first:last].append_column("found", found).to_batches()
 

@@ -15,7 +15,14 @@ TILE_BYTES = 96 * 2**20
 
 
 def with_found(
-    rows: DataFrame, keys: list[str], lefts: str, rights: str, table: DataFrame, n_rows: int, width: int
+    rows: DataFrame,
+    keys: list[str],
+    lefts: str,
+    rights: str,
+    table: DataFrame,
+    n_rows: int,
+    width: int,
+    window: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Add `found`: the entries of `table` that pair an id in the array `lefts` with one in the array `rights`.
 
@@ -27,6 +34,8 @@ def with_found(
         table: Three columns: the left id, the right id and a value, which is a number or a struct of numbers.
         n_rows: About how many rows there are.
         width: About how many `lefts` each has.
+        window: An array with a `start` in `rights` for each of the `lefts`, and how many it is paired with from there.
+            What is found then has that `start` too.
     """
     table = table.toDF("id", "key", "value").dropna(subset=["id", "key"]).withColumn("id", F.col("id").cast("bigint"))
     value = table.schema["value"].dataType
@@ -38,11 +47,15 @@ def with_found(
     rows = rows.withColumn(lefts, F.col(lefts).cast("array<bigint>"))
     asking = rows.withColumn("id", F.xxhash64(*keys)).withColumns({"row": grid.row_of("id"), "column": F.lit(0)})
     if n_columns > 1:
-        asking = asking.withColumn("column", F.explode(F.array_distinct(F.transform(lefts, grid.column_of))))
-        asking = asking.withColumn(lefts, F.filter(lefts, lambda left: grid.column_of(left) == F.col("column")))
+        asking = asking.withColumn("homes", F.transform(lefts, grid.column_of))
+        asking = asking.withColumn("column", F.explode(F.array_distinct("homes")))
+        split = [lefts, window[0]] if window else [lefts]
+        shares = {name: F.filter(name, lambda _, place: F.col("homes")[place] == F.col("column")) for name in split}
+        asking = asking.withColumns(shares).drop("homes")
     lists = table.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("entries"))
     lists = lists.withColumns({"row": grid.each_row(), "column": grid.column_of("id")})
 
-    found = f"array<struct<left:bigint,place:int,value:{value.simpleString()}>>"
+    found = f"array<struct<left:bigint,place:int,value:{value.simpleString()}{',start:int' if window else ''}>>"
     schema = ", ".join(f"`{name}` {kind}" for name, kind in [*rows.dtypes, ("found", found)])
-    return grid.run(partial(search_tile, lefts=lefts, rights=rights, kept=rows.columns), schema, asking, lists)
+    search = partial(search_tile, lefts=lefts, rights=rights, kept=rows.columns, window=window)
+    return grid.run(search, schema, asking, lists)

@@ -14,7 +14,7 @@ from marquee.operators.joins import MAX_HASHED_ROWS, semi_join, sized, skew_join
 from marquee.operators.pair_search import with_found
 from marquee.operators.ranking import best_first, best_lists, or_empty, pack, top_per_key, unpack
 from marquee.operators.similarity import SIMILARITY_FLOOR
-from marquee.operators.timeline import with_latest, with_recent
+from marquee.operators.timeline import stretches, with_latest, with_recent
 from marquee.session import checkpointed, run_together
 
 QUEUE_SIZE = 40
@@ -150,8 +150,7 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
     Up to `max_lookups` in all, as in a micro-batch, are broadcast to where the similarities lie.
     Beyond that, a row travels whole to the parts of the similarities that hold its candidates.
     """
-    pair = ["rid", "mid"]
-    similar = neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
+    similar = _similar_pairs(neighbours)
 
     def lookups(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*keys, "history", "explode(rids) AS rid").select(*keys, "rid", F.inline("history"))
@@ -159,16 +158,27 @@ def _matches(moments: DataFrame, neighbours: DataFrame, keys: tuple[str, ...], m
     n_rows, n_lookups = moments.selectExpr("count(*)", "coalesce(sum(size(rids) * size(history)), 0)").first()
     if n_lookups <= max_lookups:
         candidates = F.broadcast(moments.selectExpr("explode(rids) AS rid"))
-        return similar.join(candidates, "rid", "left_semi").join(F.broadcast(lookups(moments)), pair)
-    if similar.count() > n_lookups:
-        wanted = sized(checkpointed(lookups(moments).select(*pair).distinct()))
-        similar = checkpointed(similar.join(wanted, pair, "left_semi"))
+        return similar.join(candidates, "rid", "left_semi").join(F.broadcast(lookups(moments)), ["rid", "mid"])
+    similar = _narrowed(similar, lookups(moments), n_lookups)
     asking = moments.selectExpr(*keys, "rids", "history.mid AS mids", "history.score AS scores")
     searched = with_found(asking, list(keys), "rids", "mids", similar, n_rows, width=N_CANDIDATES)
     hits = searched.select(*keys, "scores", F.inline("found"))
     return hits.selectExpr(*keys, "`left` AS rid", "value AS r", "scores[place] AS score")
 
 
+def _similar_pairs(neighbours: DataFrame) -> DataFrame:
+    """The similarities that count towards a score, from a candidate `rid` to a rated `mid`."""
+    return neighbours.where(F.col("r") > SIMILARITY_FLOOR).selectExpr("mid AS rid", "rid AS mid", "r")
+
+
+def _narrowed(similar: DataFrame, lookups: DataFrame, n_lookups: int) -> DataFrame:
+    """The similarities, or only those among the `lookups` if these are fewer."""
+    if similar.count() <= n_lookups:
+        return similar
+    wanted = sized(checkpointed(lookups.select("rid", "mid").distinct()))
+    return checkpointed(similar.join(wanted, ["rid", "mid"], "left_semi"))
+
+
 def current_lists(user_queues: DataFrame, seen: DataFrame, neighbours: DataFrame) -> DataFrame:
     """The list `(uid, recs)`, possibly empty, that follows the newest event in each queue."""
     candidates = unseen_neighbours(newest_movies(user_queues), neighbours, seen)
@@ -235,21 +245,46 @@ def replayed_lists(
     still unseen at the last of them; an earlier one adds back what was consumed after it.
     """
     spark, events = events.sparkSession, accepted(events)
-
-    def moments() -> DataFrame:
-        timelines = with_recent(events.select("uid", event().alias("event")), "uid", "event", HISTORY_SIZE)
-        every = timelines.selectExpr("event.seq", "uid", "event.mid", "stretch", "event", "recent AS history")
-        return checkpointed(every if only is None else semi_join(every, only, "seq"))
-
-    wanted, seen = run_together(spark, moments, lambda: seen_movies(ratings, events, events))
-    keys = ["uid", "mid", "stretch"]
-    searches = wanted.groupBy(*keys).agg(F.min("event").alias("first"), F.max("event").alias("last"))
-    found = unseen_neighbours(searches, neighbours, seen, until="last").withColumn("consumed", _consumed_after("first"))
+    timelines, seen = run_together(
+        spark,
+        lambda: checkpointed(stretches(events.select("uid", event().alias("event")), "uid", "event", HISTORY_SIZE)),
+        lambda: seen_movies(ratings, events, events),
+    )
+    every = timelines.selectExpr("uid", "stretch", "posexplode(slice(timeline, 1, n_own)) AS (start, event)")
+    every = every.select("*", "event.seq", "event.mid")
+    wanted = every if only is None else semi_join(every, only, "seq")
+    moments = F.sort_array(F.collect_list(F.struct("start", "event"))).alias("moments")
+    searches = checkpointed(wanted.groupBy("uid", "mid", "stretch").agg(moments, F.max("event").alias("last")))
+    found = unseen_neighbours(searches, neighbours, seen, until="last").select("*", F.inline("moments"))
     restored = F.transform(_consumed_after("event"), lambda entry: entry.dropFields("since"))
     candidates = F.when(F.size("consumed") == 0, F.col("candidates")).otherwise(
         F.slice(best_first(F.concat("candidates", restored)), 1, N_CANDIDATES)
     )
-    return scored_lists(wanted.join(found, keys).withColumn("candidates", candidates), neighbours, "seq", "uid")
+    offers = found.select("uid", "stretch", "start", candidates["rid"].alias("rids"))
+    return _scored(_timeline_matches(offers, timelines, neighbours).repartition("seq"), "seq", "uid")
+
+
+def _timeline_matches(offers: DataFrame, timelines: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Like `_matches`, for candidates `rids` whose history begins at `start` in the timeline of their stretch.
+
+    Successive histories overlap in all but one rating. So a stretch travels as one row, with each rating once.
+    """
+    keys = ["uid", "stretch"]
+    offer = F.struct("rids", F.array_repeat("start", F.size("rids")).alias("starts"))
+    bundles = offers.groupBy(*keys).agg(F.collect_list(offer).alias("offers")).join(timelines, keys)
+    asking = bundles.selectExpr(
+        *keys,
+        *(f"flatten(offers.{name}) AS {name}" for name in ("rids", "starts")),
+        *(f"timeline.{name} AS {name}s" for name in ("seq", "mid", "score")),
+    )
+    asking = checkpointed(asking)
+    n_rows, n_lookups = asking.selectExpr("count(*)", f"coalesce(sum(size(rids)), 0) * {HISTORY_SIZE}").first()
+    candidates = asking.selectExpr("mids", "inline(arrays_zip(rids, starts)) AS (rid, start)")
+    lookups = candidates.selectExpr("rid", f"explode(slice(mids, start + 1, {HISTORY_SIZE})) AS mid")
+    similar = _narrowed(_similar_pairs(neighbours), lookups, n_lookups)
+    searched = with_found(asking, keys, "rids", "mids", similar, n_rows, N_CANDIDATES, ("starts", HISTORY_SIZE))
+    hits = searched.select("uid", "seqs", "scores", F.inline("found"))
+    return hits.selectExpr("seqs[start] AS seq", "uid", "`left` AS rid", "value AS r", "scores[place] AS score")
 
 
 def _consumed_after(moment: str) -> Column:

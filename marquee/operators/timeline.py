@@ -35,6 +35,13 @@ def with_recent(rows: DataFrame, key: str, item: str, n: int) -> DataFrame:
     )
 
 
+def stretches(rows: DataFrame, key: str, item: str, n: int) -> DataFrame:
+    """One row per key and `stretch`. Its `timeline` has its `n_own` items and the `n - 1` before them, newest first."""
+    own = F.sort_array(F.collect_list(item), asc=False)
+    timeline = F.concat(own, F.slice(F.min("recent"), 2, n - 1)).alias("timeline")
+    return with_recent(rows, key, item, n).groupBy(key, "stretch").agg(F.size(own).alias("n_own"), timeline)
+
+
 def with_latest(rows: DataFrame, key: str, moment: str, item: str) -> DataFrame:
     """Add `latest`: the last `item` that isn't null, up to the row's `moment`. Items sort by time."""
     sliced, keys = _sliced(rows, key, moment), [key, "_slice"]
