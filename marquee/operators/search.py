@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions.numbers import rounded
 from marquee.functions.text import search_terms
 from marquee.operators.catalogue import distinct_tags
-from marquee.operators.joins import semi_join, shuffle_partitions, skew_join, spread
+from marquee.operators.joins import semi_join, shuffle_partitions, sized, skew_join, spread
 from marquee.operators.ranking import PAGE_SIZE, best_lists, others, top_per_key
 from marquee.operators.similarity import UNLIMITED, best_overlaps
 from marquee.session import checkpointed, settled
@@ -28,6 +28,8 @@ TWO_EDITS_LENGTH = 6
 MAX_EDITS = 2
 # The text that one task indexes. Counting and sorting its terms takes about thirty times as much memory.
 TASK_TEXT_BYTES = 4 * 2**20
+# A hash table of this many terms takes about 130 MB.
+MAX_HASHED_TERMS = 1_000_000
 
 
 def record_postings(
@@ -125,7 +127,8 @@ def similar_texts(seeds: DataFrame, postings: DataFrame, n_terms: int = SEED_TER
     Copies of a text have the same telling terms and are searched for once.
     """
     index = bm25_index(postings)
-    own = skew_join(skew_join(index.postings, seeds, "mid"), index.idfs, ["field", "term"])
+    seeds, idfs = sized(settled(seeds)), sized(settled(index.idfs), MAX_HASHED_TERMS)
+    own = skew_join(skew_join(index.postings, seeds, "mid"), idfs, ["field", "term"])
     own = own.withColumn("tf_idf", rounded(F.col("tf") * F.col("idf")))
     telling = top_per_key(own, ["mid"], [F.desc("tf_idf"), "field", "term"], n_terms)
     terms = F.sort_array(F.collect_list(F.struct("field", "term", "idf")))
