@@ -138,6 +138,20 @@ def dense_tile(
     return _in_chunks(match, len(ids), CHUNK_ASKERS)
 
 
+def mutual_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int) -> Iterator[pa.RecordBatch]:
+    """Match movies with other movies. A match of an asker from another block also goes on its movie's list."""
+    itself, held = pa.table({"id": askers["id"], "rid": askers["id"]}), movies["id"].to_numpy()
+    for lists in pieces(dense_tile(askers, movies, itself, floor=floor, depth=depth, counting=False), "id"):
+        yield from lists.combine_chunks().to_batches()
+        guests = lists.filter(~np.isin(lists["id"].to_numpy(), held))
+        if len(guests):
+            found, scores = (field.to_numpy() for field in pc.list_flatten(guests["recs"]).flatten())
+            ids, owners = np.unique(found, return_inverse=True)
+            rids, numbers = np.unique(guests["id"].to_numpy(), return_inverse=True)
+            listed = numbers.repeat(pc.list_value_length(guests["recs"]).to_numpy())
+            yield nested_lists(ids, rids, depth, (owners, listed, scores))
+
+
 def probed_tile(askers: pa.Table, movies: pa.Table, *, floor: float, depth: int) -> Iterator[pa.RecordBatch]:
     """Match vectors by dot product, but only where the movie's `cell` is among the asker's `cells`."""
     movies = movies.sort_by("id")
