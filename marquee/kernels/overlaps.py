@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from marquee.functions.numbers import DECIMALS
 from marquee.kernels.tiles import LAST_DECIMAL, nested_lists
 
-# The postings that are expanded at a time.
+# The postings that are expanded or looked up at a time.
 CHUNK_POSTINGS = 2**18
 # The coded queries that are spelt out at a time.
 CHUNK_QUERIES = 4_096
@@ -45,17 +45,19 @@ class Postings:
 
     def __init__(self, rows: pa.Table):
         flat, self.sizes = pc.list_flatten(rows["holders"]), pc.list_value_length(rows["holders"]).to_numpy()
-        self.ids, documents = np.unique(pc.struct_field(flat, "id").to_numpy(), return_inverse=True)
-        cells = np.arange(len(self.sizes)).repeat(self.sizes) * len(self.ids) + documents
-        order = np.argsort(cells)
-        self._cells, self._documents = cells[order], documents[order]
-        self._weights, self._starts = pc.struct_field(flat, "weight").to_numpy()[order], _starts(self.sizes)
+        holders, self._starts = pc.struct_field(flat, "id"), _starts(self.sizes)
+        self.ids = np.sort(pc.unique(holders))
+        self._cells = (np.arange(len(self.sizes)) * len(self.ids)).repeat(self.sizes)
+        self._cells += pc.index_in(holders, pa.array(self.ids)).to_numpy()
+        self._weights = pc.struct_field(flat, "weight").to_numpy()[np.argsort(self._cells)]
+        self._cells.sort()
         self.ceilings = np.maximum.reduceat(self._weights, self._starts)
 
     def read(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> Scores:
         """The sums over all postings of the given query terms, by query and then document."""
         at, sizes = _ranges(self._starts[terms], self.sizes[terms]), self.sizes[terms]
-        pairs, numbers = np.unique(queries.repeat(sizes) * len(self.ids) + self._documents[at], return_inverse=True)
+        pairs = ((queries - terms) * len(self.ids)).repeat(sizes) + self._cells[at]
+        pairs, numbers = np.unique(pairs, return_inverse=True)
         return Scores(*np.divmod(pairs, len(self.ids)), np.bincount(numbers, weights.repeat(sizes) * self._weights[at]))
 
     def look_up(self, terms: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -94,10 +96,12 @@ class Queries:
     def completed(self, scores: Scores, chosen: np.ndarray) -> Scores:
         """Add to sums over the `chosen` terms, which are each query's first, what its other terms give."""
         n_chosen, n_left = (np.bincount(self.owner[part], minlength=len(self.ids)) for part in (chosen, ~chosen))
-        pairs = np.arange(len(scores.query)).repeat(n_left[scores.query])
-        terms = _ranges((self.firsts + n_chosen)[scores.query], n_left[scores.query])
-        gains = self.weights[terms] * self.postings.look_up(self.terms[terms], scores.document[pairs])
-        return scores._replace(total=scores.total + np.bincount(pairs, gains, len(scores.query)))
+        starts, sizes, total = (self.firsts + n_chosen)[scores.query], n_left[scores.query], scores.total.astype(float)
+        for some in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(_starts(sizes) // CHUNK_POSTINGS)) + 1):
+            pairs, terms = np.arange(len(some)).repeat(sizes[some]), _ranges(starts[some], sizes[some])
+            gains = self.weights[terms] * self.postings.look_up(self.terms[terms], scores.document[some][pairs])
+            total[some] += np.bincount(pairs, gains, len(some))
+        return scores._replace(total=total)
 
 
 def sparse_tile(query_rows: pa.Table, posting_rows: pa.Table, *, floor: float) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ def search_tile(
     rows: pa.Table, lists: pa.Table, *, lefts: str, rights: str, kept: list[str], window: tuple[str, int] | None = None
 ) -> Iterator[pa.RecordBatch]:
     """The `kept` columns of the rows and what was `found` for each. A list is `(id, entries)`, sorted by right id."""
-    keys, values = pc.list_flatten(lists["entries"].combine_chunks()).flatten()
+    keys, values = pc.list_flatten(lists["entries"]).flatten()
     keys, bounds = keys.to_numpy(), _bounds(lists["entries"])
     left_ids, right_ids = (pc.list_flatten(rows[name].combine_chunks()) for name in (lefts, rights))
     left_bounds, right_bounds = _bounds(rows[lefts]), _bounds(rows[rights])
