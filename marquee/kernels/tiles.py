@@ -106,7 +106,8 @@ def dense_tile(
     Where few pairs make a list, all are screened in single precision, which is twice as fast. Every pair
     within the worst rounding error of a list is then multiplied in double precision, so the lists are exact.
     """
-    movies = movies.select(["id", "features"]).sort_by("id")
+    if not np.array_equal(movies["id"], np.sort(movies["id"])):
+        movies = movies.select(["id", "features"]).sort_by("id")
     ids, left = askers["id"].to_numpy(), as_matrix(askers["features"])
     rids, right = movies["id"].to_numpy(), as_matrix(movies["features"])
     barred, room = _barred_pairs(askers, movies, excluded), np.empty(CHUNK_MOVIES * CHUNK_ASKERS)

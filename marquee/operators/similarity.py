@@ -81,7 +81,7 @@ class Grid:
         """Run `kernel` on every tile, for a piece of its askers at a time.
 
         Each input has a `row` and a `column`, and becomes one argument of the kernel: first the
-        askers, then all movies of the tile, then any further rows with the `id` of those askers.
+        askers, then all movies of the tile by `id`, then any further rows with the `id` of those askers.
         """
         n_inputs = len(inputs)
 
@@ -95,7 +95,7 @@ class Grid:
         turn = F.when(F.col("input") != HELD_INPUT, F.coalesce("id", F.lit(0)))
         # Spark converts long runs of null arrays to Arrow very slowly, and empty ones quickly.
         padding = {name: or_empty(name) for name, kind in records.dtypes if kind.startswith("array")}
-        return dealt.sortWithinPartitions(turn).withColumns(padding | {"turn": turn}).mapInArrow(score, schema)
+        return dealt.sortWithinPartitions(turn, "id").withColumns(padding | {"turn": turn}).mapInArrow(score, schema)
 
     def match(self, kernel: Callable[..., Iterator[pa.RecordBatch]], *inputs: DataFrame) -> DataFrame:
         """Run a `kernel` that finds lists, and merge these into one `(id, n_matches, recs)` per asker."""

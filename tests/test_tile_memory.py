@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from marquee.kernels import pieces, tiles
+from marquee.kernels.arrays import as_vectors
 
 
 def copies(n):
@@ -55,3 +56,12 @@ def test_one_batch_of_long_lists_is_merged_in_pieces(monkeypatch):
     batches = list(tiles.merged_lists([pa.RecordBatch.from_pylist(rows)]))
     assert max(batch.nbytes for batch in batches) < 2 * pieces.PIECE_BYTES
     assert_whole_lists_in_small_batches(batches, 100)
+
+
+def test_movies_that_come_in_order_are_not_copied_for_a_piece_of_askers():
+    vectors = np.random.default_rng(4).normal(size=(100_000, 50))
+    movies = pa.table({"id": np.arange(len(vectors)), "features": as_vectors(vectors)})
+    before = pa.total_allocated_bytes()
+    batches = tiles.dense_tile(movies[:1], movies, floor=0.0, depth=3, counting=False)
+    assert [entry["rid"] for entry in next(batches)["recs"][0].as_py()] == list(np.argsort(-vectors @ vectors[0])[:3])
+    assert pa.total_allocated_bytes() - before < movies.nbytes / 10
