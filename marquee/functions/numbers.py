@@ -35,5 +35,9 @@ def dot(left: Column | str, right: Column | str) -> Column:
 
 
 def is_usable_vector(vector: Column | str, size: int) -> Column:
-    """True if the array holds exactly `size` finite numbers."""
-    return (F.size(vector) == size) & F.forall(vector, is_finite)
+    """True if the array holds exactly `size` finite numbers.
+
+    Spark compiles these tests, where it would interpret `forall`. The search for NaN gives null if a number is missing.
+    """
+    is_complete = ~F.array_contains(vector, math.nan)
+    return (F.size(vector) == size) & is_complete & is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))

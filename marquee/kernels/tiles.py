@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from marquee.functions.numbers import DECIMALS
 from marquee.kernels.arrays import as_lists, as_matrix
 from marquee.kernels.pieces import pieces
+from marquee.kernels.shortlists import GROUP_SIZE, SLAB_ASKERS, Shortlister
 
 LISTS_SCHEMA = "id bigint, depth int, n_matches bigint, recs array<struct<rid:bigint,r:double>>"
 # Askers and movies that are multiplied at a time, so that the scores stay in the processor's cache.
@@ -22,8 +23,6 @@ CHUNK_MOVIES = 4_096
 CHUNK_PROBERS = 2_048
 # Askers that find more matches than this together are taken fewer at a time.
 CHUNK_MATCHES = 2**20
-# Scores are screened in groups of up to this many, by the highest of each.
-GROUP_SIZE = 16
 LAST_DECIMAL = 10.0**-DECIMALS
 # Screening in single precision pays while no more than this share of the movies has to be multiplied again.
 MAX_RECHECKED_SHARE = 0.4
@@ -105,6 +104,7 @@ def dense_tile(
 
     Where few pairs make a list, all are screened in single precision, which is twice as fast. Every pair
     within the worst rounding error of a list is then multiplied in double precision, so the lists are exact.
+    Short lists from many movies are screened in one sweep; others chunk by chunk, against rising bars.
     """
     if not np.array_equal(movies["id"], np.sort(movies["id"])):
         movies = movies.select(["id", "features"]).sort_by("id")
@@ -112,7 +112,18 @@ def dense_tile(
     rids, right = movies["id"].to_numpy(), as_matrix(movies["features"])
     barred, room = _barred_pairs(askers, movies, excluded), np.empty(CHUNK_MOVIES * CHUNK_ASKERS)
     errors = None if counting else _screening_errors(left, right)
-    offered = right if errors is None else right.astype(np.float32)
+    shortlister = None if errors is None else Shortlister(right)
+    offered = shortlister.vectors if shortlister else right
+
+    def match_in_one_sweep(first: int, last: int) -> pa.RecordBatch | None:
+        chunk, least = left[first:last], floor + LAST_DECIMAL / 2
+        own = barred[:, slice(*np.searchsorted(barred[0], [first, last]))] - np.array([[first], [0]])
+        pairs = None if errors is None else shortlister.pairs(chunk, errors[first:last], own, least, depth)
+        if pairs is None:
+            return match(first, last)
+        scores = np.vecdot(chunk[pairs[0]], right[pairs[1]])
+        matches = (column[scores > least] for column in (*pairs, scores.round(DECIMALS)))
+        return nested_lists(ids[first:last], rids, depth, matches)
 
     def match(first: int, last: int) -> pa.RecordBatch | None:
         nonlocal errors, offered
@@ -136,6 +147,8 @@ def dense_tile(
             errors, offered = None, right
         return leaders.lists(counts if counting else None)
 
+    if shortlister and shortlister.suits(depth):
+        return _in_chunks(match_in_one_sweep, len(ids), SLAB_ASKERS)
     return _in_chunks(match, len(ids), CHUNK_ASKERS)
 
 

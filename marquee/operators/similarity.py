@@ -5,6 +5,7 @@ movies, scores its askers piece by piece and passes on only the matches that can
 shuffled is vectors and short lists; nothing is broadcast, and no key can overload a task.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ UNLIMITED = 2**31 - 1
 # Only the movies are held in memory, which takes 40 MB at 50 factors.
 TILE_SHAPE = (500_000, 100_000)
 TEXT_TILE_SHAPE = (500_000, 50_000)
+# A grid gets further rows only while its tiles would keep less than this share of the cores busy.
+MIN_BUSY_SHARE = 0.75
 # Texts with more terms than this on average take up several places in a tile.
 TERMS_PER_SLOT = 100
 # A set of grid columns is a mask of this many bits. Columns that share a bit are visited together.
@@ -50,11 +53,17 @@ class Grid:
     def covering(
         cls, askers: DataFrame, movies: DataFrame, tile_shape: tuple[int, int], size: str = "count(*)"
     ) -> Self:
-        """The smallest grid of tiles within `tile_shape` that fills whole waves of cores; `size` measures a side."""
+        """The smallest grid of tiles within `tile_shape` that nearly fills its waves of cores; `size` measures a side.
+
+        Tiles take about equally long, so a few more of them than there are cores would double the time.
+        """
         (n_askers,), (n_movies,) = askers.selectExpr(size).union(movies.selectExpr(size)).collect()
         n_columns = max(1, math.ceil(n_movies / tile_shape[1]))
-        cores_per_column = math.ceil(askers.sparkSession.sparkContext.defaultParallelism / n_columns)
-        return cls(cores_per_column * max(1, math.ceil(n_askers / tile_shape[0] / cores_per_column)), n_columns)
+        n_cores = askers.sparkSession.sparkContext.defaultParallelism
+        for n_slots in itertools.count(n_cores, n_cores):
+            grid = cls(n_slots // n_columns, n_columns)
+            if grid.n_rows * tile_shape[0] >= n_askers and grid.n_tiles >= MIN_BUSY_SHARE * n_slots:
+                return grid
 
     @property
     def n_tiles(self) -> int:
