@@ -1,7 +1,7 @@
 """Reads the sorted rows of a task in pieces of bounded size."""
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,25 @@ PIECE_BYTES = 16 * 2**20
 # The input of a tile that is held whole, its movies. The others pass through.
 HELD_INPUT = 1
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Arrow and NumPy each keep their own, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def tidy(task: Task) -> Task:
+    """A task that neither builds on what earlier ones have left in its worker, nor leaves anything there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from task(batches)
+        release_memory()
+
+    return run
+
 
 def pieces(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Batches that are sorted by `key` as tables of about `PIECE_BYTES`, with the rows of a key together."""
@@ -48,5 +67,6 @@ def tile_pieces(batches: Iterable[pa.RecordBatch], n_inputs: int) -> Iterator[li
     else:
         return
     held = pa.Table.from_batches(held).combine_chunks()
+    release_memory()
     for piece in pieces(itertools.chain([batch.slice(n_held)], batches), "turn"):
         yield [held if i == HELD_INPUT else piece.filter(pc.equal(piece["input"], i)) for i in range(n_inputs)]

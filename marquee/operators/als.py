@@ -28,6 +28,8 @@ from marquee.session import Checkpoints, checkpointed, run_together, settled
 
 # Ratings in a block. At worst each brings its own vector, which makes 200 MB at 50 factors.
 BLOCK_ROWS = 500_000
+# Large blocks pay off over many half steps. Folding in takes only one, so its blocks bring 40 MB at worst.
+FOLD_IN_BLOCK_ROWS = 100_000
 # No user or movie may fill more than this share of a block.
 MAX_BLOCK_SHARE = 0.25
 # A wave gives each core this many blocks, or more if there would be too many waves: each one scans all vectors.
@@ -177,7 +179,7 @@ def fold_in(ratings: DataFrame, movie_vectors: DataFrame, reg: float = PRODUCTIO
     """The vectors that best explain the users' ratings while the movie vectors stay as they are."""
     with Checkpoints() as passing:
         known = passing.keep(semi_join(ratings, movie_vectors, "mid"))
-        (users,) = _sides(known, ["uid"], BLOCK_ROWS, fits_at_once=1, kept=passing)
+        (users,) = _sides(known, ["uid"], FOLD_IN_BLOCK_ROWS, fits_at_once=1, kept=passing)
         return _vectors(users.solve(_supplied(users.needs(), movie_vectors), reg, Checkpoints()), "uid")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.kernels.arrays import normalised
 from marquee.kernels.overlaps import coded_tile, sparse_tile
-from marquee.kernels.pieces import HELD_INPUT, tile_pieces
+from marquee.kernels.pieces import HELD_INPUT, tidy, tile_pieces
 from marquee.kernels.tiles import LAST_DECIMAL, LISTS_SCHEMA, dense_tile, merged_lists, mutual_tile
 from marquee.operators.joins import sized, skew_join, union_all
 from marquee.operators.ranking import or_empty
@@ -94,6 +94,7 @@ class Grid:
         """
         n_inputs = len(inputs)
 
+        @tidy
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for parts in tile_pieces(batches, n_inputs):
                 yield from kernel(*parts)
@@ -116,7 +117,7 @@ class Grid:
         lists = self.run(find, LISTS_SCHEMA, *inputs)
         if self.n_columns > 1:
             together = lists.repartition(self.n_tiles, "id").sortWithinPartitions("id")
-            lists = together.mapInArrow(merged_lists, LISTS_SCHEMA)
+            lists = together.mapInArrow(tidy(merged_lists), LISTS_SCHEMA)
         return lists.drop("depth")
 
 
