@@ -116,7 +116,9 @@ class Store:
                 rows = rows.unionByName(self._content(table, list(run)))
             elif kind == UPSERT:
                 changes = self._content(table, list(run))
-                untouched = rows.join(changes, list(table.key), "left_anti")
+                # Repeated keys take no room in a file, but each has its own entry in the hash table of a broadcast.
+                touched = changes.select(*table.key).distinct() if table.grouped else changes
+                untouched = rows.join(touched, list(table.key), "left_anti")
                 rows = untouched.unionByName(changes.where("NOT _deleted").drop("_deleted"))
         return rows.select(*table.columns)
 

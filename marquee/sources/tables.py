@@ -13,6 +13,7 @@ class Table:
         name: Its file or folder name in a store.
         schema: Column definitions, separated by a comma and a space.
         key: The columns by which rows are looked up and replaced. Several rows may share a key.
+        grouped: Whether many rows share each key, so that an update has far fewer keys than rows.
         order: The sort order inside its files, where that isn't the key.
         ranged: Whether each file covers its own range of that order, so that a lookup skips the others.
         row_group_mb: The size of a row group, which a lookup can skip and a reader holds in memory.
@@ -26,6 +27,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    grouped: bool = False
     order: tuple[str, ...] = ()
     ranged: bool = False
     row_group_mb: int = 32
@@ -130,6 +132,7 @@ POSTINGS = Table(
     "search_postings",
     "field string, term string, mid bigint, tf bigint, dl bigint",
     key=("mid", "field"),
+    grouped=True,
     order=("field", "term"),
 )
 
